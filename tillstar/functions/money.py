@@ -4,15 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def money_sum(amount: str, times: str = "1") -> Column:
+def money_sum(amount: str, times: str = "1", over: str | None = None) -> Column:
     """Sum the column ``amount``, each value counted ``times`` times; nulls and an empty group give 0.
 
     A plain sum of doubles depends on the order of its terms, and so on partitioning. Whole cents add
     up exactly (to 9e13 currency units), so they are summed apart from any fraction of a cent. That
     keeps reruns identical without the cost or the overflow of wide decimals, and loses no digits.
+    Given ``over``, a window specification in SQL, this is a window function.
     """
     cents = f"if(abs({amount}) < 1e15, rint({amount} * 100), 0)"
-    return F.expr(f"coalesce(sum({cents} * {times}) / 100 + sum(({amount} - {cents} / 100) * {times}), 0)")
+    remainder = f"({amount} - {cents} / 100)"
+    window = f"OVER ({over})" if over else ""
+    return F.expr(f"coalesce(sum({cents} * {times}) {window} / 100 + sum({remainder} * {times}) {window}, 0)")
 
 
 def whole_cents(amount: str) -> Column:

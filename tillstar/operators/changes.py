@@ -61,7 +61,8 @@ def with_status_as_of(events: DataFrame, moment: str, updates: DataFrame) -> Dat
     Both are null if the moment is null or precedes all updates. Events of orders that the feed does not
     know are left out. Events and updates are sorted into one timeline rather than paired with each other.
     """
-    probes = skew_join(events, updates.select("order_id").distinct(), "order_id", "left_semi").selectExpr(
+    known = skew_join(events, updates.select("order_id").distinct(), "order_id", "left_semi").select(events.columns)
+    probes = known.selectExpr(
         "order_id", f"{moment} AS instant", "true AS is_event", "xxhash64(*) AS tiebreak", "struct(*) AS event"
     )
     changes = (

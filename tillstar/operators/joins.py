@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can spread a hot key over many tasks.
 
-    Spark splits a skewed partition only when both inputs come straight from a shuffle. An input that was
-    just grouped or joined by the same key has no shuffle of its own, and the hot key stays in one task.
-    Passing the key through an identity expression gives each input that shuffle. A side that Spark
-    measures as small is still broadcast, at no extra cost. Use a plain join when both sides are unique.
+    Spark splits a skewed partition only if the join has its shuffles to itself. When a step before or after
+    it groups or joins by the same key, they share a shuffle, and the hot key stays in one task. Passing the
+    key through an identity expression prevents that sharing. A side that Spark measures as small is still
+    broadcast, at no extra cost. Use a plain join where both sides are unique on the key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    same_key = F.expr(f"greatest({keys[0]}, {keys[0]})")
-    return left.withColumn(keys[0], same_key).join(right.withColumn(keys[0], same_key), keys, how)
+    detached = {keys[0]: F.expr(f"greatest({keys[0]}, {keys[0]})")}
+    return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)

@@ -14,7 +14,7 @@ from tillstar.operators.joins import skew_join
 from tillstar.operators.star import DIMENSIONS, fact_from_extracts
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.sources.keyed import KeyedTable
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.shop import Shop
 
 _USER_NAMES = DIMENSIONS["dim_users"].columns
@@ -42,6 +42,7 @@ def merge_order_updates(table: KeyedTable, updates: DataFrame) -> None:
     table.upsert(changed.drop("stored_action", "applied"))
 
 
+@scratch_scope()
 def merge_fact(
     fact: KeyedTable, orders: DataFrame, shop: Shop, quarantine: KeyedTable, calendar: Calendar = DEFAULT_CALENDAR
 ) -> None:
@@ -53,7 +54,7 @@ def merge_fact(
     """
     rebuilt = materialize(fact_from_extracts(_only_for(materialize(orders.select(*ORDER_COLUMNS)), shop), calendar))
     # Quarantine comes first, so that a stop between the two writes cannot leave a held order unrecorded.
-    quarantine.upsert(_unlisted_keys(rebuilt, shop), delete=_already_held(rebuilt, quarantine))
+    quarantine.upsert(_unlisted_keys(rebuilt, shop), delete=quarantine.rows_for(rebuilt) if quarantine.exists() else None)
     fact.upsert(skew_join(rebuilt, quarantine.read().select("OrderID").distinct(), "OrderID", "left_anti"))
 
 
@@ -85,12 +86,6 @@ def _unlisted_keys(rebuilt: DataFrame, shop: Shop) -> DataFrame:
     return keys.where("missing_id IS NOT NULL").distinct()
 
 
-def _already_held(rebuilt: DataFrame, quarantine: KeyedTable) -> DataFrame | None:
-    if not quarantine.exists():
-        return None
-    return quarantine.read().select("OrderID").distinct().join(rebuilt.select("OrderID").distinct(), "OrderID")
-
-
 def merge_users(table: KeyedTable, addresses: DataFrame) -> None:
     """Extend the address lists in a buyer dimension keyed by ``UserID`` with a batch of address rows.
 
@@ -99,7 +94,7 @@ def merge_users(table: KeyedTable, addresses: DataFrame) -> None:
     """
     sightings = address_sightings(addresses)
     if table.exists():
-        affected = table.read().join(addresses.selectExpr("user_name AS UserID").distinct(), "UserID", "left_semi")
+        affected = table.rows_for(addresses.selectExpr("user_name AS UserID"))
         remembered = ", ".join(f"'{part}', {part}_seen" for part in ADDRESS_PARTS)
         per_part = affected.selectExpr("UserID AS user_id", f"stack({len(ADDRESS_PARTS)}, {remembered}) AS (part, seen)")
         sightings = sightings.unionByName(per_part.selectExpr("user_id", "part", "inline(seen)"))

@@ -74,7 +74,10 @@ class ExtractFacts:
         self._calendar = calendar
 
     def rows(self, *columns: str) -> DataFrame:
-        """See ``Facts.rows``."""
+        """See ``Facts.rows``. The order's own columns may be named too.
+
+        The result has one row per order, unless a score, category or seller state is asked for.
+        """
         wanted = set(columns)
         by_line = bool(wanted & {"ProductCategory", "SellerState"})
         rows = self._orders().join(self._feedback(wanted), "order_id", "left")
@@ -87,7 +90,9 @@ class ExtractFacts:
             rows = skew_join(rows, states, "user_name", "left")
         if by_line:
             rows = skew_join(rows, self._lines(wanted), "order_id", "left")
-        return rows.selectExpr(*columns, "copies * coalesce(forms, 1) * coalesce(lines, 1) AS FactRows")
+        repeats = "copies * coalesce(forms, 1)"
+        weighted = rows.selectExpr("*", f"{repeats} * quantity AS Units", f"{repeats} * coalesce(lines, 1) AS FactRows")
+        return weighted.select(*columns, "FactRows")
 
     def _orders(self) -> DataFrame:
         attributes = [F.expr(f"first({name}) AS {name}") for name in ORDER_COLUMNS if name != "order_id"]
@@ -115,10 +120,10 @@ class ExtractFacts:
 
     def _line_totals(self) -> DataFrame:
         lines = order_lines(self._shop.items)
-        return lines.groupBy("order_id").agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS Units"))
+        return lines.groupBy("order_id").agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS quantity"))
 
     def _lines(self, wanted: Set[str]) -> DataFrame:
-        lines = order_lines(self._shop.items).selectExpr("*", "1L AS lines", "quantity AS Units")
+        lines = order_lines(self._shop.items).selectExpr("*", "1L AS lines")
         if "ProductCategory" in wanted:
             products = cleaning.clean_products(self._shop.products)
             lines = lines.join(products.selectExpr("product_id", "product_category AS ProductCategory"), "product_id", "left")

@@ -40,6 +40,10 @@ class Folder:
         """Whether the folder is there."""
         return self._files.exists(self._root)
 
+    def create(self) -> None:
+        """Make the folder, and its parents, if absent."""
+        self._files.mkdirs(self._root)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder at this relative path."""
         return self._files.exists(self._child(name))

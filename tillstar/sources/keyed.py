@@ -56,6 +56,10 @@ class KeyedTable:
             return changed
         return changed.unionByName(self._base(version).join(changes.select(self.key), self.key, "left_anti"))
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the keys that occur in ``keys``."""
+        return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         earlier = self._version()

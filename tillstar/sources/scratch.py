@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import runs_in_one_process
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
@@ -21,20 +24,33 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}_{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a shared Parquet table and continue from there.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a shared Parquet table and continue from there, in ``spark`` if that is given.
 
-    This cuts the lineage, survives lost executors and gives the optimizer the table's true size.
-    The table is made here under a fresh name and is removed when the application ends.
+    This cuts the lineage, survives lost executors and gives the optimizer the table's true size. The table is
+    made here under a fresh name, and is removed when the enclosing ``scratch_scope`` or the application ends.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = work_folder(spark, "intermediate")
     rows.write.parquet(path)
     table = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    table.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(table)
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    scope = _open_scope.get()
+    if scope is None:
+        files.deleteOnExit(table)
+    else:
+        scope.callback(files.delete, table, True)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within a block, for jobs that store all their results."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost blocks are recomputed from their lineage."""
