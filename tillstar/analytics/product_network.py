@@ -6,20 +6,23 @@ pass values from products to their baskets and back, at a cost that is linear in
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import skew_join
+from tillstar.operators.running import Running, integer_blocks, with_running
 from tillstar.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
+# How many of a product's largest baskets decide its place in line. This affects speed, never the result.
+_SORT_KEY_BASKETS = 8
 
 
 class _Network(NamedTuple):
     """Baskets of at least two products, with numbers in place of ids to keep the repeated shuffles narrow.
 
-    ``products`` has product_id, product, degree (its baskets), strength (its baskets' other members) and
-    largest_basket. ``members`` has basket, size, product, degree and strength.
+    ``products`` has product_id, product, degree (its baskets) and strength (its baskets' other members).
+    ``members`` has basket, size, product, degree and strength.
     """
 
     products: DataFrame
@@ -30,9 +33,7 @@ def _network(items: DataFrame) -> _Network:
     contents = materialize(items.select("order_id", "product_id").distinct())
     baskets = contents.groupBy("order_id").agg(F.expr("count(*) AS size")).where("size > 1")
     in_baskets = contents.join(_numbered(baskets, "order_id", "basket"), "order_id")
-    products = in_baskets.groupBy("product_id").agg(
-        F.expr("count(*) AS degree"), F.expr("sum(size - 1) AS strength"), F.expr("max_by(basket, size) AS largest_basket")
-    )
+    products = in_baskets.groupBy("product_id").agg(F.expr("count(*) AS degree"), F.expr("sum(size - 1) AS strength"))
     products = _numbered(products, "product_id", "product")
     members = in_baskets.join(products, "product_id").select("basket", "size", "product", "degree", "strength")
     return _Network(products, materialize(members))
@@ -58,17 +59,35 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
         scores = collected.agg(F.expr(f"double(1 - {damping}) + {damping}D * sum(weight * total) AS score"))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return _neighbour_counts(network).join(scores, "product").select("product_id", "neighbours", "score")
+    ranked = network.products.join(_neighbour_counts(network.members), "product").join(scores, "product")
+    return ranked.select("product_id", "neighbours", "score")
+
 
+def _neighbour_counts(members: DataFrame) -> DataFrame:
+    """Each product's exact number of distinct ``neighbours``, which is the size of the union of its baskets less one.
 
-def _neighbour_counts(network: _Network) -> DataFrame:
-    """Each product's distinct neighbours: those of its largest basket, counted by size, plus any met only elsewhere."""
-    own = network.members.join(network.products.select("product", "product_id", "largest_basket"), "product")
-    contents = network.members.selectExpr("basket", "product AS neighbour")
-    met = own.where("basket != largest_basket").join(contents, "basket").selectExpr("product", "largest_basket AS basket", "neighbour")
-    elsewhere = met.distinct().join(contents, ["basket", "neighbour"], "left_anti").groupBy("product").count()
-    counted = own.where("basket = largest_basket").join(elsewhere, "product", "left")
-    return counted.selectExpr("product", "product_id", "size - 1 + coalesce(count, 0) AS neighbours")
+    Products are lined up by the large baskets that they are in, so that a large basket occupies a few runs
+    of consecutive places. A sweep over the ends of a product's runs then measures their union.
+    """
+    largest_first = Window.partitionBy("product").orderBy(F.desc("size"), "basket")
+    signatures = (
+        members.withColumn("rank", F.row_number().over(largest_first))
+        .where(f"rank <= {_SORT_KEY_BASKETS}")
+        .groupBy("product")
+        .agg(F.expr("sort_array(collect_list(struct(-size AS descending_size, basket))) AS signature"))
+    )
+    places = with_running(signatures, [], ["signature", "product"], {"place": Running("sum", "1")})
+    run_ends = (
+        skew_join(members, places.select("product", "place"), "product")
+        .selectExpr("basket", "stack(2, place, 1, place + 1, -1) AS (place, step)")
+        .groupBy("basket", "place")
+        .agg(F.expr("sum(step) AS step"))
+        .where("step != 0")
+    )
+    steps = skew_join(members, run_ends, "basket").groupBy("product", "place").agg(F.expr("sum(step) AS step"))
+    swept = with_running(steps, ["product"], ["place"], {"open_runs": Running("sum", "step")}, integer_blocks("place"))
+    covered = "sum(CASE WHEN open_runs = 0 THEN -place WHEN open_runs + step = 0 THEN place END)"
+    return swept.groupBy("product").agg(F.expr(f"{covered} - 1 AS neighbours"))
 
 
 def product_families(items: DataFrame, max_iterations: int = 8) -> DataFrame:

@@ -16,5 +16,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows, such as a job's verdicts, as a relation of known size that needs no Python worker to read."""
-    columns = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

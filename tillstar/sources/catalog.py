@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -53,7 +54,7 @@ class Namespace:
     def location(self) -> str:
         """The namespace's folder."""
         self.ensure_exists()
-        return self.spark.catalog.getDatabase(self.name).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
 
     def path(self, table: str) -> str:
         """The folder of a table."""

@@ -20,6 +20,11 @@ class Shop:
         """Tables stored as ``<folder>/<table>.parquet``, each a file or a folder of files."""
         return cls(spark, lambda name: spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet"))
 
+    @classmethod
+    def streamed_from_folder(cls, spark: SparkSession, folder: str) -> "Shop":
+        """The files that arrive in each folder ``<folder>/<table>.parquet``, as streams."""
+        return cls(spark, lambda name: spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet"))
+
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped for other rows."""
         return Shop(self.spark, lambda name: tables[name] if name in tables else self.table(name))
