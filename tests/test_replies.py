@@ -1,11 +1,13 @@
 import json
 
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, data_dir, rows_of, table
 from tillstar.operators.records import flatten_replies
 from tillstar.plans.api_export import describe_exports, export_replies
 from tillstar.sources.csv_reader import CsvFiles
 from tillstar.sources.endpoints import REPLIES_TABLE, refetch_replies
 from tillstar.sources.json_replies import scan_replies
+from tillstar.sources.queries import json_endpoint_scan
+from tillstar.sources.shop import Shop
 
 
 def replies_with(spark, bodies, endpoint="houses", status=200):
@@ -81,3 +83,19 @@ def test_fetch_saves_every_outcome_under_new_ids(spark, tmp_path, namespace):
     ids = {response_id for (response_id,) in rows_of(namespace.read(REPLIES_TABLE), "response_id")}
     assert len(ids) == 4
     assert min(ids) > 1
+
+
+def test_the_sample_replies_split_as_pythons_parser_splits_them(spark):
+    folder = data_dir("sf0.1")
+    expected = []
+    for reply in Shop.from_folder(spark, folder).api_responses.collect():
+        try:
+            parsed = json.loads(reply.body or "")
+        except ValueError:
+            parsed = None
+        outcome = "http_error" if (reply.http_status or 400) >= 400 else "empty" if isinstance(parsed, list) else "bad_body"
+        elements = enumerate(parsed) if outcome == "empty" else []
+        records = [("ok", number, sorted(element), element) for number, element in elements if isinstance(element, dict)]
+        expected += [(reply.response_id, reply.endpoint, *row) for row in records or [(outcome, None, None, None)]]
+    scanned = json_endpoint_scan(spark, folder).collect()
+    assert_same_rows([(*row[:-1], row.record and json.loads(row.record)) for row in scanned], expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import data_dir, rows_of
 from tillstar.analytics import queries as analytics
 from tillstar.cli import folder_queries
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import fan_out_join, skew_join
 from tillstar.operators.running import Running, integer_blocks, with_running
 from tillstar.reports import panels
 from tillstar.reports import queries as reports
@@ -46,8 +46,10 @@ def plan_of(rows):
 
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("query", WAREHOUSE_QUERIES.values(), ids=WAREHOUSE_QUERIES)
-def test_no_python_cross_join_or_forced_broadcast(spark, query):
-    assert not re.findall(r"Python|InPandas|Cartesian|Broadcast\w+", plan_of(query(spark, data_dir("sf0.001"))))
+def test_no_python_no_cross_join_and_no_broadcast_without_a_row_limit(spark, query):
+    plan = plan_of(query(spark, data_dir("sf0.001")))
+    assert not re.findall(r"Python|InPandas|Cartesian|NestedLoop", plan)
+    assert set(re.findall(r"- BroadcastExchange .*\n\W*(\w+)", plan)) <= {"TakeOrderedAndProject"}
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark):
@@ -76,6 +78,14 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(spark):
     assert "skew=true" not in plan_of(plain)
 
 
+def test_a_salted_fan_out_equals_a_left_join(spark):
+    parents = spark.range(12).selectExpr("nullif(id % 6, 5) AS key", "id AS parent")
+    varied = spark.range(300).selectExpr("CASE WHEN id < 200 THEN 0 WHEN id < 203 THEN 1 END AS key", "id AS child")
+    children = varied.union(spark.range(100).selectExpr("2 AS key", "7L AS child"))
+    salted = fan_out_join(parents, children, "key", rows_per_piece=10)
+    assert rows_of(salted) == rows_of(parents.join(children, "key", "left"))
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("fixed_blocks", [True, False])
 def test_running_aggregates_equal_whole_key_windows(spark, fixed_blocks):

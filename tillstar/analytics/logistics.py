@@ -77,8 +77,7 @@ def route_shipping_percentiles(facts: Facts, min_rows: int = MIN_ROUTE_ROWS) ->
     """
     route = Window.partitionBy("SellerState", "UserState")
     histogram = (
-        facts.rows("SellerState", "UserState", "ShippingDays")
-        .where("SellerState IS NOT NULL AND UserState IS NOT NULL AND ShippingDays IS NOT NULL")
+        facts.rows(known=["SellerState", "UserState", "ShippingDays"])
         .groupBy("SellerState", "UserState", "ShippingDays")
         .agg(F.expr("sum(FactRows) AS FactRows"))
         .withColumn("reached", F.sum("FactRows").over(route.orderBy("ShippingDays")))

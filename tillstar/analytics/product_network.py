@@ -90,23 +90,22 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
     return swept.groupBy("product").agg(F.expr(f"{covered} - 1 AS neighbours"))
 
 
-def product_families(items: DataFrame, max_iterations: int = 8) -> DataFrame:
+def product_families(items: DataFrame, iterations: int = 5) -> DataFrame:
     """Group products into families that are mostly bought with each other.
 
-    The method climbs Barber's modularity of the product-basket graph. In each iteration baskets choose a
-    family, then products do, and then each family merges into a larger one if they are linked more than
-    chance would have it. ``family_id`` is the member found in the most baskets. A product that was only ever
-    bought alone is a family of one.
+    The method climbs Barber's modularity of the product-basket graph. Each basket starts in the family of its
+    most popular product. In every iteration products choose a family by their baskets, families merge into
+    larger ones that they are tied to beyond chance, and baskets choose again by their products.
+    ``family_id`` is the member found in the most baskets; a product only ever bought alone is a family of one.
     """
     network = _network(items)
     links = network.members.count()
     families = network.products.selectExpr("product", "degree", "product AS family")
-    for _ in range(max_iterations):
-        baskets = materialize(_choose(_offers(network.members, families, "product", "degree"), "basket", "size", links))
-        offers = materialize(_offers(network.members, baskets, "basket", "size"))
-        earlier, families = families, materialize(_merge(_choose(offers, "product", "degree", links), offers, links))
-        if families.join(earlier, ["product", "family"], "left_anti").isEmpty():
-            break
+    baskets = network.members.groupBy("basket", "size").agg(F.expr("max(struct(degree, product)).product AS family"))
+    for _ in range(iterations):
+        offers = materialize(_offers(network.members, materialize(baskets), "basket", "size"))
+        families = materialize(_merge(_choose(offers, "product", "degree", links), offers, links))
+        baskets = _choose(_offers(network.members, families, "product", "degree"), "basket", "size", links)
 
     members = families.join(network.products.select("product", "product_id"), "product")
     named = members.groupBy("family").agg(
@@ -121,24 +120,25 @@ def product_families(items: DataFrame, max_iterations: int = 8) -> DataFrame:
 
 
 def _offers(members: DataFrame, assigned: DataFrame, side: str, weight: str) -> DataFrame:
-    """For each node of the other side and family: its ``ties`` to that family's nodes of this side, and their ``volume``."""
+    """The families that one side's ``assigned`` nodes offer to each node of the other side.
+
+    ``ties`` counts the node's links into the family, and ``volume`` is the family's total ``weight``.
+    """
     other_side = ["basket", "size"] if side == "product" else ["product", "degree"]
-    ties = members.join(assigned.select(side, "family"), side).groupBy(*other_side, "family").agg(F.expr("count(*) AS ties"))
+    linked = members.join(assigned.select(side, "family"), side)
+    ties = linked.groupBy(*other_side, "family").agg(F.expr("count(*) AS ties"))
     return skew_join(ties, assigned.groupBy("family").agg(F.expr(f"sum({weight}) AS volume")), "family")
 
 
 def _choose(offers: DataFrame, side: str, weight: str, links: int) -> DataFrame:
     """Give each node the family in which its ties exceed those expected by chance the most."""
-    return offers.groupBy(side, weight).agg(F.expr(f"max(struct(ties - volume / {links} * {weight}, family)).family AS family"))
+    best = F.expr(f"max(struct(ties - volume / {links} * {weight} AS gain, family, volume)) AS best")
+    return offers.groupBy(side, weight).agg(best).select(side, weight, "best.family", "best.volume")
 
 
 def _merge(families: DataFrame, offers: DataFrame, links: int) -> DataFrame:
     """Merge each family into its best partner, if that is the larger of the two and the merger raises modularity."""
-    volumes = (
-        offers.join(families.select("product", "family"), ["product", "family"])
-        .groupBy("family")
-        .agg(F.expr("sum(degree) AS products"), F.expr("max(volume) AS baskets"))
-    )
+    volumes = families.groupBy("family").agg(F.expr("sum(degree) AS products"), F.expr("max(volume) AS baskets"))
     between = (
         skew_join(offers.selectExpr("product", "family AS partner", "ties"), families, "product")
         .where("family != partner")

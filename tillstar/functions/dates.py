@@ -18,11 +18,6 @@ class Calendar:
         if self.first_day > self.last_day:
             raise ValueError(f"the calendar starts on {self.first_day}, after its last day {self.last_day}")
 
-    @property
-    def days(self) -> int:
-        """The number of days covered."""
-        return (self.last_day - self.first_day).days + 1
-
     def covers(self, *timestamps: str) -> Column:
         """Whether all these columns fall on a calendar day; null if that hinges on a null one."""
         bounds = f"BETWEEN DATE '{self.first_day}' AND DATE '{self.last_day}'"

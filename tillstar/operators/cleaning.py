@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.lists import LIST_SEPARATOR, in_order_seen, sorted_list
 from tillstar.functions.money import money_sum
 from tillstar.functions.text import display_name, or_empty, title_case
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import fan_out_join
 from tillstar.operators.running import Running, integer_blocks, with_running
 from tillstar.schemas import PRODUCT_MEASURES
 
@@ -98,7 +98,7 @@ def clean_users(users: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) -> DataF
 def clean_orders(orders: DataFrame, cleaned_feedback: DataFrame) -> DataFrame:
     """Attach the cleaned feedback ids; an order row repeats once per feedback row, and stays without any."""
     renamed = orders.withColumnRenamed("user_name", "user_id").withColumn("order_status", or_empty("order_status"))
-    return skew_join(renamed, cleaned_feedback.select("order_id", "feedback_id"), "order_id", "left")
+    return fan_out_join(renamed, cleaned_feedback.select("order_id", "feedback_id"), "order_id")
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import skew_join
 from tillstar.sources.scratch import materialize
 
+_ENDS = ("a", "b")
+# While the lots stay the same, a hub keeps the lowest lot of its neighbours and absorbs them all in its second pass.
+_PASSES_PER_DRAW = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``a``, ``b``) with one node of its ``component``. Loops are ignored.
@@ -18,12 +22,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplified(edges)
-    for draw in count():
-        lot = f"struct(xxhash64({draw}, {{0}}) AS lot, {{0}} AS node)"
-        winners = edges.selectExpr("explode(array(a, b)) AS node", f"least({lot.format('a')}, {lot.format('b')}) AS winner")
+    for finished_passes in count():
+        draw = finished_passes // _PASSES_PER_DRAW
+        lots = ", ".join(f"struct(xxhash64({draw}, {end}) AS lot, {end} AS node)" for end in _ENDS)
+        winners = edges.selectExpr("explode(array(a, b)) AS node", f"least({lots}) AS winner")
         merged = winners.groupBy("node").agg(F.expr("min(winner).node AS component"))
         merges.append(merged)
-        for end in ("a", "b"):
+        for end in _ENDS:
             edges = skew_join(edges, merged.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         edges = _simplified(edges)
         if edges.isEmpty():

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The first bounds the broadcast list of hot keys; any beyond it are joined unsalted, with the same result.
+_MAX_SALTED_KEYS = 10_000
+_MAX_PIECES = 10_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution can spread a hot key over many tasks.
@@ -12,8 +16,32 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     Spark splits a skewed partition only if the join has its shuffles to itself. When a step before or after
     it groups or joins by the same key, they share a shuffle, and the hot key stays in one task. Passing the
     key through an identity expression prevents that sharing. A side that Spark measures as small is still
-    broadcast, at no extra cost. Use a plain join where both sides are unique on the key.
+    broadcast, at no extra cost. A plain join will do where both sides are unique on the key, or where
+    neither comes from, nor leads to, another step on that key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     detached = {keys[0]: F.expr(f"greatest({keys[0]}, {keys[0]})")}
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
+
+
+def fan_out_join(parents: DataFrame, children: DataFrame, on: str, rows_per_piece: int = 50_000) -> DataFrame:
+    """A one-to-many left join in which a parent with very many children is spread over many tasks.
+
+    Adaptive execution cannot split the right side of a left join, so this salts it. The children of a hot
+    key are dealt into pieces by hash and its parents are copied to each piece; other keys join as usual.
+    """
+    hot = F.broadcast(
+        children.groupBy(on)
+        .count()
+        .where(f"count > {rows_per_piece} AND {on} IS NOT NULL")
+        .orderBy(F.desc("count"), on)
+        .limit(_MAX_SALTED_KEYS)
+        .selectExpr(on, f"int(least(ceil(count / {rows_per_piece}), {_MAX_PIECES})) AS _pieces")
+    )
+    copied = parents.join(hot, on, "left").selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
+    dealt = children.join(hot, on, "left").selectExpr(
+        "* EXCEPT (_pieces)", "if(_pieces IS NULL, 0, pmod(hash(*), _pieces)) AS _salt", "true AS _is_child"
+    )
+    # A hot key has children for certain, so a piece that received none must not make it look childless.
+    joined = copied.join(dealt, [on, "_salt"], "left").where("_is_child OR _pieces IS NULL")
+    return joined.drop("_pieces", "_salt", "_is_child")

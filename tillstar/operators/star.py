@@ -14,7 +14,7 @@ from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar, time_key
 from tillstar.operators import cleaning
 from tillstar.operators.calendar import date_dimension, time_dimension
 from tillstar.operators.entities import days_late, order_lines, payment_totals, shipping_days
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import fan_out_join, skew_join
 from tillstar.sources.shop import Shop
 
 Tables = Mapping[str, DataFrame]
@@ -189,10 +189,11 @@ def build_fact(
     Everything that belongs to the order is attached before it fans out into its lines. Products, sellers
     and feedback supply no further column and are not joined; the key audit checks those ids.
     """
-    paid = skew_join(orders, payments.selectExpr("payment_id AS order_id", "payment_id", "payment_value"), "order_id", "left")
+    totals = payments.selectExpr("payment_id AS order_id", "payment_id", "payment_value")
+    paid = skew_join(orders, totals, "order_id", "left")
     located = skew_join(paid, users.select("user_id", "user_state"), "user_id", "left")
     measured = located.withColumns({**date_time_keys(calendar), **delivery_measures(calendar)})
-    fact = skew_join(measured, lines.select("order_id", "product_id", "seller_id", "quantity"), "order_id", "left")
+    fact = fan_out_join(measured, lines.select("order_id", "product_id", "seller_id", "quantity"), "order_id")
     return fact.selectExpr(
         *(f"CAST({_COPIED_INTO_FACT.get(name, name)} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items())
     )

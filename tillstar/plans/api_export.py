@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.frames import literal_rows
 from tillstar.operators.records import CATALOGUE_FIELDS, Field, absent_keys, flat_columns
 from tillstar.session import run_concurrently
-from tillstar.sources.csv_reader import read_records
 from tillstar.sources.csv_writer import export_csv
+from tillstar.sources.files import literal_path
 from tillstar.sources.json_replies import scan_replies
 from tillstar.sources.scratch import cached
 
@@ -49,25 +49,26 @@ def export_replies(
             if failed:
                 logger.warning("%s: %d replies failed, see %s/%s.csv", endpoint, failed, folder, FAILURES_EXPORT)
             if records:
-                tables[endpoint] = rows.where(own_rows[endpoint]).where("outcome = 'ok'").select(flat_columns(endpoints[endpoint]))
+                usable = rows.where(own_rows[endpoint]).where("outcome = 'ok'")
+                tables[endpoint] = usable.select(flat_columns(endpoints[endpoint]))
         run_concurrently(replies.sparkSession, lambda name: export_csv(tables[name], folder, name), tables)
     return summaries
 
 
 def describe_exports(spark: SparkSession, folder: str, summaries: Sequence[EndpointExport]) -> DataFrame:
     """The summaries, with the number of ``records`` and the ``header`` read back from each export just written."""
-    schema = "endpoint string, responses bigint, failed_responses bigint, exported bigint, defaulted_cells bigint"
-    listed = literal_rows(spark, summaries, schema).selectExpr("*", "endpoint || '.csv' AS file_name")
-    written = [f"{summary.endpoint}.csv" for summary in summaries if summary.exported_records]
-    if written:
-        records = read_records(spark, folder, written)
-    else:
-        records = literal_rows(spark, [], "file_name string, record_no bigint, record string")
-    found = records.groupBy("file_name").agg(
-        F.expr("count_if(record_no > 0) AS records"), F.expr("min(if(record_no = 0, record, NULL)) AS header")
-    )
-    described = listed.join(found, "file_name", "left").fillna(0)
-    return described.select("endpoint", "responses", "failed_responses", "records", "defaulted_cells", "header")
+
+    def read_back(summary: EndpointExport) -> tuple:
+        records, header = 0, None
+        if summary.exported_records:
+            path = literal_path(f"{folder}/{summary.endpoint}.csv")
+            export = spark.read.csv(path, header=True, multiLine=True, escape='"')
+            records, header = export.count(), ",".join(export.columns)
+        return summary.endpoint, summary.responses, summary.failed_responses, records, summary.defaulted_cells, header
+
+    counts = "responses bigint, failed_responses bigint, records bigint, defaulted_cells bigint"
+    schema = f"endpoint string, {counts}, header string"
+    return literal_rows(spark, run_concurrently(spark, read_back, summaries), schema)
 
 
 def _summarise(rows: DataFrame, endpoints: Sequence[str]) -> list[EndpointExport]:

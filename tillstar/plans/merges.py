@@ -54,7 +54,7 @@ def merge_fact(
     """
     rebuilt = materialize(fact_from_extracts(_only_for(materialize(orders.select(*ORDER_COLUMNS)), shop), calendar))
     # Quarantine comes first, so that a stop between the two writes cannot leave a held order unrecorded.
-    quarantine.upsert(_unlisted_keys(rebuilt, shop), delete=quarantine.rows_for(rebuilt) if quarantine.exists() else None)
+    quarantine.upsert(_unlisted_keys(rebuilt, shop), delete=quarantine.read(keys=rebuilt) if quarantine.exists() else None)
     fact.upsert(skew_join(rebuilt, quarantine.read().select("OrderID").distinct(), "OrderID", "left_anti"))
 
 
@@ -94,7 +94,7 @@ def merge_users(table: KeyedTable, addresses: DataFrame) -> None:
     """
     sightings = address_sightings(addresses)
     if table.exists():
-        affected = table.rows_for(addresses.selectExpr("user_name AS UserID"))
+        affected = table.read(keys=addresses.selectExpr("user_name AS UserID"))
         remembered = ", ".join(f"'{part}', {part}_seen" for part in ADDRESS_PARTS)
         per_part = affected.selectExpr("UserID AS user_id", f"stack({len(ADDRESS_PARTS)}, {remembered}) AS (part, seen)")
         sightings = sightings.unionByName(per_part.selectExpr("user_id", "part", "inline(seen)"))

@@ -1,6 +1,6 @@
 """Where reports get their fact rows: from a stored star, or straight from the extracts."""
 
-from collections.abc import Set
+from collections.abc import Sequence, Set
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar, time_key
 from tillstar.functions.money import money_sum
 from tillstar.operators import cleaning
 from tillstar.operators.entities import order_lines, shipping_days
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import fan_out_join, skew_join
 from tillstar.operators.star import DIMENSIONS, FACT, Tables, delay_days
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.sources.shop import Shop
@@ -26,15 +26,22 @@ def payment_method(payment_type: str) -> Column:
     return F.expr(f"CASE lower(replace({payment_type}, '_', ' ')) {branches} ELSE '{OTHER_METHODS}' END")
 
 
+def _narrowed(rows: DataFrame, columns: Sequence[str], known: Sequence[str]) -> DataFrame:
+    if known:
+        rows = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in known))
+    return rows.select(*known, *columns, "FactRows")
+
+
 class Facts(Protocol):
     """Fact rows together with attributes of their dimensions."""
 
-    def rows(self, *columns: str) -> DataFrame:
+    def rows(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
         """The named columns plus ``FactRows``, the number of fact rows that each returned row stands for.
 
         Fact columns: OrderID, OrderDateKey, OrderTimeKey, UserState, PaymentValue, DeliveryDelayDays and
         ShippingDays, and Units, the total Quantity of those fact rows. Attributes: PaymentMethod,
         FeedbackScore, ProductCategory and SellerState, each null if its dimension has no such row.
+        Columns named in ``known`` are returned too, and rows in which one of them is null are left out.
         """
 
 
@@ -52,14 +59,14 @@ class StarFacts:
         with_method = star["dim_payments"].withColumn("PaymentMethod", payment_method("PaymentType"))
         self._star = {**star, "dim_payments": with_method}
 
-    def rows(self, *columns: str) -> DataFrame:
+    def rows(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
         """See ``Facts.rows``."""
         rows = self._star[FACT].selectExpr("*", "Quantity AS Units", "1L AS FactRows")
         for attribute, name in self._DIMENSION_OF.items():
-            if attribute in columns:
+            if attribute in (*columns, *known):
                 key = DIMENSIONS[name].key
                 rows = rows.join(self._star[name].select(key, attribute), key, "left")
-        return rows.select(*columns, "FactRows")
+        return _narrowed(rows, columns, known)
 
 
 class ExtractFacts:
@@ -69,17 +76,19 @@ class ExtractFacts:
     counts are multiplied, so the work stays linear in the input even where the fact itself would not.
     """
 
+    _LINE_ATTRIBUTES = frozenset({"ProductCategory", "SellerState"})
+
     def __init__(self, shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> None:
         self._shop = shop
         self._calendar = calendar
 
-    def rows(self, *columns: str) -> DataFrame:
+    def rows(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
         """See ``Facts.rows``. The order's own columns may be named too.
 
         The result has one row per order, unless a score, category or seller state is asked for.
         """
-        wanted = set(columns)
-        by_line = bool(wanted & {"ProductCategory", "SellerState"})
+        wanted = {*columns, *known}
+        by_line = not self._LINE_ATTRIBUTES.isdisjoint(wanted)
         rows = self._orders().join(self._feedback(wanted), "order_id", "left")
         if wanted & {"PaymentValue", "PaymentMethod"}:
             rows = rows.join(self._payments(), "order_id", "left")
@@ -88,11 +97,13 @@ class ExtractFacts:
         if "UserState" in wanted:
             states = cleaning.clean_users(self._shop.users, ["user_state"]).toDF("user_name", "UserState")
             rows = skew_join(rows, states, "user_name", "left")
-        if by_line:
-            rows = skew_join(rows, self._lines(wanted), "order_id", "left")
+        if not self._LINE_ATTRIBUTES.isdisjoint(known):
+            rows = skew_join(self._lines(wanted), rows, "order_id")
+        elif by_line:
+            rows = fan_out_join(rows, self._lines(wanted), "order_id")
         repeats = "copies * coalesce(forms, 1)"
         weighted = rows.selectExpr("*", f"{repeats} * quantity AS Units", f"{repeats} * coalesce(lines, 1) AS FactRows")
-        return weighted.select(*columns, "FactRows")
+        return _narrowed(weighted, columns, known)
 
     def _orders(self) -> DataFrame:
         attributes = [F.expr(f"first({name}) AS {name}") for name in ORDER_COLUMNS if name != "order_id"]

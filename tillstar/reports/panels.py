@@ -61,13 +61,13 @@ def kpi_summary(facts: Facts) -> DataFrame:
 
 def payment_distribution(facts: Facts) -> DataFrame:
     """Fact rows per payment method and each method's percentage. Orders without a payment are left out."""
-    counts = facts.rows("PaymentMethod").dropna().groupBy("PaymentMethod").agg(F.expr("sum(FactRows) AS Count"))
+    counts = facts.rows(known=["PaymentMethod"]).groupBy("PaymentMethod").agg(F.expr("sum(FactRows) AS Count"))
     # The window spans one row per method.
     return counts.selectExpr("*", "100 * Count / sum(Count) OVER () AS Percentage")
 
 
 def _monthly_counts(facts: Facts) -> DataFrame:
-    dated = facts.rows("OrderDateKey").where("OrderDateKey IS NOT NULL")
+    dated = facts.rows(known=["OrderDateKey"])
     counts = dated.groupBy(F.expr("OrderDateKey div 100 AS month_key")).agg(F.expr("sum(FactRows) AS OrderCount"))
     return counts.selectExpr("format_string('%04d-%02d', month_key div 100, month_key % 100) AS YearMonth", "OrderCount")
 
@@ -91,8 +91,7 @@ def orders_by_hour(facts: Facts) -> DataFrame:
 def orders_by_season(facts: Facts) -> DataFrame:
     """Fact rows per season of ordering, from spring to winter. Orders placed outside the calendar are left out."""
     return (
-        facts.rows("OrderDateKey")
-        .where("OrderDateKey IS NOT NULL")
+        facts.rows(known=["OrderDateKey"])
         .groupBy(season("(OrderDateKey div 100 % 100)").alias("Season"))
         .agg(F.expr("sum(FactRows) AS TotalOrders"))
         .orderBy(F.expr("array_position(array('Spring', 'Summer', 'Fall', 'Winter'), Season)"))
@@ -102,8 +101,7 @@ def orders_by_season(facts: Facts) -> DataFrame:
 def delay_by_feedback(facts: Facts) -> DataFrame:
     """Mean delivery delay per feedback score. Punctual deliveries count as 0; unknown delays do not count."""
     return (
-        facts.rows("FeedbackScore", "DeliveryDelayDays")
-        .where("FeedbackScore IS NOT NULL AND DeliveryDelayDays IS NOT NULL")
+        facts.rows(known=["FeedbackScore", "DeliveryDelayDays"])
         .groupBy("FeedbackScore")
         .agg(_mean("DeliveryDelayDays", "AvgDeliveryDelayDays"))
         .orderBy("FeedbackScore")
@@ -116,8 +114,7 @@ def route_logistics(facts: Facts, min_rows: int = MIN_ROUTE_ROWS) -> DataFrame:
     Rows with an unknown delay count towards the traffic and the percentage's base, but not towards the mean.
     """
     return (
-        facts.rows("SellerState", "UserState", "DeliveryDelayDays", "ShippingDays")
-        .where("SellerState IS NOT NULL AND UserState IS NOT NULL")
+        facts.rows("DeliveryDelayDays", "ShippingDays", known=["SellerState", "UserState"])
         .groupBy("SellerState", "UserState")
         .agg(
             F.expr("sum(FactRows) AS TotalOrders"),
@@ -132,8 +129,8 @@ def route_logistics(facts: Facts, min_rows: int = MIN_ROUTE_ROWS) -> DataFrame:
 
 
 def _category_method_counts(facts: Facts) -> DataFrame:
-    known = facts.rows("ProductCategory", "PaymentMethod").where("ProductCategory != '' AND PaymentMethod IS NOT NULL")
-    return known.groupBy("ProductCategory", "PaymentMethod").agg(F.expr("sum(FactRows) AS TotalOrders"))
+    categorised = facts.rows(known=["ProductCategory", "PaymentMethod"]).where("ProductCategory != ''")
+    return categorised.groupBy("ProductCategory", "PaymentMethod").agg(F.expr("sum(FactRows) AS TotalOrders"))
 
 
 def payment_by_category(facts: Facts) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.joins import skew_join
 from tillstar.sources.catalog import MissingTableError
 from tillstar.sources.files import Folder, Journal
 
@@ -43,22 +44,19 @@ class KeyedTable:
         """Whether any version has been committed."""
         return self._version() is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those of the keys that occur in ``keys``. Later writes do not affect them."""
         version = self._version()
         if version is None:
             raise MissingTableError(f"no table has been stored in {self.folder}")
         if not version.changes:
-            return self._base(version)
-        changes = self._newest_changes(version)
+            return self._scan([version.base], self._schema(version), keys)
+        changes = self._newest_changes(version, keys)
         changed = changes.where("NOT _deleted").drop("_version", "_deleted")
         if version.base is None:
             return changed
-        return changed.unionByName(self._base(version).join(changes.select(self.key), self.key, "left_anti"))
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``keys``."""
-        return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
+        base = self._scan([version.base], self._schema(version), keys)
+        return changed.unionByName(skew_join(base, changes.select(self.key).distinct(), self.key, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -117,12 +115,15 @@ class KeyedTable:
         rows.write.parquet(f"{self.folder}/{name}")
         return name
 
-    def _base(self, version: _Version) -> DataFrame:
-        return self.spark.read.schema(self._schema(version)).parquet(f"{self.folder}/{version.base}")
+    def _scan(self, folders: Sequence[str], schema: StructType, keys: DataFrame | None) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in folders))
+        if keys is None:
+            return rows
+        return skew_join(rows, keys.select(self.key).distinct(), self.key, "left_semi").select(schema.names)
 
-    def _newest_changes(self, version: _Version) -> DataFrame:
+    def _newest_changes(self, version: _Version, keys: DataFrame | None = None) -> DataFrame:
         schema = self._schema(version).add("_deleted", "boolean").add("_version", "integer")
-        changes = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in version.changes))
+        changes = self._scan(version.changes, schema, keys)
         if len(version.changes) == 1:
             return changes
         newest = changes.groupBy(self.key).agg(F.expr("max(_version) AS _version"))

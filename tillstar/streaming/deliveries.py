@@ -38,7 +38,7 @@ def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
             .selectExpr(*_ROUTE_MONTH, "1L AS deliveries", "bigint(days_late > 0) AS delayed", "greatest(days_late, 0) AS max_delay_days")
         )
         totals = _add_up(counts)
-        return _add_up(totals.unionByName(table.rows_for(totals))) if table.exists() else totals
+        return _add_up(totals.unionByName(table.read(keys=totals))) if table.exists() else totals
 
     return StreamJob(deliveries, folder, merging_once(table, merged_rows), table.read)
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.session import session_settings
+from tillstar.session import runs_in_one_process, session_settings
+from tillstar.sources.files import Folder
 from tillstar.sources.keyed import KeyedTable
 from tillstar.sources.scratch import materialize, scratch_scope
 
@@ -19,6 +20,23 @@ _STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's usual way of writing checkpoints starts several processes for every file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def _stream_settings(spark: SparkSession, folder: str) -> dict[str, str]:
+    on_local_disk = Folder(spark, folder).absolute().startswith("file:")
+    defaults = _STATE_STORE_DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
+    settings = {key: spark.conf.get(key, default) for key, default in defaults.items()}
+    if runs_in_one_process(spark):
+        # State partitions are never coalesced, and each has a fixed cost per batch that one machine cannot spread.
+        partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
 
 
 @dataclass(frozen=True)
@@ -40,8 +58,7 @@ class StreamJob:
         spark = self.rows.sparkSession
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(scratch_scope()(self.write_batch))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        settings = {key: spark.conf.get(key, default) for key, default in _STATE_STORE_DEFAULTS.items()}
-        with session_settings(spark, settings):
+        with session_settings(spark, _stream_settings(spark, self.folder)):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:

@@ -21,7 +21,7 @@ def payment_totals(payments: DataFrame, folder: str) -> StreamJob:
     def merged_rows(batch: DataFrame) -> DataFrame:
         tallies = payment_tallies(batch)
         if table.exists():
-            affected = table.rows_for(batch.selectExpr("order_id AS PaymentID"))
+            affected = table.read(keys=batch.selectExpr("order_id AS PaymentID"))
             tallies = tallies.unionByName(affected.selectExpr("PaymentID AS payment_id", "inline(tallies)"))
         remembered = F.collect_list(F.struct(*PAYMENT_DETAILS, "copies", "payment_value")).alias("tallies")
         return tallies.groupBy("payment_id").agg(*payment_summary_columns(), remembered).withColumnsRenamed(_NAMES)
