@@ -86,5 +86,7 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Compare a result's column names, types and rows with what a statement gives on DuckDB."""
     with second_engine(folder) as connection:
         expected = connection.sql(sql)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == [
+            (name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(result.collect(), expected.fetchall())

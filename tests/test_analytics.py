@@ -48,7 +48,11 @@ def test_correlation_is_null_for_constants_and_has_an_overall_row_even_without_d
 
 
 def test_a_return_must_come_after_the_first_order_and_within_ninety_days(spark):
-    second_orders = {"same_moment": "2018-01-01 12:00", "just_in": "2018-04-01 12:00", "just_out": "2018-04-01 12:00:01"}
+    second_orders = {
+        "same_moment": "2018-01-01 12:00",
+        "just_in": "2018-04-01 12:00",
+        "just_out": "2018-04-01 12:00:01",
+    }
     orders = [
         {"order_id": f"{user}{number}", "user_name": user, "order_date": moment}
         for user, second in second_orders.items()
@@ -76,6 +80,8 @@ def test_tied_products_are_ranked_by_id_and_classed_at_the_exact_share(spark):
 
 
 def test_refunds_that_cancel_out_leave_a_state_without_shares(spark):
-    payments = [{"order_id": "o", "payment_type": kind, "payment_value": value} for kind, value in zip("abc", [0.1, 0.2, -0.3])]
+    payments = [
+        {"order_id": "o", "payment_type": kind, "payment_value": value} for kind, value in zip("abc", [0.1, 0.2, -0.3])
+    ]
     shop = shop_of(spark, order_dataset=[{"order_id": "o", "user_name": "unlisted"}], payment_dataset=payments)
     assert rows_of(sales.payment_mix_by_state(shop), "state", "amount_share") == [("", None)] * 3

@@ -17,14 +17,22 @@ START = at("2018-01-01")
 
 def update(update_id, order_id, day, status):
     moment = START + timedelta(day)
-    return {"update_id": update_id, "order_id": order_id, "user_name": "u", "updated_at": moment, "order_status": status}
+    return {
+        "update_id": update_id,
+        "order_id": order_id,
+        "user_name": "u",
+        "updated_at": moment,
+        "order_status": status,
+    }
 
 
 @pytest.fixture
 def feed():
     """Updates in effect order, most of them of one order, with many ties and null statuses."""
     chance = random.Random(7)
-    updates = [update(n, chance.choice("aaab"), chance.randrange(1, 25), chance.choice(["x", "X", None])) for n in range(150)]
+    updates = [
+        update(n, chance.choice("aaab"), chance.randrange(1, 25), chance.choice(["x", "X", None])) for n in range(150)
+    ]
     return sorted(updates, key=lambda row: (row["order_id"], row["updated_at"], row["update_id"]))
 
 
@@ -35,13 +43,19 @@ def test_status_history_matches_a_walk_through_the_feed(spark, feed):
         runs = [list(run) for _, run in groupby(updates, key=lambda row: row["order_status"])]
         ends = [*(run[0]["updated_at"] for run in runs[1:]), None]
         for version, (run, end) in enumerate(zip(runs, ends), start=1):
-            expected.append((order_id, version, run[0]["order_status"], run[0]["updated_at"], end, end is None, len(run)))
+            expected.append(
+                (order_id, version, run[0]["order_status"], run[0]["updated_at"], end, end is None, len(run))
+            )
     assert rows_of(status_history(table(spark, "order_updates", feed[::-1] + feed[::3]))) == expected
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_as_of_join_matches_a_search_of_the_feed(spark, feed):
-    events = [(order_id, moment) for order_id in "abc" for moment in [None, *(START + timedelta(day / 2) for day in range(52))]]
+    events = [
+        (order_id, moment)
+        for order_id in "abc"
+        for moment in [None, *(START + timedelta(day / 2) for day in range(52))]
+    ]
     expected = []
     for order_id, moment in events:
         earlier = [row for row in feed if row["order_id"] == order_id and moment and row["updated_at"] <= moment]
@@ -69,7 +83,9 @@ def test_order_merges_ignore_stale_updates_and_remember_what_was_inserted(spark,
 
 def test_a_held_order_keeps_its_rows_until_its_missing_key_arrives(spark, tmp_path):
     def orders(status, names):
-        return table(spark, "order_dataset", [{"order_id": name, "user_name": "u", "order_status": status} for name in names])
+        return table(
+            spark, "order_dataset", [{"order_id": name, "user_name": "u", "order_status": status} for name in names]
+        )
 
     def products(*names):
         return table(spark, "products_dataset", [{"product_id": name} for name in names])
@@ -77,7 +93,9 @@ def test_a_held_order_keeps_its_rows_until_its_missing_key_arrives(spark, tmp_pa
     shop = shop_of(
         spark,
         order_item_dataset=[{"order_id": "held", "product_id": product, "seller_id": "s"} for product in ("p", "late")],
-        feedback_dataset=[{"row_id": n, "feedback_id": "f", "order_id": name} for n, name in enumerate(["same", "fine"])],
+        feedback_dataset=[
+            {"row_id": n, "feedback_id": "f", "order_id": name} for n, name in enumerate(["same", "fine"])
+        ],
         user_dataset=[{"row_id": 0, "user_name": "u"}],
         seller_dataset=[{"seller_id": "s"}],
     ).with_tables(order_dataset=orders("old", ["held", "fine", "fine", "same"]), products_dataset=products("p"))

@@ -4,7 +4,12 @@ from tillstar.operators import cleaning
 
 def test_payment_lists_are_sorted_each_on_its_own_with_repeats(spark):
     columns = ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
-    rows = [("o", 1, "voucher", 10, 0.1), ("o", 1, "VOUCHER", 10, 0.2), ("o", 10, "credit_card", 2, 0.3), ("p", None, None, None, None)]
+    rows = [
+        ("o", 1, "voucher", 10, 0.1),
+        ("o", 1, "VOUCHER", 10, 0.2),
+        ("o", 10, "credit_card", 2, 0.3),
+        ("p", None, None, None, None),
+    ]
     payments = table(spark, "payment_dataset", [dict(zip(columns, row)) for row in [*rows, rows[-1]]])
     assert rows_of(cleaning.clean_payments(payments)) == [
         ("o", "1, 1, 10", "2, 10, 10", "Credit Card, Voucher, Voucher", 0.6),
@@ -14,7 +19,9 @@ def test_payment_lists_are_sorted_each_on_its_own_with_repeats(spark):
 
 def test_feedback_is_numbered_by_row_id_however_far_apart(spark):
     forms = [(2**40, "a"), (5, "b"), (-3, "a"), (70_000, "a"), (70_001, "a")]
-    feedback = table(spark, "feedback_dataset", [{"row_id": n, "feedback_id": form, "order_id": str(n)} for n, form in forms])
+    feedback = table(
+        spark, "feedback_dataset", [{"row_id": n, "feedback_id": form, "order_id": str(n)} for n, form in forms]
+    )
     assert rows_of(cleaning.clean_feedback(feedback), "feedback_id", "order_id", "feedback_score") == [
         ("0_a", "-3", 0),
         ("0_b", "5", 0),
@@ -26,13 +33,18 @@ def test_feedback_is_numbered_by_row_id_however_far_apart(spark):
 
 def test_addresses_are_listed_in_first_seen_order(spark):
     seen = [(3, "vel", 7), (1, "VEL", None), (4, None, 7), (2, "MOR", 100)]
-    rows = [{"row_id": n, "user_name": "u", "customer_state": state, "customer_zip_code": code} for n, state, code in seen]
+    rows = [
+        {"row_id": n, "user_name": "u", "customer_state": state, "customer_zip_code": code} for n, state, code in seen
+    ]
     assert rows_of(cleaning.clean_users(table(spark, "user_dataset", rows))) == [("u", "0, 100, 7", "", "Vel, Mor, ")]
 
 
 def test_items_with_hyphens_in_their_ids_stay_apart(spark):
     units = [(10, "p-1", "s", 1.5), (2, "p-1", "s", None), (2, "p-1", "s", 2.0), (None, "p", "1-s", 4.0)]
-    rows = [{"order_id": "o", "order_item_id": n, "product_id": p, "seller_id": s, "price": price} for n, p, s, price in units]
+    rows = [
+        {"order_id": "o", "order_item_id": n, "product_id": p, "seller_id": s, "price": price}
+        for n, p, s, price in units
+    ]
     assert rows_of(cleaning.clean_order_items(table(spark, "order_item_dataset", rows))) == [
         ("o", "0", 4.0, 0.0, "p", "1-s", 1),
         ("o", "2, 2, 10", 3.5, 0.0, "p-1", "s", 3),

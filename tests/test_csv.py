@@ -46,7 +46,18 @@ def test_records_survive_being_split_anywhere(spark, tmp_path, line_end, split_b
 
 def test_short_long_blank_and_stray_quote_records(spark, tmp_path):
     # Made-up records, malformed on purpose.
-    lines = ["﻿a,b", "", "1", "1,2,", '5" disk,7" disk"', " ", 'NA,"NULL"', "na, NA", '3" nail,"x\ny"', '9,"never closed']
+    lines = [
+        "﻿a,b",
+        "",
+        "1",
+        "1,2,",
+        '5" disk,7" disk"',
+        " ",
+        'NA,"NULL"',
+        "na, NA",
+        '3" nail,"x\ny"',
+        '9,"never closed',
+    ]
     files = CsvFiles.read(spark, write_files(tmp_path, {"t.csv": "\n".join(lines)}))
     assert files.headers == {"t.csv": ["a", "b"]}
     assert rows_of(files.as_text(), "record_no", "cells", "rejected") == [

@@ -19,7 +19,18 @@ def assert_maps(spark, function, cases, data_type="string"):
 
 
 def test_title_case_agrees_with_python(spark):
-    texts = ["KAB.TOLI-TOLI", "o'vel 3d", "  two  spaces ", "ÎLE ÑZÜ", "ВЕЛ-зор", "港ab港CD", "a_b", "a\tb\nc", "$1 \\x", ""]
+    texts = [
+        "KAB.TOLI-TOLI",
+        "o'vel 3d",
+        "  two  spaces ",
+        "ÎLE ÑZÜ",
+        "ВЕЛ-зор",
+        "港ab港CD",
+        "a_b",
+        "a\tb\nc",
+        "$1 \\x",
+        "",
+    ]
     assert_maps(spark, title_case, {**{text: text.title() for text in texts}, None: ""})
 
 
@@ -48,7 +59,16 @@ def test_timestamps_are_real_dates_in_three_spellings(spark):
         "Mar 4, 2017": at("2017-03-04"),
         " Aug 29, 1881 ": at("1881-08-29"),
     }
-    others = ["2017", "2017-3-4", "2017-02-30", "Feb 30, 2017", "Foo 1, 2017", "2017-03-04 24:00:00", "0000-01-01", "now"]
+    others = [
+        "2017",
+        "2017-3-4",
+        "2017-02-30",
+        "Feb 30, 2017",
+        "Foo 1, 2017",
+        "2017-03-04 24:00:00",
+        "0000-01-01",
+        "now",
+    ]
     assert_maps(spark, parse_timestamp, {**parsed, **dict.fromkeys(others)})
 
 
@@ -88,7 +108,9 @@ def test_hours_ignore_daylight_saving(spark):
 def test_great_circle_distances(spark):
     ends = [(0.0, 0.0, 0.0, 90.0), (-12.0, 10.0, 12.0, -170.0), (5.0, 5.0, 5.0, 5.0), (None, None, 1.0, 1.0)]
     routes = literal_rows(spark, ends, "a double, b double, c double, d double").select(
-        F.expr("struct(a AS latitude, b AS longitude) AS here"), F.expr("struct(c AS latitude, d AS longitude) AS there")
+        F.expr("struct(a AS latitude, b AS longitude) AS here"), F.expr(
+            "struct(c AS latitude, d AS longitude) AS there"
+        )
     )
     distances = [km for (km,) in routes.select(great_circle_km("here", "there")).collect()]
     assert distances == pytest.approx([10007.54, 20015.09, 0, None], abs=0.01)

@@ -46,7 +46,9 @@ def test_late_deliveries_are_ranked_above_punctual_ones(spark, folder, ask):
 
 def test_predicted_days_beat_the_historic_median(spark, folder, ask):
     scored = queries.delivery_days_model(spark, folder).toPandas()
-    median = ask("SELECT median(delivered_date::DATE - order_date::DATE) FROM order_dataset WHERE order_date < '2018-05-01'")
+    median = ask(
+        "SELECT median(delivered_date::DATE - order_date::DATE) FROM order_dataset WHERE order_date < '2018-05-01'"
+    )
     assert (scored.predicted_days >= 0).all()
     error = (scored.predicted_days - scored.actual_days).abs().mean()
     assert error < 0.87 * (median.iat[0, 0] - scored.actual_days).abs().mean()
@@ -87,7 +89,9 @@ def test_the_tariff_equals_a_direct_least_squares_solution(spark, folder, ask):
     ).dropna()
     target = rows.pop("shipping_cost")
     solution = np.linalg.lstsq(rows.to_numpy(float), target.to_numpy(float))[0]
-    expected = [(term, pytest.approx(value, rel=1e-8), len(rows)) for term, value in sorted(zip(rows.columns, solution))]
+    expected = [
+        (term, pytest.approx(value, rel=1e-8), len(rows)) for term, value in sorted(zip(rows.columns, solution))
+    ]
     assert rows_of(queries.shipping_cost_regression(spark, folder)) == expected
 
 
@@ -102,7 +106,9 @@ def test_the_forecast_beats_last_months_mean(spark, folder):
     august = daily_units(Shop.from_folder(spark, folder)).where("day BETWEEN '2018-08-04' AND '2018-08-31'").toPandas()
     baseline = forecast.category.map(august.groupby("category").units.sum() / 28).fillna(0)
     assert (forecast.groupby("category").size() == 28).all()
-    assert ((forecast.forecast_units - forecast.actual_units) ** 2).sum() < ((baseline - forecast.actual_units) ** 2).sum()
+    assert ((forecast.forecast_units - forecast.actual_units) ** 2).sum() < (
+        (baseline - forecast.actual_units) ** 2
+    ).sum()
 
 
 def test_the_forecast_learns_the_week_and_never_sees_the_future(spark):
@@ -123,9 +129,13 @@ def test_suggested_categories_are_mostly_right(spark):
     assert (labelled.predicted_category == labelled.known_category).mean() > 0.6
 
 
-@pytest.mark.parametrize(("labels", "predicted"), [(["a", "b"], ["B", "A"]), (["a", None], [None, "A"]), ([""], [None])])
+@pytest.mark.parametrize(
+    ("labels", "predicted"), [(["a", "b"], ["B", "A"]), (["a", None], [None, "A"]), ([""], [None])]
+)
 def test_a_product_is_never_predicted_from_its_own_label(spark, labels, predicted):
-    shop = shop_of(spark, products_dataset=[{"product_id": str(n), "product_category": label} for n, label in enumerate(labels)])
+    shop = shop_of(
+        spark, products_dataset=[{"product_id": str(n), "product_category": label} for n, label in enumerate(labels)]
+    )
     assert [suggestion for *_, suggestion in rows_of(impute_categories(shop.products, shop.items))] == predicted
 
 
@@ -146,7 +156,12 @@ def test_recommendations_are_new_and_beat_the_bestseller_list(spark, folder, ask
     )
     past = purchases[purchases.earlier].groupby("user_name").product_id.agg(set)
     future = purchases[~purchases.earlier].groupby("user_name").product_id.agg(set)
-    bestsellers = purchases[purchases.earlier].groupby("product_id").size().sort_values(ascending=False, kind="stable").index
+    bestsellers = (
+        purchases[purchases.earlier].groupby("product_id")
+        .size()
+        .sort_values(ascending=False, kind="stable")
+        .index
+    )
 
     def default_list(user):
         return [product for product in bestsellers[: 10 + len(past[user])] if product not in past[user]][:10]
@@ -162,4 +177,8 @@ def test_a_buyer_of_nearly_everything_is_offered_the_rest(spark):
     bought = {"everything": range(30), "nearly": range(28), "one": [0]}
     rows = [(user, f"p{n:02d}", f"s{n // 28}") for user, products in bought.items() for n in products]
     recommended = recommend(literal_rows(spark, rows, "user_name string, product_id string, seller_id string"), count=3)
-    assert rows_of(recommended) == [("nearly", 1, "p28"), ("nearly", 2, "p29"), *(("one", n, f"p0{n}") for n in (1, 2, 3))]
+    assert rows_of(recommended) == [
+        ("nearly", 1, "p28"),
+        ("nearly", 2, "p29"),
+        *(("one", n, f"p0{n}") for n in (1, 2, 3)),
+    ]

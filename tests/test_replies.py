@@ -11,15 +11,32 @@ from tillstar.sources.shop import Shop
 
 
 def replies_with(spark, bodies, endpoint="houses", status=200):
-    rows = [{"response_id": n, "endpoint": endpoint, "http_status": status, "body": body} for n, body in enumerate(bodies)]
+    rows = [
+        {"response_id": n, "endpoint": endpoint, "http_status": status, "body": body} for n, body in enumerate(bodies)
+    ]
     return table(spark, "api_responses", rows)
 
 
 def test_only_one_whole_json_array_is_a_good_body(spark):
     # Made-up bodies, broken on purpose.
-    bad = [None, "", "null", '{"a": 1}', "<html>", '[{"a": 1}', "[{}] x", "[{}],[{}]", "[{}]]", "[{'a': 1}]", "[{},]", "[NaN]"]
+    bad = [
+        None,
+        "",
+        "null",
+        '{"a": 1}',
+        "<html>",
+        '[{"a": 1}',
+        "[{}] x",
+        "[{}],[{}]",
+        "[{}]]",
+        "[{'a': 1}]",
+        "[{},]",
+        "[NaN]",
+    ]
     empty = ["[]", ' [1, null, [{}], "{}", "\\u007b}"] ']
-    outcomes = [outcome for _, outcome in rows_of(scan_replies(replies_with(spark, bad + empty)), "response_id", "outcome")]
+    outcomes = [
+        outcome for _, outcome in rows_of(scan_replies(replies_with(spark, bad + empty)), "response_id", "outcome")
+    ]
     assert outcomes == ["bad_body"] * len(bad) + ["empty"] * len(empty)
 
 
@@ -93,9 +110,13 @@ def test_the_sample_replies_split_as_pythons_parser_splits_them(spark):
             parsed = json.loads(reply.body or "")
         except ValueError:
             parsed = None
-        outcome = "http_error" if (reply.http_status or 400) >= 400 else "empty" if isinstance(parsed, list) else "bad_body"
+        outcome = "http_error" if (
+            reply.http_status or 400
+        ) >= 400 else "empty" if isinstance(parsed, list) else "bad_body"
         elements = enumerate(parsed) if outcome == "empty" else []
-        records = [("ok", number, sorted(element), element) for number, element in elements if isinstance(element, dict)]
+        records = [
+            ("ok", number, sorted(element), element) for number, element in elements if isinstance(element, dict)
+        ]
         expected += [(reply.response_id, reply.endpoint, *row) for row in records or [(outcome, None, None, None)]]
     scanned = json_endpoint_scan(spark, folder).collect()
     assert_same_rows([(*row[:-1], row.record and json.loads(row.record)) for row in scanned], expected)

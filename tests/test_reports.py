@@ -67,7 +67,11 @@ def test_only_a_single_payment_of_a_known_type_is_named(facts_of):
     paid = [(0, "BLIPAY"), (1, "Credit Card"), (2, "credit_card "), (3, "voucher"), (3, "voucher"), (4, None)]
     payments = [{"order_id": str(n), "payment_type": kind} for n, kind in paid]
     facts = facts_of(order_dataset=[order(n) for n in range(6)], payment_dataset=payments)
-    assert rows_of(panels.payment_distribution(facts)) == [("Blipay", 1, 20.0), ("Credit Card", 1, 20.0), ("Others", 3, 60.0)]
+    assert rows_of(panels.payment_distribution(facts)) == [
+        ("Blipay", 1, 20.0),
+        ("Credit Card", 1, 20.0),
+        ("Others", 3, 60.0),
+    ]
 
 
 def test_time_reports_come_in_order_and_only_hours_reach_beyond_the_calendar(facts_of):
@@ -83,7 +87,11 @@ def test_a_route_needs_ten_rows_and_unknown_delays_stay_out_of_its_mean(facts_of
     deliveries = ["2018-01-14", *["2018-01-09"] * 7, None, None]
     busy = [order(n, delivered_date=day, estimated_time_delivery="2018-01-10") for n, day in enumerate(deliveries)]
     facts = facts_of(
-        order_dataset=[*busy, *(order(n, "quiet") for n in range(10, 19)), *(order(n, "unlisted") for n in range(19, 30))],
+        order_dataset=[
+            *busy,
+            *(order(n, "quiet") for n in range(10, 19)),
+            *(order(n, "unlisted") for n in range(19, 30)),
+        ],
         order_item_dataset=[item(n) for n in range(30)],
         user_dataset=[{"row_id": 1, "user_name": "u"}, {"row_id": 2, "user_name": "quiet", "customer_state": "MOR"}],
         seller_dataset=[{"seller_id": "s", "seller_state": "VEL"}],
@@ -92,8 +100,15 @@ def test_a_route_needs_ten_rows_and_unknown_delays_stay_out_of_its_mean(facts_of
 
 
 def test_tied_states_go_by_name_and_keep_their_row_without_coordinates(spark, facts_of):
-    users = [{"row_id": n, "user_name": state, "customer_state": state} for n, state in enumerate(["zed", "fcd a", "île", "b"])]
-    facts = facts_of(order_dataset=[order(name, name) for name in ["zed", "fcd a", "île", "b", "unlisted"]], user_dataset=users)
-    spellings = [{"state_name": name, "latitude": place, "longitude": -place} for name, place in [("Fcd A", 2.0), ("FCD A", 1.0)]]
+    users = [
+        {"row_id": n, "user_name": state, "customer_state": state}
+        for n, state in enumerate(["zed", "fcd a", "île", "b"])
+    ]
+    facts = facts_of(
+        order_dataset=[order(name, name) for name in ["zed", "fcd a", "île", "b", "unlisted"]], user_dataset=users
+    )
+    spellings = [
+        {"state_name": name, "latitude": place, "longitude": -place} for name, place in [("Fcd A", 2.0), ("FCD A", 1.0)]
+    ]
     located = panels.state_frequency_geo(facts, table(spark, "state_coordinates", spellings), count=3)
     assert located.collect() == [(None, 1, None, None), ("B", 1, None, None), ("Fcd A", 1, 1.0, -1.0)]

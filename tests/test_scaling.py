@@ -20,7 +20,10 @@ from tillstar.session import session_settings
 from tillstar.sources.shop import Shop
 
 WAREHOUSE_QUERIES = {
-    name: query for name, query in folder_queries().items() if query.__module__.split(".")[1] in ("operators", "reports")
+    name: query for name, query in folder_queries().items() if query.__module__.split(".")[1] in (
+        "operators",
+        "reports",
+    )
 }
 
 
@@ -62,7 +65,9 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark):
 
 
 def test_the_best_products_are_chosen_before_the_shuffle_by_state(spark):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(analytics.top_products_per_state(spark, data_dir("sf0.001"))))
+    assert re.search(
+        r"row_number\(\), 5, Partial", plan_of(analytics.top_products_per_state(spark, data_dir("sf0.001")))
+    )
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -93,11 +98,17 @@ def test_running_aggregates_equal_whole_key_windows(spark, fixed_blocks):
         "if(id % 3 = 0, 0, id % 50) AS key", "(id - 300) * 5000 AS step", "nullif(hash(id) % 9, 0) AS value"
     )
     in_order = Window.partitionBy("key").orderBy("step")
-    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(
+        1, Window.unboundedFollowing
+    )
     expected = rows.select(
         "*", F.zeroifnull(F.sum("value").over(before)), F.max("value").over(before), F.min("value").over(after)
     )
-    aggregates = {"total": Running("sum", "value"), "peak": Running("max", "value"), "low": Running("min", "value", after=True)}
+    aggregates = {
+        "total": Running("sum", "value"),
+        "peak": Running("max", "value"),
+        "low": Running("min", "value", after=True),
+    }
     actual = with_running(rows, ["key"], ["step"], aggregates, integer_blocks("step") if fixed_blocks else None)
     assert rows_of(actual) == rows_of(expected)
 

@@ -31,7 +31,9 @@ def shop(spark):
 
 
 def test_rolled_up_buyers_count_a_buyer_of_two_categories_once(shop):
-    estimates = {(category, month): n for category, month, n in sketches.roll_up_buyers(sketches.buyer_summaries(shop)).collect()}
+    estimates = {
+        (category, month): n for category, month, n in sketches.roll_up_buyers(sketches.buyer_summaries(shop)).collect()
+    }
     exact = {("C", None): 1, ("C", "2018-01"): 1}
     for category, buyers in {"A": 200_000, "B": 150_000, None: ORDERS}.items():
         exact |= {(category, None): buyers, (category, "2018-01"): buyers / 2, (category, "2018-02"): buyers / 2}

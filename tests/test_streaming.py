@@ -41,7 +41,14 @@ def run_with_repeat(job):
 
 
 def update(update_id, order_id, moment, status, **columns):
-    return {"update_id": update_id, "order_id": order_id, "user_name": "u", "updated_at": moment, "order_status": status, **columns}
+    return {
+        "update_id": update_id,
+        "order_id": order_id,
+        "user_name": "u",
+        "updated_at": moment,
+        "order_status": status,
+        **columns,
+    }
 
 
 def test_tracking_counts_a_very_late_message_without_applying_it(feeds):
@@ -59,7 +66,9 @@ def test_hourly_counts_draw_the_line_at_exactly_a_day(feeds):
     punctual = update(1, "o", "2018-03-11 02:59:59", "Shipped", received_at="2018-03-12 02:59:59")
     feeds.deliver("order_updates", punctual)
     job.catch_up()
-    feeds.deliver("order_updates", punctual, update(2, "o", "2018-03-11 02:00", "SHIPPED", received_at="2018-03-12 02:00:01"))
+    feeds.deliver(
+        "order_updates", punctual, update(2, "o", "2018-03-11 02:00", "SHIPPED", received_at="2018-03-12 02:00:01")
+    )
     run_with_repeat(job)
     assert rows_of(job.result()) == [(at("2018-03-11 02:00"), "shipped", 1, 1)]
 
@@ -73,7 +82,9 @@ def test_a_silent_order_becomes_overdue_and_a_late_message_withdraws_it(feeds):
     feeds.deliver("order_updates", update(2, "another", "2018-01-11", "created"))
     run_with_repeat(job)
     assert rows_of(job.result()) == [("o", "u", at("2018-01-11"), None)]
-    feeds.deliver("order_updates", update(3, "o", "2018-01-02", "CANCELED"), update(4, "p", "2018-01-03", None, **promise))
+    feeds.deliver(
+        "order_updates", update(3, "o", "2018-01-02", "CANCELED"), update(4, "p", "2018-01-03", None, **promise)
+    )
     job.catch_up()
     assert rows_of(job.result()) == [("p", "u", at("2018-01-11"), None)]
 
@@ -85,13 +96,18 @@ def test_payments_add_up_across_batches_but_a_repeated_batch_does_not(feeds):
     job.catch_up()
     feeds.deliver("payment_dataset", voucher, {"order_id": "o", "payment_sequential": 2, "payment_value": 0.1})
     run_with_repeat(job)
-    assert rows_of(job.result()) == [("o", 0.3, "0, 0, 0", "2, 10, 10", ", Voucher, Voucher"), ("other", 0.0, "0", "0", "")]
+    assert rows_of(job.result()) == [
+        ("o", 0.3, "0, 0, 0", "2, 10, 10", ", Voucher, Voucher"),
+        ("other", 0.0, "0", "0", ""),
+    ]
 
 
 def test_an_order_counts_once_per_seller_state(spark, feeds):
     shop = shop_of(
         spark,
-        order_item_dataset=[{"order_id": order, "seller_id": seller} for order, seller in ["a1", "a2", "a3", "a4", "b1"]],
+        order_item_dataset=[
+            {"order_id": order, "seller_id": seller} for order, seller in ["a1", "a2", "a3", "a4", "b1"]
+        ],
         seller_dataset=[{"seller_id": seller, "seller_state": state} for seller, state in ["1v", "2V", "3m"]],
         user_dataset=[{"row_id": 0, "user_name": "u", "customer_state": "home"}],
     )
@@ -105,7 +121,9 @@ def test_an_order_counts_once_per_seller_state(spark, feeds):
 
 
 def test_each_complaint_alerts_once_whichever_side_comes_first(feeds):
-    job = deliveries.late_delivery_complaints(feeds.stream("order_dataset"), feeds.stream("feedback_dataset"), feeds.job_folder)
+    job = deliveries.late_delivery_complaints(
+        feeds.stream("order_dataset"), feeds.stream("feedback_dataset"), feeds.job_folder
+    )
     late = {"order_id": "o", "user_name": "u", "delivered_date": "2018-01-20", "estimated_time_delivery": "2018-01-18"}
 
     def score(row_id, value, answered):

@@ -83,9 +83,19 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
 
 
 def test_database_copy_keeps_every_value_however_it_is_sliced(spark):
-    rows = [("a", 1, 0.1 + 0.2), ("a", 1, 0.1 + 0.2), ("", 0, 0.0), (None, None, None), ("Ñ港 ", 2**40, 1e-300), ("x" * 999, -5, 2.5)]
+    rows = [
+        ("a", 1, 0.1 + 0.2),
+        ("a", 1, 0.1 + 0.2),
+        ("", 0, 0.0),
+        (None, None, None),
+        ("Ñ港 ", 2**40, 1e-300),
+        ("x" * 999, -5, 2.5),
+    ]
     frame = literal_rows(spark, rows, "label string, amount bigint, ratio double")
-    settings = {"spark.tillstar.jdbc.url": "jdbc:derby:memory:sliced;create=true", "spark.tillstar.jdbc.numPartitions": "3"}
+    settings = {
+        "spark.tillstar.jdbc.url": "jdbc:derby:memory:sliced;create=true",
+        "spark.tillstar.jdbc.numPartitions": "3",
+    }
     with session_settings(spark, settings):
         database = Database.from_settings(spark)
     database.replace_table("t", spark.range(5))

@@ -63,13 +63,18 @@ def test_a_key_violation_or_a_missing_file_leaves_the_published_star(spark, land
 
     add_record(landing, "order_item_dataset", "007,2,unlisted,unlisted too,,1,1")
     assert refresh_warehouse(str(landing), warehouse, calendar).audit.bad_rows == {**sound.bad_rows, FACT: 1}
-    assert rows_of(warehouse.star.read(VIOLATIONS_TABLE)) == [(FACT, "ProductID", "unlisted", 1), (FACT, "SellerID", "unlisted too", 1)]
+    assert rows_of(warehouse.star.read(VIOLATIONS_TABLE)) == [
+        (FACT, "ProductID", "unlisted", 1),
+        (FACT, "SellerID", "unlisted too", 1),
+    ]
 
     (landing / "user_dataset.csv").unlink()
     with pytest.raises(FileNotFoundError, match="user_dataset.csv"):
         refresh_warehouse(str(landing), warehouse, calendar)
     assert Release.published(warehouse.star) == sound.release
-    published = rows_of(warehouse.star.read(FACT), "OrderID", "UserID", "FeedbackID", "OrderDateKey", "DeliveryDelayDays")
+    published = rows_of(
+        warehouse.star.read(FACT), "OrderID", "UserID", "FeedbackID", "OrderDateKey", "DeliveryDelayDays"
+    )
     assert published == [("007", "NA", "0_f", 20200203, 2)]
 
 
@@ -81,7 +86,9 @@ def test_a_restart_reuses_finished_layers_knowing_only_their_files(spark, landin
         Release.published(first.star)
     cleaned_files = first.cleaned.read("orders_d").inputFiles()
 
-    reopened = Warehouse(*(Namespace(spark, f"{n.name}_again", n.location) for n in (first.staging, first.cleaned, first.star)))
+    reopened = Warehouse(
+        *(Namespace(spark, f"{n.name}_again", n.location) for n in (first.staging, first.cleaned, first.star))
+    )
     assert refresh_warehouse(str(landing), reopened).built_in_run == {"staging": 1, "cleaned": 1, "star": 2}
     assert reopened.cleaned.read("orders_d").inputFiles() == cleaned_files
     assert reopened.star.read(FACT).count() == 1
@@ -115,14 +122,16 @@ def test_a_repeated_dimension_key_blocks_publishing(spark, namespace):
 def test_the_primary_key_audit_stores_every_offender(spark, namespace):
     keys = [("a", 1), ("a", 1), ("a", 1), ("a", 2), ("a ", 1), ("b", None)]
     shop = shop_of(spark, payment_dataset=[{"order_id": order, "payment_sequential": n} for order, n in keys])
-    verdicts = audit_primary_keys({name: shop.table(name) for name in STAGING_PRIMARY_KEYS}, STAGING_PRIMARY_KEYS, namespace)
+    verdicts = audit_primary_keys(
+        {name: shop.table(name) for name in STAGING_PRIMARY_KEYS}, STAGING_PRIMARY_KEYS, namespace
+    )
     assert rows_of(verdicts.where("NOT passed")) == [("payment_dataset", 6, 1, 1, 2, False)]
     assert verdicts.count() == len(STAGING_PRIMARY_KEYS)
     assert rows_of(namespace.read(OFFENDING_KEYS_TABLE), "key", "row_count") == [(["a", "1"], 3), (["b", None], 1)]
 
 
 def test_scripts_are_cut_only_at_real_semicolons():
-    script = "-- it's a heading; no more\n-- name: First\nSELECT ';', 'it\\'s;' /* ; */;;\nSELECT `a;b` FROM t;\n-- the end"
+    script = "-- it's; a title\n-- name: First\nSELECT ';', 'it\\'s;' /* ; */;;\nSELECT `a;b` FROM t;\n-- end"
     statements = split_script(script)
     assert [(name, text.splitlines()[-1]) for name, text in statements] == [
         ("first", "SELECT ';', 'it\\'s;' /* ; */"),
@@ -152,5 +161,7 @@ def test_the_commands_lead_from_inferred_csv_tables_to_a_stored_report(spark, la
     assert cli.main([*root, "clean", "--last-day", "2020-12-31"]) == 0
     assert cli.main([*root, "star"]) == 0
     assert cli.main([*root, "sql", "--script", str(script)]) == 0
-    assert rows_of(spark.table("reports.delays"), "UserState", "DeliveryDelayDays", "PickupDateKey") == [("Vel", 2, None)]
+    assert rows_of(
+        spark.table("reports.delays"), "UserState", "DeliveryDelayDays", "PickupDateKey"
+    ) == [("Vel", 2, None)]
     assert "dim_feedbacks" in capsys.readouterr().out

@@ -30,7 +30,10 @@ def product_pair_affinity(items: DataFrame) -> DataFrame:
     sightings = _pairs_via_baskets(routed).unionByName(_pairs_via_products(routed))
     return (
         sightings.groupBy(
-            F.expr("a.id AS product_a"), F.expr("b.id AS product_b"), F.expr("a.support AS baskets_a"), F.expr("b.support AS baskets_b")
+            F.expr("a.id AS product_a"),
+            F.expr("b.id AS product_b"),
+            F.expr("a.support AS baskets_a"),
+            F.expr("b.support AS baskets_b"),
         )
         .agg(F.expr("count(*) AS together"))
         .where("together > 1")

@@ -74,9 +74,15 @@ def buyer_activity(orders: DataFrame, spend_per_order: DataFrame) -> DataFrame:
     buyers = (
         dated.join(spend_per_order, "order_id", "left")
         .groupBy("user_name")
-        .agg(F.expr("max(order_date) AS last_order"), F.expr("count(*) AS orders"), F.expr("coalesce(sum(spend), 0) AS spend"))
+        .agg(
+            F.expr("max(order_date) AS last_order"),
+            F.expr("count(*) AS orders"),
+            F.expr("coalesce(sum(spend), 0) AS spend"),
+        )
+    )
+    return materialize(
+        buyers.select("user_name", F.datediff(latest_day, "last_order").alias("recency_days"), "orders", "spend")
     )
-    return materialize(buyers.select("user_name", F.datediff(latest_day, "last_order").alias("recency_days"), "orders", "spend"))
 
 
 def rfm_scores(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -88,9 +94,18 @@ def rfm_scores(orders: DataFrame, payments: DataFrame) -> DataFrame:
     cents = payments.groupBy("order_id").agg(F.sum(whole_cents("payment_value")).alias("spend"))
     buyers = buyer_activity(orders, cents).withColumnRenamed("spend", "spend_cents")
     merits = {score: F.expr(f"bigint({merit})") for score, merit in _RFM_MERITS.items()}
-    histogram = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit").groupBy("measure", "merit").count()
-    ranked = with_running(histogram, ["measure"], ["merit"], {"worse": Running("sum", "count")}, integer_blocks("merit"))
-    levels = materialize(ranked.selectExpr("measure", "merit", f"int(1 + {_RFM_LEVELS} * worse div {buyers.count()}) AS level"))
+    histogram = (
+        buyers.withColumns(merits)
+        .unpivot([], list(merits), "measure", "merit")
+        .groupBy("measure", "merit")
+        .count()
+    )
+    ranked = with_running(
+        histogram, ["measure"], ["merit"], {"worse": Running("sum", "count")}, integer_blocks("merit")
+    )
+    levels = materialize(
+        ranked.selectExpr("measure", "merit", f"int(1 + {_RFM_LEVELS} * worse div {buyers.count()}) AS level")
+    )
     scored = buyers
     for score, merit in merits.items():
         scale = levels.where(f"measure = '{score}'").selectExpr("merit", f"level AS {score}")
@@ -109,6 +124,8 @@ def linked_accounts(feedback: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.expr("min(user_name) AS a"), F.expr("max(user_name) AS last_account"))
         .where("a != last_account")
     )
-    accounts = connected_components(skew_join(signatures, shared_forms, "feedback_id").selectExpr("a", "user_name AS b"))
+    accounts = connected_components(
+        skew_join(signatures, shared_forms, "feedback_id").selectExpr("a", "user_name AS b")
+    )
     groups = accounts.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     return skew_join(accounts, groups, "component").selectExpr("node AS user_name", "group_id", "group_size")

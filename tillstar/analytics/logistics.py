@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import hours_between, year_month
 from tillstar.functions.geo import great_circle_km
 from tillstar.functions.money import money_sum
-from tillstar.operators.entities import days_late, distinct_orders, first_states, shipping_days, with_order, with_position
+from tillstar.operators.entities import (
+    days_late,
+    distinct_orders,
+    first_states,
+    shipping_days,
+    with_order,
+    with_position,
+)
 from tillstar.operators.joins import skew_join
 from tillstar.operators.running import Running, with_running
 from tillstar.reports.facts import Facts
@@ -66,8 +73,12 @@ def fulfilment_funnel(orders: DataFrame) -> DataFrame:
         counts.append(F.count_if(reached).alias(count_name))
         means.append(F.avg(F.when(in_sequence, hours_between(previous, timestamp))).alias(mean_name))
         previous = timestamp
-    placed = distinct_orders(orders.where("order_date IS NOT NULL"), "order_date", *(step[-1] for step in _FUNNEL_STEPS))
-    return placed.groupBy(year_month("order_date").alias("year_month")).agg(F.expr("count(*) AS placed"), *counts, *means)
+    placed = distinct_orders(
+        orders.where("order_date IS NOT NULL"), "order_date", *(step[-1] for step in _FUNNEL_STEPS)
+    )
+    return placed.groupBy(year_month("order_date").alias("year_month")).agg(
+        F.expr("count(*) AS placed"), *counts, *means
+    )
 
 
 def route_shipping_percentiles(facts: Facts, min_rows: int = MIN_ROUTE_ROWS) -> DataFrame:
@@ -123,11 +134,18 @@ def delay_score_correlation(facts: Facts) -> DataFrame:
     by_category = (
         facts.rows("ProductCategory", "DeliveryDelayDays", "FeedbackScore")
         .where("DeliveryDelayDays IS NOT NULL AND FeedbackScore BETWEEN 1 AND 5")
-        .selectExpr("coalesce(ProductCategory, '') AS category", "bigint(DeliveryDelayDays) AS x", "FeedbackScore AS y", "FactRows")
+        .selectExpr(
+            "coalesce(ProductCategory, '') AS category",
+            "bigint(DeliveryDelayDays) AS x",
+            "FeedbackScore AS y",
+            "FactRows",
+        )
         .groupBy("category")
         .agg(*(F.expr(f"sum(FactRows * {term}) AS {name}") for name, term in terms.items()))
     )
-    overall = by_category.selectExpr("string(NULL) AS category", *(f"coalesce(sum({name}), 0) AS {name}" for name in terms))
+    overall = by_category.selectExpr(
+        "string(NULL) AS category", *(f"coalesce(sum({name}), 0) AS {name}" for name in terms)
+    )
 
     def co_moment(a: str, b: str) -> str:
         return f"double(CAST(pairs AS DECIMAL(18, 0)) * {a}{b} - CAST({a} AS DECIMAL(18, 0)) * {b})"
@@ -144,7 +162,9 @@ def shipped_units(shop: Shop) -> DataFrame:
     """The item rows of known orders, with ``shipping_days`` and both ends' states as written, null if unlisted."""
     orders = distinct_orders(shop.orders.withColumn("shipping_days", shipping_days()), "user_name", "shipping_days")
     addressed = skew_join(orders, first_states(shop.users), "user_name", "left")
-    return skew_join(shop.items, addressed, "order_id").join(shop.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return skew_join(shop.items, addressed, "order_id").join(
+        shop.sellers.select("seller_id", "seller_state"), "seller_id", "left"
+    )
 
 
 def shipping_cost_by_distance(shop: Shop, band_km: int = 250) -> DataFrame:

@@ -115,7 +115,9 @@ def product_families(items: DataFrame, iterations: int = 5) -> DataFrame:
         items.select("product_id")
         .distinct()
         .join(skew_join(members, named, "family"), "product_id", "left")
-        .selectExpr("product_id", "coalesce(family_id, product_id) AS family_id", "coalesce(family_size, 1) AS family_size")
+        .selectExpr(
+            "product_id", "coalesce(family_id, product_id) AS family_id", "coalesce(family_size, 1) AS family_size"
+        )
     )
 
 
@@ -159,4 +161,6 @@ def _merge(families: DataFrame, offers: DataFrame, links: int) -> DataFrame:
         .agg(F.expr("max(struct(gain, partner, is_larger)) AS best"))
         .where("best.gain > 0 AND best.is_larger")
     )
-    return skew_join(families, mergers, "family", "left").selectExpr("product", "degree", "coalesce(best.partner, family) AS family")
+    return skew_join(families, mergers, "family", "left").selectExpr(
+        "product", "degree", "coalesce(best.partner, family) AS family"
+    )

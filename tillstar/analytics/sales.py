@@ -43,14 +43,23 @@ def revenue_cube(shop: Shop) -> DataFrame:
 def category_monthly_trend(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Each category's units and revenue in every calendar month, with growth and a three-month moving mean."""
     orders = shop.orders.where(calendar.covers("order_date")).withColumn("month", F.expr("trunc(order_date, 'month')"))
-    sold = with_category(with_order(shop.items, orders, "month"), shop.products).groupBy("category", "month").agg(*_item_totals())
+    sold = (
+        with_category(with_order(shop.items, orders, "month"), shop.products)
+        .groupBy("category", "month")
+        .agg(*_item_totals())
+    )
     months = f"sequence(trunc(DATE '{calendar.first_day}', 'month'), DATE '{calendar.last_day}', INTERVAL 1 MONTH)"
     # A category's map has at most one entry per calendar month.
     every_month = (
         sold.groupBy("category")
         .agg(F.expr("map_from_entries(collect_list(struct(month, struct(units, revenue)))) AS sold"))
         .selectExpr("category", "sold", f"explode({months}) AS month")
-        .selectExpr("category", "month", "coalesce(sold[month].units, 0) AS units", "coalesce(sold[month].revenue, 0) AS revenue")
+        .selectExpr(
+            "category",
+            "month",
+            "coalesce(sold[month].units, 0) AS units",
+            "coalesce(sold[month].revenue, 0) AS revenue",
+        )
     )
     in_time = Window.partitionBy("category").orderBy("month")
     return every_month.withColumn("previous", F.lag("units").over(in_time)).select(
@@ -101,7 +110,14 @@ def payment_mix_by_state(shop: Shop) -> DataFrame:
             F.expr("avg(payment_installments) AS mean_installments"),
         )
         .withColumn("state_amount", money_sum("amount", over="PARTITION BY state"))
-        .selectExpr("state", "payment_type", "payments", "amount", "try_divide(amount, state_amount) AS amount_share", "mean_installments")
+        .selectExpr(
+            "state",
+            "payment_type",
+            "payments",
+            "amount",
+            "try_divide(amount, state_amount) AS amount_share",
+            "mean_installments",
+        )
     )
 
 

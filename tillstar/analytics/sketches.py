@@ -30,7 +30,9 @@ def buyer_summaries(shop: Shop) -> DataFrame:
     """One HyperLogLog ``summary`` of the buyers of each category and month, meant to be stored."""
     dated = _purchases(shop).where("order_date IS NOT NULL").withColumn("year_month", year_month("order_date"))
     # Sketches skip empty strings; hashing first makes '' count like any other name.
-    return dated.groupBy("category", "year_month").agg(F.hll_sketch_agg(F.xxhash64("user_name"), _HLL_BITS).alias("summary"))
+    return dated.groupBy("category", "year_month").agg(
+        F.hll_sketch_agg(F.xxhash64("user_name"), _HLL_BITS).alias("summary")
+    )
 
 
 def roll_up_buyers(summaries: DataFrame) -> DataFrame:
@@ -41,11 +43,15 @@ def roll_up_buyers(summaries: DataFrame) -> DataFrame:
 def delivery_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the hours from order to delivery, per buyer state and overall."""
     timed = orders.where("order_date IS NOT NULL AND delivered_date IS NOT NULL")
-    durations = distinct_orders(timed.withColumn("hours", hours_between("order_date", "delivered_date")), "user_name", "hours")
+    durations = distinct_orders(
+        timed.withColumn("hours", hours_between("order_date", "delivered_date")), "user_name", "hours"
+    )
     return (
         with_buyer_state(durations, users)
         .rollup("state")
-        .agg(F.expr("count(*) AS orders"), F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"))
+        .agg(
+            F.expr("count(*) AS orders"), F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
+        )
         .selectExpr("state", "orders", "at[0] AS p50_hours", "at[1] AS p90_hours", "at[2] AS p99_hours")
     )
 

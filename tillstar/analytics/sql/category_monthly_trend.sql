@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, strftime(calendar_day, '%Y-%m') AS year_month FROM sold_units JOIN date_d ON calendar_day = order_date::DATE
+    SELECT *, strftime(calendar_day, '%Y-%m') AS year_month
+    FROM sold_units JOIN date_d ON calendar_day = order_date::DATE
 ),
 monthly AS (
     SELECT category, year_month, count(order_id) AS units, coalesce(sum(amount), 0)::DOUBLE AS revenue

@@ -1,5 +1,6 @@
 WITH starts AS (
-    SELECT user_name, date_trunc('month', min(order_date)) AS began FROM order_dataset WHERE order_date IS NOT NULL GROUP BY ALL
+    SELECT user_name, date_trunc('month', min(order_date)) AS began
+    FROM order_dataset WHERE order_date IS NOT NULL GROUP BY ALL
 )
 SELECT strftime(began, '%Y-%m') AS cohort, date_diff('month', began, order_date)::INT AS months_since,
        count(DISTINCT user_name) AS active_buyers, cohort_size, active_buyers / cohort_size AS retention

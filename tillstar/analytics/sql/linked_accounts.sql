@@ -1,4 +1,6 @@
-WITH RECURSIVE signatures AS (SELECT DISTINCT feedback_id, user_name FROM feedback_dataset JOIN order_dataset USING (order_id)),
+WITH RECURSIVE signatures AS (
+    SELECT DISTINCT feedback_id, user_name FROM feedback_dataset JOIN order_dataset USING (order_id)
+),
 links AS (
     SELECT DISTINCT x.user_name AS a, y.user_name AS b
     FROM signatures x JOIN signatures y USING (feedback_id) WHERE x.user_name != y.user_name

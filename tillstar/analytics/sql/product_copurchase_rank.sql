@@ -1,6 +1,7 @@
 WITH RECURSIVE members AS (SELECT DISTINCT order_id, product_id FROM order_item_dataset),
 edges AS MATERIALIZED (
-    SELECT a.product_id AS source, b.product_id AS target, count(*) / sum(count(*)) OVER (PARTITION BY a.product_id) AS part
+    SELECT a.product_id AS source, b.product_id AS target,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.product_id) AS part
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_id != b.product_id
     GROUP BY source, target
 ),

@@ -1,4 +1,6 @@
-WITH waits AS (SELECT DISTINCT seller_id, order_id, order_date, pickup_date FROM sold_units WHERE pickup_date > order_date),
+WITH waits AS (
+    SELECT DISTINCT seller_id, order_id, order_date, pickup_date FROM sold_units WHERE pickup_date > order_date
+),
 backlogs AS (
     SELECT w.seller_id, w.order_id, w.order_date, count(*) AS waiting
     FROM waits w JOIN waits other

@@ -126,7 +126,9 @@ class _Commands:
         """Keep a live table current from Parquet files that arrive in the folders of the input tables."""
         data = self.options.data
         make_job = _STREAM_JOBS[self.options.job]
-        job = make_job(Shop.streamed_from_folder(self.spark, data), Shop.from_folder(self.spark, data), self.options.folder)
+        job = make_job(
+            Shop.streamed_from_folder(self.spark, data), Shop.from_folder(self.spark, data), self.options.folder
+        )
         job.start(self.options.every).awaitTermination()
 
     def query(self) -> None:
@@ -158,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description="A marketplace data warehouse on Apache Spark.")
     parser.add_argument("--root", help="folder under which namespaces are kept (default: Spark's warehouse folder)")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, namespaces: Sequence[str] = (), **positionals: str) -> argparse.ArgumentParser:
@@ -194,7 +198,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
         subparser.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
     for subparser in (arriving, stream):
-        subparser.add_argument("--every", help="keep running at an interval such as '1 minute' (default: catch up and stop)")
+        subparser.add_argument(
+            "--every", help="keep running at an interval such as '1 minute' (default: catch up and stop)"
+        )
     return parser
 
 

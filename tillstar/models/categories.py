@@ -21,7 +21,9 @@ def impute_categories(products: DataFrame, items: DataFrame, folds: int = 3) ->
     Products are divided into folds by id, and each fold is predicted by a multinomial logistic regression
     trained on the others. The labelled rows therefore show how often the suggestions are right.
     """
-    examples = materialize(_examples(products, items).withColumn("fold", F.expr(f"pmod(xxhash64(product_id), {folds})")))
+    examples = materialize(
+        _examples(products, items).withColumn("fold", F.expr(f"pmod(xxhash64(product_id), {folds})"))
+    )
     means = examples.selectExpr(*(f"coalesce(avg({name}), 0) AS {name}" for name in _FEATURES)).first()
     examples = examples.fillna(means.asDict())
     return union_all(run_concurrently(products.sparkSession, lambda fold: _predict_fold(examples, fold), range(folds)))
@@ -33,7 +35,9 @@ def _examples(products: DataFrame, items: DataFrame) -> DataFrame:
     return (
         products.join(prices, "product_id", "left")
         .withColumn("category", display_name("product_category"))
-        .selectExpr("product_id", "nullif(category, '') AS known_category", *(f"ln({name}) AS {name}" for name in _FEATURES))
+        .selectExpr(
+            "product_id", "nullif(category, '') AS known_category", *(f"ln({name}) AS {name}" for name in _FEATURES)
+        )
     )
 
 
@@ -55,6 +59,10 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
 
 def _borrow_label(scored: DataFrame, labelled: DataFrame) -> DataFrame:
     """With nothing to choose between, give each product the category of another labelled product, if any."""
-    donors = labelled.orderBy("product_id").limit(2).selectExpr("sort_array(collect_list(struct(product_id, known_category)))")
+    donors = (
+        labelled.orderBy("product_id")
+        .limit(2)
+        .selectExpr("sort_array(collect_list(struct(product_id, known_category)))")
+    )
     borrowed = "get(filter(donors, donor -> donor.product_id != product_id), 0).known_category AS predicted_category"
     return scored.withColumn("donors", donors.scalar()).selectExpr("product_id", "known_category", borrowed)

@@ -33,10 +33,16 @@ def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], pen
     A null feature contributes nothing. Two nearly weightless examples without features keep the fit defined
     when the history is empty or has only one outcome.
     """
-    prior = literal_rows(examples.sparkSession, [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)], "label double, weight double")
+    prior = literal_rows(
+        examples.sparkSession, [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)], "label double, weight double"
+    )
     weighted = examples.selectExpr(*features, "double(label) AS label", "1D AS weight")
     estimator.setParams(
-        weightCol="weight", regParam=penalty / (examples.count() + 1), standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4
+        weightCol="weight",
+        regParam=penalty / (examples.count() + 1),
+        standardization=False,
+        maxIter=_MAX_ITERATIONS,
+        tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
     return Pipeline(stages=[hasher, estimator]).fit(weighted.unionByName(prior.coalesce(1), allowMissingColumns=True))

@@ -58,7 +58,9 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _ranked_shelves(shelved: DataFrame) -> DataFrame:
-    sales = shelved.groupBy("shelf", "product_id").agg(F.expr("count(*) AS buyers"), F.expr("-count(*) AS descending_buyers"))
+    sales = shelved.groupBy("shelf", "product_id").agg(
+        F.expr("count(*) AS buyers"), F.expr("-count(*) AS descending_buyers")
+    )
     around = {
         "products_before": Running("sum", "1"),
         "products_after": Running("sum", "1", after=True),

@@ -41,4 +41,6 @@ def train_low_score(examples: DataFrame) -> PipelineModel:
 
 def predict_low_score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Each feedback row's ``low_probability``, beside its outcome."""
-    return model.transform(examples).select("row_id", "order_id", "is_low", positive_probability().alias("low_probability"))
+    return model.transform(examples).select(
+        "row_id", "order_id", "is_low", positive_probability().alias("low_probability")
+    )

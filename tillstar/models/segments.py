@@ -13,14 +13,14 @@ from tillstar.session import run_concurrently
 
 
 def buyer_profiles(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each buyer's ``recency_days``, ``orders`` and ``spend`` (at least 0), and the vector ``profile`` to cluster on."""
+    """Each buyer's ``recency_days``, ``orders`` and ``spend`` (at least 0), and their ``profile`` vector."""
     buyers = buyer_activity(orders, payment_totals(payments).withColumnRenamed("payment_value", "spend"))
     profile = array_to_vector(F.expr("array(double(recency_days), log1p(orders), log1p(spend))"))
     return buyers.withColumn("spend", F.expr("greatest(spend, 0)")).withColumn("profile", profile)
 
 
 def train_segments(profiles: DataFrame, segments: int = 5, attempts: int = 3) -> PipelineModel:
-    """Fit the feature scaling and the segment centres. K-means can settle badly, so the best of a few starts is kept."""
+    """Fit the feature scaling and the segment centres, keeping the best of a few k-means starts."""
     scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True).fit(profiles)
     scaled = scaler.transform(profiles)
     starts = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(attempts)]

@@ -71,5 +71,7 @@ def with_status_as_of(events: DataFrame, moment: str, updates: DataFrame) -> Dat
         .selectExpr("order_id", "updated_at AS instant", "false AS is_event", "latest")
     )
     timeline = probes.unionByName(changes, allowMissingColumns=True)
-    in_force = with_running(timeline, ["order_id"], ["instant", "is_event", "tiebreak"], {"seen": Running("max", "latest")})
+    in_force = with_running(
+        timeline, ["order_id"], ["instant", "is_event", "tiebreak"], {"seen": Running("max", "latest")}
+    )
     return in_force.where("is_event").select("event.*", "seen.update_id", "seen.order_status")

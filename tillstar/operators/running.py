@@ -64,7 +64,8 @@ def with_running(
 
 
 def _others(partition: Sequence[str], order: Sequence[str], after: bool) -> WindowSpec:
-    """The rows before or after the current one. A frame that shrinks costs quadratic time, so 'after' sorts in reverse."""
+    """The rows before or after the current one."""
+    # Spark recomputes a shrinking frame for every row, so the rows after are taken from the reverse order.
     ordering = [F.desc(name) for name in order] if after else order
     return Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -159,7 +159,8 @@ export_cells AS (
            CASE WHEN regexp_full_match(bare, '[+-]?\d+') THEN try_cast(bare AS BIGINT)
                 ELSE try_cast(trunc(number) AS BIGINT) END AS whole,
            CASE WHEN regexp_full_match(bare, '\d{4}-\d\d-\d\d([ T]\d\d:\d\d:\d\d)?|[A-Z][a-z]{2} \d\d?, \d{4}')
-                THEN try_strptime(bare, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%b %d, %Y']) END AS moment
+                THEN try_strptime(bare, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%S', '%Y-%m-%d', '%b %d, %Y'])
+           END AS moment
     FROM (SELECT *, trim(cell, ' ') AS bare
           FROM order_export UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id)))))
 ),

@@ -54,7 +54,9 @@ def merge_fact(
     """
     rebuilt = materialize(fact_from_extracts(_only_for(materialize(orders.select(*ORDER_COLUMNS)), shop), calendar))
     # Quarantine comes first, so that a stop between the two writes cannot leave a held order unrecorded.
-    quarantine.upsert(_unlisted_keys(rebuilt, shop), delete=quarantine.read(keys=rebuilt) if quarantine.exists() else None)
+    quarantine.upsert(
+        _unlisted_keys(rebuilt, shop), delete=quarantine.read(keys=rebuilt) if quarantine.exists() else None
+    )
     fact.upsert(skew_join(rebuilt, quarantine.read().select("OrderID").distinct(), "OrderID", "left_anti"))
 
 
@@ -82,7 +84,9 @@ def _unlisted_keys(rebuilt: DataFrame, shop: Shop) -> DataFrame:
         "ProductID": rebuilt.join(shop.products.selectExpr("product_id AS ProductID"), "ProductID", "left_anti"),
         "SellerID": rebuilt.join(shop.sellers.selectExpr("seller_id AS SellerID"), "SellerID", "left_anti"),
     }
-    keys = union_all(rows.selectExpr("OrderID", f"'{key}' AS column_name", f"{key} AS missing_id") for key, rows in unlisted.items())
+    keys = union_all(
+        rows.selectExpr("OrderID", f"'{key}' AS column_name", f"{key} AS missing_id") for key, rows in unlisted.items()
+    )
     return keys.where("missing_id IS NOT NULL").distinct()
 
 
@@ -96,7 +100,9 @@ def merge_users(table: KeyedTable, addresses: DataFrame) -> None:
     if table.exists():
         affected = table.read(keys=addresses.selectExpr("user_name AS UserID"))
         remembered = ", ".join(f"'{part}', {part}_seen" for part in ADDRESS_PARTS)
-        per_part = affected.selectExpr("UserID AS user_id", f"stack({len(ADDRESS_PARTS)}, {remembered}) AS (part, seen)")
+        per_part = affected.selectExpr(
+            "UserID AS user_id", f"stack({len(ADDRESS_PARTS)}, {remembered}) AS (part, seen)"
+        )
         sightings = sightings.unionByName(per_part.selectExpr("user_id", "part", "inline(seen)"))
     table.upsert(address_histories(sightings).withColumnsRenamed(_USER_NAMES))
 

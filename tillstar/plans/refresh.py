@@ -94,7 +94,9 @@ class RefreshRun:
         self._record()
         return RefreshResult(self.warehouse, audit, {layer: record["run"] for layer, record in self._layers.items()})
 
-    def _build_layer(self, layer: str, inputs: object, outputs: Callable[[], object], build: Callable[[], object]) -> None:
+    def _build_layer(
+        self, layer: str, inputs: object, outputs: Callable[[], object], build: Callable[[], object]
+    ) -> None:
         earlier = self._layers.get(layer)
         if earlier and earlier["fingerprint"] == _fingerprint(inputs, outputs()):
             logger.info("reusing the %s layer of run %d", layer, earlier["run"])
@@ -130,7 +132,11 @@ class RefreshResult:
                 listed.append((layer, table, run, table in _PAYMENT_COLUMNS))
                 paid = f"double({_PAYMENT_COLUMNS.get(table, 'NULL')}) AS paid"
                 contents.append(namespace.read(stored_name).selectExpr(f"'{table}' AS table_name", paid))
-        measured = union_all(contents).groupBy("table_name").agg(F.expr("count(*) AS row_count"), money_sum("paid").alias("paid"))
+        measured = (
+            union_all(contents)
+            .groupBy("table_name")
+            .agg(F.expr("count(*) AS row_count"), money_sum("paid").alias("paid"))
+        )
         schema = "layer string, table_name string, built_in_run int, has_payments boolean"
         return (
             literal_rows(release.namespace.spark, listed, schema)

@@ -1,8 +1,10 @@
 WITH months AS (SELECT YearMonth, count(*) AS n FROM wide_fact WHERE YearMonth IS NOT NULL GROUP BY ALL)
-SELECT 'kpi_summary' AS panel, 'total_orders' AS label, '' AS sublabel, count(DISTINCT OrderID)::DOUBLE AS value FROM fact
+SELECT 'kpi_summary' AS panel, 'total_orders' AS label, '' AS sublabel, count(DISTINCT OrderID)::DOUBLE AS value
+FROM fact
 UNION ALL SELECT 'kpi_summary', 'total_revenue', '', coalesce(sum(PaymentValue::DECIMAL(28, 6))::DOUBLE, 0) FROM fact
 UNION ALL SELECT 'kpi_summary', 'average_installments', '', coalesce(avg(Quantity), 0) FROM fact
-UNION ALL SELECT 'kpi_summary', 'delayed_orders_count', '', count(DISTINCT OrderID) FROM fact WHERE DeliveryDelayDays > 0
+UNION ALL SELECT 'kpi_summary', 'delayed_orders_count', '', count(DISTINCT OrderID)
+          FROM fact WHERE DeliveryDelayDays > 0
 UNION ALL SELECT 'payment_distribution', PaymentMethod, '', 100 * count(*) / (SELECT count(PaymentID) FROM fact)
           FROM wide_fact WHERE PaymentID IS NOT NULL GROUP BY PaymentMethod
 UNION ALL SELECT 'payment_by_category', PaymentMethod, ProductCategory, count(*)

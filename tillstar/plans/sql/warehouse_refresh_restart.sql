@@ -1,6 +1,7 @@
 SELECT table_name, row_count, if(table_name LIKE '%\_d' ESCAPE '\', 1, 2) AS built_in_run,
        NOT EXISTS (SELECT 1 FROM wide_fact
-                   WHERE UserState IS NULL OR (ProductID IS NOT NULL AND ProductCategory || SellerState IS NULL)) AS published
+                   WHERE UserState IS NULL
+                      OR (ProductID IS NOT NULL AND ProductCategory || SellerState IS NULL)) AS published
 FROM (
     SELECT unnest(['payment_d', 'dim_payments']), count(*) FROM payment_d
     UNION ALL SELECT unnest(['feedback_d', 'dim_feedbacks']), count(*) FROM feedback_d

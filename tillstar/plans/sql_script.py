@@ -29,7 +29,9 @@ def standard_script() -> str:
 
 def split_script(script: str) -> list[Statement]:
     """Cut a script at its semicolons. A ``-- name: x`` comment names a statement; the others are numbered."""
-    texts = [text.strip() for text in _UP_TO_SEMICOLON.findall(script) if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
+    texts = [
+        text.strip() for text in _UP_TO_SEMICOLON.findall(script) if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()
+    ]
     statements = []
     for number, text in enumerate(texts, start=1):
         named = _NAME_COMMENT.search(text)

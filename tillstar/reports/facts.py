@@ -137,7 +137,9 @@ class ExtractFacts:
         lines = order_lines(self._shop.items).selectExpr("*", "1L AS lines")
         if "ProductCategory" in wanted:
             products = cleaning.clean_products(self._shop.products)
-            lines = lines.join(products.selectExpr("product_id", "product_category AS ProductCategory"), "product_id", "left")
+            lines = lines.join(
+                products.selectExpr("product_id", "product_category AS ProductCategory"), "product_id", "left"
+            )
         if "SellerState" in wanted:
             sellers = cleaning.clean_sellers(self._shop.sellers)
             lines = lines.join(sellers.selectExpr("seller_id", "seller_state AS SellerState"), "seller_id", "left")

@@ -69,7 +69,9 @@ def payment_distribution(facts: Facts) -> DataFrame:
 def _monthly_counts(facts: Facts) -> DataFrame:
     dated = facts.rows(known=["OrderDateKey"])
     counts = dated.groupBy(F.expr("OrderDateKey div 100 AS month_key")).agg(F.expr("sum(FactRows) AS OrderCount"))
-    return counts.selectExpr("format_string('%04d-%02d', month_key div 100, month_key % 100) AS YearMonth", "OrderCount")
+    return counts.selectExpr(
+        "format_string('%04d-%02d', month_key div 100, month_key % 100) AS YearMonth", "OrderCount"
+    )
 
 
 def orders_by_month(facts: Facts) -> DataFrame:

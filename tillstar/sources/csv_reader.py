@@ -159,7 +159,9 @@ def assemble_records(lines: DataFrame, file_name: Column) -> DataFrame:
         several_lines = (
             numbered.where("is_fragment")
             .groupBy("path", "file_name", "record_no")
-            .agg(F.expr(r"array_join(sort_array(collect_list(struct(split_start, position, line))).line, '\n') AS line"))
+            .agg(
+                F.expr(r"array_join(sort_array(collect_list(struct(split_start, position, line))).line, '\n') AS line")
+            )
             .drop("path")
         )
         without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"

@@ -32,7 +32,9 @@ class Database:
         Without a URL, a local session gets an in-memory database that only its own process sees.
         """
         settings = spark.conf.getAll
-        options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" not in options:
             if not runs_in_one_process(spark):
                 raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
@@ -61,7 +63,9 @@ class Database:
         if slice_by == SLICE_COLUMN:
             low, high = 0, _SLICE_VALUES
         else:
-            low, high = self._reader(query=f"SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}").load().first()
+            low, high = self._reader(
+                query=f"SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}"
+            ).load().first()
         if low is None:
             return self._reader(dbtable=table).load().drop(SLICE_COLUMN)
         reader = self._reader(

@@ -23,7 +23,9 @@ class Shop:
     @classmethod
     def streamed_from_folder(cls, spark: SparkSession, folder: str) -> "Shop":
         """The files that arrive in each folder ``<folder>/<table>.parquet``, as streams."""
-        return cls(spark, lambda name: spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet"))
+        return cls(
+            spark, lambda name: spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet")
+        )
 
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped for other rows."""

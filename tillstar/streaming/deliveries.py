@@ -9,7 +9,7 @@ from tillstar.operators.entities import days_late
 from tillstar.operators.joins import skew_join
 from tillstar.sources.keyed import KeyedTable
 from tillstar.sources.shop import Shop
-from tillstar.streaming.job import StreamJob, append_batch, merging_once, read_appended
+from tillstar.streaming.job import StreamJob, appending, merging_once
 
 _ROUTE_MONTH = ["year_month", "SellerState", "UserState"]
 
@@ -21,7 +21,9 @@ def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
     """
     table = KeyedTable(orders.sparkSession, f"{folder}/table", _ROUTE_MONTH)
     deliveries = (
-        orders.select("order_id", "user_name", year_month("delivered_date").alias("year_month"), days_late().alias("days_late"))
+        orders.select(
+            "order_id", "user_name", year_month("delivered_date").alias("year_month"), days_late().alias("days_late")
+        )
         .where("days_late IS NOT NULL")
         .dropDuplicates(["order_id"])
     )
@@ -35,7 +37,12 @@ def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
             .join(sellers, "seller_id")
             .select(*_ROUTE_MONTH, "order_id", "days_late")
             .distinct()
-            .selectExpr(*_ROUTE_MONTH, "1L AS deliveries", "bigint(days_late > 0) AS delayed", "greatest(days_late, 0) AS max_delay_days")
+            .selectExpr(
+                *_ROUTE_MONTH,
+                "1L AS deliveries",
+                "bigint(days_late > 0) AS delayed",
+                "greatest(days_late, 0) AS max_delay_days",
+            )
         )
         totals = _add_up(counts)
         return _add_up(totals.unionByName(table.read(keys=totals))) if table.exists() else totals
@@ -45,7 +52,9 @@ def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
 
 def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy(_ROUTE_MONTH).agg(
-        F.expr("sum(deliveries) AS deliveries"), F.expr("sum(delayed) AS delayed"), F.expr("max(max_delay_days) AS max_delay_days")
+        F.expr("sum(deliveries) AS deliveries"),
+        F.expr("sum(delayed) AS delayed"),
+        F.expr("max(max_delay_days) AS max_delay_days"),
     )
 
 
@@ -71,7 +80,4 @@ def late_delivery_complaints(
         .where(f"abs(feedback_answer_date - delivered_date) <= INTERVAL {within_days} DAYS")
         .select("row_id", "order_id", "user_name", "feedback_score", "delay_days", "feedback_answer_date")
     )
-    table = f"{folder}/table"
-    return StreamJob(
-        alerts, folder, lambda batch, batch_id: append_batch(batch, table, batch_id), lambda: read_appended(orders.sparkSession, table)
-    )
+    return appending(alerts, folder)

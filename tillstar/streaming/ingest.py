@@ -17,7 +17,9 @@ def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder
     Files must appear whole, by being moved in. Malformed records go to a quarantine table, and so do all
     records of a file whose header is not the declared one; see ``quarantined_records``.
     """
-    text = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH).text(inbox, lineSep="\n", pathGlobFilter="*.csv")
+    text = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH).text(
+        inbox, lineSep="\n", pathGlobFilter="*.csv"
+    )
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         records = csv_reader.assemble_records(lines, csv_reader.name_in_path())
@@ -32,7 +34,9 @@ def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder
         append_batch(coerce_and_fill(accepted, columns), f"{folder}/table", batch_id)
         append_batch(refused, f"{folder}/quarantine", batch_id)
 
-    return StreamJob(csv_reader.with_line_origin(text), folder, write_batch, lambda: read_appended(spark, f"{folder}/table"))
+    return StreamJob(
+        csv_reader.with_line_origin(text), folder, write_batch, lambda: read_appended(spark, f"{folder}/table")
+    )
 
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:

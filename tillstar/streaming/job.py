@@ -72,6 +72,16 @@ def upserting(changes: DataFrame, folder: str, key: list[str]) -> StreamJob:
     return StreamJob(changes, folder, lambda batch, _: table.upsert(batch), table.read, "update")
 
 
+def appending(rows: DataFrame, folder: str) -> StreamJob:
+    """A job that adds each row of a stream to a table exactly once."""
+    table = f"{folder}/table"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(batch, table, batch_id)
+
+    return StreamJob(rows, folder, write_batch, lambda: read_appended(rows.sparkSession, table))
+
+
 def merging_once(table: KeyedTable, merged_rows: Callable[[DataFrame], DataFrame]) -> BatchWriter:
     """A batch writer for merges that add to stored values and so must not be repeated.
 
