@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same table on the sample extracts as its statement does on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, data_dir
@@ -9,7 +11,20 @@ from tillstar.crosscheck import crosscheck_sql
 CHECKED = {name: query for name, query in folder_queries().items() if crosscheck_sql(query)}
 
 
-@pytest.mark.parametrize("query", CHECKED.values(), ids=CHECKED)
-def test_query_matches_its_statement(spark, query):
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time because one small query leaves most cores idle."""
     folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), crosscheck_sql(query), folder)
+
+    def compare(query):
+        assert_matches_sql(query(spark.newSession(), folder), crosscheck_sql(query), folder)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, CHECKED[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

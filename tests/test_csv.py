@@ -44,6 +44,24 @@ def test_records_survive_being_split_anywhere(spark, tmp_path, line_end, split_b
     assert rows_of(files.as_text(), "record_no", "cells") == expected
 
 
+def test_plain_and_wrapping_parts_are_numbered_as_one_file(spark, tmp_path):
+    def part(numbers, wrapped=None):
+        return "\n\n" * 10 + "n\r\n" + "".join(
+            f'"{n}\n"\n' if n == wrapped else f"{n}\r\n" + "\n" * (n % 3) for n in numbers
+        )
+
+    parts = {
+        "part-0": part(range(40)),
+        "part-1": part(range(40, 60), 50),
+        "part-2": part(range(60, 90)),
+        "_SUCCESS": "",
+    }
+    folder = write_files(tmp_path, {f"t.csv/{name}": text for name, text in parts.items()})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "17"}):
+        records = CsvFiles.read(spark, folder).as_text()
+    assert rows_of(records, "record_no", "cells") == [(n + 1, ["50\n" if n == 50 else str(n)]) for n in range(90)]
+
+
 def test_short_long_blank_and_stray_quote_records(spark, tmp_path):
     # Made-up records, malformed on purpose.
     lines = [

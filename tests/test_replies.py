@@ -1,10 +1,15 @@
+import io
 import json
+from unittest.mock import Mock
+from urllib.error import HTTPError
+
+import pytest
 
 from tests.support import assert_same_rows, data_dir, rows_of, table
 from tillstar.operators.records import flatten_replies
 from tillstar.plans.api_export import describe_exports, export_replies
 from tillstar.sources.csv_reader import CsvFiles
-from tillstar.sources.endpoints import REPLIES_TABLE, refetch_replies
+from tillstar.sources.endpoints import REPLIES_TABLE, http_client, refetch_replies
 from tillstar.sources.json_replies import scan_replies
 from tillstar.sources.queries import json_endpoint_scan
 from tillstar.sources.shop import Shop
@@ -92,7 +97,7 @@ def test_fetch_saves_every_outcome_under_new_ids(spark, tmp_path, namespace):
     (tmp_path / "houses").write_text('[{"house": "Écru"}]', encoding="utf-8")
     saved = replies_with(spark, ["[]", "[]"]).union(replies_with(spark, ["[]"], "gone"))
     for _ in range(2):
-        fetched = refetch_replies(saved, tmp_path.as_uri(), namespace)
+        fetched = refetch_replies(saved, http_client(tmp_path.as_uri()), namespace)
         assert rows_of(fetched.selectExpr("endpoint", "http_status", "body", "error IS NULL")) == [
             ("gone", None, None, False),
             ("houses", 200, '[{"house": "Écru"}]', True),
@@ -102,6 +107,21 @@ def test_fetch_saves_every_outcome_under_new_ids(spark, tmp_path, namespace):
     assert min(ids) > 1
 
 
+@pytest.mark.parametrize(
+    ("statuses", "expected"),
+    [([503, 429, 502], (502, "no", None)), ([None, 404], (404, "no", None)), ([None] * 3, (None, None, "timed out"))],
+)
+def test_only_passing_failures_are_tried_again(monkeypatch, statuses, expected):
+    failures = [
+        HTTPError("", status, "", None, io.BytesIO(b"no")) if status else TimeoutError("timed out")
+        for status in statuses
+    ]
+    service = Mock(side_effect=failures)
+    monkeypatch.setattr("tillstar.sources.endpoints.urlopen", service)
+    assert http_client("https://catalogue.invalid/")("a/b") == expected
+    assert [call.args[0] for call in service.call_args_list] == ["https://catalogue.invalid/a%2Fb"] * len(statuses)
+
+
 def test_the_sample_replies_split_as_pythons_parser_splits_them(spark):
     folder = data_dir("sf0.1")
     expected = []

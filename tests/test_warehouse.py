@@ -153,6 +153,27 @@ def test_the_sql_reports_agree_row_by_row_with_the_dataframe_reports(spark, name
     assert not spark.catalog.tableExists(FACT)
 
 
+def test_a_script_written_for_mysql_keeps_its_meaning(spark, namespace):
+    shop = shop_of(
+        spark,
+        order_dataset=[{"order_id": "o", "order_date": "2018-03-11 02:05:59"}],
+        payment_dataset=[{"order_id": "o", "payment_type": "debit_card"}],
+    )
+    Release.write(star_from_extracts(shop), namespace).publish()
+    script = f"""
+        SELECT HOUR(f.OrderTimeKey) AS h, MINUTE(OrderTimeKey) AS m,
+               CONCAT(LPAD(c.Month, 2, '0'), '/', c.Year) AS period
+        FROM {FACT} f JOIN dim_payments p ON p.PaymentID = f.PaymentID JOIN date_d c ON c.DateKey = f.OrderDateKey
+        WHERE p.PaymentType = 'débit CARD'
+        GROUP BY HOUR(f.OrderTimeKey), m, c.Month, c.Year"""
+    assert rows_of(run_script(script, namespace, namespace, mysql=True)["statement_1"]) == [(2, 5, "03/2018")]
+
+
+def test_a_command_names_what_is_missing(spark, tmp_path, caplog):
+    assert cli.main(["load", str(tmp_path / "nowhere")]) == cli.BAD_INPUT
+    assert "there is no folder" in caplog.text
+
+
 def test_the_commands_lead_from_inferred_csv_tables_to_a_stored_report(spark, landing, tmp_path, capsys):
     script = tmp_path / "report.sql"
     script.write_text(f"CREATE OR REPLACE TEMP VIEW late AS SELECT * FROM {FACT};\n-- name: delays\nSELECT * FROM late")

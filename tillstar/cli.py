@@ -20,12 +20,13 @@ from tillstar.plans.staging_load import describe_load, load_csv_folder
 from tillstar.plans.star_build import build_star
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import build_session
-from tillstar.sources.catalog import Namespace
-from tillstar.sources.endpoints import refetch_replies
+from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
+from tillstar.sources.endpoints import http_client, refetch_replies
 from tillstar.sources.shop import Shop
 from tillstar.streaming import deliveries, ingest, order_feed, payments
 from tillstar.streaming.job import StreamJob
 
+BAD_INPUT = 1
 STAR_NOT_PUBLISHED = 3
 _SHOWN_ROWS = 100
 _QUERY_PACKAGES = ("sources", "operators", "plans", "reports", "analytics", "streaming", "models")
@@ -40,6 +41,8 @@ _STREAM_JOBS: dict[str, Callable[[Shop, Shop, str], StreamJob]] = {
     "complaints": lambda live, _, folder: deliveries.late_delivery_complaints(live.orders, live.feedback, folder),
 }
 
+logger = logging.getLogger(__name__)
+
 
 def folder_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries that run on a folder of Parquet extracts: the public functions of the ``queries`` modules."""
@@ -70,6 +73,11 @@ class _Commands:
     def _calendar(self) -> Calendar:
         return Calendar(self.options.first_day, self.options.last_day)
 
+    def _run_stream(self, job: StreamJob) -> None:
+        query = job.start(self.options.every)
+        query.awaitTermination()
+        logger.info("caught up after %d input rows", sum(batch.numInputRows for batch in query.recentProgress))
+
     def load(self) -> None:
         """Load every CSV file of a folder into its own staging table, inferring column types."""
         staging = self._namespace("staging")
@@ -97,7 +105,8 @@ class _Commands:
     def sql(self) -> None:
         """Run a SQL script on the published star and store each result."""
         script = Path(self.options.script).read_text(encoding="utf-8") if self.options.script else standard_script()
-        for name, rows in run_script(script, self._namespace("star"), self._namespace("reports")).items():
+        results = run_script(script, self._namespace("star"), self._namespace("reports"), mysql=self.options.mysql)
+        for name, rows in results.items():
             print(name)
             _show(rows)
 
@@ -110,7 +119,7 @@ class _Commands:
     def fetch(self) -> None:
         """Fetch the endpoints named in saved replies again, and store the new replies."""
         saved = self.spark.read.parquet(self.options.replies)
-        _show(refetch_replies(saved, self.options.base_url, self._namespace("staging")).drop("body"))
+        _show(refetch_replies(saved, http_client(self.options.base_url), self._namespace("staging")).drop("body"))
 
     def export_replies(self) -> None:
         """Flatten saved replies into one CSV export per endpoint."""
@@ -120,7 +129,7 @@ class _Commands:
     def ingest(self) -> None:
         """Append order CSV files to a typed table as they arrive."""
         job = ingest.staging_ingest(self.spark, self.options.inbox, ORDER_COLUMNS, self.options.folder)
-        job.start(self.options.every).awaitTermination()
+        self._run_stream(job)
 
     def stream(self) -> None:
         """Keep a live table current from Parquet files that arrive in the folders of the input tables."""
@@ -129,7 +138,7 @@ class _Commands:
         job = make_job(
             Shop.streamed_from_folder(self.spark, data), Shop.from_folder(self.spark, data), self.options.folder
         )
-        job.start(self.options.every).awaitTermination()
+        self._run_stream(job)
 
     def query(self) -> None:
         """Run one named query on a folder of Parquet extracts."""
@@ -180,7 +189,9 @@ def _parser() -> argparse.ArgumentParser:
     clean = command(_Commands.clean, ["staging", "cleaned"])
     command(_Commands.star, ["cleaned", "star"])
     refresh = command(_Commands.refresh, LAYERS, folder="landing folder")
-    command(_Commands.sql, ["star", "reports"]).add_argument("--script", help="default: the twelve standard reports")
+    sql = command(_Commands.sql, ["star", "reports"])
+    sql.add_argument("--script", help="default: the twelve standard reports")
+    sql.add_argument("--mysql", action="store_true", help="compare text and read time keys as MySQL does")
     command(_Commands.dashboard, ["star", "dashboard"], coordinates="Parquet table of state coordinates")
     command(_Commands.fetch, ["staging"], replies=replies, base_url="address that endpoint names are appended to")
     command(_Commands.export_replies, replies=replies, folder="output folder")
@@ -209,4 +220,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
-    return options.run(_Commands(options)) or 0
+    try:
+        return options.run(_Commands(options)) or 0
+    except (FileNotFoundError, MissingTableError, SchemaMismatchError) as problem:
+        logger.error("%s", problem)
+        return BAD_INPUT

@@ -20,6 +20,8 @@ from tillstar.sources.scratch import materialize
 _SELLER_WEIGHT = 0.5
 # Added to each shelf's purchases, so that a tiny seller's only product does not look like a sure thing.
 _SHELF_PRIOR = 50
+# A buyer of very many products looks far down the shelves; pages spread that search over many tasks.
+_PLACES_PER_PAGE = 4096
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, day: date) -> DataFrame:
@@ -40,11 +42,14 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     lengths = shelves.where("place = 1").select("shelf", "length")
     totals = purchases.groupBy("user_name").agg(F.expr("count(*) AS bought"))
     visits = skew_join(skew_join(shelved.groupBy("user_name", "shelf").count(), totals, "user_name"), lengths, "shelf")
-    places = visits.selectExpr(
+    pages = visits.selectExpr(
         "user_name",
         "shelf",
         f"if(shelf = 'shop', 1, {_SELLER_WEIGHT}D * count / bought) AS weight",
-        f"explode(sequence(1L, least(length, bought + {count}))) AS place",
+        f"least(length, bought + {count}) AS depth",
+    ).selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_PAGE})) AS top")
+    places = pages.repartition("user_name", "shelf", "top").selectExpr(
+        "user_name", "shelf", "weight", f"explode(sequence(top, least(depth, top + {_PLACES_PER_PAGE - 1}))) AS place"
     )
     best_first = Window.partitionBy("user_name").orderBy(F.desc("score"), "product_id")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillstar.operators import integrity
 from tillstar.operators.star import FACT, Tables
 from tillstar.sources.catalog import Namespace
+from tillstar.sources.scratch import materialize
 
 OFFENDING_KEYS_TABLE = "offending_keys"
 ORPHAN_KEYS_TABLE = "orphan_keys"
@@ -14,8 +15,9 @@ ORPHAN_KEYS_TABLE = "orphan_keys"
 
 def audit_primary_keys(tables: Tables, keys: Mapping[str, Sequence[str]], findings: Namespace) -> DataFrame:
     """Store the repeated and null keys of the tables named in ``keys``, and return one verdict per table."""
-    findings.replace(OFFENDING_KEYS_TABLE, integrity.offending_keys(tables, keys))
-    return integrity.primary_key_summary({name: tables[name] for name in keys}, findings.read(OFFENDING_KEYS_TABLE))
+    census = materialize(integrity.key_census(tables, keys))
+    findings.replace(OFFENDING_KEYS_TABLE, census.where("key IS NOT NULL"))
+    return integrity.primary_key_summary(census, keys)
 
 
 def audit_foreign_keys(star: Tables, findings: Namespace) -> DataFrame:

@@ -5,6 +5,7 @@ from importlib import resources
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.plans.star_build import Release
 from tillstar.sources.catalog import Namespace
@@ -13,6 +14,7 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _UP_TO_SEMICOLON = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME_COMMENT = re.compile(r"^\s*--\s*name:\s*(\w+)", re.MULTILINE)
+_PART_OF_TIME_KEY = re.compile(r"\b(hour|minute|second)\(\s*([\w.]*TimeKey)\s*\)", re.IGNORECASE)
 
 
 class Statement(NamedTuple):
@@ -41,10 +43,12 @@ def split_script(script: str) -> list[Statement]:
     return statements
 
 
-def run_script(script: str, star: Namespace, results: Namespace) -> dict[str, DataFrame]:
+def run_script(script: str, star: Namespace, results: Namespace, *, mysql: bool = False) -> dict[str, DataFrame]:
     """Run the statements in order, replace one table in ``results`` for each that returns columns, and return those.
 
     While the script runs, the plain table names stand for one release, even if another is published meanwhile.
+    ``mysql`` is for scripts written against that database, which rely on two of its habits: text attributes
+    compare without regard to case and accents, and HOUR, MINUTE and SECOND accept a time key.
     """
     spark = star.spark
     statements = split_script(script)
@@ -52,9 +56,9 @@ def run_script(script: str, star: Namespace, results: Namespace) -> dict[str, Da
     stored = {}
     try:
         for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
+            (_with_lenient_text(rows) if mysql else rows).createOrReplaceTempView(name)
         for name, text in statements:
-            result = spark.sql(text)
+            result = spark.sql(_with_time_keys_as_times(text) if mysql else text)
             if result.columns:
                 results.replace(name, result)
                 stored[name] = results.read(name)
@@ -62,3 +66,12 @@ def run_script(script: str, star: Namespace, results: Namespace) -> dict[str, Da
         for name in tables:
             spark.catalog.dropTempView(name)
     return stored
+
+
+def _with_lenient_text(rows: DataFrame) -> DataFrame:
+    attributes = [name for name, kind in rows.dtypes if kind == "string" and not name.endswith("ID")]
+    return rows.withColumns({name: F.collate(name, "UNICODE_CI_AI") for name in attributes})
+
+
+def _with_time_keys_as_times(statement: str) -> str:
+    return _PART_OF_TIME_KEY.sub(r"\1(to_timestamp_ntz(lpad(string(\2), 6, '0'), 'HHmmss'))", statement)

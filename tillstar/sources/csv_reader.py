@@ -1,20 +1,21 @@
-"""Read CSV files as numbered all-text records, in parallel even when cells hold line breaks.
-
-Spark's own reader needs ``multiLine`` for quoted line breaks, which hands each whole file to one task.
-Here files are read as ordinary splittable text. Each split is examined under both possible starts,
-inside or outside a quoted cell, and a table with one row per split then settles which is true.
-"""
+"""Read the CSV files of a folder as numbered records of text cells."""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import quoted
 from tillstar.sources.catalog import SchemaMismatchError
+from tillstar.sources.csv_records import (
+    CELL_PATTERN,
+    assemble_records,
+    ends_inside_quotes,
+    name_in_path,
+    with_line_origin,
+)
 from tillstar.sources.files import Folder, literal_path
-from tillstar.sources.scratch import cached, materialize
 
 # Cell texts that stand for a missing value.
 MISSING_VALUE_TOKENS = (
@@ -39,13 +40,6 @@ MISSING_VALUE_TOKENS = (
     "-1.#QNAN",
 )
 
-# A quote is special only as the first character of a cell; elsewhere, as in 5" disk, it is plain text.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_ENDS_INSIDE_QUOTES = rf"^(?:{_CELL},)*+{_QUOTED_TEXT}\z"
-
-_SPLIT = ["path", "split_start"]
-
 
 def unless_missing(cell: str) -> str:
     """SQL for the value of ``cell``, or null if it is a missing-value token."""
@@ -64,117 +58,17 @@ def split_cells(record: str) -> Column:
     unquoted = """if(cell LIKE '"%"', replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     return F.expr(
         f"""if(contains({record}, '"'),
-               transform(regexp_extract_all({record} || ',', r'({_CELL}),'), cell -> {unquoted}),
+               transform(regexp_extract_all({record} || ',', r'({CELL_PATTERN}),'), cell -> {unquoted}),
                split({record}, ','))"""
     )
 
 
-def with_line_origin(text: DataFrame) -> DataFrame:
-    """Tag the lines of a batch or streaming text source, read with ``lineSep="\\n"``, with their input split."""
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line")
-
-
-def name_in_path(levels_up: int = 0) -> Column:
-    """The name of the file in the ``path`` column, or of a folder above it."""
-    return F.expr(f"url_decode(replace(split_part(path, '/', {-1 - levels_up}), '+', '%2B'))")
-
-
-def _carry_quote_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Work out whether each step (a line, or a whole split) begins inside a quoted cell.
-
-    A step ends inside quotes if it ``opens`` them having begun outside, or ``stays`` having begun inside.
-    Where the two agree, the step fixes the state whatever came before it; every other step that opens
-    quotes flips the state. The answer is given for both states that the first step may begin in.
-    """
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        steps.withColumn("flips", F.count_if("opens").over(earlier))
-        .withColumn("flips_when_fixed", F.expr("max(if(opens = stays, flips, NULL))").over(earlier))
-        .selectExpr(
-            "* EXCEPT (flips, flips_when_fixed)",
-            "(flips - coalesce(flips_when_fixed, 0)) % 2 = 1 AS inside_from_outside",
-            "(flips - coalesce(flips_when_fixed, -1)) % 2 = 1 AS inside_from_inside",
-        )
-    )
-
-
-def _examine_lines(lines: DataFrame) -> DataFrame:
-    """Give every line its quote state and the records begun so far in its split, for both starts of the split."""
-    in_order = Window.partitionBy(_SPLIT).orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    steps = lines.selectExpr(
-        "*",
-        "monotonically_increasing_id() AS position",
-        r"line IN ('', '\r') AS blank",
-        f"""contains(line, '"') AND line RLIKE r'{_ENDS_INSIDE_QUOTES}' AS opens""",
-        f"""NOT contains(line, '"') OR ('"' || line) RLIKE r'{_ENDS_INSIDE_QUOTES}' AS stays""",
-    )
-    return _carry_quote_state(steps, in_order).withColumns(
-        {
-            "begun_from_outside": F.expr("count_if(NOT (blank OR inside_from_outside))").over(so_far),
-            "begun_from_inside": F.expr("count_if(NOT (blank OR inside_from_inside))").over(so_far),
-        }
-    )
-
-
-def _settle_splits(examined: DataFrame, file_name: Column) -> DataFrame:
-    """One row per split: whether it begins inside quotes or holds the header, and the records before it."""
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    in_table = Window.partitionBy("file_name").orderBy(_SPLIT)
-    splits = examined.groupBy(_SPLIT).agg(
-        F.expr("max_by(if(inside_from_outside, stays, opens), position) AS opens"),
-        F.expr("max_by(if(inside_from_inside, stays, opens), position) AS stays"),
-        F.expr("max(begun_from_outside) AS begun_from_outside"),
-        F.expr("max(begun_from_inside) AS begun_from_inside"),
-    )
-    return (
-        _carry_quote_state(splits, in_file)
-        .selectExpr(
-            *_SPLIT,
-            "inside_from_outside AS begins_inside",
-            "if(inside_from_outside, begun_from_inside, begun_from_outside) AS begun",
-        )
-        .withColumns({"begun_in_file": F.sum("begun").over(in_file), "file_name": file_name})
-        .selectExpr("*", "begun > 0 AND begun = begun_in_file AS has_header", "begun - int(has_header) AS records")
-        .withColumn("records_so_far", F.sum("records").over(in_table))
-        .selectExpr(*_SPLIT, "file_name", "begins_inside", "has_header", "records_so_far - begun AS number_offset")
-    )
-
-
-def assemble_records(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Join the lines of ``with_line_origin`` into records: ``file_name``, ``record_no`` and ``record``.
-
-    Headers get number 0 and the other records count from 1; blank lines are skipped. Files that share a
-    ``file_name`` are numbered as one, in path order. The text is shuffled once, by split, and the result
-    is materialized, so it can be read repeatedly.
-    """
-    begun = "if(begins_inside, begun_from_inside, begun_from_outside)"
-    with cached(_examine_lines(lines)) as examined:
-        numbered = examined.join(_settle_splits(examined, file_name), _SPLIT).selectExpr(
-            "*",
-            f"if(has_header AND {begun} = 1, 0, number_offset + {begun}) AS record_no",
-            "opens OR if(begins_inside, inside_from_inside, inside_from_outside) AS is_fragment",
-        )
-        one_line = numbered.where("NOT (is_fragment OR blank)").select("file_name", "record_no", "line")
-        several_lines = (
-            numbered.where("is_fragment")
-            .groupBy("path", "file_name", "record_no")
-            .agg(
-                F.expr(r"array_join(sort_array(collect_list(struct(split_start, position, line))).line, '\n') AS line")
-            )
-            .drop("path")
-        )
-        without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-        return materialize(one_line.unionByName(several_lines).selectExpr("file_name", "record_no", without_line_end))
-
-
 def parse_records(records: DataFrame, width: Column) -> DataFrame:
     """Drop the headers, and add ``cells`` and ``rejected``: too many cells, or a quote that is never closed."""
-    unclosed = f"""contains(record, '"') AND record RLIKE r'{_ENDS_INSIDE_QUOTES}'"""
     return (
         records.where("record_no > 0")
         .withColumns({"cells": split_cells("record"), "width": width})
-        .selectExpr("*", f"size(cells) > width OR {unclosed} AS rejected")
+        .selectExpr("*", f"size(cells) > width OR {ends_inside_quotes('record')} AS rejected")
     )
 
 

@@ -1,7 +1,7 @@
 """Fetch web-service endpoints from the executors."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
@@ -14,35 +14,23 @@ from pyspark.sql import DataFrame
 
 from tillstar.schemas import INPUT_SCHEMAS
 from tillstar.sources.catalog import Namespace
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, scratch_scope
 
 REPLIES_TABLE = "api_responses"
 _REPLY_COLUMNS = {**INPUT_SCHEMAS[REPLIES_TABLE], "error": "string"}
 
+# A reply's status and body, or else what went wrong.
+Reply = tuple[int | None, str | None, str | None]
+Client = Callable[[str], Reply]
 
-def fetch_endpoints(
-    endpoints: DataFrame, base_url: str, *, connections: int = 8, timeout_seconds: float = 30, attempts: int = 3
-) -> DataFrame:
-    """GET ``<base_url>/<endpoint>`` for each distinct ``endpoint``, over at most ``connections`` tasks.
 
-    Every endpoint gives one row. An HTTP error keeps its status and body; a request that gets no answer
-    has a null status and says why in ``error``. Timeouts, 429 and 5xx are tried up to ``attempts`` times.
-    The replies are materialized, so using the result does not send the requests again.
+def http_client(base_url: str, timeout_seconds: float = 30, attempts: int = 3) -> Client:
+    """A function that GETs ``<base_url>/<endpoint>``, trying again after no answer, a 429 or a 5xx.
+
+    It is sent to the executors by value, so they need only the standard library to run it.
     """
 
-    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for endpoint in batch["endpoint"]:
-                url = f"{base_url.rstrip('/')}/{quote(endpoint, safe='')}"
-                for attempt in range(attempts):
-                    time.sleep(0.1 * (2**attempt - 1))
-                    status, body, error = get(url)
-                    if status is not None and status != HTTPStatus.TOO_MANY_REQUESTS and status < 500:
-                        break
-                fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield pd.DataFrame([(endpoint, fetched_at, status, body, error)])
-
-    def get(url: str) -> tuple[int | None, str | None, str | None]:
+    def request(url: str) -> Reply:
         try:
             try:
                 reply = urlopen(url, timeout=timeout_seconds)
@@ -54,12 +42,37 @@ def fetch_endpoints(
         except (OSError, HTTPException) as failure:
             return None, None, str(failure)
 
+    def get(endpoint: str) -> Reply:
+        url = f"{base_url.rstrip('/')}/{quote(endpoint, safe='')}"
+        for failures in range(1, attempts):
+            status, body, error = request(url)
+            if status and status != HTTPStatus.TOO_MANY_REQUESTS and status < HTTPStatus.INTERNAL_SERVER_ERROR:
+                return status, body, error
+            time.sleep(0.1 * 2**failures)
+        return request(url)
+
+    return get
+
+
+def fetch_endpoints(endpoints: DataFrame, client: Client, connections: int = 8) -> DataFrame:
+    """Fetch each distinct ``endpoint``, over at most ``connections`` tasks, and give one row for each.
+
+    An HTTP error keeps its status and body; a request that gets no answer has a null status and says why in
+    ``error``. The replies are materialized, so using the result does not send the requests again.
+    """
+
+    def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for endpoint in batch["endpoint"]:
+                yield pd.DataFrame([(endpoint, datetime.now(timezone.utc).replace(tzinfo=None), *client(endpoint))])
+
     requests = endpoints.select("endpoint").distinct().repartition(connections)
     schema = "endpoint string, fetched_at timestamp_ntz, http_status int, body string, error string"
     return materialize(requests.mapInPandas(fetch_partition, schema))
 
 
-def refetch_replies(saved: DataFrame, base_url: str, target: Namespace) -> DataFrame:
+@scratch_scope()
+def refetch_replies(saved: DataFrame, client: Client, target: Namespace) -> DataFrame:
     """Fetch every endpoint named in ``saved`` again, append the replies to the target and return them.
 
     The new replies are numbered after all replies in ``saved`` and in the target table.
@@ -67,6 +80,6 @@ def refetch_replies(saved: DataFrame, base_url: str, target: Namespace) -> DataF
     target.create(REPLIES_TABLE, _REPLY_COLUMNS)
     known_ids = saved.select("response_id").union(target.read(REPLIES_TABLE).select("response_id"))
     next_id = known_ids.selectExpr("coalesce(max(response_id), 0) + 1").first()[0]
-    replies = fetch_endpoints(saved, base_url)
+    replies = fetch_endpoints(saved, client)
     target.append(REPLIES_TABLE, replies.selectExpr(f"{next_id} + monotonically_increasing_id() AS response_id", "*"))
     return target.read(REPLIES_TABLE).where(f"response_id >= {next_id}")

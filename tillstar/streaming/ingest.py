@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.inference import coerce_and_fill
 from tillstar.schemas import ColumnTypes
-from tillstar.sources import csv_reader
+from tillstar.sources.csv_reader import parse_records, split_cells, text_columns
+from tillstar.sources.csv_records import assemble_records, name_in_path, with_line_origin
 from tillstar.streaming.job import StreamJob, append_batch, read_appended
 
 _MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -17,26 +18,23 @@ def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder
     Files must appear whole, by being moved in. Malformed records go to a quarantine table, and so do all
     records of a file whose header is not the declared one; see ``quarantined_records``.
     """
-    text = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH).text(
-        inbox, lineSep="\n", pathGlobFilter="*.csv"
-    )
+    reader = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
+    text = reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv")
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        records = csv_reader.assemble_records(lines, csv_reader.name_in_path())
-        unexpected = records.where("record_no = 0").where(csv_reader.split_cells("record") != F.lit(list(columns)))
+        records = assemble_records(lines, name_in_path())
+        unexpected = records.where("record_no = 0").where(split_cells("record") != F.lit(list(columns)))
         parsed = (
-            csv_reader.parse_records(records, F.lit(len(columns)))
+            parse_records(records, F.lit(len(columns)))
             .join(unexpected.selectExpr("file_name", "'unexpected_header' AS reason"), "file_name", "left")
             .withColumn("reason", F.expr("coalesce(reason, if(rejected, 'malformed_record', NULL))"))
         )
-        accepted = parsed.where("reason IS NULL").selectExpr(*csv_reader.text_columns(list(columns)))
+        accepted = parsed.where("reason IS NULL").selectExpr(*text_columns(list(columns)))
         refused = parsed.where("reason IS NOT NULL").select("file_name", "record_no", "record", "reason")
         append_batch(coerce_and_fill(accepted, columns), f"{folder}/table", batch_id)
         append_batch(refused, f"{folder}/quarantine", batch_id)
 
-    return StreamJob(
-        csv_reader.with_line_origin(text), folder, write_batch, lambda: read_appended(spark, f"{folder}/table")
-    )
+    return StreamJob(with_line_origin(text), folder, write_batch, lambda: read_appended(spark, f"{folder}/table"))
 
 
 def quarantined_records(spark: SparkSession, folder: str) -> DataFrame:
