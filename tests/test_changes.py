@@ -8,8 +8,9 @@ from tests.support import at, rows_of, shop_of, table
 from tillstar.operators.changes import status_history, with_status_as_of
 from tillstar.operators.cleaning import clean_users
 from tillstar.operators.frames import literal_rows
-from tillstar.operators.star import fact_from_extracts
+from tillstar.operators.star import star_from_extracts
 from tillstar.plans import merges
+from tillstar.plans.change_feed import LiveTables, apply_change_feed
 from tillstar.sources.keyed import KeyedTable
 
 START = at("2018-01-01")
@@ -99,21 +100,23 @@ def test_a_held_order_keeps_its_rows_until_its_missing_key_arrives(spark, tmp_pa
         user_dataset=[{"row_id": 0, "user_name": "u"}],
         seller_dataset=[{"seller_id": "s"}],
     ).with_tables(order_dataset=orders("old", ["held", "fine", "fine", "same"]), products_dataset=products("p"))
-    fact, held = (KeyedTable(spark, str(tmp_path / name), ["OrderID"]) for name in ("fact", "held"))
-    fact.replace(fact_from_extracts(shop))
+    live, star = LiveTables.in_folder(spark, str(tmp_path)), star_from_extracts(shop)
 
-    merges.merge_fact(fact, orders("new", ["held", "fine"]), shop, held)
-    assert rows_of(held.read()) == [("held", "ProductID", "late")]
-    assert rows_of(fact.read(), "OrderID", "OrderStatus", "FeedbackID") == [
+    updates = table(spark, "order_updates", [update(1, "held", 5, "new"), update(2, "fine", 5, "new")])
+    apply_change_feed(updates, live, shop, star)
+    assert rows_of(live.held_orders.read()) == [("held", "ProductID", "late")]
+    assert rows_of(live.fact.read(), "OrderID", "OrderStatus", "FeedbackID") == [
         ("fine", "new", "1_f"),
         ("held", "old", None),
         ("held", "old", None),
         ("same", "old", "0_f"),
     ]
 
-    merges.merge_fact(fact, orders("new", ["held"]), shop.with_tables(products_dataset=products("p", "late")), held)
-    assert rows_of(held.read()) == []
-    assert rows_of(fact.read().where("OrderID = 'held'"), "OrderStatus") == [("new",), ("new",)]
+    stale = table(spark, "order_updates", [update(3, "fine", 4, "stale")])
+    apply_change_feed(stale, live, shop.with_tables(products_dataset=products("p", "late")), star)
+    assert rows_of(live.held_orders.read()) == []
+    statuses = [("fine", "new"), ("held", "new"), ("held", "new"), ("same", "old")]
+    assert rows_of(live.fact.read(), "OrderID", "OrderStatus") == statuses
 
 
 def test_address_batches_merge_in_any_order_and_keep_values_with_commas_whole(spark, tmp_path):

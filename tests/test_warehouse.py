@@ -9,6 +9,7 @@ from tillstar.operators.integrity import STAGING_PRIMARY_KEYS
 from tillstar.operators.star import FACT, star_from_extracts
 from tillstar.plans import refresh
 from tillstar.plans.clean_layer import build_clean_layer
+from tillstar.plans.database_copy import export_star, import_staging
 from tillstar.plans.key_audits import OFFENDING_KEYS_TABLE, audit_primary_keys
 from tillstar.plans.refresh import Warehouse, refresh_warehouse
 from tillstar.plans.sql_script import run_script, split_script, standard_script
@@ -17,6 +18,7 @@ from tillstar.reports import panels
 from tillstar.reports.facts import StarFacts
 from tillstar.schemas import STAGING_SCHEMAS
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
+from tillstar.sources.database import Database
 from tillstar.sources.shop import Shop
 
 # One made-up record per extract. The ids look like numbers and missing values on purpose.
@@ -169,6 +171,19 @@ def test_a_script_written_for_mysql_keeps_its_meaning(spark, namespace):
     assert rows_of(run_script(script, namespace, namespace, mysql=True)["statement_1"]) == [(2, 5, "03/2018")]
 
 
+def test_the_star_survives_a_trip_through_a_database(spark, namespace):
+    release = Release.write(star_from_extracts(Shop.from_folder(spark, data_dir("sf0.001"))), namespace)
+    release.publish()
+    database, staging = Database.from_settings(spark), Namespace.fresh(spark, "staging")
+    export_star(namespace, database)
+    sliced = {FACT: '"OrderDateKey"', "dim_feedbacks": '"FeedbackScore"', "date_d": '"Date"'}
+    import_staging(database, sliced, staging)
+    for name in sliced:
+        original = release.tables()[name]
+        copy = staging.read(name).select(original.columns)
+        assert (copy.dtypes, rows_of(copy)) == (original.dtypes, rows_of(original))
+
+
 def test_a_command_names_what_is_missing(spark, tmp_path, caplog):
     assert cli.main(["load", str(tmp_path / "nowhere")]) == cli.BAD_INPUT
     assert "there is no folder" in caplog.text

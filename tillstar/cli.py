@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar
 from tillstar.plans.api_export import describe_exports, export_replies
-from tillstar.plans.clean_layer import build_clean_layer, describe_clean_layer
+from tillstar.plans.change_feed import LiveTables, apply_change_feed
+from tillstar.plans.clean_layer import build_clean_layer, describe_clean_layer, staged_shop
 from tillstar.plans.dashboard import refresh_dashboard
+from tillstar.plans.database_copy import export_star, import_staging
 from tillstar.plans.refresh import LAYERS, Warehouse, refresh_warehouse
 from tillstar.plans.sql_script import run_script, standard_script
 from tillstar.plans.staging_load import describe_load, load_csv_folder
-from tillstar.plans.star_build import build_star
+from tillstar.plans.star_build import Release, build_star
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import build_session
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
+from tillstar.sources.database import SETTINGS_PREFIX, Database
 from tillstar.sources.endpoints import http_client, refetch_replies
 from tillstar.sources.shop import Shop
 from tillstar.streaming import deliveries, ingest, order_feed, payments
@@ -73,6 +76,10 @@ class _Commands:
     def _calendar(self) -> Calendar:
         return Calendar(self.options.first_day, self.options.last_day)
 
+    def _database(self) -> Database:
+        self.spark.conf.set(f"{SETTINGS_PREFIX}url", self.options.url)
+        return Database.from_key_and_values(self.spark)
+
     def _run_stream(self, job: StreamJob) -> None:
         query = job.start(self.options.every)
         query.awaitTermination()
@@ -116,6 +123,21 @@ class _Commands:
         refresh_dashboard(self._namespace("star"), self.spark.read.parquet(self.options.coordinates), output)
         _show(output.read("kpi_summary"))
 
+    def apply_updates(self) -> None:
+        """Merge a delivery of the order change feed into live copies of the orders and the fact."""
+        live = LiveTables.in_folder(self.spark, self.options.folder)
+        shop, star = staged_shop(self._namespace("staging")), Release.published(self._namespace("star")).tables()
+        apply_change_feed(self.spark.read.parquet(self.options.updates), live, shop, star)
+        _show(live.held_orders.read().selectExpr("count(DISTINCT OrderID) AS held_orders"))
+
+    def from_database(self) -> None:
+        """Copy tables of a relational database into staging."""
+        import_staging(self._database(), dict(self.options.tables), self._namespace("staging"))
+
+    def to_database(self) -> None:
+        """Copy the published star into a relational database."""
+        export_star(self._namespace("star"), self._database())
+
     def fetch(self) -> None:
         """Fetch the endpoints named in saved replies again, and store the new replies."""
         saved = self.spark.read.parquet(self.options.replies)
@@ -158,7 +180,7 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _key_and_value(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
@@ -170,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--root", help="folder under which namespaces are kept (default: Spark's warehouse folder)")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        "--conf", type=_key_and_value, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
@@ -193,6 +215,11 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("--script", help="default: the twelve standard reports")
     sql.add_argument("--mysql", action="store_true", help="compare text and read time keys as MySQL does")
     command(_Commands.dashboard, ["star", "dashboard"], coordinates="Parquet table of state coordinates")
+    command(_Commands.apply_updates, ["staging", "star"], updates="Parquet table of updates", folder="live tables")
+    url = f"JDBC address; other options come from the {SETTINGS_PREFIX}* settings"
+    importing = command(_Commands.from_database, ["staging"], url=url)
+    importing.add_argument("tables", type=_key_and_value, nargs="+", metavar="TABLE=SLICE_COLUMN")
+    command(_Commands.to_database, ["star"], url=url)
     command(_Commands.fetch, ["staging"], replies=replies, base_url="address that endpoint names are appended to")
     command(_Commands.export_replies, replies=replies, folder="output folder")
     arriving = command(_Commands.ingest, inbox="folder that files are moved into", folder=job_folder)

@@ -7,7 +7,7 @@ WITH keys AS (
     UNION ALL SELECT 'date_d', DateKey::VARCHAR FROM date_d
     UNION ALL SELECT 'times_d', TimeKey::VARCHAR FROM times_d
 ),
-judged AS (
+checked AS (
     SELECT table_name, id IS NULL OR count(*) OVER (PARTITION BY table_name, id) > 1 AS bad FROM keys
     UNION ALL
     SELECT 'fact_order_items',
@@ -16,5 +16,5 @@ judged AS (
     FROM fact
 )
 SELECT table_name, count(*) AS row_count, count(*) FILTER (bad) AS bad_rows,
-       NOT EXISTS (SELECT 1 FROM judged WHERE bad) AS published
-FROM judged GROUP BY table_name
+       NOT EXISTS (SELECT 1 FROM checked WHERE bad) AS published
+FROM checked GROUP BY table_name

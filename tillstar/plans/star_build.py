@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import Calendar
 from tillstar.operators import integrity
+from tillstar.operators.calendar import calendar_of
 from tillstar.operators.frames import union_all
 from tillstar.operators.star import DATES, FACT, STAR_TABLES, Tables, star_from_cleaned
 from tillstar.plans.clean_layer import read_clean_layer
@@ -93,8 +93,7 @@ class StarAudit:
 def draft_star(cleaned: Namespace, target: Namespace) -> Release:
     """Build an unpublished release from the stored cleaned layer, whose calendar sets the date keys' range."""
     tables = read_clean_layer(cleaned)
-    calendar = Calendar(*tables[DATES].selectExpr("min(Date)", "max(Date)").first())
-    return Release.write(star_from_cleaned(tables, calendar), target)
+    return Release.write(star_from_cleaned(tables, calendar_of(tables[DATES])), target)
 
 
 def publish_if_sound(release: Release) -> StarAudit:

@@ -23,7 +23,7 @@ class Database:
     def __init__(self, spark: SparkSession, options: Mapping[str, str], connections: int = 8) -> None:
         self.spark = spark
         self.connections = int(options.get("numPartitions", connections))
-        self._options = {"batchsize": "10000", "fetchsize": "10000", **options}
+        self._options = {"batchsize": "10000", "fetchsize": "10000", "preferTimestampNTZ": "true", **options}
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
@@ -63,9 +63,8 @@ class Database:
         if slice_by == SLICE_COLUMN:
             low, high = 0, _SLICE_VALUES
         else:
-            low, high = self._reader(
-                query=f"SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}"
-            ).load().first()
+            bounds = f"SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}"
+            low, high = self._reader(query=bounds).load().first()
         if low is None:
             return self._reader(dbtable=table).load().drop(SLICE_COLUMN)
         reader = self._reader(

@@ -21,7 +21,7 @@ def _with_elements(replies: DataFrame) -> DataFrame:
     )
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def classify_replies(replies: DataFrame) -> DataFrame:
     """Add each reply's ``outcome`` and its ``records``, the (record_no, record) pairs of the objects in it.
 
     The outcome is 'http_error' without a status below 400, 'bad_body' unless the body is one JSON array,
@@ -52,7 +52,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
 def scan_replies(replies: DataFrame) -> DataFrame:
     """One row per record, with its top-level ``fields`` as a map; a reply without records gives one row of nulls."""
     return (
-        judge_replies(replies)
+        classify_replies(replies)
         .selectExpr("response_id", "endpoint", "http_status", "outcome", "inline_outer(records)")
         .withColumn("fields", F.from_json("record", "map<string,string>"))
     )
