@@ -7,13 +7,13 @@ and a table with one row per split then settles which is true.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.session import session_settings
-from tillstar.sources.scratch import cached, materialize
+from tillstar.sources.scratch import materialize
 
 # A quote is special only as the first character of a cell; elsewhere, as in 5" disk, it is plain text.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
@@ -47,29 +47,25 @@ def assemble_records(lines: DataFrame, file_name: Column) -> DataFrame:
     Headers get number 0 and the other records count from 1; blank lines are skipped. Files that share a
     ``file_name``, an expression of their ``path``, are numbered as one, in path order.
     """
-    with _fixed_splits(lines.sparkSession), ExitStack() as caches:
+    with _fixed_splits(lines.sparkSession):
         filled = _positioned(lines.where(f"NOT {_IS_BLANK}"))
-        counted = materialize(_count_lines(filled))
-        split_count, any_wraps = counted.selectExpr("count(*)", "any(file_wraps)").first()
+        splits = materialize(_count_lines(filled))
+        split_count, any_wraps = splits.selectExpr("count(*)", "any(file_wraps)").first()
 
-        def per_split(splits: DataFrame) -> DataFrame:
-            return F.broadcast(splits) if split_count <= _MAX_BROADCAST_SPLITS else splits
+        def attach(rows: DataFrame, facts_per_split: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+            few = split_count <= _MAX_BROADCAST_SPLITS
+            return rows.join(F.broadcast(facts_per_split) if few else facts_per_split, on, how)
 
-        splits = counted.where("NOT file_wraps")
         if any_wraps:
-            wrapping_files = per_split(counted.where("file_wraps").select("path"))
-            examined = caches.enter_context(
-                cached(_examine(_positioned(lines).join(wrapping_files, "path", "left_semi")))
-            )
-            splits = splits.unionByName(_settle(examined), allowMissingColumns=True)
+            wrapping_lines = attach(_positioned(lines), splits.where("file_wraps"), ["path"], "left_semi")
+            examined = materialize(_examine(wrapping_lines))
+            splits = splits.where("NOT file_wraps").unionByName(_settle(examined), allowMissingColumns=True)
         splits = _with_number_offsets(splits, file_name)
 
-        records = _numbered(
-            filled.join(per_split(splits.where("NOT file_wraps")), _SPLIT), "position - first_position + 1"
-        )
-        records = records.select("file_name", "record_no", "line")
+        plain_lines = attach(filled, splits, _SPLIT).where("NOT file_wraps")
+        records = _numbered(plain_lines, "position - first_position + 1").select("file_name", "record_no", "line")
         if any_wraps:
-            records = records.unionByName(_join_fragments(examined.join(per_split(splits), _SPLIT)))
+            records = records.unionByName(_join_fragments(attach(examined, splits, _SPLIT)))
         without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
         return materialize(records.selectExpr("file_name", "record_no", without_line_end))
 
