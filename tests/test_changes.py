@@ -1,6 +1,7 @@
 import random
 from datetime import timedelta
 from itertools import groupby
+from unittest.mock import patch
 
 import pytest
 
@@ -113,7 +114,10 @@ def test_a_held_order_keeps_its_rows_until_its_missing_key_arrives(spark, tmp_pa
     ]
 
     stale = table(spark, "order_updates", [update(3, "fine", 4, "stale")])
-    apply_change_feed(stale, live, shop.with_tables(products_dataset=products("p", "late")), star)
+    restocked = shop.with_tables(products_dataset=products("p", "late"))
+    with patch.object(live.fact, "upsert", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        apply_change_feed(stale, live, restocked, star)
+    apply_change_feed(stale, live, restocked, star)
     assert rows_of(live.held_orders.read()) == []
     statuses = [("fine", "new"), ("held", "new"), ("held", "new"), ("same", "old")]
     assert rows_of(live.fact.read(), "OrderID", "OrderStatus") == statuses

@@ -7,6 +7,7 @@ import pytest
 from tests.support import at, rows_of
 from tillstar.operators.frames import literal_rows
 from tillstar.plans.staging_load import REJECTS_TABLE, describe_load, load_csv_folder
+from tillstar.schemas import ddl
 from tillstar.session import session_settings
 from tillstar.sources.catalog import SchemaMismatchError
 from tillstar.sources.csv_reader import CsvFiles
@@ -118,6 +119,19 @@ def test_an_empty_export_still_has_its_header(spark, tmp_path):
     assert CsvFiles.read(spark, str(tmp_path)).headers == {"t.csv": ["id"]}
 
 
+def test_every_part_has_the_header_even_if_the_first_partition_is_empty(spark, tmp_path):
+    export_csv(spark.range(0, 4, 1, 4).where("id = 2"), str(tmp_path), "t")
+    assert [part.read_bytes() for part in sorted((tmp_path / "t.csv").glob("part-*"))] == [b"id\r\n", b"id\r\n2\r\n"]
+
+
+def test_declared_columns_load_back_exactly_as_exported(spark, tmp_path, namespace):
+    types = {"order_id": "string", "price": "double", "units": "bigint", "moment": "timestamp_ntz"}
+    rows = [("NULL", 0.1 + 0.2, 2**63 - 1, at("2018-03-11 02:30:00.000250")), ("x", 4.9e20, -1, None)]
+    export_csv(literal_rows(spark, rows, ddl(types)), str(tmp_path), "t")
+    load_csv_folder(str(tmp_path), namespace, declared={"t": types})
+    assert rows_of(namespace.read("t"), *types) == rows
+
+
 def test_folder_load_types_fills_orders_and_rejects(spark, tmp_path, namespace):
     files = {
         "Sales 2018.csv": "order_id,zip,paid,day\n007,0042,1.5,2018-01-05\nNA,x,,soon\n1,2,3,4,5\n007,0042\n",

@@ -81,9 +81,8 @@ class _Commands:
         return Database.from_key_and_values(self.spark)
 
     def _run_stream(self, job: StreamJob) -> None:
-        query = job.start(self.options.every)
-        query.awaitTermination()
-        logger.info("caught up after %d input rows", sum(batch.numInputRows for batch in query.recentProgress))
+        job.start(self.options.every).awaitTermination()
+        logger.info("the tables in %s are up to date", job.folder)
 
     def load(self) -> None:
         """Load every CSV file of a folder into its own staging table, inferring column types."""

@@ -32,7 +32,9 @@ def merge_order_updates(table: KeyedTable, updates: DataFrame) -> None:
 
     ``action`` tells how a row relates to the extract: 'updated' if the extract had the order, else 'inserted'.
     """
-    stored = table.read().selectExpr("order_id", "action AS stored_action", "struct(updated_at, update_id) AS applied")
+    stored = table.read(keys=updates).selectExpr(
+        "order_id", "action AS stored_action", "struct(updated_at, update_id) AS applied"
+    )
     changed = (
         latest_order_rows(updates)
         .join(stored, "order_id", "left")
@@ -53,11 +55,10 @@ def merge_fact(
     are keyed by ``OrderID``.
     """
     rebuilt = materialize(fact_from_extracts(_only_for(materialize(orders.select(*ORDER_COLUMNS)), shop), calendar))
-    # Quarantine comes first, so that a stop between the two writes cannot leave a held order unrecorded.
-    quarantine.upsert(
-        _unlisted_keys(rebuilt, shop), delete=quarantine.read(keys=rebuilt) if quarantine.exists() else None
-    )
-    fact.upsert(skew_join(rebuilt, quarantine.read().select("OrderID").distinct(), "OrderID", "left_anti"))
+    missing = materialize(_unlisted_keys(rebuilt, shop))
+    fact.upsert(skew_join(rebuilt, missing.select("OrderID").distinct(), "OrderID", "left_anti"))
+    # Orders leave the quarantine only after the fact has them, so a stop in between cannot lose one.
+    quarantine.upsert(missing, delete=quarantine.read(keys=rebuilt) if quarantine.exists() else None)
 
 
 def _only_for(orders: DataFrame, shop: Shop) -> Shop:

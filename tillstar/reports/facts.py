@@ -20,10 +20,14 @@ PAYMENT_METHODS = ("Credit Card", "Blipay", "Voucher")
 OTHER_METHODS = "Others"
 
 
-def payment_method(payment_type: str) -> Column:
-    """The reported method for an order's payment type, ignoring case and reading ``_`` as a space."""
-    branches = " ".join(f"WHEN '{method.lower()}' THEN '{method}'" for method in PAYMENT_METHODS)
-    return F.expr(f"CASE lower(replace({payment_type}, '_', ' ')) {branches} ELSE '{OTHER_METHODS}' END")
+def _method_number(payment_type: str) -> str:
+    """SQL for a type's place in ``PAYMENT_METHODS``, ignoring case and reading ``_`` as a space; 0 for any other."""
+    methods = ", ".join(f"'{method.lower()}'" for method in PAYMENT_METHODS)
+    return f"coalesce(array_position(array({methods}), lower(replace({payment_type}, '_', ' '))), 0)"
+
+
+def _method_name(number: str) -> Column:
+    return F.get(F.lit([OTHER_METHODS, *PAYMENT_METHODS]), F.expr(f"int({number})"))
 
 
 def _narrowed(rows: DataFrame, columns: Sequence[str], known: Sequence[str]) -> DataFrame:
@@ -56,7 +60,7 @@ class StarFacts:
     }
 
     def __init__(self, star: Tables) -> None:
-        with_method = star["dim_payments"].withColumn("PaymentMethod", payment_method("PaymentType"))
+        with_method = star["dim_payments"].withColumn("PaymentMethod", _method_name(_method_number("PaymentType")))
         self._star = {**star, "dim_payments": with_method}
 
     def rows(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
@@ -123,11 +127,10 @@ class ExtractFacts:
         return scored.groupBy("order_id", *(wanted & {"FeedbackScore"})).agg(F.expr("count(*) AS forms"))
 
     def _payments(self) -> DataFrame:
-        totals = self._shop.payments.groupBy("order_id").agg(
-            money_sum("payment_value").alias("PaymentValue"),
-            F.expr("if(count(*) = 1, first(payment_type), NULL) AS sole_type"),
+        sole_method = f"if(count(*) = 1, max({_method_number('payment_type')}), 0)"
+        return self._shop.payments.groupBy("order_id").agg(
+            money_sum("payment_value").alias("PaymentValue"), _method_name(sole_method).alias("PaymentMethod")
         )
-        return totals.withColumn("PaymentMethod", payment_method("sole_type"))
 
     def _line_totals(self) -> DataFrame:
         lines = order_lines(self._shop.items)
@@ -137,9 +140,8 @@ class ExtractFacts:
         lines = order_lines(self._shop.items).selectExpr("*", "1L AS lines")
         if "ProductCategory" in wanted:
             products = cleaning.clean_products(self._shop.products)
-            lines = lines.join(
-                products.selectExpr("product_id", "product_category AS ProductCategory"), "product_id", "left"
-            )
+            categories = products.selectExpr("product_id", "product_category AS ProductCategory")
+            lines = lines.join(categories, "product_id", "left")
         if "SellerState" in wanted:
             sellers = cleaning.clean_sellers(self._shop.sellers)
             lines = lines.join(sellers.selectExpr("seller_id", "seller_state AS SellerState"), "seller_id", "left")

@@ -15,10 +15,8 @@ LINE_END = "\r\n"
 _FIRST_ROW_OF_PARTITION = f"monotonically_increasing_id() % {2**33} = 0"
 
 
-def _cell(name: str, data_type: str) -> str:
+def _cell(name: str) -> str:
     text = f"string({quoted(name)})"
-    if data_type.startswith("timestamp"):
-        text = f"substring_index({text}, '.', 1)"
     return rf"""if({text} RLIKE '[,"\r\n]', '"' || replace({text}, '"', '""') || '"', coalesce({text}, ''))"""
 
 
@@ -32,20 +30,21 @@ def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] |
     """Write ``<folder>/<name>.csv`` anew, as a folder of part files that each start with the header.
 
     A cell is quoted only if it holds a comma, a quote or a line break. Null and '' are both written as
-    nothing, and timestamps to the second. Records are rendered as expressions and written as text,
-    because Spark's CSV writer, given CRLF line ends, also rewrites the line breaks inside cells.
+    nothing. Records are rendered as expressions and written as text, because Spark's CSV writer, given
+    CRLF line ends, also rewrites the line breaks inside cells.
     """
     path = f"{folder}/{name}.csv"
     columns = list(columns or rows.columns)
-    types = dict(rows.dtypes)
     header = _header_line(columns)
-    record = f"concat_ws(',', {', '.join(_cell(column, types[column]) for column in columns)})"
+    record = f"concat_ws(',', {', '.join(_cell(column) for column in columns)})"
     if len(columns) == 1:
         # A lone empty cell needs its quotes, or it would read as a blank line.
         record = f"""coalesce(nullif({record}, ''), '""')"""
     lead = F.when(F.expr(_FIRST_ROW_OF_PARTITION), header).otherwise("")
-    lines = rows.select(F.concat(lead, F.expr(record)))
+    # A generator always runs in the writing task; a projection of literal rows would be folded before partitioning.
+    lines = rows.select(F.explode(F.array(F.concat(lead, F.expr(record)))))
     lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
+    # Spark writes a file for the first partition even when it has no rows, and so no header yet.
     export = Folder(rows.sparkSession, path)
-    if export.size() == 0:
-        export.create_text("part-header.txt", header)
+    for part in export.empty_files("part-00000-*"):
+        export.write_text(part, header)

@@ -61,9 +61,10 @@ class Folder:
                 return status.getLen(), status.getModificationTime()
         return None
 
-    def size(self) -> int:
-        """Bytes held by all files below the folder."""
-        return self._files.getContentSummary(self._root).getLength()
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the files without content among those that match a glob pattern."""
+        matches = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return [status.getPath().getName() for status in matches if status.getLen() == 0]
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
@@ -73,14 +74,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears whole or not at all."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        stream = self._files.create(self._child(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a new small UTF-8 file that appears whole or not at all."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_text(draft, text)
         self.move(draft, name)
 
     def move(self, name: str, new_name: str) -> None:

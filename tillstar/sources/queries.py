@@ -20,11 +20,11 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return namespace.read("orders")
 
 
-def database_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_table_scan(spark: SparkSession, data_dir: str, table: str = "payment_dataset_copy") -> DataFrame:
     """Copy the payments to the configured relational database and scan them back in parallel."""
     database = Database.from_settings(spark)
-    database.replace_table("payment_dataset", Shop.from_folder(spark, data_dir).payments)
-    return database.scan_table("payment_dataset")
+    database.replace_table(table, Shop.from_folder(spark, data_dir).payments)
+    return database.scan_table(table)
 
 
 def json_endpoint_scan(spark: SparkSession, data_dir: str) -> DataFrame:
