@@ -91,6 +91,14 @@ def test_short_long_blank_and_stray_quote_records(spark, tmp_path):
     ]
 
 
+def test_a_runaway_quote_fails_the_read_instead_of_filling_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.csv_records.MAX_RECORD_BYTES", 200)
+    folder = write_files(tmp_path, {"t.csv": 'a\n"opened\n' + "more\n" * 100})
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"})
+    with small_splits, pytest.raises(Exception, match="t.csv has a quote that is never closed"):
+        CsvFiles.read(spark, folder)
+
+
 def test_only_the_folders_own_csv_files_are_read(spark, tmp_path):
     names = ["a b+[1]%.csv", "upper.CSV", "old.csv.bak", "archive/a.csv", "folder.csv/a.csv", "_hidden.csv"]
     folder = write_files(tmp_path, {**dict.fromkeys(names, "x\n1\n"), "empty.csv": ""})

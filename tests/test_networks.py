@@ -6,11 +6,12 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, data_dir, rows_of, table
 from tillstar.analytics.baskets import frequent_category_sets, product_pair_affinity
 from tillstar.analytics.product_network import copurchase_rank, product_families
 from tillstar.operators.components import connected_components
 from tillstar.operators.frames import literal_rows
+from tillstar.sources.shop import Shop
 
 
 def items_of(spark, baskets):
@@ -91,3 +92,14 @@ def test_components_span_long_chains_and_large_stars(spark):
     for node, component in connected_components(literal_rows(spark, edges, "a string, b string")).collect():
         found.setdefault(component, set()).add(node)
     assert sorted(found.values(), key=len) == [{"x", "y"}, set(chain), {"hub", *leaves}]
+
+
+def test_families_in_the_sample_extracts_hold_far_more_links_than_chance_would(spark):
+    items = Shop.from_folder(spark, data_dir("sf0.1")).items
+    members = items.select("order_id", "product_id").distinct().join(product_families(items), "product_id").toPandas()
+    members["size"] = members.groupby("order_id").product_id.transform("size")
+    members = members[members["size"] > 1]
+    same_family = members.groupby(["order_id", "family_id"]).product_id.transform("size")
+    observed = ((same_family - 1) / (members["size"] - 1)).mean()
+    by_chance = (members.family_id.value_counts(normalize=True) ** 2).sum()
+    assert observed - by_chance > 0.4

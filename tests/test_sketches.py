@@ -1,9 +1,14 @@
 """Estimates against exact answers, on generated sales large enough to overflow every summary."""
 
+from collections import defaultdict
+from itertools import combinations, product
+
 import pytest
 
-from tests.support import rows_of, shop_of
-from tillstar.analytics import sketches
+from tests.support import data_dir, rows_of, shop_of
+from tillstar.analytics import queries, sketches
+from tillstar.operators.entities import with_category, with_order
+from tillstar.sources.shop import Shop
 
 ORDERS = 300_000
 
@@ -63,3 +68,21 @@ def test_heavy_hitters_stand_out_from_a_long_tail(spark):
         ("product", "just enough", pytest.approx(ORDERS / 200, abs=ORDERS / 1000), ORDERS),
         ("seller", "giant", pytest.approx(ORDERS / 3, abs=ORDERS / 1000), ORDERS),
     ]
+
+
+def test_estimates_on_the_sample_extracts_are_close_to_the_exact_figures(spark):
+    folder = data_dir("sf0.1")
+    sample = Shop.from_folder(spark, folder)
+    sold = with_category(with_order(sample.items, sample.orders, "user_name", "order_date"), sample.products)
+    audiences, buyers = defaultdict(set), defaultdict(set)
+    for category, user, placed in sold.select("category", "user_name", "order_date").collect():
+        audiences[category].add(user)
+        for group in product([category, None], [f"{placed:%Y-%m}", None] if placed else []):
+            buyers[group].add(user)
+
+    estimates = {(category, month): n for category, month, n in queries.approx_buyers_rollup(spark, folder).collect()}
+    assert estimates == pytest.approx({group: len(users) for group, users in buyers.items()}, rel=0.03, abs=1)
+    assert rows_of(queries.approx_category_overlap(spark, folder)) == [
+        (a, b, len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
+        for a, b in combinations(sorted(audiences.keys() - {""}), 2)
+    ]

@@ -24,6 +24,8 @@ _IS_BLANK = r"line IN ('', '\r')"
 _SPLIT = ["path", "split_start"]
 # About 300 MB of broadcast, and 128 TB of input at Spark's default split size. Beyond it, lines are shuffled.
 _MAX_BROADCAST_SPLITS = 1_000_000
+# A quoted cell that runs on for longer was never closed. Reading fails rather than gather the file in one task.
+MAX_RECORD_BYTES = 256 * 2**20
 
 
 def ends_inside_quotes(text: str) -> str:
@@ -160,12 +162,19 @@ def _settle(examined: DataFrame) -> DataFrame:
         F.expr("max(begun_from_outside) AS begun_from_outside"),
         F.expr("max(begun_from_inside) AS begun_from_inside"),
     )
-    return _carry_quote_state(splits, Window.partitionBy("path").orderBy("split_start")).selectExpr(
+    in_file = Window.partitionBy("path").orderBy("split_start")
+    settled = _carry_quote_state(splits, in_file).selectExpr(
         *_SPLIT,
         "true AS file_wraps",
         "inside_from_outside AS begins_inside",
         "if(inside_from_outside, begun_from_inside, begun_from_outside) AS begun",
     )
+    runaway = "raise_error(path || ' has a quote that is never closed, in the split at byte ' || last_begun)"
+    return (
+        settled.withColumn("last_begun", F.expr("max(if(begun > 0, split_start, NULL))").over(in_file))
+        .withColumn("begun", F.expr(f"if(split_start - last_begun > {MAX_RECORD_BYTES}, {runaway}, begun)"))
+        .drop("last_begun")
+    )
 
 
 def _join_fragments(settled_lines: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schemas import INPUT_SCHEMAS, ddl
 
+# A stream works off a backlog in batches of this size, so that a failure repeats only one of them.
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
 
 class Shop:
     """Hands out the input tables by name, opening each on first use."""
@@ -23,9 +26,12 @@ class Shop:
     @classmethod
     def streamed_from_folder(cls, spark: SparkSession, folder: str) -> "Shop":
         """The files that arrive in each folder ``<folder>/<table>.parquet``, as streams."""
-        return cls(
-            spark, lambda name: spark.readStream.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet")
-        )
+
+        def open_stream(name: str) -> DataFrame:
+            reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+            return reader.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{folder}/{name}.parquet")
+
+        return cls(spark, open_stream)
 
     def with_tables(self, **tables: DataFrame) -> "Shop":
         """The same shop with some tables swapped for other rows."""

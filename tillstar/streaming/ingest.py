@@ -7,10 +7,9 @@ from tillstar.operators.inference import coerce_and_fill
 from tillstar.schemas import ColumnTypes
 from tillstar.sources.csv_reader import parse_records, split_cells, text_columns
 from tillstar.sources.csv_records import assemble_records, name_in_path, with_line_origin
+from tillstar.sources.shop import MAX_BYTES_PER_BATCH
 from tillstar.streaming.job import StreamJob, append_batch, read_appended
 
-_MAX_BYTES_PER_BATCH = 64 * 2**30
-
 
 def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder: str) -> StreamJob:
     """Append the records of each ``*.csv`` file that appears in ``inbox`` exactly once, converted to ``columns``.
@@ -18,7 +17,7 @@ def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder
     Files must appear whole, by being moved in. Malformed records go to a quarantine table, and so do all
     records of a file whose header is not the declared one; see ``quarantined_records``.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", _MAX_BYTES_PER_BATCH)
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     text = reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv")
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
