@@ -88,29 +88,19 @@ def buyer_activity(orders: DataFrame, spend_per_order: DataFrame) -> DataFrame:
 def rfm_scores(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Score every buyer from 1 to 5 on recency, frequency and spend, by the exact share of buyers who do worse.
 
-    The shares come from a running count over each measure's distinct values, so equal values score alike
-    and the buyers are never brought into one sorted sequence.
+    A running count over each measure's distinct values gives the lowest value that earns each score. Those 15
+    thresholds then score the buyers where they lie, without sorting or shuffling them.
     """
     cents = payments.groupBy("order_id").agg(F.sum(whole_cents("payment_value")).alias("spend"))
     buyers = buyer_activity(orders, cents).withColumnRenamed("spend", "spend_cents")
-    merits = {score: F.expr(f"bigint({merit})") for score, merit in _RFM_MERITS.items()}
-    histogram = (
-        buyers.withColumns(merits)
-        .unpivot([], list(merits), "measure", "merit")
-        .groupBy("measure", "merit")
-        .count()
-    )
-    ranked = with_running(
-        histogram, ["measure"], ["merit"], {"worse": Running("sum", "count")}, integer_blocks("merit")
-    )
-    levels = materialize(
-        ranked.selectExpr("measure", "merit", f"int(1 + {_RFM_LEVELS} * worse div {buyers.count()}) AS level")
-    )
-    scored = buyers
-    for score, merit in merits.items():
-        scale = levels.where(f"measure = '{score}'").selectExpr("merit", f"level AS {score}")
-        scored = scored.withColumn("merit", merit).join(scale, "merit")
-    return scored.select(*buyers.columns, *merits)
+    merits = buyers.selectExpr(*(f"bigint({merit}) AS {score}" for score, merit in _RFM_MERITS.items()))
+    histogram = merits.unpivot([], None, "score", "merit").groupBy("score", "merit").count()
+    ranked = with_running(histogram, ["score"], ["merit"], {"worse": Running("sum", "count")}, integer_blocks("merit"))
+    level = F.expr(f"1 + {_RFM_LEVELS} * worse div {buyers.count()} AS level")
+    scores = dict.fromkeys(_RFM_MERITS, F.lit(1))
+    for score, earned, threshold in sorted(ranked.groupBy("score", level).min("merit").collect()):
+        scores[score] = F.when(F.expr(f"{_RFM_MERITS[score]} >= {threshold}"), earned).otherwise(scores[score])
+    return buyers.withColumns(scores)
 
 
 def linked_accounts(feedback: DataFrame, orders: DataFrame) -> DataFrame:
