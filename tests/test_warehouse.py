@@ -9,7 +9,6 @@ from tillstar.operators.integrity import STAGING_PRIMARY_KEYS
 from tillstar.operators.star import FACT, star_from_extracts
 from tillstar.plans import refresh
 from tillstar.plans.clean_layer import build_clean_layer
-from tillstar.plans.database_copy import export_star, import_staging
 from tillstar.plans.key_audits import OFFENDING_KEYS_TABLE, audit_primary_keys
 from tillstar.plans.refresh import Warehouse, refresh_warehouse
 from tillstar.plans.sql_script import run_script, split_script, standard_script
@@ -18,7 +17,6 @@ from tillstar.reports import panels
 from tillstar.reports.facts import StarFacts
 from tillstar.schemas import STAGING_SCHEMAS
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
-from tillstar.sources.database import Database
 from tillstar.sources.shop import Shop
 
 # One made-up record per extract. The ids look like numbers and missing values on purpose.
@@ -174,10 +172,10 @@ def test_a_script_written_for_mysql_keeps_its_meaning(spark, namespace):
 def test_the_star_survives_a_trip_through_a_database(spark, namespace):
     release = Release.write(star_from_extracts(Shop.from_folder(spark, data_dir("sf0.001"))), namespace)
     release.publish()
-    database, staging = Database.from_settings(spark), Namespace.fresh(spark, "staging")
-    export_star(namespace, database)
+    url, staging = "jdbc:derby:memory:copies;create=true", Namespace(spark, "copied")
+    assert cli.main(["to-database", url, "--star", namespace.name]) == 0
     sliced = {FACT: '"OrderDateKey"', "dim_feedbacks": '"FeedbackScore"', "date_d": '"Date"'}
-    import_staging(database, sliced, staging)
+    assert cli.main(["from-database", url, *map("=".join, sliced.items()), "--staging", staging.name]) == 0
     for name in sliced:
         original = release.tables()[name]
         copy = staging.read(name).select(original.columns)

@@ -21,7 +21,7 @@ from tillstar.plans.sql_script import run_script, standard_script
 from tillstar.plans.staging_load import describe_load, load_csv_folder
 from tillstar.plans.star_build import Release, build_star
 from tillstar.schemas import ORDER_COLUMNS
-from tillstar.session import build_session
+from tillstar.session import build_session, session_settings
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
 from tillstar.sources.database import SETTINGS_PREFIX, Database
 from tillstar.sources.endpoints import http_client, refetch_replies
@@ -77,8 +77,8 @@ class _Commands:
         return Calendar(self.options.first_day, self.options.last_day)
 
     def _database(self) -> Database:
-        self.spark.conf.set(f"{SETTINGS_PREFIX}url", self.options.url)
-        return Database.from_key_and_values(self.spark)
+        with session_settings(self.spark, {f"{SETTINGS_PREFIX}url": self.options.url}):
+            return Database.from_settings(self.spark)
 
     def _run_stream(self, job: StreamJob) -> None:
         job.start(self.options.every).awaitTermination()
