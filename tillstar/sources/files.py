@@ -74,14 +74,18 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file."""
         stream = self._files.create(self._child(name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file."""
+        self.write_bytes(name, text.encode())
+
     def create_text(self, name: str, text: str) -> None:
         """Create a new small UTF-8 file that appears whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"

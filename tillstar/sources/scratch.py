@@ -1,26 +1,22 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any one executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.session import runs_in_one_process
-
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not runs_in_one_process(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tillstar-")
-        spark.sparkContext.setCheckpointDir(root)
+    """Name a new folder under ``spark.checkpoint.dir`` or, where that is unset, in the session's warehouse."""
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    )
     return f"{root.rstrip('/')}/{label}_{uuid.uuid4().hex}"
 
 
@@ -30,12 +26,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This cuts the lineage, survives lost executors and gives the optimizer the table's true size. The table is
     made here under a fresh name, and is removed when the enclosing ``scratch_scope`` or the application ends.
     """
-    spark = spark or rows.sparkSession
+    return _store(rows, spark or rows.sparkSession, _open_scope.get())
+
+
+def _store(rows: DataFrame, spark: SparkSession, scope: ExitStack | None) -> DataFrame:
     path = work_folder(spark, "intermediate")
     rows.write.parquet(path)
     table = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     files = table.getFileSystem(spark._jsc.hadoopConfiguration())
-    scope = _open_scope.get()
     if scope is None:
         files.deleteOnExit(table)
     else:
@@ -44,11 +42,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes within a block, for jobs that store all their results."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that ``materialize`` makes within a block, for jobs that store all their results.
+
+    The block is given a function that materializes a result so that it outlives the block.
+    """
+    outer = _open_scope.get()
     with ExitStack() as scope:
         scope.callback(_open_scope.reset, _open_scope.set(scope))
-        yield
+        yield lambda result: _store(result, result.sparkSession, outer)
 
 
 @contextmanager
