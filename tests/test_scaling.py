@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, rows_of
 from tillstar.analytics import queries as analytics
 from tillstar.cli import folder_queries
-from tillstar.operators.joins import fan_out_join, skew_join
+from tillstar.operators import star
+from tillstar.operators.joins import expanding_join, fan_out_join, skew_join
 from tillstar.operators.running import Running, integer_blocks, with_running
 from tillstar.reports import panels
 from tillstar.reports import queries as reports
@@ -34,6 +35,7 @@ def nothing_is_small(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
@@ -49,10 +51,9 @@ def plan_of(rows):
 
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("query", WAREHOUSE_QUERIES.values(), ids=WAREHOUSE_QUERIES)
-def test_no_python_no_cross_join_and_no_broadcast_without_a_row_limit(spark, query):
+def test_no_python_no_cross_join_and_no_forced_broadcast(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
-    assert not re.findall(r"Python|InPandas|Cartesian|NestedLoop", plan)
-    assert set(re.findall(r"- BroadcastExchange .*\n\W*(\w+)", plan)) <= {"TakeOrderedAndProject"}
+    assert not re.findall(r"Python|InPandas|Cartesian|NestedLoop|Broadcast", plan)
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark):
@@ -64,6 +65,49 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark):
     ]
 
 
+def test_a_reports_date_filter_reaches_the_scan(spark):
+    assert "GreaterThanOrEqual(order_date" in plan_of(reports.orders_by_month(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(delivered_date" in plan_of(reports.delay_by_feedback(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_the_fact_shuffles_orders_twice_and_items_once(spark):
+    def shuffles_above_scans(node, above=0):
+        if node.nodeName().startswith("Scan"):
+            yield re.search(r"(\w+)_dataset", node.relation().inputFiles()[0])[1], above
+        for child in range(node.children().size()):
+            yield from shuffles_above_scans(node.children().apply(child), above + (node.nodeName() == "Exchange"))
+
+    fact = star.fact_from_extracts(Shop.from_folder(spark, data_dir("sf0.001")))
+    scans = sorted(shuffles_above_scans(fact._jdf.queryExecution().executedPlan().initialPlan()))
+    assert [scan for scan in scans if scan[0] not in ("feedback", "user")] == [
+        ("order", 2),
+        ("order_item", 1),
+        ("payment", 1),
+    ]
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_order_is_split_and_the_other_fact_rows_stay_the_same(spark):
+    shop = Shop.from_folder(spark, data_dir("sf0.001"))
+    bulk = spark.range(160_000).selectExpr("'hot' AS order_id", "string(id) AS product_id", "'s' AS seller_id")
+    crowded = shop.with_tables(
+        order_dataset=shop.orders.unionByName(bulk.select("order_id").limit(1), allowMissingColumns=True),
+        order_item_dataset=shop.items.unionByName(bulk, allowMissingColumns=True),
+    )
+    fact = star.fact_from_extracts(crowded).withColumn("task", F.spark_partition_id()).checkpoint()
+    per_task = [rows for _, rows in fact.where("OrderID = 'hot'").groupBy("task").count().collect()]
+    assert sum(per_task) == 160_000 and max(per_task) < 90_000
+    assert_same_rows(fact.where("OrderID != 'hot'").drop("task").collect(), star.fact_from_extracts(shop).collect())
+
+
+def test_an_expanding_join_spreads_one_key_over_tasks(spark):
+    left, right = (spark.range(60).selectExpr("least(id, 3) AS key", f"id AS {name}") for name in "ab")
+    joined = expanding_join(left, right, ["key"], pairs_per_piece=100)
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert joined.where("key = 3").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_the_best_products_are_chosen_before_the_shuffle_by_state(spark):
     assert re.search(
         r"row_number\(\), 5, Partial", plan_of(analytics.top_products_per_state(spark, data_dir("sf0.001")))

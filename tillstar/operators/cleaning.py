@@ -95,10 +95,14 @@ def clean_users(users: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) -> DataF
     return address_histories(address_sightings(users, parts), parts).select("user_id", *parts)
 
 
+def order_headers(orders: DataFrame) -> DataFrame:
+    """The orders' own columns, cleaned."""
+    return orders.withColumnRenamed("user_name", "user_id").withColumn("order_status", or_empty("order_status"))
+
+
 def clean_orders(orders: DataFrame, cleaned_feedback: DataFrame) -> DataFrame:
     """Attach the cleaned feedback ids; an order row repeats once per feedback row, and stays without any."""
-    renamed = orders.withColumnRenamed("user_name", "user_id").withColumn("order_status", or_empty("order_status"))
-    return fan_out_join(renamed, cleaned_feedback.select("order_id", "feedback_id"), "order_id")
+    return fan_out_join(order_headers(orders), cleaned_feedback.select("order_id", "feedback_id"), "order_id")
 
 
 def clean_order_items(items: DataFrame) -> DataFrame:

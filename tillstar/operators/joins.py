@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The first bounds the broadcast list of hot keys; any beyond it are joined unsalted, with the same result.
-_MAX_SALTED_KEYS = 10_000
-_MAX_PIECES = 10_000
+from tillstar.sources.scratch import materialize
+
+ROWS_PER_PIECE = 50_000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,24 +24,51 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
-def fan_out_join(parents: DataFrame, children: DataFrame, on: str, rows_per_piece: int = 50_000) -> DataFrame:
+def hot_keys(rows: DataFrame, on: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame | None:
+    """All keys with more rows than one piece holds, each with its number of ``_pieces``; None if there is none.
+
+    The list is stored, so Spark knows its size and broadcasts it only while it is small.
+    """
+    counts = rows.groupBy(on).count().where(f"count > {rows_per_piece} AND {on} IS NOT NULL")
+    if counts.isEmpty():
+        return None
+    return materialize(counts.selectExpr(on, f"ceil(count / {rows_per_piece}) AS _pieces"))
+
+
+def _copied(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(hot, keys, "left").selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(hot, keys, "left").selectExpr("* EXCEPT (_pieces)", "coalesce(pmod(hash(*), _pieces), 0) AS _salt")
+
+
+def fan_out_join(parents: DataFrame, children: DataFrame, on: str, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """A one-to-many left join in which a parent with very many children is spread over many tasks.
 
     Adaptive execution cannot split the right side of a left join, so this salts it. The children of a hot
     key are dealt into pieces by hash and its parents are copied to each piece; other keys join as usual.
     """
-    hot = F.broadcast(
-        children.groupBy(on)
-        .count()
-        .where(f"count > {rows_per_piece} AND {on} IS NOT NULL")
-        .orderBy(F.desc("count"), on)
-        .limit(_MAX_SALTED_KEYS)
-        .selectExpr(on, f"int(least(ceil(count / {rows_per_piece}), {_MAX_PIECES})) AS _pieces")
-    )
-    copied = parents.join(hot, on, "left").selectExpr("*", "explode(sequence(0, coalesce(_pieces, 1) - 1)) AS _salt")
-    dealt = children.join(hot, on, "left").selectExpr(
-        "* EXCEPT (_pieces)", "if(_pieces IS NULL, 0, pmod(hash(*), _pieces)) AS _salt", "true AS _is_child"
-    )
+    hot = hot_keys(children, on, rows_per_piece)
+    if hot is None:
+        return skew_join(parents, children, on, "left")
+    dealt = _dealt(children, hot, [on]).withColumn("_is_child", F.lit(True))
     # A hot key has children for certain, so a piece that received none must not make it look childless.
-    joined = copied.join(dealt, [on, "_salt"], "left").where("_is_child OR _pieces IS NULL")
+    joined = _copied(parents, hot, [on]).join(dealt, [on, "_salt"], "left").where("_is_child OR _pieces IS NULL")
     return joined.drop("_pieces", "_salt", "_is_child")
+
+
+def expanding_join(left: DataFrame, right: DataFrame, on: Sequence[str], pairs_per_piece: int = 500_000) -> DataFrame:
+    """A many-to-many inner join, spread over tasks by the size of its output.
+
+    Adaptive execution sees only the small input, and would merge the tasks of such a join instead of splitting them.
+    """
+    keys = list(on)
+    sizes = left.groupBy(keys).count().join(right.groupBy(keys).agg(F.count("*").alias("_partners")), keys)
+    pieces = sizes.selectExpr(*keys, f"least(count, ceil(count / {pairs_per_piece} * _partners)) AS _pieces")
+    hot = materialize(pieces.where("_pieces > 1"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        side.repartition(tasks, *keys, "_salt") for side in (_dealt(left, hot, keys), _copied(right, hot, keys))
+    )
+    return left.join(right, [*keys, "_salt"]).drop("_pieces", "_salt")

@@ -4,7 +4,8 @@ The fact has one row per order row, product-seller pair and feedback row. An ord
 feedback still has a row, and the order's whole payment is repeated on each of its rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +15,12 @@ from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar, time_key
 from tillstar.operators import cleaning
 from tillstar.operators.calendar import date_dimension, time_dimension
 from tillstar.operators.entities import days_late, order_lines, payment_totals, shipping_days
-from tillstar.operators.joins import fan_out_join, skew_join
+from tillstar.operators.frames import union_all
+from tillstar.operators.joins import fan_out_join, hot_keys, skew_join
 from tillstar.sources.shop import Shop
 
 Tables = Mapping[str, DataFrame]
+Selection = Callable[[DataFrame], DataFrame]
 
 FACT = "fact_order_items"
 DATES = "date_d"
@@ -181,33 +184,50 @@ def delivery_measures(calendar: Calendar) -> dict[str, Column]:
     }
 
 
-def build_fact(
-    orders: DataFrame, lines: DataFrame, payments: DataFrame, users: DataFrame, calendar: Calendar
+def _build_fact(
+    orders: DataFrame,
+    users: DataFrame,
+    parts_of: Callable[[Selection], Sequence[DataFrame]],
+    hot: DataFrame | None,
+    calendar: Calendar,
 ) -> DataFrame:
-    """The fact from cleaned orders, order items, payments and users.
+    """The fact from orders, their buyers, and the tables by ``order_id`` that ``parts_of`` makes of selected rows.
 
-    Everything that belongs to the order is attached before it fans out into its lines. Products, sellers
-    and feedback supply no further column and are not joined; the key audit checks those ids.
+    An order row moves twice: to its buyer, and then to all its parts, which share one partitioning. Only the
+    ``hot`` orders go through salted joins. Products and sellers supply no column; the key audit checks their ids.
     """
-    totals = payments.selectExpr("payment_id AS order_id", "payment_id", "payment_value")
-    paid = skew_join(orders, totals, "order_id", "left")
-    located = skew_join(paid, users.select("user_id", "user_state"), "user_id", "left")
-    measured = located.withColumns({**date_time_keys(calendar), **delivery_measures(calendar)})
-    fact = fan_out_join(measured, lines.select("order_id", "product_id", "seller_id", "quantity"), "order_id")
-    return fact.selectExpr(
+
+    def joined(how: str) -> DataFrame:
+        def own(rows: DataFrame) -> DataFrame:
+            return rows if hot is None else rows.join(hot, "order_id", how)
+
+        rows = skew_join(own(orders), users.select("user_id", "user_state"), "user_id", "left")
+        if how == "left_semi":
+            return reduce(partial(fan_out_join, on="order_id"), parts_of(own), rows)
+        parts = parts_of(lambda rows: own(rows).repartition("order_id"))
+        return reduce(lambda rows, part: rows.join(part, "order_id", "left"), parts, rows)
+
+    fact = joined("left_anti") if hot is None else joined("left_anti").unionByName(joined("left_semi"))
+    return fact.withColumns({**date_time_keys(calendar), **delivery_measures(calendar)}).selectExpr(
         *(f"CAST({_COPIED_INTO_FACT.get(name, name)} AS {kind}) AS {name}" for name, kind in FACT_COLUMNS.items())
     )
 
 
+def _hot_orders(*tables: DataFrame) -> DataFrame | None:
+    return hot_keys(union_all(rows.select("order_id") for rows in tables), "order_id")
+
+
 def fact_from_extracts(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The fact straight from the extracts, skipping the cleaned tables' list columns, which it does not use."""
-    return build_fact(
-        cleaning.clean_orders(shop.orders, cleaning.clean_feedback(shop.feedback)),
-        order_lines(shop.items),
-        payment_totals(shop.payments).withColumnRenamed("order_id", "payment_id"),
-        cleaning.clean_users(shop.users, ["user_state"]),
-        calendar,
-    )
+    feedback = cleaning.clean_feedback(shop.feedback).select("order_id", "feedback_id")
+
+    def parts_of(selected: Selection) -> list[DataFrame]:
+        payments = payment_totals(selected(shop.payments)).withColumn("payment_id", F.col("order_id"))
+        return [payments, selected(feedback), order_lines(selected(shop.items))]
+
+    orders, users = cleaning.order_headers(shop.orders), cleaning.clean_users(shop.users, ["user_state"])
+    hot = _hot_orders(shop.orders, shop.items, shop.feedback, shop.payments)
+    return _build_fact(orders, users, parts_of, hot, calendar)
 
 
 def star_from_extracts(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
@@ -217,5 +237,8 @@ def star_from_extracts(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> Tab
 
 def star_from_cleaned(cleaned: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
     """The dimensions and the fact by table name, from the nine tables of the cleaned layer."""
-    fact = build_fact(cleaned["orders_d"], cleaned["order_item_d"], cleaned["payment_d"], cleaned["users_d"], calendar)
+    payments = cleaned["payment_d"].selectExpr("payment_id AS order_id", "payment_id", "payment_value")
+    lines = cleaned["order_item_d"].select("order_id", "product_id", "seller_id", "quantity")
+    orders, hot = cleaned["orders_d"], _hot_orders(cleaned["orders_d"], lines)
+    fact = _build_fact(orders, cleaned["users_d"], lambda own: [own(payments), own(lines)], hot, calendar)
     return {**build_dimensions(cleaned), FACT: fact}

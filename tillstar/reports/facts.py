@@ -81,6 +81,7 @@ class ExtractFacts:
     """
 
     _LINE_ATTRIBUTES = frozenset({"ProductCategory", "SellerState"})
+    _DATES_BEHIND = {"OrderDateKey": ["order_date"], "DeliveryDelayDays": ["delivered_date", "estimated_time_delivery"]}
 
     def __init__(self, shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> None:
         self._shop = shop
@@ -93,7 +94,7 @@ class ExtractFacts:
         """
         wanted = {*columns, *known}
         by_line = not self._LINE_ATTRIBUTES.isdisjoint(wanted)
-        rows = self._orders().join(self._feedback(wanted), "order_id", "left")
+        rows = self._orders(known).join(self._feedback(wanted), "order_id", "left")
         if wanted & {"PaymentValue", "PaymentMethod"}:
             rows = rows.join(self._payments(), "order_id", "left")
         if not by_line:
@@ -109,9 +110,12 @@ class ExtractFacts:
         weighted = rows.selectExpr("*", f"{repeats} * quantity AS Units", f"{repeats} * coalesce(lines, 1) AS FactRows")
         return _narrowed(weighted, columns, known)
 
-    def _orders(self) -> DataFrame:
+    def _orders(self, known: Sequence[str]) -> DataFrame:
+        # Copies of an order are equal, so those outside the calendar can be left out as early as the scan.
+        dates = [name for column in known for name in self._DATES_BEHIND.get(column, ())]
+        orders = self._shop.orders.where(self._calendar.covers(*dates)) if dates else self._shop.orders
         attributes = [F.expr(f"first({name}) AS {name}") for name in ORDER_COLUMNS if name != "order_id"]
-        orders = self._shop.orders.groupBy("order_id").agg(F.expr("count(*) AS copies"), *attributes)
+        orders = orders.groupBy("order_id").agg(F.expr("count(*) AS copies"), *attributes)
         return orders.withColumns(
             {
                 "OrderID": F.expr("order_id"),
