@@ -22,5 +22,5 @@ def audit_primary_keys(tables: Tables, keys: Mapping[str, Sequence[str]], findin
 
 def audit_foreign_keys(star: Tables, findings: Namespace) -> DataFrame:
     """Store the fact's keys that their dimension lacks, and return one row of counts per foreign key."""
-    findings.replace(ORPHAN_KEYS_TABLE, integrity.orphan_keys(star, integrity.STAR_LINKS))
+    findings.replace(ORPHAN_KEYS_TABLE, integrity.star_orphans(star))
     return integrity.foreign_key_summary(star[FACT], findings.read(ORPHAN_KEYS_TABLE))

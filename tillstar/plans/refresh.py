@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +69,7 @@ class RefreshRun:
         self._build_layer(
             STAGING,
             inputs=[folder, *(landing.version_of(name) for name in _EXTRACT_FILES)],
-            outputs=lambda: _stored_files(staging, STAGING_SCHEMAS),
+            outputs=lambda: staging.fingerprint(STAGING_SCHEMAS),
             build=lambda: load_csv_folder(folder, staging, declared=STAGING_SCHEMAS, files=_EXTRACT_FILES),
         )
 
@@ -78,8 +78,8 @@ class RefreshRun:
         staging, cleaned = self.warehouse.staging, self.warehouse.cleaned
         self._build_layer(
             CLEANED,
-            inputs=[self._calendar, _stored_files(staging, STAGING_SCHEMAS)],
-            outputs=lambda: _stored_files(cleaned, CLEANED_TABLES),
+            inputs=[self._calendar, staging.fingerprint(STAGING_SCHEMAS)],
+            outputs=lambda: cleaned.fingerprint(CLEANED_TABLES),
             build=lambda: build_clean_layer(staging, cleaned, self._calendar),
         )
 
@@ -165,10 +165,5 @@ def refresh_warehouse(folder: str | None, warehouse: Warehouse, calendar: Calend
     return run.finish(run.draft_star())
 
 
-def _stored_files(namespace: Namespace, tables: Iterable[str]) -> list[list[str] | None]:
-    """The data files of each table. Spark names them uniquely per write, so they identify a table's version."""
-    return [sorted(namespace.read(table).inputFiles()) if namespace.has(table) else None for table in tables]
-
-
 def _fingerprint(*facts: object) -> str:
     return hashlib.sha256(repr(facts).encode()).hexdigest()

@@ -1,8 +1,8 @@
 """Write, audit and publish the star.
 
 Each build is a release: eight tables under names of their own, which no reader looks at. Publishing
-records the release in the namespace's journal, one step that switches all tables together, and then
-points views with the plain table names at it. Earlier releases stay until an operator drops them.
+records the release in the namespace's journal, which switches all tables for jobs, and then alters the one
+view behind the plain table names, which does so for SQL readers. Earlier releases stay until an operator drops them.
 """
 
 import logging
@@ -22,6 +22,7 @@ from tillstar.sources.catalog import MissingTableError, Namespace
 
 VIOLATIONS_TABLE = "star_key_violations"
 _JOURNAL = "star_releases"
+_POINTER = "star__published"
 
 logger = logging.getLogger(__name__)
 
@@ -59,10 +60,7 @@ class Release:
     def publish(self) -> None:
         """Make this the current release, whatever its keys. Publishing an earlier release is a rollback."""
         self.namespace.journal(_JOURNAL).append({"release": self.name})
-        for table in STAR_TABLES:
-            # In a namespace shared with the cleaned layer, the calendar and the clock already have their names.
-            if not self.namespace.has_folder(table):
-                self.namespace.point_view(table, self.stored_name(table))
+        self.namespace.point_views(_POINTER, {table: self.stored_name(table) for table in STAR_TABLES})
 
 
 @dataclass(frozen=True)
@@ -116,7 +114,7 @@ def _count_bad_rows(release: Release) -> dict[str, int]:
     duplicates = integrity.offending_keys(star, integrity.STAR_PRIMARY_KEYS).selectExpr(
         "table_name", "string(NULL) AS column_name", "key[0] AS key", "row_count"
     )
-    orphans = integrity.orphan_keys(star, integrity.STAR_LINKS).withColumnRenamed("missing_id", "key")
+    orphans = integrity.star_orphans(star).withColumnRenamed("missing_id", "key")
     release.namespace.replace(VIOLATIONS_TABLE, duplicates.unionByName(orphans))
 
     violations = release.namespace.read(VIOLATIONS_TABLE)

@@ -1,6 +1,9 @@
 """Named Parquet tables in a catalog namespace."""
 
-from collections.abc import Mapping
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -8,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.functions.text import quoted
+from tillstar.operators.frames import union_all
 from tillstar.schemas import ColumnTypes, ddl
 from tillstar.session import run_concurrently
-from tillstar.sources.files import Folder, Journal
+from tillstar.sources.files import Folder, Journal, literal_path
 from tillstar.sources.scratch import work_folder
 
+_VERSIONS = "versions"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been stored."""
@@ -25,14 +31,16 @@ class SchemaMismatchError(ValueError):
 class Namespace:
     """A catalog namespace, created on first use, whose tables are folders under its location.
 
-    The files are the lasting record. A session whose catalog does not know a stored table, as when
-    there is no shared metastore, registers it again on first use.
+    A table is replaced by writing a new folder and then noting it in the namespace's journal, so a failed write
+    leaves the old rows in place. The journal is the lasting record: a catalog that lacks a table or lags behind,
+    as when there is no shared metastore, is brought up to date on first use. One job at a time may replace tables.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         self.name = name
         self._location_if_new = location
+        self._switching = threading.RLock()
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "Namespace":
@@ -56,26 +64,29 @@ class Namespace:
         self.ensure_exists()
         return unquote(self.spark.catalog.getDatabase(self.name).locationUri)
 
-    def path(self, table: str) -> str:
-        """The folder of a table."""
-        return f"{self.location}/{table.lower()}"
-
     def qualified(self, table: str) -> str:
         """The name by which SQL finds a table."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def has_folder(self, table: str) -> bool:
-        """Whether the table's folder holds a finished write."""
-        return Folder(self.spark, self.path(table)).has("_SUCCESS")
+    def _versions(self) -> dict[str, str]:
+        return self.journal(_VERSIONS).latest() or {}
 
     def has(self, table: str) -> bool:
         """Whether the namespace has a table or view of this name."""
-        if self.spark.catalog.tableExists(self.qualified(table)):
-            return True
-        if not self.has_folder(table):
-            return False
-        self.attach(table, self.path(table))
-        return True
+        with self._switching:
+            version = self._versions().get(table.lower())
+            if version is not None:
+                self._register(table, version)
+        return version is not None or self.spark.catalog.tableExists(self.qualified(table))
+
+    def _register(self, table: str, version: str, schema: StructType | None = None) -> None:
+        """Point the catalog's entry at a version's folder. The entry is external, so dropping it removes no file."""
+        catalog, name = self.spark.catalog, self.qualified(table)
+        if catalog.tableExists(name):
+            if catalog.getTable(name).description == version:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        catalog.createTable(name, f"{self.location}/{_VERSIONS}/{version}", "parquet", schema, description=version)
 
     def attach(self, table: str, path: str, columns: ColumnTypes | None = None) -> None:
         """Register existing Parquet data as a table, without copying it."""
@@ -89,14 +100,52 @@ class Namespace:
             raise MissingTableError(f"namespace {self.name} has no table {table}")
         return self.spark.table(self.qualified(table))
 
+    @contextmanager
+    def replacing(self) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Give a function that writes a table's next content and returns it as stored.
+
+        All tables so written take effect together when the block ends, and none does if it raises.
+        """
+        root, written = f"{self.location}/{_VERSIONS}", {}
+
+        def write(table: str, rows: DataFrame) -> DataFrame:
+            version, schema = f"{uuid.uuid4().hex}_{table.lower()}", rows.schema.toNullable()
+            rows.write.parquet(f"{root}/{version}")
+            written[table.lower()] = version, schema
+            return self.spark.read.schema(schema).parquet(literal_path(f"{root}/{version}"))
+
+        yield write
+        with self._switching:
+            self.journal(_VERSIONS).append(self._versions() | {table: new for table, (new, _) in written.items()})
+            run_concurrently(self.spark, lambda table: self._register(table, *written[table]), written)
+
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Make ``rows`` the table's only content and schema."""
-        rows.write.saveAsTable(self.qualified(table), format="parquet", mode="overwrite", path=self.path(table))
+        """Make ``rows``, which may be computed from the table itself, its only content and schema."""
+        with self.replacing() as write:
+            write(table, rows)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables concurrently."""
-        self.ensure_exists()
-        run_concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
+        """Write several independent tables concurrently, and replace all of them or none."""
+        with self.replacing() as write:
+            run_concurrently(self.spark, lambda table: write(table, tables[table]), tables)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced tables and failed writes, for a retention job to remove once unread."""
+        folder, in_use = Folder(self.spark, f"{self.location}/{_VERSIONS}"), set(self._versions().values())
+        return [f"{folder.path}/{entry.name}" for entry in folder.entries() if entry.name not in in_use]
+
+    def fingerprint(self, tables: Iterable[str]) -> int | None:
+        """A digest of the paths, sizes and modification times of the tables' files; None if a table is missing."""
+        listings = []
+        for table in tables:
+            if not self.has(table):
+                return None
+            # Spark remembers a table's files, and must not go on reading a listing older than this digest.
+            self.spark.catalog.refreshTable(self.qualified(table))
+            facts = dict(row[:2] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect())
+            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+            listings.append(reader.load(literal_path(facts["Location"])))
+        return union_all(listings).selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
 
     def create(self, table: str, columns: ColumnTypes) -> None:
         """Create an empty typed table unless the table is already stored."""
@@ -114,11 +163,26 @@ class Namespace:
             raise SchemaMismatchError(f"{self.name}.{table} has no column {', '.join(unknown)}")
         batch.to(schema).write.insertInto(self.qualified(table))
 
-    def point_view(self, view: str, table: str) -> None:
-        """Make ``view`` another name for a table, which must be stored."""
-        self.read(table)
-        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(view)) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.qualified(view)} AS SELECT * FROM {self.qualified(table)}")
+    def point_views(self, pointer: str, tables: Mapping[str, str]) -> None:
+        """Make each key of ``tables`` another name for its stored table, switching all of them in one step.
+
+        The view ``pointer`` stacks the tables, and each name is a fixed view of its own part of that; Spark prunes
+        the other parts when it plans a query. A name that belongs to a table already is left to that table.
+        """
+        parts = []
+        for view, table in tables.items():
+            if not self.has(table):
+                raise MissingTableError(f"namespace {self.name} has no table {table}")
+            cells = ", ".join(f"{'struct(*)' if other == view else 'NULL'} AS {quoted(other)}" for other in tables)
+            parts.append(f"SELECT '{view}' AS part, {cells} FROM {self.qualified(table)}")
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(pointer)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(pointer)} AS {' UNION ALL '.join(parts)}")
+
+        def name_part(view: str) -> None:
+            own_rows = f"SELECT {quoted(view)}.* FROM {self.qualified(pointer)} WHERE part = '{view}'"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(view)} AS {own_rows}")
+
+        run_concurrently(self.spark, name_part, tables)
 
     def journal(self, name: str) -> Journal:
         """A job's control records, kept beside the tables that they describe."""

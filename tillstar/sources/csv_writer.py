@@ -2,6 +2,7 @@
 
 import csv
 import io
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tillstar.functions.text import quoted
 from tillstar.sources.files import Folder
 
 LINE_END = "\r\n"
+VERSIONS_FOLDER = "_versions"
 # Spark counts a partition's rows in the low 33 bits of this id.
 _FIRST_ROW_OF_PARTITION = f"monotonically_increasing_id() % {2**33} = 0"
 
@@ -32,8 +34,12 @@ def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] |
     A cell is quoted only if it holds a comma, a quote or a line break. Null and '' are both written as
     nothing. Records are rendered as expressions and written as text, because Spark's CSV writer, given
     CRLF line ends, also rewrites the line breaks inside cells.
+
+    The parts are written under ``<folder>/_versions`` and moved into place when they are complete. An earlier
+    export is kept there too, for a retention job to remove.
     """
-    path = f"{folder}/{name}.csv"
+    target, draft = f"{name}.csv", f"{VERSIONS_FOLDER}/{uuid.uuid4().hex}_{name}"
+    path = f"{folder}/{draft}"
     columns = list(columns or rows.columns)
     header = _header_line(columns)
     record = f"concat_ws(',', {', '.join(_cell(column) for column in columns)})"
@@ -43,8 +49,13 @@ def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] |
     lead = F.when(F.expr(_FIRST_ROW_OF_PARTITION), header).otherwise("")
     # A generator always runs in the writing task; a projection of literal rows would be folded before partitioning.
     lines = rows.select(F.explode(F.array(F.concat(lead, F.expr(record)))))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
     # Spark writes a file for the first partition even when it has no rows, and so no header yet.
     export = Folder(rows.sparkSession, path)
     for part in export.empty_files("part-00000-*"):
         export.write_text(part, header)
+
+    exports = Folder(rows.sparkSession, folder)
+    if exports.has(target):
+        exports.move(target, f"{draft}_replaced")
+    exports.move(draft, target)

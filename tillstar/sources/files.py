@@ -36,6 +36,10 @@ class Folder:
         """The full path, with its file system's scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def uri_of(self, name: str) -> str:
+        """The full address of a file or folder at this relative path, with special characters escaped."""
+        return self._files.makeQualified(self._child(name)).toUri().toString()
+
     def exists(self) -> bool:
         """Whether the folder is there."""
         return self._files.exists(self._root)
@@ -53,6 +57,10 @@ class Folder:
         statuses = self._files.listStatus(self._root) if self.exists() else []
         return sorted(Entry(status.getPath().getName(), status.isDirectory()) for status in statuses)
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._files.getContentSummary(self._child(name)).getLength()
+
     def version_of(self, name: str) -> tuple[int, int] | None:
         """A file's size and modification time, or those of a written folder's success marker; None if absent."""
         for candidate in (f"{name}/_SUCCESS", name):
