@@ -3,10 +3,11 @@ import io
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import at, rows_of
 from tillstar.operators.frames import literal_rows
-from tillstar.plans.staging_load import REJECTS_TABLE, describe_load, load_csv_folder
+from tillstar.plans.staging_load import REJECTS_TABLE, describe_load, load_csv_folder, stored_name
 from tillstar.schemas import ddl
 from tillstar.session import session_settings
 from tillstar.sources.catalog import SchemaMismatchError
@@ -59,7 +60,7 @@ def test_plain_and_wrapping_parts_are_numbered_as_one_file(spark, tmp_path):
     }
     folder = write_files(tmp_path, {f"t.csv/{name}": text for name, text in parts.items()})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "17"}):
-        records = CsvFiles.read(spark, folder).as_text()
+        records = CsvFiles.read(spark, folder, ["t.csv"]).as_text()
     assert rows_of(records, "record_no", "cells") == [(n + 1, ["50\n" if n == 50 else str(n)]) for n in range(90)]
 
 
@@ -91,22 +92,48 @@ def test_short_long_blank_and_stray_quote_records(spark, tmp_path):
     ]
 
 
-def test_a_runaway_quote_fails_the_read_instead_of_filling_a_task(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("lines", [2, 100])
+def test_an_unclosed_quote_has_one_outcome_at_every_size(spark, tmp_path, monkeypatch, lines):
     monkeypatch.setattr("tillstar.sources.csv_records.MAX_RECORD_BYTES", 200)
-    folder = write_files(tmp_path, {"t.csv": 'a\n"opened\n' + "more\n" * 100})
-    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"})
-    with small_splits, pytest.raises(Exception, match="t.csv has a quote that is never closed"):
-        CsvFiles.read(spark, folder)
+    # Made-up records, malformed on purpose.
+    rest = [f"more {n}" for n in range(lines)]
+    folder = write_files(tmp_path, {"t.csv": "\n".join(["a", "good", '"opened', *rest]), "u.csv": '"a\nb'})
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        files = CsvFiles.read(spark, folder)
+    assert rows_of(files.as_text().drop("rejected")) == [("t.csv", 1, ["good"]), ("t.csv", 2, None), ("u.csv", 0, None)]
+    set_aside = files.records.where("reason = 'unclosed_quote'").orderBy("file_name", "line_order")
+    assert [row.record for row in set_aside.collect()] == ['"opened', *rest, '"a', "b"]
 
 
-def test_only_the_folders_own_csv_files_are_read(spark, tmp_path):
-    names = ["a b+[1]%.csv", "upper.CSV", "old.csv.bak", "archive/a.csv", "folder.csv/a.csv", "_hidden.csv"]
-    folder = write_files(tmp_path, {**dict.fromkeys(names, "x\n1\n"), "empty.csv": ""})
-    assert rows_of(CsvFiles.read(spark, folder).as_text()) == [("a b+[1]%.csv", 1, ["1"], False)]
+def test_reading_goes_on_after_a_record_too_long_for_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.sources.csv_records.MAX_RECORD_BYTES", 200)
+    files = CsvFiles.read(spark, write_files(tmp_path, {"t.csv": 'a\n"' + "more\n" * 100 + '"\nnext'}))
+    assert rows_of(files.as_text(), "cells", "rejected") == [(None, True), (["next"], False)]
+    assert files.records.where("reason = 'record_too_long'").count() == 101
+
+
+def test_exactly_the_folders_own_csv_files_are_read(spark, tmp_path):
+    wanted = [".dot.csv", "_extra, [é] ${x}%.csv", "a b+[1]%.csv"]
+    others = ["upper.CSV", "old.csv.bak", "archive/a.csv", "folder.csv/a.csv", "folder.csv/_SUCCESS"]
+    folder = write_files(tmp_path, {**dict.fromkeys(others, "x\n1\n"), "empty.csv": ""})
+    assert CsvFiles.read(spark, f"{folder}/archive", []).as_text().count() == 0
+    write_files(tmp_path, dict.fromkeys(wanted, "x\n1\n"))
+    assert rows_of(CsvFiles.read(spark, folder).as_text()) == [(name, 1, ["1"], False) for name in wanted]
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         CsvFiles.read(spark, folder, ["absent.csv"])
 
 
+def test_a_folder_without_csv_files_loads_nothing(tmp_path, namespace):
+    assert describe_load(namespace, load_csv_folder(str(tmp_path), namespace)).count() == 0
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
+    export_csv(spark.range(1), str(tmp_path), "_t")
+    with pytest.raises(PySparkException):
+        export_csv(spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('stop'), id) AS n"), str(tmp_path), "_t")
+    assert rows_of(CsvFiles.read(spark, str(tmp_path), ["_t.csv"]).as_text()) == [("_t.csv", 1, ["0"], False)]
+
+
 def test_export_is_byte_for_byte_what_pythons_writer_gives(spark, tmp_path):
     rows = [*awkward_rows(1, 200), [None, "", " kept "]]
     export_csv(literal_rows(spark, rows, "a string, `b,b` string, c string").coalesce(1), str(tmp_path), "t")
@@ -119,12 +146,12 @@ def test_an_export_in_parts_replaces_the_earlier_one_and_reads_back_as_one_file(
     export_csv(spark.range(0, 30, 1, 3).selectExpr("nullif(id, 7) AS n", "id AS unused"), str(tmp_path), "t", ["n"])
     assert [part.read_text().splitlines()[0] for part in (tmp_path / "t.csv").glob("part-*")] == ["n"] * 3
     expected = [(n + 1, [None if n == 7 else str(n)]) for n in range(30)]
-    assert rows_of(CsvFiles.read(spark, str(tmp_path)).as_text(), "record_no", "cells") == expected
+    assert rows_of(CsvFiles.read(spark, str(tmp_path), ["t.csv"]).as_text(), "record_no", "cells") == expected
 
 
 def test_an_empty_export_still_has_its_header(spark, tmp_path):
     export_csv(spark.range(0), str(tmp_path), "t")
-    assert CsvFiles.read(spark, str(tmp_path)).headers == {"t.csv": ["id"]}
+    assert CsvFiles.read(spark, str(tmp_path), ["t.csv"]).headers == {"t.csv": ["id"]}
 
 
 def test_every_part_has_the_header_even_if_the_first_partition_is_empty(spark, tmp_path):
@@ -136,7 +163,7 @@ def test_declared_columns_load_back_exactly_as_exported(spark, tmp_path, namespa
     types = {"order_id": "string", "price": "double", "units": "bigint", "moment": "timestamp_ntz"}
     rows = [("NULL", 0.1 + 0.2, 2**63 - 1, at("2018-03-11 02:30:00.000250")), ("x", 4.9e20, -1, None)]
     export_csv(literal_rows(spark, rows, ddl(types)), str(tmp_path), "t")
-    load_csv_folder(str(tmp_path), namespace, declared={"t": types})
+    load_csv_folder(str(tmp_path), namespace, declared={"t": types}, files=["t.csv"])
     assert rows_of(namespace.read("t"), *types) == rows
 
 
@@ -147,25 +174,38 @@ def test_folder_load_types_fills_orders_and_rejects(spark, tmp_path, namespace):
     }
     folder = write_files(tmp_path, files)
     for _ in range(2):
-        columns = load_csv_folder(folder, namespace, declared={"sales_2018": {"order_id": "string"}})
-    assert rows_of(namespace.read("sales_2018"), "_record_no", "order_id", "zip", "paid", "day") == [
+        columns = load_csv_folder(folder, namespace, declared={"Sales 2018": {"order_id": "string"}})
+    assert rows_of(namespace.read(stored_name("Sales 2018")), "_record_no", "order_id", "zip", "paid", "day") == [
         (1, "007", 42, 1.5, at("2018-01-05")),
         (2, "NA", 0, 0.0, None),
         (4, "007", 42, 0.0, None),
     ]
-    assert rows_of(namespace.read(REJECTS_TABLE)) == [("Sales 2018.csv", 3, "1,2,3,4,5")]
+    assert rows_of(namespace.read(REJECTS_TABLE)) == [("Sales 2018.csv", 3, "1,2,3,4,5", "too_many_cells", None)]
     assert rows_of(describe_load(namespace, columns)) == [
+        ("Sales 2018", "day", 4, "timestamp", 3, 2, 1, None),
+        ("Sales 2018", "order_id", 1, "string", 3, None, 2, None),
+        ("Sales 2018", "paid", 3, "double", 3, 2, 2, 1.5),
+        ("Sales 2018", "zip", 2, "bigint", 3, 1, 2, 84.0),
         ("refunds", "order_id", 1, "string", 0, 0, 0, None),
         ("refunds", "value", 2, "string", 0, 0, 0, None),
-        ("sales_2018", "day", 4, "timestamp", 3, 2, 1, None),
-        ("sales_2018", "order_id", 1, "string", 3, None, 2, None),
-        ("sales_2018", "paid", 3, "double", 3, 2, 2, 1.5),
-        ("sales_2018", "zip", 2, "bigint", 3, 1, 2, 84.0),
     ]
 
 
-@pytest.mark.parametrize("files", [{"t.csv": "a,A\n1,2\n"}, {"a-b.csv": "x\n", "a_b.csv": "x\n"}])
-def test_clashing_names_stop_the_load_before_it_writes(tmp_path, namespace, files):
+def test_clashing_column_names_stop_the_load_before_it_writes(tmp_path, namespace):
     with pytest.raises(SchemaMismatchError, match="must be distinct"):
-        load_csv_folder(write_files(tmp_path, files), namespace)
+        load_csv_folder(write_files(tmp_path, {"t.csv": "a,A\n1,2\n"}), namespace)
     assert not namespace.has(REJECTS_TABLE)
+
+
+def test_every_stem_gets_a_table_of_its_own(tmp_path, namespace):
+    stems = ["", "A_b", "_extra", "a-b", "a_b", "it's", REJECTS_TABLE, "rejected_records"]
+    folder = write_files(tmp_path, {f"{stem}.csv": f"n\n{number}\n" for number, stem in enumerate(stems)})
+    described = describe_load(namespace, load_csv_folder(folder, namespace))
+    assert rows_of(described, "number_total", "table_name") == list(enumerate(stems))
+
+
+def test_further_date_spellings_count_only_on_request(tmp_path, namespace):
+    folder = write_files(tmp_path, {"t.csv": "day\n03/04/2017\n2018-03-11 02:30\n02/30/2017\n03/04/2017 or so\n"})
+    assert load_csv_folder(folder, namespace)[0].column_type == "string"
+    load_csv_folder(folder, namespace, date_formats=["MM/dd/yyyy", "yyyy-MM-dd HH:mm"])
+    assert rows_of(namespace.read("t"), "day") == [(None,), (None,), (at("2017-03-04"),), (at("2018-03-11 02:30"),)]

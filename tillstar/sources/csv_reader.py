@@ -1,5 +1,6 @@
 """Read the CSV files of a folder as numbered records of text cells."""
 
+import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -7,14 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import quoted
+from tillstar.operators.frames import literal_rows
 from tillstar.sources.catalog import SchemaMismatchError
-from tillstar.sources.csv_records import (
-    CELL_PATTERN,
-    assemble_records,
-    ends_inside_quotes,
-    name_in_path,
-    with_line_origin,
-)
+from tillstar.sources.csv_records import CELL_PATTERN, RECORD_COLUMNS, assemble_records, name_in_path, with_line_origin
 from tillstar.sources.files import Folder, literal_path
 
 # Cell texts that stand for a missing value.
@@ -64,39 +60,47 @@ def split_cells(record: str) -> Column:
 
 
 def parse_records(records: DataFrame, width: Column) -> DataFrame:
-    """Drop the headers, and add ``cells`` and ``rejected``: too many cells, or a quote that is never closed."""
+    """Drop the headers, and add ``cells`` and ``rejected``. Too many cells are one more ``reason`` for that."""
     return (
-        records.where("record_no > 0")
+        records.where("record_no > 0 OR reason IS NOT NULL")
         .withColumns({"cells": split_cells("record"), "width": width})
-        .selectExpr("*", f"size(cells) > width OR {ends_inside_quotes('record')} AS rejected")
+        .withColumn("reason", F.expr("coalesce(reason, if(size(cells) > width, 'too_many_cells', NULL))"))
+        .selectExpr("*", "reason IS NOT NULL AS rejected")
     )
 
 
-def _find_csv(spark: SparkSession, folder: str) -> tuple[list[str], list[str]]:
-    """The names of a folder's ``*.csv`` files, and of its ``*.csv`` folders that hold a finished export."""
+def csv_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The files, directly in a folder, whose names end in lower-case ``.csv``."""
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    entries = [entry for entry in landing.entries() if entry.name.endswith(".csv") and entry.name[0] not in "._"]
-    files = [entry.name for entry in entries if not entry.is_folder]
-    exports = [entry.name for entry in entries if entry.is_folder and landing.has(f"{entry.name}/_SUCCESS")]
-    return files, exports
+    return [entry.name for entry in landing.entries() if entry.name.endswith(".csv") and not entry.is_folder]
 
 
 def read_records(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The records of the named CSV files of a folder, or of all of them; see ``assemble_records``.
+    """The records of the named CSV files of a folder, or of all ``csv_file_names``; see ``assemble_records``.
 
-    The extension is case-sensitive, subfolders are not searched, and names that start with a dot or an
-    underscore are hidden. A finished export, which is a folder of parts with a header each, is one file.
+    A finished export, which is a folder of parts with a header each, is read as one file if it is named.
     """
-    files, exports = _find_csv(spark, folder)
-    names = files + exports if names is None else names
-    missing = sorted(set(names) - {*files, *exports})
-    if missing or not names:
-        raise FileNotFoundError(f"{folder} has no {', '.join(missing) or 'CSV file'}")
-    text = spark.read.text([literal_path(f"{folder}/{name}") for name in names], lineSep="\n")
-    file_name = F.when(name_in_path().isin(files), name_in_path()).otherwise(name_in_path(levels_up=1))
-    return assemble_records(with_line_origin(text), file_name)
+    landing, files = Folder(spark, folder), csv_file_names(spark, folder)
+    names = files if names is None else names
+    exports = sorted(set(names) - set(files))
+    if missing := [name for name in exports if not landing.has(f"{name}/_SUCCESS")]:
+        raise FileNotFoundError(f"{folder} has no {', '.join(missing)}")
+    if not names:
+        return literal_rows(spark, [], RECORD_COLUMNS)
+
+    # Spark skips names that start with a dot or an underscore, so Hadoop mounts those under their hex spelling.
+    view = f"landing{uuid.uuid4().hex}"
+    aliases = {name: name.encode().hex() for name in names if name[0] in "._"}
+    mounts = {f"fs.viewfs.mounttable.{view}.link./{alias}": landing.uri_of(name) for name, alias in aliases.items()}
+    paths = [f"viewfs://{view}/{aliases[n]}" if n in aliases else literal_path(f"{folder}/{n}") for n in names]
+    file_name = (
+        F.when(F.col("path").startswith(f"viewfs://{view}/"), F.expr("string(unhex(split_part(path, '/', 4)))"))
+        .when(name_in_path(levels_up=1).isin(exports), name_in_path(levels_up=1))
+        .otherwise(name_in_path())
+    )
+    return assemble_records(with_line_origin(spark.read.options(**mounts).text(paths, lineSep="\n")), file_name)
 
 
 @dataclass(frozen=True)
@@ -111,8 +115,8 @@ class CsvFiles:
         """Read the files that ``read_records`` finds. A file without even a header is left out."""
         records = read_records(spark, folder, names)
         headers: dict[str, list[str]] = {}
-        header_rows = records.where("record_no = 0").select("file_name", split_cells("record")).distinct()
-        for name, columns in sorted(header_rows.collect()):
+        header_rows = records.where("record_no = 0 AND reason IS NULL").select("file_name", split_cells("record"))
+        for name, columns in sorted(header_rows.distinct().collect()):
             if headers.setdefault(name, columns) != columns:
                 raise SchemaMismatchError(f"the parts of {name} have different headers")
         widths = F.map_from_arrays(F.lit(list(headers)), F.lit([len(columns) for columns in headers.values()]))
@@ -122,4 +126,4 @@ class CsvFiles:
         """One row per record, with missing values as nulls and short records padded to the header's width."""
         padded = "concat(cells, array_repeat(NULL, width - size(cells)))"
         cells = f"if(rejected, NULL, transform({padded}, cell -> {unless_missing('cell')})) AS cells"
-        return self.records.selectExpr("file_name", "record_no", cells, "rejected")
+        return self.records.where("line_order IS NULL").selectExpr("file_name", "record_no", cells, "rejected")

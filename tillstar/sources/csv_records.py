@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import skew_join
 from tillstar.session import session_settings
 from tillstar.sources.scratch import materialize
 
@@ -24,8 +25,9 @@ _IS_BLANK = r"line IN ('', '\r')"
 _SPLIT = ["path", "split_start"]
 # About 300 MB of broadcast, and 128 TB of input at Spark's default split size. Beyond it, lines are shuffled.
 _MAX_BROADCAST_SPLITS = 1_000_000
-# A quoted cell that runs on for longer was never closed. Reading fails rather than gather the file in one task.
+# A record must fit one row. A longer one is set aside line by line, like one whose quote is never closed.
 MAX_RECORD_BYTES = 256 * 2**20
+RECORD_COLUMNS = "file_name string, record_no bigint, record string, reason string, line_order array<bigint>"
 
 
 def ends_inside_quotes(text: str) -> str:
@@ -44,10 +46,13 @@ def name_in_path(levels_up: int = 0) -> Column:
 
 
 def assemble_records(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Turn the lines of ``with_line_origin`` into materialized records: ``file_name``, ``record_no``, ``record``.
+    """Turn the lines of ``with_line_origin`` into materialized records with the ``RECORD_COLUMNS``.
 
     Headers get number 0 and the other records count from 1; blank lines are skipped. Files that share a
     ``file_name``, an expression of their ``path``, are numbered as one, in path order.
+
+    A record whose quote is never closed, or that is too long for a row, is not put together. Each of its lines is
+    a row with that ``reason``, and all but the first have a ``line_order`` to sort them by.
     """
     with _fixed_splits(lines.sparkSession):
         filled = _positioned(lines.where(f"NOT {_IS_BLANK}"))
@@ -65,11 +70,13 @@ def assemble_records(lines: DataFrame, file_name: Column) -> DataFrame:
         splits = _with_number_offsets(splits, file_name)
 
         plain_lines = attach(filled, splits, _SPLIT).where("NOT file_wraps")
-        records = _numbered(plain_lines, "position - first_position + 1").select("file_name", "record_no", "line")
+        records = _numbered(plain_lines, "position - first_position + 1").selectExpr(
+            "file_name", "record_no", "line", "string(NULL) AS reason", "CAST(NULL AS array<bigint>) AS line_order"
+        )
         if any_wraps:
             records = records.unionByName(_join_fragments(attach(examined, splits, _SPLIT)))
         without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
-        return materialize(records.selectExpr("file_name", "record_no", without_line_end))
+        return materialize(records.selectExpr("file_name", "record_no", without_line_end, "reason", "line_order"))
 
 
 @contextmanager
@@ -163,30 +170,33 @@ def _settle(examined: DataFrame) -> DataFrame:
         F.expr("max(begun_from_inside) AS begun_from_inside"),
     )
     in_file = Window.partitionBy("path").orderBy("split_start")
-    settled = _carry_quote_state(splits, in_file).selectExpr(
+    return _carry_quote_state(splits, in_file).selectExpr(
         *_SPLIT,
         "true AS file_wraps",
         "inside_from_outside AS begins_inside",
         "if(inside_from_outside, begun_from_inside, begun_from_outside) AS begun",
     )
-    runaway = "raise_error(path || ' has a quote that is never closed, in the split at byte ' || last_begun)"
-    return (
-        settled.withColumn("last_begun", F.expr("max(if(begun > 0, split_start, NULL))").over(in_file))
-        .withColumn("begun", F.expr(f"if(split_start - last_begun > {MAX_RECORD_BYTES}, {runaway}, begun)"))
-        .drop("last_begun")
-    )
 
 
 def _join_fragments(settled_lines: DataFrame) -> DataFrame:
     """Number the records of examined lines. Only the lines of a record that spans several are shuffled again."""
     numbered = _numbered(settled_lines, "if(begins_inside, begun_from_inside, begun_from_outside)").selectExpr(
-        "*", "opens OR if(begins_inside, inside_from_inside, inside_from_outside) AS is_fragment"
+        "*", "if(begins_inside, inside_from_inside, inside_from_outside) AS continues"
     )
-    in_order = "sort_array(collect_list(struct(split_start, position, line))).line"
+    record, place = ["path", "file_name", "record_no"], "array(split_start, position)"
+    fragments = numbered.where("opens OR continues")
+    reason = f"""CASE WHEN max_by(if(continues, stays, opens), {place}) THEN 'unclosed_quote'
+                      WHEN sum(octet_length(line) + 1) > {MAX_RECORD_BYTES} THEN 'record_too_long' END AS reason"""
+    damaged = fragments.groupBy(record).agg(F.expr(reason)).where("reason IS NOT NULL")
+    judged = skew_join(fragments, materialize(damaged), record, "left")
     joined = (
-        numbered.where("is_fragment")
-        .groupBy("path", "file_name", "record_no")
-        .agg(F.expr(rf"array_join({in_order}, '\n') AS line"))
+        judged.where("reason IS NULL")
+        .groupBy(record)
+        .agg(F.expr(rf"array_join(sort_array(collect_list(struct({place}, line))).line, '\n') AS line"))
         .drop("path")
     )
-    return joined.unionByName(numbered.where("NOT (is_fragment OR blank)").select(joined.columns))
+    set_aside = judged.where("reason IS NOT NULL").selectExpr(
+        *joined.columns, "reason", f"if(continues, {place}, NULL) AS line_order"
+    )
+    single = numbered.where("NOT (opens OR continues OR blank)").select(joined.columns)
+    return joined.union(single).unionByName(set_aside, allowMissingColumns=True)

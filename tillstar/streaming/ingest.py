@@ -22,14 +22,15 @@ def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         records = assemble_records(lines, name_in_path())
-        unexpected = records.where("record_no = 0").where(split_cells("record") != F.lit(list(columns)))
+        headers = records.where("record_no = 0 AND reason IS NULL")
+        unexpected = headers.where(split_cells("record") != F.lit(list(columns)))
         parsed = (
             parse_records(records, F.lit(len(columns)))
-            .join(unexpected.selectExpr("file_name", "'unexpected_header' AS reason"), "file_name", "left")
-            .withColumn("reason", F.expr("coalesce(reason, if(rejected, 'malformed_record', NULL))"))
+            .join(unexpected.selectExpr("file_name", "'unexpected_header' AS file_reason"), "file_name", "left")
+            .withColumn("reason", F.coalesce("file_reason", "reason"))
         )
         accepted = parsed.where("reason IS NULL").selectExpr(*text_columns(list(columns)))
-        refused = parsed.where("reason IS NOT NULL").select("file_name", "record_no", "record", "reason")
+        refused = parsed.where("reason IS NOT NULL").select(records.columns)
         append_batch(coerce_and_fill(accepted, columns), f"{folder}/table", batch_id)
         append_batch(refused, f"{folder}/quarantine", batch_id)
 
