@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -6,7 +7,7 @@ from tests.support import assert_same_rows, data_dir, rows_of, shop_of
 from tillstar import cli
 from tillstar.functions.dates import Calendar
 from tillstar.operators.integrity import STAGING_PRIMARY_KEYS
-from tillstar.operators.star import FACT, star_from_extracts
+from tillstar.operators.star import FACT, STAR_TABLES, star_from_extracts
 from tillstar.plans import refresh
 from tillstar.plans.clean_layer import build_clean_layer
 from tillstar.plans.key_audits import OFFENDING_KEYS_TABLE, audit_primary_keys
@@ -17,6 +18,7 @@ from tillstar.reports import panels
 from tillstar.reports.facts import StarFacts
 from tillstar.schemas import STAGING_SCHEMAS
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
+from tillstar.sources.database import Database
 from tillstar.sources.shop import Shop
 
 # One made-up record per extract. The ids look like numbers and missing values on purpose.
@@ -102,6 +104,45 @@ def test_a_restart_rebuilds_layers_whose_input_has_changed(spark, landing, monke
     assert rows_of(namespace.read(FACT), "PaymentValue") == [(17.5,)]
 
 
+def test_a_staging_file_changed_in_place_forces_a_rebuild(spark, tmp_path):
+    warehouse = Warehouse.fresh(spark)
+    for table, columns in STAGING_SCHEMAS.items():
+        path = shutil.copyfile(f"{data_dir('sf0.001')}/{table}.parquet", f"{tmp_path}/{table}.parquet")
+        warehouse.staging.attach(table, path, columns)
+    refresh.RefreshRun(warehouse).clean()
+    sellers = shutil.copyfile(f"{data_dir('sf0.01')}/seller_dataset.parquet", f"{tmp_path}/seller_dataset.parquet")
+    refresh.RefreshRun(warehouse).clean()
+    assert warehouse.cleaned.read("sellers_d").count() == spark.read.parquet(sellers).count()
+
+
+def test_a_stop_at_any_point_of_publishing_shows_one_release(spark, namespace, monkeypatch):
+    def seen():
+        return {number for table in STAR_TABLES for (number,) in spark.table(namespace.qualified(table)).collect()}
+
+    old, new = (Release.write(dict.fromkeys(STAR_TABLES, spark.range(n, n + 1, 1, 1)), namespace) for n in (1, 2))
+    old.publish()
+    run_statement, sightings = spark.sql, []
+
+    def observed(statement):
+        sightings.append(seen())
+        return run_statement(statement)
+
+    monkeypatch.setattr(spark, "sql", observed)
+    new.publish()
+    assert sightings[0] == {1} and seen() == {2} and all(len(numbers) == 1 for numbers in sightings)
+    plan = namespace.read(FACT).where("id = 2")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "EqualTo(id,2)" in plan
+
+
+def test_unlisted_date_and_time_keys_block_publishing(spark, namespace):
+    order = {"order_id": "o", "order_date": "2018-03-04 10:30", "pickup_date": "2018-03-05"}
+    star = star_from_extracts(shop_of(spark, order_dataset=[order, order]))
+    gaps = {"date_d": star["date_d"].where("DateKey != 20180305"), "times_d": star["times_d"].where("Hour != 10")}
+    assert publish_if_sound(Release.write({**star, **gaps}, namespace)).bad_rows[FACT] == 2
+    violations = rows_of(namespace.read(VIOLATIONS_TABLE).drop("table_name"))
+    assert violations == [("OrderTimeKey", "103000", 2), ("PickupDateKey", "20180305", 2)]
+
+
 def test_cleaning_stops_before_writing_if_staging_is_incomplete(spark):
     warehouse = Warehouse.fresh(spark)
     with pytest.raises(MissingTableError, match="order_dataset"):
@@ -173,14 +214,25 @@ def test_the_star_survives_a_trip_through_a_database(spark, namespace):
     release = Release.write(star_from_extracts(Shop.from_folder(spark, data_dir("sf0.001"))), namespace)
     release.publish()
     url, staging = "jdbc:derby:memory:copies;create=true", Namespace(spark, "copied")
-    assert cli.main(["to-database", url, "--star", namespace.name]) == 0
+    for _ in range(2):
+        assert cli.main(["to-database", url, "--star", namespace.name]) == 0
     sliced = {FACT: '"OrderDateKey"', "dim_feedbacks": '"FeedbackScore"', "date_d": '"Date"'}
     assert cli.main(["from-database", url, *map("=".join, sliced.items()), "--staging", staging.name]) == 0
     for name in sliced:
         original = release.tables()[name]
-        copy = staging.read(name).select(original.columns)
+        copy = staging.read(name).drop("_record_no")
         assert (copy.dtypes, rows_of(copy)) == (original.dtypes, rows_of(original))
 
+    database = Database(spark, {"url": url}, connections=1)
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append_table("date_d", release.tables()["date_d"].limit(1))
+    with pytest.raises(Exception, match="foreign key"):
+        database.append_table(FACT, spark.range(1).selectExpr("id AS OrderDateKey"))
+    for mode in ([], ["--append"]):
+        assert cli.main(["tables-to-database", url.replace("copies", "layers"), staging.name, "date_d", *mode]) == 0
+    doubled = Database(spark, {"url": url.replace("copies", "layers")}).scan_table("date_d", '"DateKey"')
+    assert doubled.count() == 2 * staging.read("date_d").count()
+
 
 def test_a_command_names_what_is_missing(spark, tmp_path, caplog):
     assert cli.main(["load", str(tmp_path / "nowhere")]) == cli.BAD_INPUT

@@ -15,7 +15,7 @@ from tillstar.plans.api_export import describe_exports, export_replies
 from tillstar.plans.change_feed import LiveTables, apply_change_feed
 from tillstar.plans.clean_layer import build_clean_layer, describe_clean_layer, staged_shop
 from tillstar.plans.dashboard import refresh_dashboard
-from tillstar.plans.database_copy import export_star, import_staging
+from tillstar.plans.database_copy import export_star, export_tables, import_staging
 from tillstar.plans.refresh import LAYERS, Warehouse, refresh_warehouse
 from tillstar.plans.sql_script import run_script, standard_script
 from tillstar.plans.staging_load import describe_load, load_csv_folder
@@ -87,7 +87,10 @@ class _Commands:
     def load(self) -> None:
         """Load every CSV file of a folder into its own staging table, inferring column types."""
         staging = self._namespace("staging")
-        _show(describe_load(staging, load_csv_folder(self.options.folder, staging)))
+        columns = load_csv_folder(
+            self.options.folder, staging, files=self.options.file, date_formats=self.options.date_format
+        )
+        _show(describe_load(staging, columns))
 
     def clean(self) -> None:
         """Rebuild the cleaned layer from staging."""
@@ -134,9 +137,13 @@ class _Commands:
         import_staging(self._database(), dict(self.options.tables), self._namespace("staging"))
 
     def to_database(self) -> None:
-        """Copy the published star into a relational database."""
+        """Copy the published star, with its keys, into a relational database."""
         export_star(self._namespace("star"), self._database())
 
+    def tables_to_database(self) -> None:
+        """Copy staging or cleaned tables into a relational database."""
+        export_tables(self._namespace("namespace"), self.options.tables, self._database(), append=self.options.append)
+
     def fetch(self) -> None:
         """Fetch the endpoints named in saved replies again, and store the new replies."""
         saved = self.spark.read.parquet(self.options.replies)
@@ -206,7 +213,9 @@ def _parser() -> argparse.ArgumentParser:
 
     extracts, replies = "folder of <table>.parquet extracts", "Parquet table of saved replies"
     job_folder = "folder for the job's checkpoint and tables"
-    command(_Commands.load, ["staging"], folder="landing folder")
+    load = command(_Commands.load, ["staging"], folder="landing folder")
+    load.add_argument("--file", action="append", help="load only this file, or this export made of parts")
+    load.add_argument("--date-format", action="append", default=[], help="a further spelling, such as MM/dd/yyyy")
     clean = command(_Commands.clean, ["staging", "cleaned"])
     command(_Commands.star, ["cleaned", "star"])
     refresh = command(_Commands.refresh, LAYERS, folder="landing folder")
@@ -219,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     importing = command(_Commands.from_database, ["staging"], url=url)
     importing.add_argument("tables", type=_key_and_value, nargs="+", metavar="TABLE=SLICE_COLUMN")
     command(_Commands.to_database, ["star"], url=url)
+    exporting = command(_Commands.tables_to_database, url=url, namespace="namespace that holds the tables")
+    exporting.add_argument("tables", nargs="+")
+    exporting.add_argument("--append", action="store_true", help="add to the database's tables, not replace them")
     command(_Commands.fetch, ["staging"], replies=replies, base_url="address that endpoint names are appended to")
     command(_Commands.export_replies, replies=replies, folder="output folder")
     arriving = command(_Commands.ingest, inbox="folder that files are moved into", folder=job_folder)

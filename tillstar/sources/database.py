@@ -1,16 +1,23 @@
 """Move whole tables to and from a relational database over JDBC, in parallel."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import closing
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from tillstar.functions.text import quoted
 from tillstar.session import runs_in_one_process
+from tillstar.sources.catalog import SchemaMismatchError
 
 SETTINGS_PREFIX = "spark.tillstar.jdbc."
-# Written beside the data to divide later reads evenly. Upper case needs no quoting in most databases.
+# Written on request to divide later reads evenly. Upper case needs no quoting in most databases.
 SLICE_COLUMN = "LOAD_SLICE"
 _SLICE_VALUES = 1024
+_KEY_TEXT = "VARCHAR(255)"
 
 
 class IncompleteWriteError(RuntimeError):
@@ -41,19 +48,84 @@ class Database:
             options["url"] = f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex};create=true"
         return cls(spark, options)
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Recreate a table from ``rows`` plus the slice column.
+    def replace_table(
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        primary_key: Sequence[str] = (),
+        foreign_keys: Collection[str] = (),
+        sliced: bool = False,
+    ) -> None:
+        """Recreate a table from ``rows``, once all of them have arrived, and declare its text or number key if given.
+
+        Text columns among ``foreign_keys`` get a type that ``add_foreign_key`` can work on. A ``sliced`` table gets an
+        indexed ``SLICE_COLUMN`` too, for rows that have no evenly spread number of their own to be scanned by.
+        """
 
-        Each task commits on its own, and one that is retried after committing would send its rows twice,
-        so the table's row count is checked afterwards.
+        def recreate(empty: DataFrame) -> None:
+            # A literal cannot be null, so Spark declares its column NOT NULL.
+            empty = empty.withColumns({name: F.lit(0).cast(empty.schema[name].dataType) for name in primary_key})
+            keys = [name for name, kind in empty.dtypes if kind == "string" and name in (*primary_key, *foreign_keys)]
+            types = {"createTableColumnTypes": ", ".join(f"{quoted(key)} {_KEY_TEXT}" for key in keys)} if keys else {}
+            self._writer(empty, table).options(**types).mode("overwrite").save()
+
+        self._insert(table, rows, sliced, recreate)
+        if primary_key:
+            self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(map(self._quoted, primary_key))})")
+        if sliced:
+            self._execute(f"CREATE INDEX {table.rpartition('.')[2]}_slices ON {table} ({self._quoted(SLICE_COLUMN)})")
+
+    def append_table(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, matching columns by name; a batch with an unknown column is refused."""
+        columns = self._reader(dbtable=table).load().columns
+        if unknown := [name for name in rows.columns if name not in columns]:
+            raise SchemaMismatchError(f"{table} has no column {', '.join(unknown)}")
+        self._insert(table, rows, SLICE_COLUMN in columns)
+
+    def add_foreign_key(self, table: str, column: str, target: str, target_column: str) -> None:
+        """Declare a foreign key, which the database then checks."""
+        reference = f"REFERENCES {target} ({self._quoted(target_column)})"
+        self._execute(f"ALTER TABLE {table} ADD FOREIGN KEY ({self._quoted(column)}) {reference}")
+
+    def _insert(self, table: str, rows: DataFrame, sliced: bool, prepare: Callable | None = None) -> None:
+        """Send rows to a table of their own, ``prepare`` the real one for their columns, and fill it in one step.
+
+        Each task commits by itself, and one that is retried after its commit sends its rows twice. Counting them
+        on the way keeps both doubled and missing rows out of ``table``.
         """
-        sliced = rows.repartition(self.connections).selectExpr(
-            "*", f"int(monotonically_increasing_id() % {_SLICE_VALUES}) AS {SLICE_COLUMN}"
-        )
-        sliced.write.format("jdbc").options(**self._options, dbtable=table).mode("overwrite").save()
-        sent, stored = rows.count(), self._reader(query=f"SELECT COUNT(*) AS n FROM {table}").load().first()[0]
-        if stored != sent:
-            raise IncompleteWriteError(f"{table} holds {stored} rows instead of {sent}; write it again")
+        load, expected, rows = f"{table}_{uuid.uuid4().hex[:12]}", rows.count(), rows.repartition(self.connections)
+        if sliced:
+            rows = rows.selectExpr("*", f"int(monotonically_increasing_id() % {_SLICE_VALUES}) AS {SLICE_COLUMN}")
+        self._writer(rows.limit(0), load).save()
+        try:
+            self._writer(rows, load).mode("append").save()
+            stored = self._reader(query=f"SELECT COUNT(*) AS n FROM {load}").load().first()[0]
+            if stored != expected:
+                raise IncompleteWriteError(f"{stored} rows instead of {expected} arrived for {table}; write it again")
+            if prepare:
+                prepare(rows.limit(0))
+            columns = ", ".join(map(self._quoted, rows.columns))
+            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}")
+        finally:
+            self._execute(f"DROP TABLE {load}")
+
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(**self._options, dbtable=table)
+
+    @cached_property
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect.quoteIdentifier(column)
+
+    def _execute(self, statement: str) -> None:
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({**self._options, "query": statement})
+        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def scan_table(self, table: str, slice_by: str = SLICE_COLUMN) -> DataFrame:
         """Read a whole table in ranges of the integer or date column ``slice_by``.
