@@ -8,10 +8,11 @@ import pytest
 from tests.support import assert_same_rows, data_dir, rows_of, table
 from tillstar.operators.records import flatten_replies
 from tillstar.plans.api_export import describe_exports, export_replies
+from tillstar.session import session_settings
 from tillstar.sources.csv_reader import CsvFiles
-from tillstar.sources.endpoints import REPLIES_TABLE, http_client, refetch_replies
+from tillstar.sources.endpoints import BASE_URL_SETTING, REPLIES_TABLE, http_client, refetch_replies
 from tillstar.sources.json_replies import scan_replies
-from tillstar.sources.queries import json_endpoint_scan
+from tillstar.sources.queries import api_endpoint_fetch, json_endpoint_scan
 from tillstar.sources.shop import Shop
 
 
@@ -37,6 +38,9 @@ def test_only_one_whole_json_array_is_a_good_body(spark):
         "[{'a': 1}]",
         "[{},]",
         "[NaN]",
+        "[{1e5: 2}]",
+        "[01e5]",
+        '[1],"x":[2]',
     ]
     empty = ["[]", ' [1, null, [{}], "{}", "\\u007b}"] ']
     outcomes = [
@@ -56,6 +60,34 @@ def test_records_keep_their_position_among_other_elements(spark):
     assert [(number, json.loads(record)) for number, record in scanned] == [(1, elements[1]), (3, {})]
 
 
+def test_numbers_keep_their_exact_value(spark):
+    record = '{"house":"1e400, \\" 2e5]","index":-0.12345678901234567890123,"more":[1,2.5,true,1E400,1e-400]}'
+    replies = replies_with(spark, [f"[1e9, {record}]"])
+    assert rows_of(scan_replies(replies), "record_no", "record") == [(1, record)]
+    flattened = rows_of(flatten_replies(replies, "houses"), "house", "index")
+    assert flattened == [('1e400, " 2e5]', "-0.12345678901234567890123")]
+
+
+def test_a_valid_body_is_never_called_bad_for_its_size(spark):
+    values = """array(
+        '"' || repeat('x', 21000000 + id) || '"', repeat('7', 5000), repeat('[', 1100) || repeat(']', 1100))"""
+    replies = spark.range(1).selectExpr(f"posexplode({values}) AS (response_id, value)")
+    replies = replies.selectExpr("*", "'e' AS endpoint", "200 AS http_status", """'[{"a":' || value || '}]' AS body""")
+    scanned = scan_replies(replies).selectExpr("response_id", "outcome", "length(fields.a)")
+    assert rows_of(scanned) == [(0, "ok", 21_000_000), (1, "ok", 5000), (2, "too_deep", None)]
+
+
+def test_a_fetch_goes_to_the_configured_service_or_says_that_there_is_none(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    failed = api_endpoint_fetch(spark, folder).collect()
+    assert len(failed) == Shop.from_folder(spark, folder).api_responses.select("endpoint").distinct().count()
+    assert all(row.http_status is None and row.body is None and BASE_URL_SETTING in row.error for row in failed)
+    (tmp_path / "books").write_text("[]")
+    with session_settings(spark, {BASE_URL_SETTING: tmp_path.as_uri()}):
+        fetched = api_endpoint_fetch(spark, folder)
+    assert rows_of(fetched.where("error IS NULL"), "endpoint", "body") == [("books", "[]")]
+
+
 def test_a_key_given_twice_does_not_spoil_the_reply(spark):
     flattened = flatten_replies(replies_with(spark, ['[{"house": "A", "house": "A", "index": 1}]']), "houses")
     assert rows_of(flattened, "house", "index") == [("A", "1")]
@@ -87,7 +119,8 @@ def test_export_reports_failures_and_keeps_an_earlier_export_without_new_records
         ("houses", 0, 0, 0, 0, None),
         ("spells", 2, 1, 0, 0, None),
     ]
-    assert rows_of(CsvFiles.read(spark, folder).as_text(), "file_name", "cells") == [
+    exports = CsvFiles.read(spark, folder, ["failed_replies.csv", "spells.csv"])
+    assert rows_of(exports.as_text(), "file_name", "cells") == [
         ("failed_replies.csv", ["0", "spells", "200", "bad_body"]),
         ("spells.csv", ["a, b", "Unknown", "0"]),
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.lists import LIST_SEPARATOR
-from tillstar.sources.json_replies import scan_replies
+from tillstar.sources.json_replies import JSON_OPTIONS, scan_replies
 
 
 class Field(NamedTuple):
@@ -55,7 +55,7 @@ CATALOGUE_FIELDS: dict[str, Sequence[Field]] = {
 def _cell(field: Field) -> Column:
     value = F.try_element_at("fields", F.lit(field.key))
     if field.is_list:
-        value = F.coalesce(F.array_join(F.from_json(value, "array<string>"), LIST_SEPARATOR), value)
+        value = F.coalesce(F.array_join(F.from_json(value, "array<string>", JSON_OPTIONS), LIST_SEPARATOR), value)
     return F.when(F.map_contains_key("fields", field.key), value).otherwise(field.default)
 
 

@@ -12,7 +12,7 @@ from tillstar.operators.records import CATALOGUE_FIELDS, Field, absent_keys, fla
 from tillstar.session import run_concurrently
 from tillstar.sources.csv_writer import export_csv
 from tillstar.sources.files import literal_path
-from tillstar.sources.json_replies import scan_replies
+from tillstar.sources.json_replies import FAILED_OUTCOMES, scan_replies
 from tillstar.sources.scratch import cached
 
 FAILURES_EXPORT = "failed_replies"
@@ -40,7 +40,7 @@ def export_replies(
     own_rows = {endpoint: F.col("endpoint") == endpoint for endpoint in endpoints}
     absent = F.coalesce(*(F.when(own_rows[endpoint], absent_keys(fields)) for endpoint, fields in endpoints.items()))
     scanned = scan_replies(replies.where(F.col("endpoint").isin(*endpoints))).withColumns(
-        {"failed": F.expr("outcome IN ('http_error', 'bad_body')"), "absent": absent}
+        {"failed": F.col("outcome").isin(*FAILED_OUTCOMES), "absent": absent}
     )
     with cached(scanned.drop("record")) as rows:
         summaries = _summarise(rows, list(endpoints))

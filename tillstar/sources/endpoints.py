@@ -10,12 +10,13 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schemas import INPUT_SCHEMAS
 from tillstar.sources.catalog import Namespace
 from tillstar.sources.scratch import materialize, scratch_scope
 
+BASE_URL_SETTING = "spark.tillstar.api.baseUrl"
 REPLIES_TABLE = "api_responses"
 _REPLY_COLUMNS = {**INPUT_SCHEMAS[REPLIES_TABLE], "error": "string"}
 
@@ -54,6 +55,12 @@ def http_client(base_url: str, timeout_seconds: float = 30, attempts: int = 3) -
     return get
 
 
+def configured_client(spark: SparkSession) -> Client:
+    """The client for the session's ``BASE_URL_SETTING``. Without that setting, every request fails and says so."""
+    base_url, reason = spark.conf.get(BASE_URL_SETTING, None), f"no service is configured; set {BASE_URL_SETTING}"
+    return http_client(base_url) if base_url else lambda _: (None, None, reason)
+
+
 def fetch_endpoints(endpoints: DataFrame, client: Client, connections: int = 8) -> DataFrame:
     """Fetch each distinct ``endpoint``, over at most ``connections`` tasks, and give one row for each.
 

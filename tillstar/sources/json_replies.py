@@ -1,58 +1,94 @@
 """Split saved web-service replies, whose bodies are JSON arrays of objects, into records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Strict JSON, without the parser's usual limits on the length of a value and on nesting.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+FAILED_OUTCOMES = ("http_error", "bad_body", "too_deep")
+
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_STARTING_WITH_BRACE = r'"(\{|\\u007[bB])'
+# A number with an exponent, or with more digits than a double holds; the second pattern skips over strings to one.
+_DELICATE_NUMBER = r"-?(?=[\d.]*+[eE]|[\d.]{17})(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}])"
+_UP_TO_DELICATE_NUMBER = rf'\G((?:{_JSON_STRING}|[^"\d-]++|(?!{_DELICATE_NUMBER})[\d.eE+-]++)*+)({_DELICATE_NUMBER})'
+# A checksum of the body is a mark that the body itself cannot imitate.
+_SEAL = "hex(xxhash64(body))"
+
+
+def _parsed(text: str, schema: str) -> Column:
+    return F.from_json(F.expr(text), schema, JSON_OPTIONS)
 
 
 def _with_elements(replies: DataFrame) -> DataFrame:
     """Add the ``elements`` of each successful reply as text; null unless its body is exactly one JSON array.
 
-    Spark stops reading after the first JSON value and would overlook anything behind it. So the body is
-    parsed as the first of two arrays, and the second holds its checksum, which the body cannot imitate.
+    Spark stops reading after the first JSON value and would overlook anything behind it. So the body is parsed
+    as the first of two arrays, and the second holds its seal. Spark would also round delicate numbers, so these
+    pass through it as strings between two copies of a ``number_mark``.
     """
-    seal = "hex(xxhash64(body))"
-    sealed = F.expr(f"""if(http_status < 400, '[' || body || ',["' || {seal} || '"]]', NULL)""")
-    return replies.withColumn("arrays", F.from_json(sealed, "array<array<string>>", _STRICT_JSON)).selectExpr(
-        "* EXCEPT (arrays)", f"if(get(arrays, 1) = array({seal}), arrays[0], NULL) AS elements"
+    guarded = rf"""if(number_mark IS NULL, body, regexp_replace(
+        body, r'{_UP_TO_DELICATE_NUMBER}', '$1"' || number_mark || '$2' || number_mark || '"'))"""
+    sealed = f"""if(http_status < 400, '[' || {guarded} || ',["' || {_SEAL} || '"]]', NULL)"""
+    mark = rf"if(body RLIKE r'\d([eE][+\d-]|[\d.]{{16}})', '<' || {_SEAL} || '>', NULL)"
+    return (
+        replies.selectExpr("*", f"{mark} AS number_mark")
+        .withColumn("arrays", _parsed(sealed, "array<array<string>>"))
+        .selectExpr("* EXCEPT (arrays)", f"if(get(arrays, 1) = array({_SEAL}), arrays[0], NULL) AS elements")
     )
 
 
-def classify_replies(replies: DataFrame) -> DataFrame:
-    """Add each reply's ``outcome`` and its ``records``, the (record_no, record) pairs of the objects in it.
+def _unguarded(text: str) -> str:
+    """SQL that gives the delicate numbers in a record, or in one of its values, their own spelling back."""
+    unquoted = f"""replace(replace({text}, '"' || number_mark), number_mark || '"')"""
+    return f"if(number_mark IS NULL, {text}, replace({unquoted}, number_mark))"
 
-    The outcome is 'http_error' without a status below 400, 'bad_body' unless the body is one JSON array,
-    'empty' if the array holds no object, and otherwise 'ok'. ``record_no`` is the position in the array.
-    """
+
+def _classified(replies: DataFrame) -> DataFrame:
+    """Add each reply's ``outcome`` and its ``records``, the (record_no, record) pairs of the objects in it."""
     # String elements come back decoded and could pass for objects; blanking the strings tells them apart.
-    shapes = f"""if(elements IS NOT NULL AND body RLIKE r'{_STRING_STARTING_WITH_BRACE}',
-                    from_json(regexp_replace(body, r'{_JSON_STRING}', '""'), 'array<string>'), elements)"""
+    may_pose = F.expr(f"elements IS NOT NULL AND body RLIKE r'{_STRING_STARTING_WITH_BRACE}'")
+    blanked = _parsed(f"""regexp_replace(body, r'{_JSON_STRING}', '""')""", "array<string>")
+    # Skipping over a value checks it at any depth, and only a single value is valid in both of these places.
+    skipped = _parsed(f"""'{{"a":' || body || ',"b":[' || body || '],"seal":"' || {_SEAL} || '"}}'""", "seal string")
+    outcome = (
+        F.when(F.expr("http_status IS NULL OR http_status >= 400"), "http_error")
+        .when(F.expr("records IS NOT NULL"), F.expr("if(size(records) = 0, 'empty', 'ok')"))
+        .when(F.col("body").rlike(r"^\s*+\[") & (skipped["seal"] == F.expr(_SEAL)), "too_deep")
+        .otherwise("bad_body")
+    )
     return (
         _with_elements(replies)
-        .selectExpr("*", f"{shapes} AS shapes")
+        .withColumn("shapes", F.when(may_pose, blanked).otherwise(F.col("elements")))
         .selectExpr(
             "* EXCEPT (elements, shapes)",
             """array_compact(transform(arrays_zip(elements, shapes), (pair, position) ->
                    if(startswith(pair.shapes, '{'), struct(position AS record_no, pair.elements AS record), NULL)
                )) AS records""",
         )
-        .selectExpr(
-            "*",
-            """CASE WHEN http_status IS NULL OR http_status >= 400 THEN 'http_error'
-                    WHEN records IS NULL THEN 'bad_body'
-                    WHEN size(records) = 0 THEN 'empty'
-                    ELSE 'ok' END AS outcome""",
-        )
+        .withColumn("outcome", outcome)
     )
 
 
 def scan_replies(replies: DataFrame) -> DataFrame:
-    """One row per record, with its top-level ``fields`` as a map; a reply without records gives one row of nulls."""
+    """One row per record, with its top-level ``fields`` as a map; a reply without records gives one row of nulls.
+
+    The ``outcome`` is 'http_error' without a status below 400, 'bad_body' unless the body is one JSON array,
+    'empty' if the array holds no object, and otherwise 'ok'. ``record_no`` is the position in the array. Numbers
+    keep their exact value. A valid array with an element nested over 1,000 levels, which Spark can check but not
+    write out, is 'too_deep'.
+    """
     return (
-        classify_replies(replies)
-        .selectExpr("response_id", "endpoint", "http_status", "outcome", "inline_outer(records)")
-        .withColumn("fields", F.from_json("record", "map<string,string>"))
+        _classified(replies)
+        .selectExpr("response_id", "endpoint", "http_status", "outcome", "number_mark", "inline_outer(records)")
+        .withColumn("fields", _parsed("record", "map<string,string>"))
+        .selectExpr(
+            "* EXCEPT (number_mark, record, fields)",
+            f"{_unguarded('record')} AS record",
+            f"if(number_mark IS NULL, fields, transform_values(fields, (_, cell) -> {_unguarded('cell')})) AS fields",
+        )
     )

@@ -6,6 +6,7 @@ from tillstar.sources.catalog import Namespace
 from tillstar.sources.csv_reader import read_records
 from tillstar.sources.csv_writer import export_csv
 from tillstar.sources.database import Database
+from tillstar.sources.endpoints import configured_client, refetch_replies
 from tillstar.sources.json_replies import scan_replies
 from tillstar.sources.scratch import work_folder
 from tillstar.sources.shop import Shop
@@ -23,10 +24,16 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_table_scan(spark: SparkSession, data_dir: str, table: str = "payment_dataset_copy") -> DataFrame:
     """Copy the payments to the configured relational database and scan them back in parallel."""
     database = Database.from_settings(spark)
-    database.replace_table(table, Shop.from_folder(spark, data_dir).payments)
+    database.replace_table(table, Shop.from_folder(spark, data_dir).payments, sliced=True)
     return database.scan_table(table)
 
 
+def api_endpoint_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every endpoint of the saved replies from the configured service, and store each reply or failure."""
+    saved = Shop.from_folder(spark, data_dir).api_responses
+    return refetch_replies(saved, configured_client(spark), Namespace.fresh(spark, "replies"))
+
+
 def json_endpoint_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all saved replies with their keys, and one row for each failed or empty reply."""
     return scan_replies(Shop.from_folder(spark, data_dir).api_responses).selectExpr(
@@ -43,5 +50,5 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat order lines as CSV, and return the exact text of every written record."""
     folder = work_folder(spark, "export")
     export_csv(Shop.from_folder(spark, data_dir).order_export, folder, "order_export")
-    records = read_records(spark, folder).where("record_no > 0")
+    records = read_records(spark, folder, ["order_export.csv"]).where("record_no > 0")
     return records.selectExpr("bigint(substring_index(record, ',', 1)) AS row_id", "record")
