@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, data_dir, rows_of, table
@@ -30,7 +32,11 @@ def baskets():
     return [sorted(basket) for basket in [*small, *bulk, bulk[1], {"alone"}]]
 
 
-def test_pair_affinity_finds_every_repeated_pair(spark, baskets):
+@pytest.mark.parametrize("with_sparse_overlaps", [False, True])
+def test_pair_affinity_finds_every_repeated_pair(spark, baskets, with_sparse_overlaps):
+    if with_sparse_overlaps:
+        own = [f"q{n:03d}" for n in range(300)]
+        baskets = [*baskets, ["p0", "p1", *own], *[["p0", "q007"]] * 400, *(own[n : n + 4] for n in range(0, 300, 2))]
     support = Counter(product for basket in baskets for product in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [
@@ -64,6 +70,25 @@ def test_giant_orders_are_never_expanded_into_their_pairs(spark):
     assert rows_of(ranked.groupBy("neighbours").count()) == [(size - 1, size)]
 
 
+def test_repeats_and_near_repeats_of_a_bulk_order_are_never_paired_with_each_other(spark, monkeypatch):
+    monkeypatch.delattr("tillstar.analytics.baskets._overlaps")
+    items = spark.range(160 * 300).selectExpr("string(id div 300) AS order_id", "string(id % 300) AS product_id")
+    pairs = product_pair_affinity(items.where("order_id >= 80 OR order_id != product_id"))
+    assert rows_of(pairs.groupBy("together").count()) == [(158, 80 * 79 // 2), (159, 80 * 220), (160, 220 * 219 // 2)]
+
+
+def test_neighbours_in_large_baskets_that_overlap_irregularly(spark):
+    held = np.random.default_rng(0).random((20, 20_000)) < 0.2
+    orders, products = np.nonzero(held)
+    items = spark.createDataFrame(pa.table({"order_id": orders.astype(str), "product_id": products.astype(str)}))
+    packed = np.packbits(held, axis=1)
+    expected = {
+        str(product): int(np.bitwise_count(np.bitwise_or.reduce(packed[held[:, product]])).sum()) - 1
+        for product in set(products)
+    }
+    assert dict(rows_of(copurchase_rank(items, iterations=0), "product_id", "neighbours")) == expected
+
+
 def test_category_sets_are_all_found_at_the_exact_threshold(spark):
     chance = random.Random(5)
     baskets = [sorted(chance.sample("ABCDEFG", chance.randint(1, 5))) for _ in range(100)]
@@ -94,7 +119,8 @@ def test_components_span_long_chains_and_large_stars(spark):
     assert sorted(found.values(), key=len) == [{"x", "y"}, set(chain), {"hub", *leaves}]
 
 
-def test_families_in_the_sample_extracts_hold_far_more_links_than_chance_would(spark):
+def test_families_in_the_sample_extracts_hold_far_more_links_than_chance_would(spark, caplog):
+    caplog.set_level("DEBUG", "tillstar.analytics.product_network")
     items = Shop.from_folder(spark, data_dir("sf0.1")).items
     members = items.select("order_id", "product_id").distinct().join(product_families(items), "product_id").toPandas()
     members["size"] = members.groupby("order_id").product_id.transform("size")
@@ -103,3 +129,5 @@ def test_families_in_the_sample_extracts_hold_far_more_links_than_chance_would(s
     observed = ((same_family - 1) / (members["size"] - 1)).mean()
     by_chance = (members.family_id.value_counts(normalize=True) ** 2).sum()
     assert observed - by_chance > 0.4
+    rises = np.diff([record.args[0] for record in caplog.records if "modularity" in record.msg])
+    assert (rises[:-1] > 1e-4).all() and rises[-1] <= 1e-4

@@ -4,40 +4,63 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.entities import with_category
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import expanding_join, skew_join
 from tillstar.sources.scratch import materialize
 
+# A basket's overlaps are worth counting only if that takes this many times fewer steps than pairing its products.
+_OVERLAP_ADVANTAGE = 8
+# A basket with no more pairs than this is paired without further ado.
+_FEW_PAIRS = 10_000
+
+
+def set_digest(member: str) -> list[Column]:
+    """Two aggregates that together identify a group's set of distinct members by 128 bits."""
+    return [F.expr(f"bit_xor(xxhash64({seed}, {member})) AS digest_{seed}") for seed in (0, 1)]
+
 
 def product_pair_affinity(items: DataFrame) -> DataFrame:
     """Every pair of products that share at least two baskets, with its confidence and lift.
 
-    A basket is not simply paired with itself, which for a bulk order would yield billions of pairs that
-    occur once. Each membership of a product in a basket is followed to whichever end is smaller (the
-    degree ordering of Chiba and Nishizeki, 1985): to the basket's other products, or to the product's
-    other baskets. Together the two routes count every qualifying pair exactly.
+    Equal baskets are paired once, with a weight. A bulk order is not paired with itself if that would yield mostly
+    pairs that occur once; then only its overlaps with other baskets are. The choice is made per basket by the
+    work that either way takes, and both count every qualifying pair exactly.
     """
-    members = materialize(items.select("order_id", "product_id").distinct())
-    sizes = members.groupBy("order_id").agg(F.expr("count(*) AS size"))
-    supports = members.groupBy("product_id").agg(F.expr("count(*) AS support")).where("support > 1")
-    measured = skew_join(skew_join(members, sizes.where("size > 1"), "order_id"), supports, "product_id")
-    routed = materialize(measured.selectExpr("order_id", "product_id", "support", "size <= support AS via_basket"))
-    routed = routed.selectExpr("order_id", "product_id", "via_basket", "struct(product_id AS id, support) AS product")
-
-    sightings = _pairs_via_baskets(routed).unionByName(_pairs_via_products(routed))
+    contents = materialize(items.select("order_id", "product_id").distinct())
+    described = contents.groupBy("order_id").agg(F.expr("count(*) AS size"), *set_digest("product_id"))
+    baskets = (
+        described.where("size > 1")
+        .groupBy("size", "digest_0", "digest_1")
+        .agg(F.expr("min(order_id) AS order_id"), F.expr("count(*) AS copies"))
+    )
+    supports = contents.groupBy("product_id").agg(F.expr("count(*) AS support")).where("support > 1")
+    # A rare product is in fewer baskets than this one has products (Chiba and Nishizeki, 1985).
+    members = materialize(
+        skew_join(skew_join(contents, baskets, "order_id"), supports, "product_id").selectExpr(
+            "order_id", "copies", "product_id", "support", "support < size AND copies = 1 AS is_rare"
+        )
+    )
+    sparse = _sparsely_overlapping(members)
+    if sparse is None:
+        sightings = _pairs(members, members, ["order_id"]).where("lead < product_id")
+    else:
+        marked = members.join(sparse.selectExpr("order_id", "true AS is_sparse"), "order_id", "left")
+        marked = marked.withColumn("is_rare", F.expr("is_rare AND is_sparse IS NOT NULL"))
+        common = _pairs(marked.where("NOT is_rare"), marked, ["order_id"]).where("is_rare OR lead < product_id")
+        sightings = common.unionByName(_pairs_in_overlaps(marked), allowMissingColumns=True)
     return (
         sightings.groupBy(
-            F.expr("a.id AS product_a"),
-            F.expr("b.id AS product_b"),
-            F.expr("a.support AS baskets_a"),
-            F.expr("b.support AS baskets_b"),
+            F.expr("least(lead, product_id) AS product_a"),
+            F.expr("greatest(lead, product_id) AS product_b"),
+            F.expr("if(lead < product_id, lead_support, support) AS baskets_a"),
+            F.expr("if(lead < product_id, support, lead_support) AS baskets_b"),
         )
-        .agg(F.expr("count(*) AS together"))
+        .agg(F.expr("sum(copies) AS together"))
         .where("together > 1")
-        .withColumn("all_baskets", sizes.selectExpr("count(*)").scalar())
+        .withColumn("all_baskets", described.selectExpr("count(*)").scalar())
         .selectExpr(
             "product_a",
             "product_b",
@@ -50,38 +73,36 @@ def product_pair_affinity(items: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_via_baskets(routed: DataFrame) -> DataFrame:
-    """One row per basket and pair with a product that is in at least as many baskets as this one has products."""
-    leads = routed.where("via_basket").selectExpr("order_id", "product AS lead")
-    return (
-        leads.join(routed, "order_id")
-        .where("NOT via_basket OR lead.id < product.id")
-        .selectExpr("least(lead, product) AS a", "greatest(lead, product) AS b")
-    )
+def _pairs(leads: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
+    return expanding_join(leads.selectExpr(*keys, "product_id AS lead", "support AS lead_support"), members, keys)
 
 
-def _pairs_via_products(routed: DataFrame) -> DataFrame:
-    """One row per basket and remaining pair, provided that some other basket holds the pair too.
+def _overlaps(rare: DataFrame, members: DataFrame) -> DataFrame:
+    """Each rare membership, once for every ``other_order`` that holds its product."""
+    others = members.selectExpr("product_id", "order_id AS other_order")
+    return expanding_join(rare, others, ["product_id"]).where("order_id != other_order")
 
-    Such pairs lie in the overlap of two baskets. Every pair in an overlap is a result row, so an overlap's
-    list is at most about the square root of the result's size.
-    """
-    others = routed.selectExpr("product_id", "order_id AS other_order")
-    overlaps = (
-        routed.where("NOT via_basket")
-        .join(others, "product_id")
-        .where("order_id != other_order")
-        .groupBy("order_id", "other_order")
-        .agg(F.expr("sort_array(collect_list(product)) AS shared"))
-        .where("size(shared) > 1")
-    )
-    # One row per product and its later partners: repeats collapse, and a large overlap spreads over many tasks.
-    tails = (
-        overlaps.selectExpr("order_id", "shared", "posexplode(shared) AS (place, a)")
-        .selectExpr("order_id", "a", "slice(shared, place + 2, size(shared)) AS partners")
-        .distinct()
+
+def _sparsely_overlapping(members: DataFrame) -> DataFrame | None:
+    """The baskets whose overlaps with others hold far fewer pairs than their rare products form; None if none may."""
+    rare = members.where("is_rare")
+    hopeful = materialize(
+        rare.groupBy("order_id")
+        .agg(F.expr("pow(count(*), 2) AS pairs"), F.expr("sum(support - 1) AS steps"))
+        .where(f"pairs > greatest({_FEW_PAIRS}, {_OVERLAP_ADVANTAGE} * steps)")
     )
-    return tails.selectExpr("order_id", "a", "explode(partners) AS b").distinct().drop("order_id")
+    if hopeful.isEmpty():
+        return None
+    sizes = _overlaps(skew_join(rare, hopeful, "order_id"), members).groupBy("order_id", "pairs", "other_order").count()
+    measured = sizes.groupBy("order_id", "pairs").agg(F.expr("sum(pow(count, 2)) AS overlapping"))
+    return materialize(measured.where("2 * overlapping < pairs").select("order_id"))
+
+
+def _pairs_in_overlaps(members: DataFrame) -> DataFrame:
+    """One row per basket and pair of its rare products that some other basket holds too."""
+    shared = materialize(_overlaps(members.where("is_rare"), members))
+    pairs = _pairs(shared, shared, ["order_id", "other_order"]).where("lead < product_id")
+    return pairs.select("order_id", "copies", "lead", "lead_support", "product_id", "support").distinct()
 
 
 def frequent_category_sets(

@@ -1,21 +1,27 @@
 """The network in which products are neighbours when an order holds both.
 
 The network itself is never built, because an order of k products adds k * (k - 1) edges. The algorithms
-pass values from products to their baskets and back, at a cost that is linear in the item rows.
+pass values from products to their baskets and back, at a cost that is linear in the item rows. Only counting
+distinct neighbours costs more where large baskets overlap: one row per 1,024 members of each basket of a product.
 """
 
+import logging
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import skew_join
-from tillstar.operators.running import Running, integer_blocks, with_running
+from tillstar.analytics.baskets import set_digest
+from tillstar.operators.joins import expanding_join, skew_join
 from tillstar.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
-# How many of a product's largest baskets decide its place in line. This affects speed, never the result.
-_SORT_KEY_BASKETS = 8
+# These two affect speed, never the result: the size above which a basket is large, and the columns of a bitmap chunk.
+_LARGE_BASKET = 32
+_WORDS = [f"word_{number}" for number in range(16)]
+
+logger = logging.getLogger(__name__)
 
 
 class _Network(NamedTuple):
@@ -66,46 +72,69 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
 def _neighbour_counts(members: DataFrame) -> DataFrame:
     """Each product's exact number of distinct ``neighbours``, which is the size of the union of its baskets less one.
 
-    Products are lined up by the large baskets that they are in, so that a large basket occupies a few runs
-    of consecutive places. A sweep over the ends of a product's runs then measures their union.
+    Baskets are bitmaps over the products, in chunks; products are lined up by their largest basket, so that a large
+    basket fills few chunks. The union of the large baskets is formed once for all products that are in the same
+    ones, their ``circle``. A product then adds what its small baskets hold beyond that.
     """
-    largest_first = Window.partitionBy("product").orderBy(F.desc("size"), "basket")
-    signatures = (
-        members.withColumn("rank", F.row_number().over(largest_first))
-        .where(f"rank <= {_SORT_KEY_BASKETS}")
-        .groupBy("product")
-        .agg(F.expr("sort_array(collect_list(struct(-size AS descending_size, basket))) AS signature"))
-    )
-    places = with_running(signatures, [], ["signature", "product"], {"place": Running("sum", "1")})
-    run_ends = (
-        skew_join(members, places.select("product", "place"), "product")
-        .selectExpr("basket", "stack(2, place, 1, place + 1, -1) AS (place, step)")
-        .groupBy("basket", "place")
-        .agg(F.expr("sum(step) AS step"))
-        .where("step != 0")
-    )
-    steps = skew_join(members, run_ends, "basket").groupBy("product", "place").agg(F.expr("sum(step) AS step"))
-    swept = with_running(steps, ["product"], ["place"], {"open_runs": Running("sum", "step")}, integer_blocks("place"))
-    covered = "sum(CASE WHEN open_runs = 0 THEN -place WHEN open_runs + step = 0 THEN place END)"
-    return swept.groupBy("product").agg(F.expr(f"{covered} - 1 AS neighbours"))
-
-
-def product_families(items: DataFrame, iterations: int = 5) -> DataFrame:
+    largest = members.groupBy("product").agg(F.expr("struct(max(struct(size, basket)), product) AS line"))
+    members = materialize(skew_join(members, _numbered(largest, "line", "place").drop("line"), "product"))
+    large, small = members.where(f"size > {_LARGE_BASKET}"), members.where(f"size <= {_LARGE_BASKET}")
+
+    digests = large.groupBy("product").agg(*set_digest("basket"))
+    leaders = digests.groupBy("digest_0", "digest_1").agg(F.expr("min(product) AS circle"))
+    circles = materialize(skew_join(digests, leaders, ["digest_0", "digest_1"]).select("product", "circle"))
+    of_leaders = large.join(circles.where("product = circle"), "product").select("circle", "basket")
+    shared = materialize(_united(expanding_join(of_leaders, _bitmaps(large), ["basket"]), "circle"))
+    own = _united(skew_join(small, _bitmaps(small), "basket"), "product")
+
+    in_circle = shared.groupBy("circle").agg(F.sum(sum(map(F.bit_count, _WORDS))).alias("reached"))
+    beyond = sum(F.expr(f"bit_count({word} & ~coalesce(shared.{word}, 0))") for word in _WORDS)
+    beyond_circle = skew_join(
+        skew_join(own, circles, "product", "left"),
+        shared.select("circle", "chunk", F.struct(*_WORDS).alias("shared")),
+        ["circle", "chunk"],
+        "left",
+    ).select("product", beyond.alias("reached"))
+    reached = skew_join(circles, in_circle, "circle").select("product", "reached").union(beyond_circle)
+    return reached.groupBy("product").agg(F.expr("sum(reached) - 1 AS neighbours"))
+
+
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """One row for each ``chunk`` of places in which a basket has members, with a bit for each in the ``_WORDS``."""
+    bits = [
+        f"if(place div 64 % {len(_WORDS)} = {number}, shiftleft(1L, int(place % 64)), 0) AS {word}"
+        for number, word in enumerate(_WORDS)
+    ]
+    return _united(members.selectExpr("basket", f"place div {64 * len(_WORDS)} AS chunk", *bits), "basket")
+
+
+def _united(bitmaps: DataFrame, owner: str) -> DataFrame:
+    return bitmaps.groupBy(owner, "chunk").agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+
+
+def product_families(items: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Group products into families that are mostly bought with each other.
 
     The method climbs Barber's modularity of the product-basket graph. Each basket starts in the family of its
     most popular product. In every iteration products choose a family by their baskets, families merge into
-    larger ones that they are tied to beyond chance, and baskets choose again by their products.
+    larger ones that they are tied to beyond chance, and baskets choose again by their products. Iterations go on
+    until one no longer raises the modularity by more than ``tolerance``, and the best one is kept.
     ``family_id`` is the member found in the most baskets; a product only ever bought alone is a family of one.
     """
     network = _network(items)
     links = network.members.count()
     families = network.products.selectExpr("product", "degree", "product AS family")
     baskets = network.members.groupBy("basket", "size").agg(F.expr("max(struct(degree, product)).product AS family"))
-    for _ in range(iterations):
-        offers = materialize(_offers(network.members, materialize(baskets), "basket", "size"))
-        families = materialize(_merge(_choose(offers, "product", "degree", links), offers, links))
-        baskets = _choose(_offers(network.members, families, "product", "degree"), "basket", "size", links)
+    baskets, modularity, rise = materialize(baskets), -math.inf, math.inf
+    while links and rise > tolerance:
+        offers = materialize(_offers(network.members, baskets, "basket", "size"))
+        chosen = materialize(_merge(_choose(offers, "product", "degree", links), offers, links))
+        baskets = materialize(_choose(_offers(network.members, chosen, "product", "degree"), "basket", "size", links))
+        reached = baskets.agg(F.sum("gain")).first()[0] / links
+        logger.debug("the families have a modularity of %.5f", reached)
+        rise = reached - modularity
+        if rise > 0:
+            families, modularity = chosen, reached
 
     members = families.join(network.products.select("product", "product_id"), "product")
     named = members.groupBy("family").agg(
@@ -135,12 +164,13 @@ def _offers(members: DataFrame, assigned: DataFrame, side: str, weight: str) ->
 def _choose(offers: DataFrame, side: str, weight: str, links: int) -> DataFrame:
     """Give each node the family in which its ties exceed those expected by chance the most."""
     best = F.expr(f"max(struct(ties - volume / {links} * {weight} AS gain, family, volume)) AS best")
-    return offers.groupBy(side, weight).agg(best).select(side, weight, "best.family", "best.volume")
+    return offers.groupBy(side, weight).agg(best).select(side, weight, "best.*")
 
 
 def _merge(families: DataFrame, offers: DataFrame, links: int) -> DataFrame:
     """Merge each family into its best partner, if that is the larger of the two and the merger raises modularity."""
     volumes = families.groupBy("family").agg(F.expr("sum(degree) AS products"), F.expr("max(volume) AS baskets"))
+    families = families.drop("gain")
     between = (
         skew_join(offers.selectExpr("product", "family AS partner", "ties"), families, "product")
         .where("family != partner")
