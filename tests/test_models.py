@@ -5,12 +5,14 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import data_dir, rows_of, second_engine, shop_of
 from tillstar.models import delivery, queries
 from tillstar.models.categories import impute_categories
 from tillstar.models.demand import daily_units, forecast_demand
+from tillstar.models.linear import fit_regressor
 from tillstar.models.recommendations import recommend
 from tillstar.models.tariff import least_squares
 from tillstar.operators.frames import literal_rows
@@ -122,6 +124,29 @@ def test_the_forecast_learns_the_week_and_never_sees_the_future(spark):
     assert [units for *_, units in forecast] == pytest.approx([0] * 7 + week, rel=0.01, abs=1e-6)
 
 
+@pytest.mark.parametrize(("weekend", "growth_per_day"), [(0.8, 1), (0.97, 6)])
+def test_a_large_growing_shop_is_forecast_far_better_than_by_last_months_mean(spark, weekend, growth_per_day):
+    monday, days = date(2018, 9, 3), np.arange(-400, 28)
+    shop = np.maximum(1500 + growth_per_day * days, 10) * np.where(days % 7 > 4, weekend, 1)
+    units = np.random.default_rng(0).poisson(np.outer(1 / np.arange(1, 41) / 4.28, shop))
+    rows = [(f"c{c:02d}", monday + timedelta(int(days[day])), int(n)) for (c, day), n in np.ndenumerate(units) if n]
+    forecast = forecast_demand(literal_rows(spark, rows, "category string, day date, units bigint"), monday).toPandas()
+    baseline_error = ((units[:, -28:] - units[:, -56:-28].mean(axis=1, keepdims=True)) ** 2).sum()
+    assert forecast.actual_units.sum() >= 30_000
+    assert ((forecast.forecast_units - forecast.actual_units) ** 2).sum() <= 0.8 * baseline_error
+
+
+def test_a_fit_runs_until_it_converges_or_says_that_it_did_not(spark, caplog, tmp_path):
+    examples = spark.range(0, 2000, 1, 1).selectExpr("string(id % 50) AS seller", "id % 7 AS size", "3 * size AS label")
+    fit_regressor(examples, ["seller", "size"], penalty=0.01, slots=1).save(str(tmp_path / "model"))
+    assert "without converging" not in caplog.text
+    # However few slots the categories share, a number keeps its own weight.
+    predicted = PipelineModel.load(str(tmp_path / "model")).transform(examples)
+    assert predicted.where("abs(prediction - label) > 0.05").count() == 0
+    fit_regressor(examples, ["seller", "size"], penalty=0.01, max_iterations=1)
+    assert "without converging" in caplog.text
+
+
 def test_suggested_categories_are_mostly_right(spark):
     products = queries.product_category_imputation(spark, data_dir("sf0.01")).toPandas()
     labelled = products.dropna(subset="known_category")

@@ -1,5 +1,7 @@
 """Suggest a category for each product from its measurements and price."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -7,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import display_name
+from tillstar.models.linear import MAX_ITERATIONS, TOLERANCE, warn_unless_converged
 from tillstar.operators.frames import union_all
 from tillstar.schemas import PRODUCT_MEASURES
 from tillstar.session import run_concurrently
@@ -15,7 +18,9 @@ from tillstar.sources.scratch import materialize
 _FEATURES = (*PRODUCT_MEASURES, "price")
 
 
-def impute_categories(products: DataFrame, items: DataFrame, folds: int = 3) -> DataFrame:
+def impute_categories(
+    products: DataFrame, items: DataFrame, folds: int = 3, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Every product's ``known_category`` and a ``predicted_category`` that its own label had no part in.
 
     Products are divided into folds by id, and each fold is predicted by a multinomial logistic regression
@@ -26,7 +31,8 @@ def impute_categories(products: DataFrame, items: DataFrame, folds: int = 3) ->
     )
     means = examples.selectExpr(*(f"coalesce(avg({name}), 0) AS {name}" for name in _FEATURES)).first()
     examples = examples.fillna(means.asDict())
-    return union_all(run_concurrently(products.sparkSession, lambda fold: _predict_fold(examples, fold), range(folds)))
+    predict = partial(_predict_fold, examples, max_iterations)
+    return union_all(run_concurrently(products.sparkSession, predict, range(folds)))
 
 
 def _examples(products: DataFrame, items: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def _examples(products: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
+def _predict_fold(examples: DataFrame, max_iterations: int, fold: int) -> DataFrame:
     labelled = examples.where("known_category IS NOT NULL")
     training, scored = labelled.where(f"fold != {fold}"), examples.where(f"fold = {fold}")
     indexer = StringIndexer(inputCol="known_category", outputCol="label", handleInvalid="error").fit(training)
@@ -50,10 +56,11 @@ def _predict_fold(examples: DataFrame, fold: int) -> DataFrame:
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-            LogisticRegression(family="multinomial", regParam=1e-3, maxIter=20),
+            LogisticRegression(family="multinomial", regParam=1e-3, maxIter=max_iterations, tol=TOLERANCE),
             IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels),
         ]
     ).fit(indexer.transform(training))
+    warn_unless_converged(model.stages[1])
     return model.transform(scored).select("product_id", "known_category", "predicted_category")
 
 

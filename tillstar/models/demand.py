@@ -10,7 +10,8 @@ from tillstar.sources.scratch import materialize
 from tillstar.sources.shop import Shop
 
 _LEVEL_DAYS = 28
-_WEEKDAY_HISTORY_DAYS = 364
+_WEEKDAY_HALF_LIFE_DAYS = 182
+_TREND_HALF_LIFE_DAYS = 90
 _SHARE_HALF_LIFE_DAYS = 90
 # A day above this multiple of its four weeks' median is a sale or a bulk order, and counts only up to it.
 _SPIKE_FACTOR = 2
@@ -28,35 +29,60 @@ def daily_units(shop: Shop) -> DataFrame:
 def forecast_demand(daily: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast ``daily_units`` from ``first_day`` on, learning only from earlier days, beside the actual units.
 
-    A forecast is the shop's recent daily level, times the weekday's factor, times the category's share. Single
-    categories are too thin to show a weekly pattern or a trend of their own, so those two are pooled.
+    A forecast is the shop's recent daily level carried along its trend, times the weekday's factor, times the
+    category's share. Single categories are too thin to show a weekly pattern or a trend of their own, so those two
+    are pooled. All history counts, less so the older it is.
     """
     daily = materialize(daily.selectExpr("*", f"datediff(DATE '{first_day}', day) AS age"))
     history = daily.where("age > 0")
-    recent = history.where(f"age <= {_WEEKDAY_HISTORY_DAYS}").groupBy("day", "age").agg(F.expr("sum(units) AS units"))
-    usual = recent.selectExpr(
-        "weekday(day) AS weekday",
-        "age",
-        f"least(units, {_SPIKE_FACTOR} * median(units) OVER (PARTITION BY (age - 1) div {_LEVEL_DAYS})) AS units",
-    )
-    level = f"coalesce(sum(units) FILTER (WHERE age <= {_LEVEL_DAYS}) / least(max(age), {_LEVEL_DAYS}), 0)"
-    factors = (
-        f"(coalesce(sum(units) FILTER (WHERE weekday = {weekday}), 0) + {_WEEKDAY_PRIOR_UNITS})"
-        f" / (coalesce(sum(units), 0) / 7 + {_WEEKDAY_PRIOR_UNITS})"
-        for weekday in range(7)
-    )
-    week = usual.selectExpr(f"array({', '.join(f'{level} * {factor}' for factor in factors)})")
-
     weight = F.expr(f"sum(units * pow(0.5, age / {_SHARE_HALF_LIFE_DAYS})) AS weight")
     forecasts = (
         history.groupBy("category")
         .agg(weight)
-        .withColumns({"week": week.scalar(), "total_weight": history.agg(weight).scalar()})
-        .selectExpr("*", f"explode(sequence(DATE '{first_day}', date_add(DATE '{first_day}', {days - 1}))) AS day")
+        .withColumns({"shop": _shop_outlook(history).scalar(), "total_weight": history.agg(weight).scalar()})
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS ahead")
+        .withColumn("day", F.expr(f"date_add(DATE '{first_day}', ahead)"))
     )
+    shop_units = "greatest(shop.level + shop.growth * ahead, 0) * coalesce(shop.factors[pmod(-ahead, 7)], 1)"
     return forecasts.join(daily, ["category", "day"], "left").selectExpr(
         "category",
         "day AS forecast_day",
         "coalesce(units, 0) AS actual_units",
-        "coalesce(week[weekday(day)] * try_divide(weight, total_weight), 0) AS forecast_units",
+        f"coalesce({shop_units} * try_divide(weight, total_weight), 0) AS forecast_units",
+    )
+
+
+def _usual_days(history: DataFrame) -> DataFrame:
+    """The shop's ``units`` by ``age``, with spikes cut. Days without a sale are 0 in periods when it was trading."""
+    totals = history.groupBy("age").agg(F.expr("sum(units) AS units"))
+    cut = totals.selectExpr(
+        "age AS sale_age",
+        f"least(units, {_SPIKE_FACTOR} * median(units) OVER (PARTITION BY (age - 1) div {_LEVEL_DAYS})) AS units",
+        "lag(age, 1, 0) OVER (ORDER BY age) AS next_sale_age",
+    )
+    was_trading = f"sale_age - next_sale_age <= {_LEVEL_DAYS} OR next_sale_age = 0"
+    days = cut.selectExpr("*", f"explode(sequence(if({was_trading}, next_sale_age + 1, sale_age), sale_age)) AS age")
+    return days.selectExpr("age", "if(age = sale_age, units, 0) AS units")
+
+
+def _shop_outlook(history: DataFrame) -> DataFrame:
+    """One struct: the ``level`` at age 0, its ``growth`` per day, and the weekdays' ``factors`` by age modulo 7."""
+    week_weight, weight = (f"pow(0.5, age / {days})" for days in (_WEEKDAY_HALF_LIFE_DAYS, _TREND_HALF_LIFE_DAYS))
+    # Comparing each day with its own week keeps growth out of the weekday factors.
+    days = _usual_days(history).selectExpr("*", "avg(units) OVER (PARTITION BY (age - 1) div 7) AS of_week")
+    sold, expected = (
+        f"(sum({week_weight} * {units}) OVER (PARTITION BY age % 7) + {_WEEKDAY_PRIOR_UNITS})"
+        for units in ("units", "of_week")
+    )
+    days = days.selectExpr("age", f"{weight} AS weight", f"{sold} / {expected} AS factor", "units / factor AS adjusted")
+    days = days.selectExpr("*", "try_divide(sum(weight * age) OVER (), sum(weight) OVER ()) - age AS time")
+    fitted = days.selectExpr(
+        "coalesce(try_divide(sum(weight * time * adjusted), sum(weight * time * time)), 0) AS slope",
+        "sum(weight) AS evidence",
+        f"avg(adjusted) FILTER (WHERE age <= {_LEVEL_DAYS}) AS recent",
+        f"avg(age) FILTER (WHERE age <= {_LEVEL_DAYS}) AS recent_age",
+        "map_from_entries(collect_list(struct(age % 7, factor)) FILTER (WHERE age <= 7)) AS factors",
     )
+    # A slope from a few weeks of history is mostly noise.
+    growth = f"slope * pow(evidence, 2) / (pow(evidence, 2) + {_LEVEL_DAYS**2})"
+    return fitted.selectExpr(f"struct(recent + {growth} * recent_age AS level, {growth} AS growth, factors)")

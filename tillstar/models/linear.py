@@ -1,51 +1,92 @@
 """Ridge-penalised linear models over numeric and categorical columns, as pipelines that can be stored."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.operators.frames import literal_rows
+from tillstar.sources.scratch import materialize, scratch_scope
 
-# Categories are hashed into this many slots, so a model's size does not grow with the number of sellers.
-FEATURE_SLOTS = 2**16
-_MAX_ITERATIONS = 30
+# A fit ends when an iteration improves the loss by less than this share; the limit is only a safeguard.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
+_SLOTS_PER_CATEGORY = 16
 _PRIOR_WEIGHT = 0.01
 
+logger = logging.getLogger(__name__)
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
+
+def fit_classifier(examples: DataFrame, features: Sequence[str], penalty: float, **settings: int) -> PipelineModel:
     """Logistic regression on the 0/1 column ``label``. Read its predictions with ``positive_probability``."""
-    return _fit(LogisticRegression(family="binomial"), examples, features, penalty)
+    return fit_linear(LogisticRegression(family="binomial"), examples, features, penalty, **settings)
 
 
-def fit_regressor(examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
+def fit_regressor(examples: DataFrame, features: Sequence[str], penalty: float, **settings: int) -> PipelineModel:
     """Least squares on the column ``label``; the model adds the column ``prediction``."""
-    return _fit(LinearRegression(solver="l-bfgs"), examples, features, penalty)
+    return fit_linear(LinearRegression(solver="l-bfgs"), examples, features, penalty, **settings)
 
 
-def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str], penalty: float) -> PipelineModel:
+@scratch_scope()
+def fit_linear(
+    estimator: Estimator,
+    examples: DataFrame,
+    features: Sequence[str],
+    penalty: float,
+    slots: int | None = None,
+    max_iterations: int = MAX_ITERATIONS,
+) -> PipelineModel:
     """Fit with a penalty of fixed total strength: rare categories stay near the average until they have evidence.
 
-    A null feature contributes nothing. Two nearly weightless examples without features keep the fit defined
-    when the history is empty or has only one outcome.
+    Each numeric feature has a weight of its own. Each text feature is hashed into its own ``slots``, by default so
+    many that few of its values collide. A null feature contributes nothing. Two nearly weightless examples without
+    features keep the fit defined when the history is empty or has only one outcome.
     """
+    weighted = materialize(examples.selectExpr(*features, "double(label) AS label", "1D AS weight"))
+    texts = [name for name, kind in weighted.dtypes if kind == "string"]
+    numbers = [name for name in features if name not in texts]
+    count, *categories = weighted.agg(F.count("*"), *map(F.approx_count_distinct, texts)).first()
+    widths = {name: slots or _SLOTS_PER_CATEGORY * distinct + 1 for name, distinct in zip(texts, categories)}
+    estimator.setParams(
+        weightCol="weight", regParam=penalty / (count + 1), standardization=False, maxIter=max_iterations, tol=TOLERANCE
+    )
+    stages = [_vectorizer(numbers, widths), estimator]
     prior = literal_rows(
         examples.sparkSession, [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)], "label double, weight double"
     )
-    weighted = examples.selectExpr(*features, "double(label) AS label", "1D AS weight")
-    estimator.setParams(
-        weightCol="weight",
-        regParam=penalty / (examples.count() + 1),
-        standardization=False,
-        maxIter=_MAX_ITERATIONS,
-        tol=1e-4,
-    )
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    return Pipeline(stages=[hasher, estimator]).fit(weighted.unionByName(prior.coalesce(1), allowMissingColumns=True))
+    model = Pipeline(stages=stages).fit(weighted.unionByName(prior.coalesce(1), allowMissingColumns=True))
+    warn_unless_converged(model.stages[-1])
+    return model
+
+
+def _vectorizer(numbers: Sequence[str], widths: Mapping[str, int]) -> SQLTransformer:
+    """Add the sparse vector ``features``: a slot for each number, then a range of slots for each text.
+
+    Spark's assembler would name every slot in the column's metadata and send those names to each task. SQL can
+    only make a vector by reading its fields, hence the step through JSON.
+    """
+    *starts, size = accumulate(widths.values(), initial=len(numbers))
+    hashed = [f"{start} + pmod(xxhash64({name}), {width})" for start, (name, width) in zip(starts, widths.items())]
+    indices = ", ".join([*map(str, range(len(numbers))), *hashed])
+    values = ", ".join([*(f"coalesce({name}, 0D)" for name in numbers), *(f"nvl2({name}, 1D, 0D)" for name in widths)])
+    fields = f"struct(0 AS type, {size} AS size, array({indices}) AS indices, array({values}) AS values)"
+    vector = f"from_json(to_json(struct({fields} AS vector)), '{StructType().add('vector', VectorUDT()).json()}')"
+    return SQLTransformer(statement=f"SELECT *, {vector}.vector AS features FROM __THIS__")
+
+
+def warn_unless_converged(model: Model) -> None:
+    """Log a warning if a fit ended on its iteration limit rather than on its tolerance."""
+    if model.summary.totalIterations >= model.getMaxIter():
+        logger.warning("%s stopped after %d iterations without converging", model.uid, model.getMaxIter())
 
 
 def positive_probability() -> Column:
