@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests.support import at, rows_of, shop_of, table
+from tillstar.sources.keyed import KeyedTable
 from tillstar.sources.shop import Shop
 from tillstar.streaming import deliveries, order_feed, payments
+from tillstar.streaming.backfill import Inbox
 from tillstar.streaming.ingest import quarantined_records, staging_ingest
 
 
@@ -100,9 +102,30 @@ def test_payments_add_up_across_batches_but_a_repeated_batch_does_not(feeds):
         ("o", 0.3, "0, 0, 0", "2, 10, 10", ", Voucher, Voucher"),
         ("other", 0.0, "0", "0", ""),
     ]
+    stored = KeyedTable(job.rows.sparkSession, f"{job.folder}/dim_payments", ["PaymentID"]).read()
+    assert rows_of(stored.selectExpr("sort_array(tallies.copies)")) == [([1],), ([1, 2],)]
 
 
-def test_an_order_counts_once_per_seller_state(spark, feeds):
+def test_a_batch_reads_neither_the_overdue_list_nor_within_a_day_the_watch_list(feeds, monkeypatch):
+    job = order_feed.overdue_orders(feeds.stream("order_updates"), feeds.job_folder)
+    promise = {"estimated_time_delivery": "2018-01-10"}
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "read")
+        for number in (1, 2):
+            feeds.deliver("order_updates", update(number, str(number), f"2018-01-12 0{number}:00", None, **promise))
+            job.catch_up()
+    assert rows_of(job.result(), "order_id") == [("1",), ("2",)]
+
+
+def test_copies_of_a_row_are_delivered_in_different_batches(spark, tmp_path):
+    inbox, delivered = Inbox(spark.range(60).selectExpr("'same' AS message"), str(tmp_path)), []
+    for batch in range(3):
+        inbox.deliver(batch, 3)
+        delivered.append(spark.read.parquet(str(tmp_path)).count())
+    assert 0 < delivered[0] < delivered[1] < delivered[2] == 60
+
+
+def test_an_order_counts_once_per_seller_state_and_batches_never_read_the_items(spark, feeds, tmp_path):
     shop = shop_of(
         spark,
         order_item_dataset=[
@@ -111,7 +134,11 @@ def test_an_order_counts_once_per_seller_state(spark, feeds):
         seller_dataset=[{"seller_id": seller, "seller_state": state} for seller, state in ["1v", "2V", "3m"]],
         user_dataset=[{"row_id": 0, "user_name": "u", "customer_state": "home"}],
     )
+    shop.items.write.parquet(str(tmp_path / "items"))
+    shop = shop.with_tables(order_item_dataset=spark.read.parquet(str(tmp_path / "items")))
     job = deliveries.route_delays(feeds.stream("order_dataset"), shop, feeds.job_folder)
+    for part in (tmp_path / "items").glob("part-*"):
+        part.write_text("unreadable on purpose")
     early = {"order_id": "a", "user_name": "u", "delivered_date": "2018-01-05", "estimated_time_delivery": "2018-01-10"}
     feeds.deliver("order_dataset", early)
     job.catch_up()
@@ -143,15 +170,17 @@ def test_arriving_files_are_loaded_once_and_bad_records_quarantined(spark, tmp_p
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     job = staging_ingest(spark, str(inbox), {"name": "string", "day": "timestamp_ntz"}, str(tmp_path / "job"))
-    # Made-up files: one record is too long, and one file has its columns swapped.
-    (inbox / "1.csv").write_text('name,day\n"two\nlines","Mar 4, 2017"\n\na,b,c\n')
+    # Made-up files: one record is too long, one never ends, and one file has its columns swapped.
+    (inbox / "1.csv").write_text('name,day\n"two\nlines","Mar 4, 2017"\n\na,b,c\n"never\nclosed')
     job.catch_up()
     (inbox / "2.csv").write_text("name,day\nNULL\n")
     (inbox / "3.csv").write_text("day,name\n2018-01-01,x\n")
     (inbox / "4.csv.partial").write_text("name,day\nnot yet\n")
     run_with_repeat(job)
     assert rows_of(job.result()) == [("", None), ("two\nlines", at("2017-03-04"))]
-    assert rows_of(quarantined_records(spark, job.folder)) == [
-        ("1.csv", 2, "a,b,c", "malformed_record"),
+    assert rows_of(quarantined_records(spark, job.folder).drop("line_order")) == [
+        ("1.csv", 2, "a,b,c", "too_many_cells"),
+        ("1.csv", 3, '"never', "unclosed_quote"),
+        ("1.csv", 3, "closed", "unclosed_quote"),
         ("3.csv", 1, "2018-01-01,x", "unexpected_header"),
     ]

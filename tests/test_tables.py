@@ -33,11 +33,34 @@ def test_a_catalog_that_has_never_seen_a_table_finds_it_by_its_files(spark, tmp_
     Namespace(spark, "first_catalog", location).replace("t", pairs(spark, ("a", 1)))
     reopened = Namespace(spark, "second_catalog", location)
     assert rows_of(reopened.read("t")) == [("a", 1)]
-    assert (tmp_path / "it's here" / "t").is_dir()
+    assert list((tmp_path / "it's here").rglob("*.parquet"))
     with pytest.raises(MissingTableError):
         reopened.read("absent")
 
 
+def test_a_failed_replacement_leaves_all_its_tables_as_they_were(spark, namespace):
+    namespace.replace_all({"a": pairs(spark, ("old", 1)), "b": pairs(spark, ("old", 2))})
+    failing = spark.range(0, 4, 1, 4).selectExpr("if(id = 3, raise_error('stop'), id) AS value")
+    with pytest.raises(PySparkException):
+        namespace.replace_all({"a": pairs(spark, ("new", 3)), "b": failing})
+    assert rows_of(namespace.read("a").union(namespace.read("b"))) == [("old", 1), ("old", 2)]
+
+    other_catalog = Namespace(spark, f"{namespace.name}_again", namespace.location)
+    other_catalog.replace("a", other_catalog.read("a").selectExpr("value + 1 AS next"))
+    assert rows_of(namespace.read("a"), "next") == [(2,)]
+    assert sum(folder.endswith("_a") for folder in namespace.unused_folders()) == 2
+
+
+def test_folding_small_changes_leaves_a_large_one_alone(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    keyed.upsert(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    large = set(keyed.read().inputFiles())
+    for number in range(3):
+        keyed.upsert(pairs(spark, ("7", -number)), delete=pairs(spark, (str(number), 0)))
+    assert large <= set(keyed.read().inputFiles())
+    assert rows_of(keyed.read().where("value < 4")) == [("3", 3), ("7", -2)]
+
+
 def test_upserts_replace_and_delete_whole_keys_through_folding_and_compaction(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
     keyed.replace(pairs(spark, ("a", 1), ("a", 1), ("b", 2), ("c", 3), ("e", 0), ("e", 0)))
@@ -75,11 +98,12 @@ def test_a_journal_always_gives_its_last_record(spark, tmp_path):
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     outside = materialize(spark.range(3))
-    with scratch_scope():
+    with scratch_scope() as keep:
+        kept = keep(spark.range(2))
         file = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
         assert file.exists()
     assert not file.parent.exists()
-    assert outside.count() == 3
+    assert (outside.count(), kept.count()) == (3, 2)
 
 
 def test_database_copy_keeps_every_value_however_it_is_sliced(spark):
@@ -99,7 +123,10 @@ def test_database_copy_keeps_every_value_however_it_is_sliced(spark):
     with session_settings(spark, settings):
         database = Database.from_settings(spark)
     database.replace_table("t", spark.range(5))
-    database.replace_table("t", frame)
+    database.replace_table("t", frame.limit(2), sliced=True)
+    database.append_table("t", frame.offset(2).select(frame.columns[::-1]))
+    with pytest.raises(SchemaMismatchError, match="extra"):
+        database.append_table("t", frame.selectExpr("*", "0 AS extra"))
     for scanned in (database.scan_table("t"), database.scan_table("t", slice_by='"amount"')):
         assert scanned.rdd.getNumPartitions() == 3
         assert rows_of(scanned) == rows_of(frame)

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +86,7 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         version.changes.append(self._write(changes.withColumn("_version", F.lit(version.number))))
         if len(version.changes) > self._max_changes:
-            version.changes = [self._write(self._newest_changes(version))]
+            self._fold_recent(version)
         if batch_id is not None:
             version.batch_id = batch_id
         self._journal.append(asdict(version))
@@ -102,6 +102,14 @@ class KeyedTable:
         entries = Folder(self.spark, self.folder).entries()
         return [f"{self.folder}/{entry.name}" for entry in entries if entry.name not in in_use]
 
+    def _fold_recent(self, version: _Version) -> None:
+        """Merge the newest change folders, going back only as far as they outweigh the next older one."""
+        sizes = [Folder(self.spark, self.folder).size_of(name) for name in version.changes]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        version.changes[first:] = [self._write(self._newest_changes(replace(version, changes=version.changes[first:])))]
+
     def _version(self) -> _Version | None:
         record = self._journal.latest()
         return _Version(**record) if record else None

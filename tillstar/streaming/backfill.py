@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillstar.sources.files import Folder
+from tillstar.sources.scratch import materialize
 from tillstar.streaming.job import StreamJob
 
 
@@ -12,18 +13,21 @@ class Inbox:
     """A folder of Parquet files read as a stream, and the history that is to be delivered into it."""
 
     def __init__(self, history: DataFrame, folder: str) -> None:
-        self._history = history
+        self._schema = history.schema
+        # Lots are drawn by position and stored, so copies of a row may come in different batches, as they do live.
+        self._history = materialize(history.selectExpr("*", "xxhash64(monotonically_increasing_id()) AS _lot"))
         self._folder = folder
 
     def deliver(self, batch: int, batches: int) -> None:
         """Add one of ``batches`` shares of the history, which together hold every row once."""
-        self._history.where(f"pmod(xxhash64(*), {batches}) = {batch}").write.mode("append").parquet(self._folder)
+        share = self._history.where(f"pmod(_lot, {batches}) = {batch}")
+        share.drop("_lot").write.mode("append").parquet(self._folder)
 
     def stream(self) -> DataFrame:
         """The rows delivered so far and from now on."""
         spark = self._history.sparkSession
         Folder(spark, self._folder).create()
-        return spark.readStream.schema(self._history.schema).parquet(self._folder)
+        return spark.readStream.schema(self._schema).parquet(self._folder)
 
 
 def backfill(job: StreamJob, inboxes: Sequence[Inbox], batches: int = 3) -> DataFrame:

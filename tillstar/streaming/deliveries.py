@@ -8,16 +8,31 @@ from tillstar.operators.cleaning import clean_sellers, clean_users
 from tillstar.operators.entities import days_late
 from tillstar.operators.joins import skew_join
 from tillstar.sources.keyed import KeyedTable
+from tillstar.sources.scratch import materialize
 from tillstar.sources.shop import Shop
 from tillstar.streaming.job import StreamJob, appending, merging_once
 
 _ROUTE_MONTH = ["year_month", "SellerState", "UserState"]
+_KEYS_PER_FILTER = 1000
+
+
+class _Lookup:
+    """Reference rows stored once in key order, so that a small batch reads only the row groups that it needs."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._key = key
+        self._rows = materialize(rows.orderBy(key, *rows.columns))
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        keys = [key for (key,) in batch.select(self._key).limit(_KEYS_PER_FILTER + 1).collect()]
+        return self._rows.where(F.col(self._key).isin(keys)) if len(keys) <= _KEYS_PER_FILTER else self._rows
 
 
 def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
     """Deliveries, late deliveries and the worst delay per month of delivery and route.
 
-    An order counts once per state that its listed sellers are in. Items, sellers and buyers come from ``shop``.
+    An order counts once per state that its listed sellers are in. Items, sellers and buyers come from ``shop``,
+    which is read once, when the job is made.
     """
     table = KeyedTable(orders.sparkSession, f"{folder}/table", _ROUTE_MONTH)
     deliveries = (
@@ -28,21 +43,16 @@ def route_delays(orders: DataFrame, shop: Shop, folder: str) -> StreamJob:
         .dropDuplicates(["order_id"])
     )
     sellers = clean_sellers(shop.sellers).selectExpr("seller_id", "seller_state AS SellerState")
+    origins = _Lookup(shop.items.join(sellers, "seller_id").select("order_id", "SellerState").distinct(), "order_id")
+    homes = _Lookup(clean_users(shop.users, ["user_state"]).toDF("user_name", "UserState"), "user_name")
 
     def merged_rows(batch: DataFrame) -> DataFrame:
-        addresses = skew_join(shop.users, batch.select("user_name").distinct(), "user_name", "left_semi")
-        addressed = skew_join(batch, clean_users(addresses, ["user_state"]).toDF("user_name", "UserState"), "user_name")
-        counts = (
-            skew_join(shop.items, addressed, "order_id")
-            .join(sellers, "seller_id")
-            .select(*_ROUTE_MONTH, "order_id", "days_late")
-            .distinct()
-            .selectExpr(
-                *_ROUTE_MONTH,
-                "1L AS deliveries",
-                "bigint(days_late > 0) AS delayed",
-                "greatest(days_late, 0) AS max_delay_days",
-            )
+        addressed = skew_join(batch, homes.rows_for(batch), "user_name")
+        counts = skew_join(addressed, origins.rows_for(batch), "order_id").selectExpr(
+            *_ROUTE_MONTH,
+            "1L AS deliveries",
+            "bigint(days_late > 0) AS delayed",
+            "greatest(days_late, 0) AS max_delay_days",
         )
         totals = _add_up(counts)
         return _add_up(totals.unionByName(table.read(keys=totals))) if table.exists() else totals

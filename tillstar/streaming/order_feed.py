@@ -1,6 +1,6 @@
 """Live tables fed by the order change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.changes import latest_update
@@ -44,8 +44,8 @@ def hourly_status_counts(updates: DataFrame, folder: str, late_after_hours: int
 def overdue_orders(updates: DataFrame, folder: str) -> StreamJob:
     """The orders that were still open when their promised day ended, as of the newest update in the feed.
 
-    Orders not known to have closed in time wait on a watch list. Each batch advances the feed's clock, lists
-    the watched orders whose deadline it has passed, and withdraws those that a late message has cleared.
+    Orders not known to have closed in time wait on a watch list. Each batch lists or withdraws the orders that it
+    changes, and lists the watched ones whose deadline it takes the feed's clock past. It never reads the list itself.
     """
     spark = updates.sparkSession
     watched = KeyedTable(spark, f"{folder}/watched", ["order_id"])
@@ -66,22 +66,21 @@ def overdue_orders(updates: DataFrame, folder: str) -> StreamJob:
 
     def write_batch(batch: DataFrame, _: int) -> None:
         changed = materialize(batch, spark)
-        now = F.lit(_advance(clock, changed)).cast("timestamp_ntz")
+        earlier = (clock.latest() or {}).get("now")
+        now = changed.select(F.greatest(F.max("updated_at"), _moment(earlier)).cast("string")).first()[0]
         at_risk = F.expr("deadline IS NOT NULL AND (closed_at IS NULL OR closed_at >= deadline)")
-        watched.upsert(changed.where(at_risk).drop("updated_at"), delete=changed.where(~at_risk))
-        due = watched.read().where(F.col("deadline") <= now)
-        if overdue.exists():
-            listed = overdue.read()
-            overdue.upsert(due.exceptAll(listed), delete=listed.join(due, "order_id", "left_anti"))
-        else:
-            overdue.replace(due)
+        has_passed = F.col("deadline") <= _moment(now)
+        watched.upsert(changed.where(at_risk & ~has_passed).drop("updated_at"), delete=changed)
+        due = changed.where(at_risk & has_passed).drop("updated_at")
+        # Deadlines are midnights, so none passes while the clock stays on one day.
+        if earlier and earlier.split()[0] != now.split()[0]:
+            due = due.unionByName(watched.read().where(has_passed & (F.col("deadline") > _moment(earlier))))
+        overdue.upsert(due, delete=changed)
+        # The clock moves last, so that a batch repeated after a stop finds the same deadlines.
+        clock.append({"now": now})
 
     return StreamJob(orders, folder, write_batch, overdue.read, "update")
 
 
-def _advance(clock: Journal, changed: DataFrame) -> str | None:
-    """Record and return the greatest ``updated_at`` seen so far."""
-    earlier = F.lit((clock.latest() or {}).get("now")).cast("timestamp_ntz")
-    now = changed.select(F.greatest(F.max("updated_at"), earlier).cast("string")).first()[0]
-    clock.append({"now": now})
-    return now
+def _moment(text: str | None) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import money_sum
 from tillstar.operators.cleaning import PAYMENT_DETAILS, payment_summary_columns, payment_tallies
 from tillstar.operators.star import DIMENSIONS
 from tillstar.sources.keyed import KeyedTable
@@ -23,6 +24,9 @@ def payment_totals(payments: DataFrame, folder: str) -> StreamJob:
         if table.exists():
             affected = table.read(keys=batch.selectExpr("order_id AS PaymentID"))
             tallies = tallies.unionByName(affected.selectExpr("PaymentID AS payment_id", "inline(tallies)"))
+            tallies = tallies.groupBy("payment_id", *PAYMENT_DETAILS).agg(
+                F.expr("sum(copies) AS copies"), money_sum("payment_value").alias("payment_value")
+            )
         remembered = F.collect_list(F.struct(*PAYMENT_DETAILS, "copies", "payment_value")).alias("tallies")
         return tallies.groupBy("payment_id").agg(*payment_summary_columns(), remembered).withColumnsRenamed(_NAMES)
 
