@@ -112,3 +112,9 @@ def test_tied_states_go_by_name_and_keep_their_row_without_coordinates(spark, fa
     ]
     located = panels.state_frequency_geo(facts, table(spark, "state_coordinates", spellings), count=3)
     assert located.collect() == [(None, 1, None, None), ("B", 1, None, None), ("Fcd A", 1, 1.0, -1.0)]
+
+
+def test_a_named_month_is_counted_even_if_it_is_not_the_peak(spark):
+    days = ["2017-11-30", "2018-01-02", "2018-01-03"]
+    facts = ExtractFacts(shop_of(spark, order_dataset=[{"order_id": day, "order_date": day} for day in days]))
+    assert rows_of(panels.peak_month(facts, "2017-11")) == [("2017-11", 1)]

@@ -86,3 +86,9 @@ def test_estimates_on_the_sample_extracts_are_close_to_the_exact_figures(spark):
         (a, b, len(audiences[a] | audiences[b]), len(audiences[a] & audiences[b]))
         for a, b in combinations(sorted(audiences.keys() - {""}), 2)
     ]
+
+
+def test_an_empty_shop_still_has_its_overall_rows(spark):
+    shop = shop_of(spark)
+    assert rows_of(sketches.roll_up_buyers(sketches.buyer_summaries(shop))) == [(None, None, 0)]
+    assert rows_of(sketches.delivery_quantiles(shop.orders, shop.users)) == [(None, 0, None, None, None)]

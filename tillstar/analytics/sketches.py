@@ -37,7 +37,16 @@ def buyer_summaries(shop: Shop) -> DataFrame:
 
 def roll_up_buyers(summaries: DataFrame) -> DataFrame:
     """Estimated distinct ``buyers`` per category and month and for every subtotal (null), from summaries alone."""
-    return summaries.cube("category", "year_month").agg(F.expr("hll_sketch_estimate(hll_union_agg(summary)) AS buyers"))
+    totals = _with_blank_row(summaries).cube("category", "year_month").agg(
+        F.expr("hll_sketch_estimate(hll_union_agg(summary)) AS buyers"),
+        F.expr("count(summary) > 0 OR grouping_id() = 3 AS is_wanted"),
+    )
+    return totals.where("is_wanted").drop("is_wanted")
+
+
+def _with_blank_row(rows: DataFrame) -> DataFrame:
+    """A row of nulls, which aggregates skip, gives even an empty table its overall total."""
+    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(), allowMissingColumns=True)
 
 
 def delivery_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
@@ -47,11 +56,14 @@ def delivery_quantiles(orders: DataFrame, users: DataFrame) -> DataFrame:
         timed.withColumn("hours", hours_between("order_date", "delivered_date")), "user_name", "hours"
     )
     return (
-        with_buyer_state(durations, users)
+        _with_blank_row(with_buyer_state(durations, users))
         .rollup("state")
         .agg(
-            F.expr("count(*) AS orders"), F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at")
+            F.expr("count(hours) AS orders"),
+            F.expr("grouping_id() = 1 AS is_overall"),
+            F.percentile_approx("hours", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("at"),
         )
+        .where("orders > 0 OR is_overall")
         .selectExpr("state", "orders", "at[0] AS p50_hours", "at[1] AS p90_hours", "at[2] AS p99_hours")
     )
 

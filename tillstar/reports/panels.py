@@ -79,9 +79,12 @@ def orders_by_month(facts: Facts) -> DataFrame:
     return _monthly_counts(facts).orderBy("YearMonth")
 
 
-def peak_month(facts: Facts) -> DataFrame:
-    """The month with the most fact rows, the earliest on a tie."""
-    return _monthly_counts(facts).orderBy(F.desc("OrderCount"), "YearMonth").limit(1)
+def peak_month(facts: Facts, month: str | None = None) -> DataFrame:
+    """The month with the most fact rows, the earliest on a tie; or the named ``month`` (yyyy-MM), if it has any."""
+    counts = _monthly_counts(facts)
+    if month is not None:
+        return counts.where(F.col("YearMonth") == month)
+    return counts.orderBy(F.desc("OrderCount"), "YearMonth").limit(1)
 
 
 def orders_by_hour(facts: Facts) -> DataFrame:

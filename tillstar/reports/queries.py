@@ -46,9 +46,9 @@ def orders_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.orders_by_month(_facts(spark, data_dir))
 
 
-def peak_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The busiest month."""
-    return panels.peak_month(_facts(spark, data_dir))
+def peak_month(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The busiest month, or a named one."""
+    return panels.peak_month(_facts(spark, data_dir), month)
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
