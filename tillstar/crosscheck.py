@@ -12,8 +12,8 @@ from importlib import resources
 
 def crosscheck_sql(query: Callable[..., object]) -> str | None:
     """The self-contained statement for a query function, or None if SQL cannot state its result."""
-    statement = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    package = sys.modules[query.__module__].__package__
+    if not package or not (statement := resources.files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     common = resources.files("tillstar.operators") / "sql" / "warehouse_tables.sql"
     return f"{common.read_text(encoding='utf-8')}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"

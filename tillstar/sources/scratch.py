@@ -1,5 +1,6 @@
 """Working space in the cluster's shared checkpoint folder, where data outlives any one executor."""
 
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
@@ -7,14 +8,23 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import runs_in_one_process
+
+LOCAL_FOLDER_VARIABLE = "TILLSTAR_LOCAL_WORK_DIR"
+
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir`` or, where that is unset, in the session's warehouse."""
+    """Name a new folder under ``spark.checkpoint.dir``.
+
+    Where that is unset, the folder lies in the session's warehouse, which is shared too. A local session may be
+    given another place in the environment variable ``LOCAL_FOLDER_VARIABLE``.
+    """
     root = (
         spark.conf.get("spark.checkpoint.dir", None)
         or spark.sparkContext.getCheckpointDir()
+        or (runs_in_one_process(spark) and os.environ.get(LOCAL_FOLDER_VARIABLE))
         or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     )
     return f"{root.rstrip('/')}/{label}_{uuid.uuid4().hex}"
