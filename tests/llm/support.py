@@ -65,7 +65,7 @@ def odd_rows() -> list[Row]:
         (5, passage),
         (6, " ".join(prose(random, 60))),
         (6, f"{passage} and more"),
-        (7, "\0 naïve ÉCOLE 漢字 😀😀 é it's  \n\n end \x1c"),
+        (7, "\0 naïve\u00a0ÉCOLE\u2003漢字 😀😀 e\u0301 it's  \n\n end \x1c"),
         (8, "x" * 30_000),
         (9, "\n".join(" ".join(prose(random, 40)) for _ in range(6000))),
         (10, "again " * 3000),

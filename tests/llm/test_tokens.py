@@ -20,7 +20,7 @@ from tillstar.llm.token_store import TokenStore
 from tillstar.llm.tokens import Encoder, tokenizer_file
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-AWKWARD = [*"aZ7'.!=< \n\t\r\x1c\x85  　̸́éΣİ漢😀", "'s", "'LL", "  ", "<|endoftext|>"]
+AWKWARD = [*"aZ7'.!=< \n\t\r\x1c\x85\u00a0\u2003\u3000\u0301\u0338éΣİ漢😀", "'s", "'LL", "  ", "<|endoftext|>"]
 
 
 @cache

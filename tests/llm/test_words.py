@@ -2,14 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import words_of
 from tillstar.llm.arrays import KeyTable, weighted_slices
 from tillstar.llm.words import Words, shingle_sets
 
-TEXTS = st.lists(st.none() | st.text("ab\0é \n\t ", max_size=60), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab\0é \n\t\u00a0", max_size=60), max_size=6)
 
 
 @settings(deadline=None, database=None)
@@ -23,6 +23,7 @@ def test_exactly_the_equal_words_share_a_hash(texts):
 
 
 @settings(deadline=None, database=None)
+@example([["a"] * count for count in range(7)])
 @given(st.lists(st.lists(st.sampled_from("ab"), max_size=12), max_size=6))
 def test_shingle_sets_overlap_as_the_word_sequences_do(texts):
     values, bounds = shingle_sets(Words.of(pa.array(map(" ".join, texts), pa.string())), 5)

@@ -96,8 +96,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:])
         covered += step
+        hashes = mix(hashes[:-step] * GOLDEN + hashes[step:], seed=covered)
     return hashes
 
 
