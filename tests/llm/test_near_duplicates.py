@@ -96,11 +96,11 @@ def test_neither_a_hot_passage_nor_a_large_group_reaches_the_block_comparison(sp
 def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     words, others = prose(Random(8), 104), prose(Random(9), 104)
     edges = [" ".join(text) for text in (words, words[:79], others, others[:78])]
-    rows = [*odd_rows(), *enumerate([*edges, "ONE\n", "one two", "one  TWO", "É", "é", ""], 20)]
+    rows = [*odd_rows(), *enumerate([*edges, "ONE\n", "one two", "one  TWO", "É", "é", ""], 20), (22, ""), (23, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     result = rows_of(near_duplicate_groups(docs))
     assert result == brute_force(rows)
-    assert [row[2] for row in result[-11:-1]] == [20, 20, 22, 23, 4, 25, 25, 27, 28, 29]
+    assert [row[2] for row in result if row[1]][-10:-1] == [20, 20, 22, 23, 4, 25, 25, 27, 28]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 

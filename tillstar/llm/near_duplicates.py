@@ -68,7 +68,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
         members = _shared_buckets(materialize(distinct.selectExpr("a AS doc_id", "buckets")))
         candidates = skew_join(docs, members.select("doc_id").distinct(), "doc_id", "left_semi")
-        sets = materialize(map_slices(candidates, partial(_shingle, similarity), "doc_id long, shingles array<long>"))
+        sets = map_slices(candidates, partial(_shingle, similarity), "doc_id long, shingles array<long>")
+        sets = materialize(sets.where("size(shingles) > 0"))
         stars = linked_groups(_pivot_links(members, sets, similarity), similarity.links_per_task)
         others = _remaining_links(_unsettled(members, stars, sets), similarity)
 
