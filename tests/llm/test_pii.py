@@ -75,7 +75,7 @@ def test_decoding_and_marginals_against_all_label_sequences():
 
 
 def test_accuracy_on_held_out_lines(spark, tagger):
-    held_out = made_up_examples(spark, 1500).exceptAll(made_up_examples(spark)).collect()
+    held_out = made_up_examples(spark, 3200).exceptAll(made_up_examples(spark)).collect()
     truth = {(line, *span) for line, row in enumerate(held_out) for span in row.spans}
     tagged = tagger.tag(pa.array([row.text for row in held_out]))
     found = {(line, *span) for line, spans in enumerate(tagged) for span in spans}

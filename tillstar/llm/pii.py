@@ -18,10 +18,15 @@ from tillstar.llm.word_shapes import ShapedWords
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
-    """Labels each word of a line with one of ``kinds`` (numbered from 1) or with 0; a run of one kind is a span."""
+    """Labels each word of a line with one of ``kinds`` (numbered from 1) or with 0; a run of one kind is a span.
+
+    A chain has no sense of length, so a long list of capitalised words can drift into a label. A run of more than
+    ``longest_span`` words, twice the longest in training, is such a list and not one piece of personal data.
+    """
 
     kinds: Sequence[str]
     field: ChainCrf
+    longest_span: int
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_examples: int = 20_000) -> "PersonalDataTagger":
@@ -39,17 +44,16 @@ class PersonalDataTagger:
             own = slice(*words.bounds[text : text + 2])
             starts, ends = words.code_points(text, np.array([words.starts[own], words.ends[own]]))
             labels[own][(starts < span["end"]) & (ends > span["start"])] = kinds.index(span["kind"]) + 1
-        return cls(kinds, ChainCrf.fit(shaped.sequences, labels, len(kinds) + 1))
+        firsts, lasts = _labelled_runs(labels, shaped.line_bounds)
+        longest = int((lasts - firsts + 1).max(initial=0))
+        return cls(kinds, ChainCrf.fit(shaped.sequences, labels, len(kinds) + 1), 2 * longest)
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The spans that the field alone finds in each text."""
         shaped = ShapedWords.of(texts)
         labels = self.field.decode(shaped.sequences)
-        opens = run_starts(labels)
-        opens[shaped.line_bounds[:-1]] = True
-        bounds = np.append(np.flatnonzero(opens), len(labels))
-        tagged = np.flatnonzero(labels[bounds[:-1]])
-        firsts, lasts = bounds[tagged], bounds[tagged + 1] - 1
+        runs = _labelled_runs(labels, shaped.line_bounds)
+        firsts, lasts = runs[:, runs[1] - runs[0] < self.longest_span]
         offsets = np.column_stack([shaped.core_starts[firsts], shaped.core_ends[lasts]])
 
         found: list[list[Span]] = [[] for _ in range(len(texts))]
@@ -88,6 +92,15 @@ def mask_personal_data(docs: DataFrame, tagger: PersonalDataTagger) -> DataFrame
     return docs.withColumn("text", F.coalesce(of_text(docs.sparkSession, tagger.mask, "text string")["text"], "text"))
 
 
+def _labelled_runs(labels: np.ndarray, line_bounds: np.ndarray) -> np.ndarray:
+    """The first words, and the last words, of the runs of one label other than 0 within a line."""
+    opens = run_starts(labels)
+    opens[line_bounds[:-1]] = True
+    bounds = np.append(np.flatnonzero(opens), len(labels))
+    tagged = np.flatnonzero(labels[bounds[:-1]])
+    return np.array([bounds[tagged], bounds[tagged + 1] - 1])
+
+
 def _combined(checked: list[Span], tagged: list[Span]) -> list[Span]:
     if not checked or not tagged:
         return checked or tagged

@@ -15,8 +15,8 @@ from tillstar.operators.frames import literal_rows
 
 SPANS = "array<struct<kind string, start long, end long>>"
 
-# In a phrase, <kind:...> marks personal data, # is a digit, ^ a capital, {word} and {Word} an invented word,
-# and {title} or {Title} one of that group of cue words.
+# In a phrase, <kind:...> marks personal data, # is a digit, ^ a capital, ~ a punctuation mark, {word} and {Word} an
+# invented word, and {title} or {Title} one of that group of cue words.
 _PERSONAL = [
     "{Title}. <name:{Word}>",
     "{Title}. <name:{Word} {Word}>",
@@ -40,7 +40,6 @@ _PERSONAL = [
     "{phone} <contact:##########>",
     "<contact:{word}.##@{word}#.{word}.{word}>",
     "<contact:{word}@{word}.{word}>",
-    "<contact:{word} [at] {word} [dot] {word}>",
     "<identity:###-##-####>",
     "{Identity} number <identity:###-##-####>",
     "{Identity}: <identity:#########>",
@@ -63,7 +62,6 @@ _IMPERSONAL = [
     "{Word} #.#.##",
     "{Word} {Word}",
     "the {Word} {Word} {Word},",
-    *(" ".join([shape] * 12) for shape in "{Word} {Word}. {Link} {Street} ^^^^ {word}### ## #### |".split()),
     "^^^ {Word} {Word} {Word}",
     "^^ ^^-^^ #.#",
     "^^^^^ ^^^ ^^^^^^^",
@@ -89,24 +87,39 @@ _IMPERSONAL = [
     *(f"{{{group}}}" for group in CUE_WORDS),
     *(f"{{{group.title()}}} {{word}}" for group in CUE_WORDS),
 ]
+_PLAIN_WORDS = "{word} {word} {word} {word} {Word} {Word} {link} ^^^".split()
+_ODD_WORDS = """{Word}. {Link} {Street} {Word}-{Word} ^ ^^^^^^ {word}### ^#### ^^## # ## ### #### ({word})
+~ ~~ {word}~ {word}~~~ {Word}~ {link}~~ ^^^^~~ ~{word}~ {word}~{word} {word}~{word}~~{word}~#~{word}~^~{word}""".split()
 _MARKED = re.compile(r"<(\w+):([^>]*)>|([^<]+)")
 
 
-def made_up_examples(spark: SparkSession, lines: int = 900) -> DataFrame:
+def made_up_examples(spark: SparkSession, lines: int = 2000) -> DataFrame:
     """Lines of invented prose as ``text``, with the ``spans`` of the personal data among them; always the same."""
     random = Random(0)
-    rows = [_line(random, _PERSONAL[number % len(_PERSONAL)]) for number in range(lines)]
+    rows = [_line(random, _phrases(random, number)) for number in range(lines)]
     return literal_rows(spark, rows, f"text string, spans {SPANS}")
 
 
-def _line(random: Random, personal: str) -> tuple[str, list[Span]]:
-    phrases = [personal, *random.choices(_IMPERSONAL, k=2), "{link}", *["{word}"] * random.randint(0, 10)]
+def _phrases(random: Random, number: int) -> list[str]:
+    """Every other line holds personal data. The rest teach that a shape alone, however often repeated, is none."""
+    if number % 2 == 0:
+        personal = _PERSONAL[number // 2 % len(_PERSONAL)]
+        phrases = [personal, random.choice(_IMPERSONAL), *random.choices(_PLAIN_WORDS, k=random.randint(0, 6))]
+    elif number % 8 == 1:
+        phrases = [random.choice(_PLAIN_WORDS + _ODD_WORDS)] * random.randint(4, 16)
+    else:
+        words = random.choices(_PLAIN_WORDS * 3 + _ODD_WORDS, k=random.randint(0, 10))
+        phrases = [*random.choices(_IMPERSONAL, k=2), *words]
     random.shuffle(phrases)
+    return phrases
+
+
+def _line(random: Random, phrases: list[str]) -> tuple[str, list[Span]]:
     text, spans = "", []
     for phrase in phrases:
         opens_sentence = not text or text.endswith((". ", "! "))
         for kind, marked, plain in _MARKED.findall(phrase):
-            piece = re.sub(r"#|\^|\{(\w+)\}", lambda slot: _fill(random, slot), marked or plain)
+            piece = re.sub(r"[#^~]|\{(\w+)\}", lambda slot: _fill(random, slot), marked or plain)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(piece)))
             text += piece[0].upper() + piece[1:] if opens_sentence and not kind else piece
@@ -117,7 +130,7 @@ def _line(random: Random, personal: str) -> tuple[str, list[Span]]:
 
 def _fill(random: Random, slot: re.Match) -> str:
     if not slot[1]:
-        return random.choice(string.digits if slot[0] == "#" else string.ascii_uppercase)
+        return random.choice({"#": string.digits, "^": string.ascii_uppercase, "~": string.punctuation}[slot[0]])
     group = slot[1].lower()
     if group == "word":
         word = "".join(random.choices(string.ascii_lowercase, k=random.randint(2, 9)))

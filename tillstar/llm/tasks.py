@@ -109,7 +109,8 @@ def of_text(spark: SparkSession, function: Callable[[pa.Array], Columns], schema
         return pa.concat_batches(parts).to_struct_array() if parts else pa.array([], pa.struct(fields))
 
     # The flag only stops the optimizer from copying the call into every expression that uses its result.
-    return F.arrow_udf(on_texts, StructType.fromDDL(schema)).asNondeterministic()(F.col("text").cast("string"))
+    call = F.arrow_udf(on_texts, StructType.fromDDL(schema)).asNondeterministic()
+    return call(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _arrow_schema(schema: str | StructType) -> pa.Schema:

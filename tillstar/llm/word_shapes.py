@@ -36,6 +36,8 @@ _SHAPES = bytes.maketrans(
 )
 _OPENERS = string.punctuation.replace("+", "").replace("(", "")
 _LONGEST_SHAPE = 40
+# Rarer outlines count as one, so that an unseen one is not a word without evidence against it.
+_PLAIN_OUTLINE = re.compile(r"X?x?d?|Xx-Xx|XdXd|\(d\)|d([-./]d){1,3}")
 
 
 @dataclass(frozen=True)
@@ -79,14 +81,15 @@ def _describe(shape: str) -> tuple[int, int, tuple[str, ...]]:
         body += ")"
     core = body.lstrip(_OPENERS if ")" in body else _OPENERS + "(") or body
     letters = core.replace("c", "")
-    outline = re.sub(r"(.)\1+", r"\1", letters)
+    outline, mark = re.sub(r"(.)\1+", r"\1", letters), shape[len(body) :][:1]
     features = [
         "word",
-        f"outline={outline if len(outline) <= 12 else 'mixed'}",
-        f"first={letters[:1]}",
-        f"mark={shape[len(body) :][:1]}",
-        *(f"has={mark}" for mark in "@[" if mark in shape),
+        f"outline={outline if _PLAIN_OUTLINE.fullmatch(outline) else 'mixed'}",
+        f"first={letters[:1] if letters[:1] in 'Xxd(' else 'other'}",
+        f"mark={mark if mark in '.,:' else 'other'}",
     ]
+    if "." in letters[1:].partition("@")[2]:
+        features.append("mailbox")
     if "d" in letters and "x" not in letters and len(letters) <= _LONGEST_SHAPE:
         features += [f"shape={letters}", f"digits={min(letters.count('d'), 20)}"]
     return len(body) - len(core), len(shape) - len(body), tuple(features)
