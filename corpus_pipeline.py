@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the stage before it kept, and the folder that holds ``labels`` and
 ``benchmark``. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tillstar.llm.pii import PersonalDataTagger, mask_personal_data
 from tillstar.llm.pii_examples import made_up_examples
 from tillstar.llm.quality import fit_quality_rules, is_held_out, keep_good_documents
 from tillstar.llm.tokens import tokenizer_file
+from tillstar.session import build_session
 from tillstar.sources.scratch import materialize, scratch_scope
 
 
@@ -66,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             return keep(stage(spark, result_of(earlier), sf_dir))
 
     return result_of(STAGES)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
