@@ -87,6 +87,11 @@ def test_a_long_conversation_is_repaired_in_parts_as_cheaply_as_whole(spark, man
     assert re.fullmatch(r"(<system>[t\d+]*\|)?(<user>[t\d+]*\|<assistant>[t\d+]*\|)+", text)
 
 
+def test_repeated_rows_do_not_shatter_a_long_conversation(spark):
+    turns = spark.range(40_960).selectExpr("0 AS conv_id", "id div 2 AS turn", "'user' AS role", "'hello' AS text")
+    assert rows_of(format_conversations(turns), "part", "n_turns") == [(part, 512) for part in range(40)]
+
+
 def test_odd_rows(spark):
     long = "x" * 3_000_000
     rows = [

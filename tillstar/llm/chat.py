@@ -67,7 +67,8 @@ def format_conversations(
 def _dealt_into_parts(turns: DataFrame, automaton: TurnAutomaton, size: int) -> DataFrame:
     """Add the ``key`` of each turn's part, which sorts as the turns do, and whether its conversation ``is_long``.
 
-    A part is a block of turn numbers. A block crowded by equal numbers is cut by number, role and text hash.
+    A part of a long conversation is a range of turn numbers, narrower where numbers repeat. Where a single number
+    has too many turns, they are sliced by role and text hash.
     """
     role = F.lower(F.trim(F.col("role").cast("string")))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -80,16 +81,18 @@ def _dealt_into_parts(turns: DataFrame, automaton: TurnAutomaton, size: int) ->
         F.xxhash64(text).alias("text_hash"),
     )
     long_blocks = (
-        turns.groupBy("block")
+        turns.groupBy("block", "turn")
         .count()
+        .groupBy("block")
+        .agg(F.sum("count").alias("count"), F.max("count").alias("ties"))
         .withColumn("is_long", F.sum("count").over(Window.partitionBy("block.conv_id")) > size)
         .where("is_long")
-        .selectExpr("block", "is_long", f"ceil(count / {size}) AS slices")
+        .selectExpr("block", "is_long", f"greatest({size} div ties, 1) AS width", f"ceil(ties / {size}) AS slices")
     )
     key = """struct(
         block.conv_id AS conv_id,
         if(is_long, turn IS NULL, false) AS unnumbered,
-        CASE WHEN slices > 1 THEN turn WHEN is_long THEN block.turn END AS turn,
+        turn - (turn - block.turn) % width AS turn,
         if(slices > 1, role_rank, 0) AS role_rank,
         if(slices > 1, shiftright((shiftright(text_hash, 32) + 2147483648) * slices, 32), 0) AS slice)"""
     return turns.join(materialize(long_blocks), "block", "left").withColumn("key", F.expr(key))
