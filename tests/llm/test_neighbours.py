@@ -50,10 +50,14 @@ def test_clustered_data_needs_few_comparisons():
     random = np.random.default_rng(2)
     vectors = np.repeat(random.standard_normal((500, 32)), 10, axis=0) + 0.1 * random.standard_normal((5000, 32))
     forest = PrefixForest(np.arange(5000), vectors, trees=32)
-    found = forest.search(np.arange(0, 5000, 50), vectors[::50], k=5, recall=0.9)
+    found = forest.search(np.arange(0, 5000, 50), vectors[::50], np.full(100, -np.inf), k=5, recall=0.9)
     assert len(found) == 500 and (found["id"] // 10 == found["query"] // 10).all()
     assert forest.comparisons < 0.01 * 100 * 5000
 
+    # Queries whose near neighbours are known to lie in other shards have nothing to look for here.
+    assert not len(forest.search(np.arange(100), random.standard_normal((100, 32)), np.full(100, 0.95), 5, 0.9))
+    assert forest.comparisons < 0.01 * 100 * 5000
+
 
 def test_ties_go_to_the_smaller_id_however_many_vectors_are_equal(spark):
     vectors = vectors_of(spark, [(number, [0.3, -1.7, 2.0]) for number in range(400)])

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import binary_array, ranges, ranks_in_runs, run_starts, weighted_slices
 from tillstar.llm.tasks import Columns, map_groups
+from tillstar.sources.scratch import materialize
 
 _STRING_BITS = 48
+# A longer vector counts as several rows of its shard, which keeps a task's memory the same.
+_DIMENSIONS_PER_ROW = 256
 _VECTORS_PER_STEP = 256
 _VALUES_PER_STEP = 1 << 21
 _MATCH = np.dtype([("query", np.int64), ("id", np.int64), ("score", np.float64)])
@@ -22,7 +25,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 5,
-    recall: float = 0.9,
+    recall: float = 0.95,
     trees: int = 96,
     shard_rows: int = 16_384,
 ) -> DataFrame:
@@ -30,8 +33,11 @@ def nearest_neighbours(
 
     Both inputs have ``vec_id`` and ``embedding``. Every vector is indexed. The forest is dealt by id into shards of
     about ``shard_rows`` vectors, so equal vectors cannot crowd a task, and the queries visit the shards in blocks
-    of that size. Each true neighbour is found with a probability of at least ``recall``, whatever the data; the
-    more the data is clustered, the fewer candidates that takes. Scores are exact, and ties go to the smaller id.
+    of that size. A first visit scores only the longest prefix matches. The k-th best of those over all shards
+    tells the second visit how far to ascend, so a shard without a near vector is left early.
+
+    Each true neighbour is found with a probability of at least ``recall``, whatever the data; the more the data
+    is clustered, the fewer candidates that takes. Scores are exact, and ties go to the smaller id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite component, take no
     part. A query meets only vectors of its own length, and none with its own id. A repeated id is listed once, at
@@ -39,19 +45,30 @@ def nearest_neighbours(
     """
     vectors = _usable(vectors)
     queries = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    shards, blocks = (max(1, math.ceil(rows.count() / shard_rows)) for rows in (vectors, queries))
+    load = F.sum(F.ceil(F.size("embedding") / _DIMENSIONS_PER_ROW))
+    shards, blocks = (math.ceil((rows.agg(load).first()[0] or 1) / shard_rows) for rows in (vectors, queries))
     indexed = vectors.selectExpr(
         "*", "false AS asks", f"pmod(hash(vec_id), {shards}) AS shard", f"explode(sequence(0, {blocks - 1})) AS block"
     )
-    asking = queries.selectExpr(
-        "*", "true AS asks", f"pmod(hash(vec_id), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"
-    )
-    found = map_groups(
-        indexed.unionByName(asking).withColumn("dimensions", F.size("embedding")),
-        ["shard", "block", "dimensions"],
-        partial(_search_shard, k=k, recall=recall, trees=trees),
-        "query_id long, vec_id long, score double",
-    )
+
+    def search(asking: DataFrame, recall: float | None) -> DataFrame:
+        visits = [f"pmod(hash(vec_id), {blocks}) AS block", f"explode(sequence(0, {shards - 1})) AS shard"]
+        rows = indexed.unionByName(asking.selectExpr("*", "true AS asks", *visits), allowMissingColumns=True)
+        return map_groups(
+            rows.withColumn("dimensions", F.size("embedding")),
+            ["shard", "block", "dimensions"],
+            partial(_search_shard, k=k, recall=recall, trees=trees),
+            "query_id long, vec_id long, score double",
+        )
+
+    nearby = materialize(_top(search(queries.withColumn("to_beat", F.lit(-math.inf)), None), k))
+    bars = nearby.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
+    further = search(queries.join(bars, "vec_id", "left").fillna({"to_beat": -math.inf}), recall)
+    found = further.union(nearby.drop("rank")).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return _top(found, k)
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -62,7 +79,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _search_shard(rows: pa.Table, k: int, recall: float, trees: int) -> Columns:
+def _search_shard(rows: pa.Table, k: int, recall: float | None, trees: int) -> Columns:
     ids, vectors = _unpack(rows, pc.invert(rows["asks"]))
     query_ids, queries = _unpack(rows, rows["asks"])
     if not len(ids) or not len(query_ids):
@@ -76,7 +93,8 @@ def _search_shard(rows: pa.Table, k: int, recall: float, trees: int) -> Columns:
 
     forest = PrefixForest(ids[order], vectors[order], trees)
     steps = [slice(start, start + _VECTORS_PER_STEP) for start in range(0, len(queries), _VECTORS_PER_STEP)]
-    found = np.concatenate([forest.search(query_ids[step], queries[step], k, recall) for step in steps])
+    bars = rows["to_beat"].filter(rows["asks"]).to_numpy()
+    found = np.concatenate([forest.search(query_ids[step], queries[step], bars[step], k, recall) for step in steps])
     return found["query"], found["id"], found["score"]
 
 
@@ -120,18 +138,21 @@ class PrefixForest:
         before, after = (self._strings.take(places + step, mode="clip") ^ strings for step in (-1, 0))
         return places, _STRING_BITS - np.frexp(np.minimum(before, after).astype(np.float64))[1]
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> np.ndarray:
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, to_beat: np.ndarray, k: int, recall: float | None
+    ) -> np.ndarray:
         """Descend each tree to the longest matching prefix, then ascend all trees in step, gathering candidates.
 
-        A query stops ascending once a vector as near as its k-th best would have shared a prefix of the current
-        length in some tree with probability ``recall`` (Aumüller, Christiani, Pagh and Vesterli, 2019).
+        A query stops ascending once a vector as near as its k-th best, or its score ``to_beat``, would have shared a
+        prefix of the current length in some tree with probability ``recall`` (Aumüller, Christiani, Pagh and
+        Vesterli, 2019). Without a recall, it stops at one candidate per tree.
         """
         strings, norms = self._hash(queries), np.sqrt(_dots(queries, queries))
         low, depths = self._descend(strings)
         high = low.copy()
         ascending = np.ones(len(queries), bool)
         seen = np.zeros(len(queries) * len(self._ids), bool)
-        best, to_beat = np.empty(0, _MATCH), np.full(len(queries), -np.inf)
+        best, to_beat = np.empty(0, _MATCH), to_beat.copy()
 
         for level in range(int(depths.max()), -1, -1):
             at = np.nonzero(ascending[:, None] & (depths >= level))
@@ -156,8 +177,11 @@ class PrefixForest:
                 last = best[ranks_in_runs(best["query"]) == k - 1]
                 to_beat[last["query"]] = last["score"]
 
-            same_side = 1 - np.arccos(np.clip(to_beat, -1, 1)) / np.pi
-            ascending &= (1 - same_side**level) ** self._trees > 1 - recall
+            if recall is None:
+                ascending &= (high - low).sum(axis=1) < self._trees
+            else:
+                same_side = 1 - np.arccos(np.clip(to_beat, -1, 1)) / np.pi
+                ascending &= (1 - same_side**level) ** self._trees > 1 - recall
             if not ascending.any():
                 break
         best["query"] = query_ids[best["query"]]
