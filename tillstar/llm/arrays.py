@@ -96,7 +96,7 @@ class KeyTable:
     def __init__(self, keys: np.ndarray):
         self._order = np.argsort(keys, kind="stable").astype(np.int32)
         self._keys = keys[self._order]
-        self._present = np.zeros(1 << min(max(int(len(keys)).bit_length() + 6, 16), 25), bool)
+        self._present = np.zeros(1 << min(max(int(len(keys)).bit_length() + 3, 14), 25), bool)
         self._present[self._slots(keys)] = True
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Size-partitioned MinHash containment search (after Zhu, Nargesian, Pu and Miller, 2016).
 
 MinHash measures Jaccard similarity, which is tiny between a short item and a long text even if the text holds all
-of it. So the items are partitioned by size, and each partition reads a text as overlapping passages twice as long
-as its largest item. Those two size bounds turn the containment threshold into a Jaccard threshold, from which the
-partition works out how many hashes it needs.
+of it. So the items are partitioned by size, and each partition reads a text as passages no larger than its items
+can be. That size bound turns the containment threshold into a Jaccard threshold, from which the partition works
+out how many hashes it needs.
 """
 
 import math
@@ -21,9 +21,9 @@ _SHINGLES_PER_STEP = 1 << 20
 
 
 class _Partition(NamedTuple):
-    """Items with more than half of ``block`` shingles and at most ``block``, and a table of them per hash."""
+    """Items with more than half of ``size`` shingles and at most ``size``, and a table of them per hash."""
 
-    block: int
+    size: int
     items: np.ndarray
     tables: list[KeyTable]
 
@@ -34,31 +34,33 @@ def _permuted(values: np.ndarray, number: int) -> np.ndarray:
 
 
 def hashes_needed(threshold: float, item_size: int, passage_size: int) -> int:
-    """So many MinHashes that a passage with this share of an item's shingles all but surely agrees on one."""
-    overlap = threshold * item_size
-    return math.ceil(math.log(_MISS_PROBABILITY) / math.log1p(-overlap / (item_size + passage_size - overlap)))
+    """So many MinHashes that a text with this share of an item's shingles all but surely agrees on one.
+
+    Under a hash, any shingle of the item is the smallest of the item and of its passage with a probability of at
+    least one in their sizes together. Only one shingle can be, so the chances of the shared ones add up.
+    """
+    return math.ceil(math.log(_MISS_PROBABILITY) / math.log1p(-threshold * item_size / (item_size + passage_size)))
 
 
 class ContainmentIndex:
     """Finds the items of which a text holds at least the share ``threshold`` of distinct ``width``-word shingles.
 
-    Every item must have ``width`` words. A match is missed less than once in a million if its shingles lie within
-    a stretch of text as long as the item; the further they are scattered, the more passages get a chance at them.
+    Every item must have ``width`` words. A match is missed less than once in a million, however long the text and
+    however far the shingles are scattered in it.
     """
 
     def __init__(self, items: pa.Array, width: int, threshold: float):
-        words = Words.of(items, PLAIN)
         self._width, self._threshold = width, threshold
-        self._shingles, self._bounds = shingle_sets(words, width)
+        self._shingles, self._bounds = shingle_sets(Words.of(items, PLAIN), width)
         self._sizes = np.diff(self._bounds)
-        blocks = 1 << np.frexp(words.counts - width)[1].astype(np.int64)
-        self._partitions = [self._partition(int(block), np.flatnonzero(blocks == block)) for block in np.unique(blocks)]
+        limits = 1 << np.frexp(self._sizes - 1)[1].astype(np.int64)
+        self._partitions = [self._partition(int(size), np.flatnonzero(limits == size)) for size in np.unique(limits)]
 
-    def _partition(self, block: int, items: np.ndarray) -> _Partition:
+    def _partition(self, size: int, items: np.ndarray) -> _Partition:
         sizes = self._sizes[items]
         values, starts = self._shingles[ranges(self._bounds[items], sizes)].astype(np.uint32), bounds_of(sizes)[:-1]
-        hashes = range(hashes_needed(self._threshold, int(sizes.min()), 2 * block))
-        return _Partition(block, items, [KeyTable(np.minimum.reduceat(_permuted(values, n), starts)) for n in hashes])
+        hashes = range(hashes_needed(self._threshold, int(sizes.min()), size))
+        return _Partition(size, items, [KeyTable(np.minimum.reduceat(_permuted(values, n), starts)) for n in hashes])
 
     def search(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """The texts that have candidates, each with the items confirmed on its whole set and their containments."""
@@ -77,27 +79,20 @@ class ContainmentIndex:
 
     def _candidates(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """``text * items + item``, in order, wherever a passage and an item have the same minimum under some hash."""
-        passages = [_Passages(bounds, partition.block) for partition in self._partitions]
+        passages = [_passages(bounds, partition.size) for partition in self._partitions]
         found = np.empty(0, np.int64)
         for number in range(max(len(partition.tables) for partition in self._partitions) if len(values) else 0):
             hashed, more = _permuted(values, number), [found]
-            for (_, items, tables), cut in zip(self._partitions, passages):
+            for (_, items, tables), (texts, starts) in zip(self._partitions, passages):
                 if number < len(tables):
-                    agreeing, entries = tables[number].matches(cut.minima(hashed))
-                    more.append(cut.texts[agreeing] * len(self._sizes) + items[entries])
+                    agreeing, entries = tables[number].matches(np.minimum.reduceat(hashed, starts))
+                    more.append(texts[agreeing] * len(self._sizes) + items[entries])
             found = np.unique(np.concatenate(more))
         return found
 
 
-class _Passages:
-    """Each text cut into blocks of shingles; a passage is a block together with the next one of the same text."""
-
-    def __init__(self, bounds: np.ndarray, block: int):
-        counts = -(-np.diff(bounds) // block)
-        self.texts, ranks = owners_of(counts), ranges(np.zeros_like(counts), counts)
-        self._starts = bounds[self.texts] + ranks * block
-        self._partners = np.arange(len(ranks)) + (ranks + 1 < counts[self.texts])
-
-    def minima(self, hashed: np.ndarray) -> np.ndarray:
-        of_blocks = np.minimum.reduceat(hashed, self._starts)
-        return np.minimum(of_blocks, of_blocks[self._partners])
+def _passages(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text's shingles into passages of at most ``size``; give the text and the start of each."""
+    counts = -(-np.diff(bounds) // size)
+    texts = owners_of(counts)
+    return texts, bounds[texts] + ranges(np.zeros_like(counts), counts) * size

@@ -15,7 +15,8 @@ from tillstar.llm.words import PLAIN, Words
 from tillstar.sources.scratch import materialize
 
 _MATCHES = "array<struct<item_id long, containment double>>"
-_BYTES_PER_ITEM = 256
+# About what the MinHash tables of an item take; its shingles take about as much as its text.
+_BYTES_PER_ITEM = 1500
 
 
 def with_benchmark_matches(
@@ -25,7 +26,7 @@ def with_benchmark_matches(
     shingle_words: int = 5,
     threshold: float = 0.5,
     min_item_words: int = 3,
-    index_bytes: int = 32 << 20,
+    index_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add, or replace, the column ``name``: the sorted (``item_id``, ``containment``) of the items in each ``text``.
 
