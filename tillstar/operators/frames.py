@@ -1,7 +1,7 @@
 """Small conveniences for assembling DataFrames."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+class LazyTables(Mapping[str, DataFrame]):
+    """Tables that are planned on first use, so that one can be planned while others are already being written."""
+
+    def __init__(self, planners: Mapping[str, Callable[[], DataFrame]]) -> None:
+        self._planners = {name: cache(planner) for name, planner in planners.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._planners[name]()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._planners)
+
+    def __len__(self) -> int:
+        return len(self._planners)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of several DataFrames with the same columns."""
     return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -15,7 +15,7 @@ from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar, time_key
 from tillstar.operators import cleaning
 from tillstar.operators.calendar import date_dimension, time_dimension
 from tillstar.operators.entities import days_late, order_lines, payment_totals, shipping_days
-from tillstar.operators.frames import union_all
+from tillstar.operators.frames import LazyTables, union_all
 from tillstar.operators.joins import fan_out_join, hot_keys, skew_join
 from tillstar.sources.shop import Shop
 
@@ -143,15 +143,17 @@ _COPIED_INTO_FACT = {
 
 def dimension_sources(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
     """The cleaned tables behind the seven dimensions, by table name."""
-    return {
-        "payment_d": cleaning.clean_payments(shop.payments),
-        "feedback_d": cleaning.clean_feedback(shop.feedback),
-        "products_d": cleaning.clean_products(shop.products),
-        "sellers_d": cleaning.clean_sellers(shop.sellers),
-        "users_d": cleaning.clean_users(shop.users),
-        DATES: date_dimension(shop.spark, calendar),
-        TIMES: time_dimension(shop.spark),
-    }
+    return LazyTables(
+        {
+            "payment_d": lambda: cleaning.clean_payments(shop.payments),
+            "feedback_d": lambda: cleaning.clean_feedback(shop.feedback),
+            "products_d": lambda: cleaning.clean_products(shop.products),
+            "sellers_d": lambda: cleaning.clean_sellers(shop.sellers),
+            "users_d": lambda: cleaning.clean_users(shop.users),
+            DATES: lambda: date_dimension(shop.spark, calendar),
+            TIMES: lambda: time_dimension(shop.spark),
+        }
+    )
 
 
 def build_dimensions(cleaned: Tables) -> Tables:
@@ -235,10 +237,9 @@ def star_from_extracts(shop: Shop, calendar: Calendar = DEFAULT_CALENDAR) -> Tab
     return {**build_dimensions(dimension_sources(shop, calendar)), FACT: fact_from_extracts(shop, calendar)}
 
 
-def star_from_cleaned(cleaned: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> Tables:
-    """The dimensions and the fact by table name, from the nine tables of the cleaned layer."""
+def fact_from_cleaned(cleaned: Tables, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The fact from the tables of the cleaned layer."""
     payments = cleaned["payment_d"].selectExpr("payment_id AS order_id", "payment_id", "payment_value")
     lines = cleaned["order_item_d"].select("order_id", "product_id", "seller_id", "quantity")
     orders, hot = cleaned["orders_d"], _hot_orders(cleaned["orders_d"], lines)
-    fact = _build_fact(orders, cleaned["users_d"], lambda own: [own(payments), own(lines)], hot, calendar)
-    return {**build_dimensions(cleaned), FACT: fact}
+    return _build_fact(orders, cleaned["users_d"], lambda own: [own(payments), own(lines)], hot, calendar)

@@ -7,6 +7,7 @@ view behind the plain table names, which does so for SQL readers. Earlier releas
 
 import logging
 import uuid
+from collections import ChainMap
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import integrity
 from tillstar.operators.calendar import calendar_of
-from tillstar.operators.frames import union_all
-from tillstar.operators.star import DATES, FACT, STAR_TABLES, Tables, star_from_cleaned
+from tillstar.operators.frames import LazyTables, union_all
+from tillstar.operators.star import DATES, FACT, STAR_TABLES, Tables, build_dimensions, fact_from_cleaned
 from tillstar.plans.clean_layer import read_clean_layer
+from tillstar.session import run_concurrently
 from tillstar.sources.catalog import MissingTableError, Namespace
 
 VIOLATIONS_TABLE = "star_key_violations"
@@ -38,7 +40,8 @@ class Release:
     def write(cls, star: Tables, namespace: Namespace) -> "Release":
         """Store the tables of a star as a new, unpublished release."""
         release = cls(namespace, f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}")
-        namespace.replace_all({release.stored_name(table): star[table] for table in STAR_TABLES})
+        with namespace.replacing() as write:
+            run_concurrently(namespace.spark, lambda table: write(release.stored_name(table), star[table]), STAR_TABLES)
         return release
 
     @classmethod
@@ -91,7 +94,8 @@ class StarAudit:
 def draft_star(cleaned: Namespace, target: Namespace) -> Release:
     """Build an unpublished release from the stored cleaned layer, whose calendar sets the date keys' range."""
     tables = read_clean_layer(cleaned)
-    return Release.write(star_from_cleaned(tables, calendar_of(tables[DATES])), target)
+    fact = LazyTables({FACT: lambda: fact_from_cleaned(tables, calendar_of(tables[DATES]))})
+    return Release.write(ChainMap(fact, build_dimensions(tables)), target)
 
 
 def publish_if_sound(release: Release) -> StarAudit:
