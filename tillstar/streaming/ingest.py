@@ -14,8 +14,9 @@ from tillstar.streaming.job import StreamJob, append_batch, read_appended
 def staging_ingest(spark: SparkSession, inbox: str, columns: ColumnTypes, folder: str) -> StreamJob:
     """Append the records of each ``*.csv`` file that appears in ``inbox`` exactly once, converted to ``columns``.
 
-    Files must appear whole, by being moved in. Malformed records go to a quarantine table, and so do all
-    records of a file whose header is not the declared one; see ``quarantined_records``.
+    Files must appear whole, by being moved in; a name that starts with a dot or an underscore marks one that is
+    still being written. Malformed records go to a quarantine table, and so do all records of a file whose header
+    is not the declared one; see ``quarantined_records``.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     text = reader.text(inbox, lineSep="\n", pathGlobFilter="*.csv")
