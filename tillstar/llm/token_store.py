@@ -123,7 +123,7 @@ class TokenStore:
             "doc_id long, copy long, shard long, offset long, length long",
         )
         return map_partitions(
-            places.repartition("shard").sortWithinPartitions("shard", "offset"),
+            places.repartition(max(len(self.shards), 1), "shard").sortWithinPartitions("shard", "offset"),
             self._fetch,
             "doc_id long, copy long, start long, n_tokens long, ids binary",
         )
