@@ -42,11 +42,11 @@ def test_fragments_give_the_ids_of_the_whole_text(name, texts):
 
 
 def test_an_unfamiliar_tokenizer_sees_whole_texts_and_a_full_memory_changes_nothing(monkeypatch):
-    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 0)
+    monkeypatch.setattr(tokens, "_REMEMBERED_FRAGMENTS", 2)
     definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text(encoding="utf-8"))
     definition["pre_tokenizer"]["add_prefix_space"] = True
     encoder, tokenizer = Encoder(json.dumps(definition)), Tokenizer.from_str(json.dumps(definition))
-    for text in ["one, two", "three!", "one, two"]:
+    for text in ["one, two", "one, two", "three!", "one, two", "x" * 23 + "a", "x" * 23 + "b"]:
         assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*tokenizer.encode(text).ids, 0]
 
 

@@ -4,20 +4,21 @@ import json
 import os
 import string
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, repeat
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from tillstar.llm.arrays import binary_array, binary_values, bounds_of, ranges
+from tillstar.llm.arrays import binary_array, binary_values, bounds_of, mix, ranges
 from tillstar.llm.tasks import cell_slices
 
-_SLICE_BYTES = 2 << 20
-_REMEMBERED_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 130
+_FRAGMENTS_PER_CALL = 4000
+# About 130 MB when full.
+_REMEMBERED_FRAGMENTS = 2_000_000
+_KEY_BYTES = 24
 
 # Normalizer and pre-tokenizer settings that always end a token at the cuts made below, whatever surrounds them.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -60,7 +61,7 @@ def encoded_slices(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """For a few megabytes of documents at a time: their ``doc_id``, all their ids, and their bounds among those."""
     for batch in batches:
-        for some in cell_slices(batch["text"], _SLICE_BYTES):
+        for some in cell_slices(batch["text"]):
             yield batch["doc_id"][some], *_encoder_for(definition).encode(batch["text"][some], end_id)
 
 
@@ -89,7 +90,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._memory = _Memory()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts, with ``end_id`` after each, and the texts' bounds. A null text is empty."""
@@ -97,10 +98,10 @@ class Encoder:
         data, text_bounds = binary_values(texts)
         cuts = self._cuts(texts, data, text_bounds)
         fragments = binary_array(data, cuts).dictionary_encode()
-        entries = self._entries_for(fragments.dictionary.to_numpy(zero_copy_only=False))[fragments.indices.to_numpy()]
-        lengths = entries & 0xFFFFFFFF
+        encoded, numbers = self._ids_of(fragments.dictionary), fragments.indices.to_numpy()
+        starts, lengths = encoded.offsets.to_numpy().take(numbers), encoded.value_lengths().to_numpy().take(numbers)
         bounds = bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-        ids = np.insert(self._ids[ranges(entries >> 32, lengths)], bounds[1:], end_id)
+        ids = np.insert(encoded.values.to_numpy()[ranges(starts, lengths)], bounds[1:], end_id)
         return ids, bounds + np.arange(len(bounds))
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -121,30 +122,65 @@ class Encoder:
         cut[text_bounds] = True
         return np.flatnonzero(cut)
 
-    def _entries_for(self, fragments: np.ndarray) -> np.ndarray:
-        """For each distinct fragment, where its ids start in the memory (high half) and their number (low half)."""
-        if self._used_bytes > _REMEMBERED_BYTES:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, fragments, repeat(-1)), np.int64, len(fragments))
-        unknown = np.flatnonzero(entries < 0)
-        for start in range(0, len(unknown), 20_000):
-            some = unknown[start : start + 20_000]
-            entries[some] = self._learn(fragments[some].tolist())
-        return entries
-
-    def _learn(self, fragments: list[bytes]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(
-            [fragment.decode(errors="replace") for fragment in fragments], add_special_tokens=False
-        )
-        ids = [encoding.ids for encoding in encodings]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        entries = (len(self._ids) + bounds_of(lengths)[:-1]) << 32 | lengths
-        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(ids), "<u4")])
-        self._entries.update(zip(fragments, entries.tolist()))
-        self._used_bytes += sum(map(len, fragments)) + 4 * int(lengths.sum()) + _BYTES_PER_ENTRY * len(fragments)
-        return entries
-
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids = np.empty(0, "<u4")
-        self._used_bytes = 0
+    def _ids_of(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of each distinct fragment, from memory where possible."""
+        if self._memory.is_full:
+            self._memory = _Memory()
+        keys = _Memory.keys_of(fragments)
+        known, remembered = self._memory.recall(keys)
+        unknown, parts = np.flatnonzero(~known), [remembered]
+        for start in range(0, len(unknown), _FRAGMENTS_PER_CALL):
+            some = unknown[start : start + _FRAGMENTS_PER_CALL]
+            texts = [fragment.decode(errors="replace") for fragment in fragments.take(some).to_numpy(False)]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], remembered.type))
+            self._memory.store(keys[some], parts[-1])
+        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([np.flatnonzero(known), unknown])))
+
+
+class _Memory:
+    """The ids of short fragments, in flat arrays of fixed size: a third of what a dictionary would take.
+
+    A key is the fragment's own bytes and length. Its hash picks one slot, which names the last row stored there.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(4 * _REMEMBERED_FRAGMENTS, np.int32)
+        self._keys = np.zeros((_REMEMBERED_FRAGMENTS, _KEY_BYTES // 8), np.uint64)
+        self._bounds = np.zeros(_REMEMBERED_FRAGMENTS + 1, np.int32)
+        self._ids = np.zeros(6 * _REMEMBERED_FRAGMENTS, np.uint32)
+        # Row 0, where unused slots point, is the empty fragment.
+        self._rows, self.is_full = 1, False
+
+    @staticmethod
+    def keys_of(fragments: pa.Array) -> np.ndarray:
+        data, bounds = binary_values(fragments)
+        lengths = np.minimum(np.diff(bounds), _KEY_BYTES)
+        keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[bounds[:-1]]
+        keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+        keys[:, -1] = lengths
+        return keys.view(np.uint64)
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        return (reduce(lambda mixed, part: mix(mixed + part), keys.T, 0) % len(self._slots)).view(np.int64)
+
+    def recall(self, keys: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Which keys are known, and the ids of those."""
+        rows = self._slots[self._slots_of(keys)]
+        known = (self._keys.take(rows, axis=0) == keys).all(axis=1)
+        starts = self._bounds[rows[known]]
+        lengths = self._bounds[rows[known] + 1] - starts
+        return known, pa.ListArray.from_arrays(bounds_of(lengths), self._ids[ranges(starts, lengths)])
+
+    def store(self, keys: np.ndarray, ids: pa.ListArray) -> None:
+        """Remember the fragments that their keys hold whole, if there is room."""
+        whole = keys.view(np.uint8)[:, -1] < _KEY_BYTES
+        keys, ids = keys[whole], ids.filter(whole)
+        first, end = self._rows, self._rows + len(keys)
+        bounds = self._bounds[first] + bounds_of(ids.value_lengths().to_numpy())
+        if end > len(self._keys) or bounds[-1] > len(self._ids):
+            self.is_full = True
+            return
+        self._keys[first:end], self._bounds[first : end + 1], self._rows = keys, bounds, end
+        self._ids[bounds[0] : bounds[-1]] = ids.flatten().to_numpy()
+        self._slots[self._slots_of(keys)] = np.arange(first, end)
