@@ -27,6 +27,7 @@ from tillstar.operators.joins import skew_join
 from tillstar.sources.scratch import materialize
 
 _DOCUMENTS_PER_BLOCK = 1500
+_FEW_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
@@ -169,13 +170,18 @@ def _meetings(unsettled: DataFrame, percent: int) -> DataFrame:
 def _remaining_links(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between groups, found by verifying each block of a meeting's guests against its other blocks.
 
-    Guests fill the first blocks and the host's own members the later ones, which need not meet each other.
+    Guests fill the first blocks and the host's own members the later ones, which need not meet each other. A few
+    guests are cheap to copy, so their host is cut into blocks as small as theirs and spread over that many tasks.
     """
     meetings = _meetings(unsettled, similarity.percent)
-    share = f"greatest(size / {similarity.shingles_per_block}, 1 / {_DOCUMENTS_PER_BLOCK})"
+    load = F.greatest("size", F.lit(similarity.shingles_per_block // _DOCUMENTS_PER_BLOCK))
+    guest_blocks, host_blocks = (
+        F.ceil(F.sum(F.when(side, load)) / similarity.shingles_per_block)
+        for side in (F.col("is_guest"), ~F.col("is_guest"))
+    )
+    as_small_as_guests = F.expr(f"count_if(NOT is_guest) DIV greatest(count_if(is_guest), {_FEW_DOCUMENTS})")
     counts = meetings.groupBy("host").agg(
-        F.expr(f"ceil(sum(if(is_guest, ceil(1e6 * {share}), 0)) / 1e6) AS guest_blocks"),
-        F.expr(f"ceil(sum(if(is_guest, 0, ceil(1e6 * {share}))) / 1e6) AS host_blocks"),
+        guest_blocks.alias("guest_blocks"), F.greatest(host_blocks, as_small_as_guests).alias("host_blocks")
     )
     block = "if(is_guest, pmod(xxhash64(doc_id), guest_blocks), guest_blocks + pmod(xxhash64(doc_id), host_blocks))"
     seats = skew_join(meetings, counts, "host").selectExpr(
