@@ -25,6 +25,7 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
 SLICE_BYTES = 1 << 20
 _BYTES_PER_ROW = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts: WeakSet = WeakSet()
 
 
@@ -63,7 +64,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Turn each partition's batches into any number of results."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +91,7 @@ def map_slices(
 
 def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each group into a result. A group is held in memory, so the keys must bound its size."""
-    _supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def on_group(group: pa.Table) -> pa.Table:
@@ -101,7 +102,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Tabl
 
 def of_text(spark: SparkSession, function: Callable[[pa.Array], Columns], schema: str) -> Column:
     """A struct column computed from ``text``, with null read as empty. No other column leaves the JVM."""
-    _supply_library(spark)
+    _prepare(spark)
     fields = _arrow_schema(schema)
 
     def on_texts(texts: pa.Array) -> pa.Array:
@@ -125,10 +126,17 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
-def _supply_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application, through the shared folder."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for task code. Unless it has a limit of its own, its Arrow batches are kept small."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on the executors, through the shared folder."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("tillstar", resources.files("tillstar"))]
@@ -142,4 +150,3 @@ def _supply_library(spark: SparkSession) -> None:
     folder = Folder(spark, parent)
     folder.write_bytes(f"{name}.zip", content.getvalue())
     spark.sparkContext.addPyFile(f"{folder.absolute()}/{name}.zip")
-    _supplied_contexts.add(spark.sparkContext)
