@@ -31,14 +31,14 @@ def pack_documents(
     as a stream. Sequence ids are unique and reproducible, but leave gaps. Every row is a document, whether its id
     is null or repeated, and a null text is empty.
     """
-    docs = documents(docs)
+    spark, docs = docs.sparkSession, documents(docs)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     dtype, groups = id_type(definition, end_id), max(1, math.ceil(docs.count() / documents_per_group))
-    cut = partial(_cut, docs.sparkSession.sparkContext.broadcast(definition), end_id, window, dtype)
+    cut = partial(_cut, spark.sparkContext.broadcast(definition), end_id, window, dtype)
     pieces = (
         map_partitions(docs, cut, _PIECE)
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
-        .repartition("group")
+        .withColumn("group", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)).cast("int"))
+        .repartitionById(min(groups, int(spark.conf.get("spark.sql.shuffle.partitions"))), "group")
         .sortWithinPartitions("group", F.desc("length"), "doc_id", "start", "doc_tokens", "ids")
     )
     return map_partitions(pieces, partial(_place, window, groups, dtype), f"{_PIECE}, sequence_id long, offset long")
