@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,7 +60,8 @@ def run_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
     """Call ``job`` for every item at once, so that small tables fill the cores that large ones leave idle.
 
     Results come in the order of ``items``. A failure is raised after the running jobs have ended.
+    Each job sees the caller's context variables, and so works within its scratch scope.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
