@@ -22,6 +22,13 @@ def latest_order_rows(updates: DataFrame) -> DataFrame:
     return latest.select("order_id", "latest.*").select(*ORDER_COLUMNS, "update_id", "updated_at")
 
 
+def orders_after(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every order once: as its last update left it, or as extracted if it has none."""
+    changed = latest_order_rows(updates).select(*ORDER_COLUMNS)
+    extracted = orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
+    return extracted.join(changed, "order_id", "left_anti").unionByName(changed)
+
+
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per run of equal statuses of an order, valid from its first update until the next run's."""
     messages = updates.select("order_id", *_EFFECT_ORDER, "order_status").distinct()
