@@ -1,23 +1,37 @@
-"""Move whole tables to and from a relational database over JDBC, in parallel."""
+"""Move whole tables to and from a relational database over JDBC, in parallel.
 
+Table and schema names go into SQL as they are given, so the database folds their case as usual. Column names
+are quoted and keep theirs.
+"""
+
+import math
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from tillstar.functions.text import quoted
+from tillstar.operators.frames import union_all
+from tillstar.operators.integrity import Link
 from tillstar.session import runs_in_one_process
-from tillstar.sources.catalog import SchemaMismatchError
+from tillstar.sources.catalog import MissingTableError, SchemaMismatchError
 
 SETTINGS_PREFIX = "spark.tillstar.jdbc."
 # Written on request to divide later reads evenly. Upper case needs no quoting in most databases.
 SLICE_COLUMN = "LOAD_SLICE"
 _SLICE_VALUES = 1024
-_KEY_TEXT = "VARCHAR(255)"
+_MIN_KEY_WIDTH = 255
+# SQL for a small whole number from a cell of each type. A row's sum of them chooses its slice.
+_SLICE_TERMS = {
+    "string": "LENGTH({})",
+    "bigint": "MOD({}, 997)",
+    "int": "MOD({}, 997)",
+    "timestamp_ntz": "{{fn MINUTE({})}}",
+}
 
 
 class IncompleteWriteError(RuntimeError):
@@ -48,101 +62,201 @@ class Database:
             options["url"] = f"jdbc:derby:memory:tillstar_{uuid.uuid4().hex};create=true"
         return cls(spark, options)
 
-    def replace_table(
+    def ensure_schema(self, schema: str) -> None:
+        """Create a schema if it is absent."""
+        with self._connect() as connection:
+            name = _as_stored(connection.getMetaData(), schema)
+            exists = self._dialect.schemasExists(connection, self._jdbc_options(), name)
+        if not exists:
+            self._execute(f"CREATE SCHEMA {schema}")
+
+    def has_table(self, table: str) -> bool:
+        """Whether the database has a table of this name."""
+        with self._connect() as connection:
+            return self._jdbc.JdbcUtils.tableExists(connection, self._jdbc_options(table))
+
+    def replace_table(self, table: str, rows: DataFrame, *, sliced: bool = False) -> None:
+        """Recreate a table from ``rows``, once all of them have arrived.
+
+        A ``sliced`` table gets an indexed ``SLICE_COLUMN`` too, so that each slice of a scan reads only its own rows.
+        """
+        self.replace_tables({table: _with_slice_column(rows) if sliced else rows})
+        if sliced:
+            self._execute(f"CREATE INDEX {table.rpartition('.')[2]}_slices ON {table} ({self._quoted(SLICE_COLUMN)})")
+
+    def replace_tables(
         self,
-        table: str,
-        rows: DataFrame,
-        *,
-        primary_key: Sequence[str] = (),
-        foreign_keys: Collection[str] = (),
-        sliced: bool = False,
+        tables: Mapping[str, DataFrame],
+        primary_keys: Mapping[str, Sequence[str]] | None = None,
+        links: Sequence[Link] = (),
     ) -> None:
-        """Recreate a table from ``rows``, once all of them have arrived, and declare its text or number key if given.
+        """Recreate tables with their primary keys and the foreign keys among them, once all rows have arrived.
 
-        Text columns among ``foreign_keys`` get a type that ``add_foreign_key`` can work on. A ``sliced`` table gets an
-        indexed ``SLICE_COLUMN`` too, for rows that have no evenly spread number of their own to be scanned by.
+        The switch is one transaction. Where the database can roll back a change of schema, as Derby and
+        PostgreSQL can and MySQL cannot, a key that it refuses leaves all earlier tables in place too.
         """
+        primary_keys = primary_keys or {}
+        required = {(table, column) for table, key in primary_keys.items() for column in key}
+        keys = required | {(link.table, link.column) for link in links}
+        text_keys = [(table, column) for table, column in keys if (column, "string") in tables[table].dtypes]
+        key_text = f"VARCHAR({_key_width(tables, text_keys)})"
 
-        def recreate(empty: DataFrame) -> None:
-            # A literal cannot be null, so Spark declares its column NOT NULL.
-            empty = empty.withColumns({name: F.lit(0).cast(empty.schema[name].dataType) for name in primary_key})
-            keys = [name for name, kind in empty.dtypes if kind == "string" and name in (*primary_key, *foreign_keys)]
-            types = {"createTableColumnTypes": ", ".join(f"{quoted(key)} {_KEY_TEXT}" for key in keys)} if keys else {}
-            self._writer(empty, table).options(**types).mode("overwrite").save()
+        def definition(table: str, field: StructField) -> str:
+            kind = key_text if (table, field.name) in text_keys else self._column_type(field)
+            return f"{self._quoted(field.name)} {kind}{' NOT NULL' if (table, field.name) in required else ''}"
 
-        self._insert(table, rows, sliced, recreate)
-        if primary_key:
-            self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({', '.join(map(self._quoted, primary_key))})")
-        if sliced:
-            self._execute(f"CREATE INDEX {table.rpartition('.')[2]}_slices ON {table} ({self._quoted(SLICE_COLUMN)})")
+        # A table cannot be dropped while another one refers to it.
+        referring_first = dict.fromkeys([*(link.table for link in links), *tables])
+        statements = [f"DROP TABLE {table}" for table in referring_first if self.has_table(table)]
+        with ExitStack() as loads:
+            for table, rows in tables.items():
+                statements.append(f"CREATE TABLE {table} ({', '.join(definition(table, f) for f in rows.schema)})")
+                statements.append(loads.enter_context(self._loaded(table, rows)))
+            for table, key in primary_keys.items():
+                statements.append(f"ALTER TABLE {table} ADD PRIMARY KEY ({self._quoted(*key)})")
+            for table, column, target, target_column in links:
+                reference = f"REFERENCES {target} ({self._quoted(target_column)})"
+                statements.append(f"ALTER TABLE {table} ADD FOREIGN KEY ({self._quoted(column)}) {reference}")
+            self._execute(*statements)
 
     def append_table(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table, matching columns by name; a batch with an unknown column is refused."""
-        columns = self._reader(dbtable=table).load().columns
+        """Add all rows or none to a table, matching columns by name; a batch with an unknown column is refused."""
+        columns = self._schema(table).names
         if unknown := [name for name in rows.columns if name not in columns]:
             raise SchemaMismatchError(f"{table} has no column {', '.join(unknown)}")
-        self._insert(table, rows, SLICE_COLUMN in columns)
-
-    def add_foreign_key(self, table: str, column: str, target: str, target_column: str) -> None:
-        """Declare a foreign key, which the database then checks."""
-        reference = f"REFERENCES {target} ({self._quoted(target_column)})"
-        self._execute(f"ALTER TABLE {table} ADD FOREIGN KEY ({self._quoted(column)}) {reference}")
+        with self._loaded(table, _with_slice_column(rows) if SLICE_COLUMN in columns else rows) as insert:
+            self._execute(insert)
 
-    def _insert(self, table: str, rows: DataFrame, sliced: bool, prepare: Callable | None = None) -> None:
-        """Send rows to a table of their own, ``prepare`` the real one for their columns, and fill it in one step.
+    @contextmanager
+    def _loaded(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """Keep rows in a table of their own for a block, and give the statement that copies them into ``table``.
 
         Each task commits by itself, and one that is retried after its commit sends its rows twice. Counting them
         on the way keeps both doubled and missing rows out of ``table``.
         """
-        load, expected, rows = f"{table}_{uuid.uuid4().hex[:12]}", rows.count(), rows.repartition(self.connections)
-        if sliced:
-            rows = rows.selectExpr("*", f"int(monotonically_increasing_id() % {_SLICE_VALUES}) AS {SLICE_COLUMN}")
-        self._writer(rows.limit(0), load).save()
+        load, expected = f"{table}_{uuid.uuid4().hex[:12]}", rows.count()
+        definitions = ", ".join(f"{self._quoted(field.name)} {self._column_type(field)}" for field in rows.schema)
+        self._execute(f"CREATE TABLE {load} ({definitions})")
         try:
-            self._writer(rows, load).mode("append").save()
-            stored = self._reader(query=f"SELECT COUNT(*) AS n FROM {load}").load().first()[0]
-            if stored != expected:
+            if tasks := min(self.connections, math.ceil(expected / int(self._options["batchsize"]))):
+                writer = rows.repartition(tasks).write.format("jdbc").options(**self._options, dbtable=load)
+                writer.mode("append").save()
+            with self._connect() as connection:
+                [(stored,)] = _records(connection.createStatement().executeQuery(f"SELECT COUNT(*) n FROM {load}"), "n")
+            if int(stored) != expected:
                 raise IncompleteWriteError(f"{stored} rows instead of {expected} arrived for {table}; write it again")
-            if prepare:
-                prepare(rows.limit(0))
-            columns = ", ".join(map(self._quoted, rows.columns))
-            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}")
+            columns = self._quoted(*rows.columns)
+            yield f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}"
         finally:
             self._execute(f"DROP TABLE {load}")
 
-    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
-        return rows.write.format("jdbc").options(**self._options, dbtable=table)
-
-    @cached_property
-    def _dialect(self) -> Any:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
-
-    def _quoted(self, column: str) -> str:
-        return self._dialect.quoteIdentifier(column)
+    def scan_table(self, table: str, slice_by: str | None = None) -> DataFrame:
+        """Read a whole table in slices, one per connection. Every row is read once, nulls or not.
 
-    def _execute(self, statement: str) -> None:
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self._options, "query": statement})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
-            connection.createStatement().executeUpdate(statement)
-
-    def scan_table(self, table: str, slice_by: str = SLICE_COLUMN) -> DataFrame:
-        """Read a whole table in ranges of the integer or date column ``slice_by``.
-
-        The first and last range are open-ended and the first takes the nulls, so every row is read once.
+        Slices are ranges of the integer or date column ``slice_by``, which should have an index, or else of
+        ``SLICE_COLUMN``. In a table with neither, the database works out each row's slice from all of its cells.
         """
-        if slice_by == SLICE_COLUMN:
-            low, high = 0, _SLICE_VALUES
-        else:
+        schema = self._schema(table)
+        if slice_by not in (None, SLICE_COLUMN):
             bounds = f"SELECT MIN({slice_by}) AS low, MAX({slice_by}) AS high FROM {table}"
             low, high = self._reader(query=bounds).load().first()
+        elif SLICE_COLUMN in schema.names:
+            slice_by, low, high = SLICE_COLUMN, 0, _SLICE_VALUES
+        else:
+            low = high = None
         if low is None:
-            return self._reader(dbtable=table).load().drop(SLICE_COLUMN)
+            return self._scan_by_content(table, schema).drop(SLICE_COLUMN)
         reader = self._reader(
             dbtable=table, partitionColumn=slice_by, lowerBound=low, upperBound=high, numPartitions=self.connections
         )
         return reader.load().drop(SLICE_COLUMN)
 
+    def _scan_by_content(self, table: str, schema: StructType) -> DataFrame:
+        terms = [
+            f"COALESCE({term.format(self._quoted(field.name))}, 0)"
+            for field in schema
+            if (term := _SLICE_TERMS.get(field.dataType.simpleString()))
+        ]
+        slices = [f"MOD(ABS({' + '.join(terms) or 0}), {self.connections}) = {n}" for n in range(self.connections)]
+        return self._reader().jdbc(self._options["url"], table, predicates=slices)
+
+    def declared_keys(self, table: str) -> tuple[list[str], list[Link]]:
+        """A table's primary key columns and its foreign keys, as the database reports them; targets in lower case."""
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            schema, _, name = _as_stored(catalog, table).rpartition(".")
+            if catalog.supportsSchemasInTableDefinitions():
+                place = connection.getCatalog(), schema or connection.getSchema(), name
+            else:
+                place = schema or connection.getCatalog(), None, name
+            primary = _records(catalog.getPrimaryKeys(*place), "COLUMN_NAME")
+            foreign = _records(catalog.getImportedKeys(*place), "FKCOLUMN_NAME", "PKTABLE_NAME", "PKCOLUMN_NAME")
+        links = [Link(table, column, target.lower(), target_column) for column, target, target_column in foreign]
+        return [column for (column,) in primary], links
+
+    def _schema(self, table: str) -> StructType:
+        if not self.has_table(table):
+            raise MissingTableError(f"the database has no table {table}")
+        return self._reader(dbtable=table).load().schema
+
     def _reader(self, **options: object) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{**self._options, **options})
+
+    @cached_property
+    def _jdbc(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+
+    @cached_property
+    def _dialect(self) -> Any:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self._options["url"])
+
+    def _quoted(self, *columns: str) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, columns))
+
+    def _column_type(self, field: StructField) -> str:
+        data_type = self.spark._jsparkSession.parseDataType(field.dataType.json())
+        return self._jdbc.JdbcUtils.getJdbcType(data_type, self._dialect).databaseTypeDefinition()
+
+    def _jdbc_options(self, table: str = "unused") -> Any:
+        settings = self.spark._jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
+        return self._jdbc.JdbcOptionsInWrite(settings)
+
+    def _connect(self) -> closing:
+        return closing(self._dialect.createConnectionFactory(self._jdbc_options()).apply(-1))
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _with_slice_column(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"int(pmod(xxhash64(*), {_SLICE_VALUES})) AS {SLICE_COLUMN}")
+
+
+def _key_width(tables: Mapping[str, DataFrame], text_keys: Sequence[tuple[str, str]]) -> int:
+    """One width that holds every text key uncut. Databases index only text of a declared width."""
+    if not text_keys:
+        return _MIN_KEY_WIDTH
+    widths = union_all(tables[table].selectExpr(f"octet_length({quoted(key)}) AS width") for table, key in text_keys)
+    return widths.selectExpr(f"greatest(max(width), {_MIN_KEY_WIDTH})").first()[0]
+
+
+def _as_stored(catalog: Any, name: str) -> str:
+    """An unquoted name in the case that the database's catalog gives it."""
+    if catalog.storesUpperCaseIdentifiers():
+        return name.upper()
+    return name.lower() if catalog.storesLowerCaseIdentifiers() else name
+
+
+def _records(results: Any, *columns: str) -> list[tuple[str, ...]]:
+    """Some columns of a small JDBC result, as text."""
+    with closing(results):
+        return [tuple(results.getString(column) for column in columns) for _ in iter(results.next, False)]
