@@ -11,15 +11,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.functions.dates import DEFAULT_CALENDAR, Calendar
+from tillstar.operators.calendar import calendar_of
+from tillstar.operators.changes import orders_after
+from tillstar.operators.star import DATES
 from tillstar.plans.api_export import describe_exports, export_replies
 from tillstar.plans.change_feed import LiveTables, apply_change_feed
 from tillstar.plans.clean_layer import build_clean_layer, describe_clean_layer, staged_shop
 from tillstar.plans.dashboard import refresh_dashboard
-from tillstar.plans.database_copy import export_star, export_tables, import_staging
+from tillstar.plans.database_copy import describe_keys, export_star, export_tables, import_staging
+from tillstar.plans.database_layers import DatabaseLayers
+from tillstar.plans.date_recovery import COMMON_SPELLINGS, recover_dates
 from tillstar.plans.refresh import LAYERS, Warehouse, refresh_warehouse
+from tillstar.plans.release_diff import CHANGES_TABLE, propose_release
 from tillstar.plans.sql_script import run_script, standard_script
 from tillstar.plans.staging_load import describe_load, load_csv_folder
 from tillstar.plans.star_build import Release, build_star
+from tillstar.reports.facts import StarFacts
+from tillstar.reports.months import compare_with_month
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import build_session, session_settings
 from tillstar.sources.catalog import MissingTableError, Namespace, SchemaMismatchError
@@ -84,6 +92,12 @@ class _Commands:
         job.start(self.options.every).awaitTermination()
         logger.info("the tables in %s are up to date", job.folder)
 
+    def _deliver(self, rows: DataFrame) -> None:
+        if self.options.output:
+            rows.write.parquet(self.options.output)
+        else:
+            _show(rows)
+
     def load(self) -> None:
         """Load every CSV file of a folder into its own staging table, inferring column types."""
         staging = self._namespace("staging")
@@ -92,6 +106,11 @@ class _Commands:
         )
         _show(describe_load(staging, columns))
 
+    def recover_dates(self) -> None:
+        """Store a table in staging with its dates parsed from a list of spellings, and report which it holds."""
+        rows, spellings = self.spark.read.parquet(self.options.rows), self.options.date_format or COMMON_SPELLINGS
+        _show(recover_dates(rows, self.options.columns, self._namespace("staging"), self.options.table, spellings))
+
     def clean(self) -> None:
         """Rebuild the cleaned layer from staging."""
         cleaned = self._namespace("cleaned")
@@ -111,6 +130,22 @@ class _Commands:
         _show(result.describe())
         return 0 if result.audit.passed else STAR_NOT_PUBLISHED
 
+    def propose(self) -> int:
+        """Rebuild the star from staging, list the orders that change, and publish it if its keys hold."""
+        shop, star = staged_shop(self._namespace("staging")), self._namespace("star")
+        if self.options.updates:
+            updates = self.spark.read.parquet(self.options.updates)
+            shop = shop.with_tables(order_dataset=orders_after(shop.orders, updates))
+        audit = propose_release(shop, star)
+        _show(star.read(CHANGES_TABLE))
+        return 0 if audit.passed else STAR_NOT_PUBLISHED
+
+    def compare_months(self) -> None:
+        """Compare every month of the published star with a named one, by state, category and payment method."""
+        star = Release.published(self._namespace("star")).tables()
+        compared = compare_with_month(StarFacts(star), self.options.month, calendar_of(star[DATES]))
+        self._deliver(compared.orderBy("YearMonth", "dimension", "member"))
+
     def sql(self) -> None:
         """Run a SQL script on the published star and store each result."""
         script = Path(self.options.script).read_text(encoding="utf-8") if self.options.script else standard_script()
@@ -136,9 +171,21 @@ class _Commands:
         """Copy tables of a relational database into staging."""
         import_staging(self._database(), dict(self.options.tables), self._namespace("staging"))
 
-    def to_database(self) -> None:
-        """Copy the published star, with its keys, into a relational database."""
-        export_star(self._namespace("star"), self._database())
+    def to_database(self) -> int:
+        """Copy the published star, with its keys, into a relational database, unless a key is violated."""
+        database = self._database()
+        if not export_star(self._namespace("star"), database):
+            return STAR_NOT_PUBLISHED
+        _show(describe_keys(database))
+        return 0
+
+    def database_layers(self) -> None:
+        """Rebuild the cleaned schema of a relational database from its staging schema, after loading that if asked."""
+        layers = DatabaseLayers(self._database(), self.options.staging, self.options.cleaned)
+        if self.options.data:
+            layers.load(Shop.from_folder(self.spark, self.options.data), self.options.batches)
+        layers.clean(self._calendar())
+        self._deliver(layers.describe())
 
     def tables_to_database(self) -> None:
         """Copy staging or cleaned tables into a relational database."""
@@ -170,11 +217,7 @@ class _Commands:
 
     def query(self) -> None:
         """Run one named query on a folder of Parquet extracts."""
-        rows = folder_queries()[self.options.name](self.spark, self.options.data)
-        if self.options.output:
-            rows.write.parquet(self.options.output)
-        else:
-            _show(rows)
+        self._deliver(folder_queries()[self.options.name](self.spark, self.options.data))
 
     def queries(self) -> None:
         """List the named queries."""
@@ -216,9 +259,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command(_Commands.load, ["staging"], folder="landing folder")
     load.add_argument("--file", action="append", help="load only this file, or this export made of parts")
     load.add_argument("--date-format", action="append", default=[], help="a further spelling, such as MM/dd/yyyy")
+    recovery = command(_Commands.recover_dates, ["staging"], rows="Parquet table", table="name to store it under")
+    recovery.add_argument("columns", nargs="+", help="text columns that hold dates")
+    recovery.add_argument("--date-format", action="append", help="a spelling, tried in order (default: seven common)")
     clean = command(_Commands.clean, ["staging", "cleaned"])
     command(_Commands.star, ["cleaned", "star"])
     refresh = command(_Commands.refresh, LAYERS, folder="landing folder")
+    proposal = command(_Commands.propose, ["staging", "star"])
+    proposal.add_argument("--updates", help="Parquet table of order updates to merge in first")
+    months = command(_Commands.compare_months, ["star"], month="the month to compare with, as yyyy-MM")
     sql = command(_Commands.sql, ["star", "reports"])
     sql.add_argument("--script", help="default: the twelve standard reports")
     sql.add_argument("--mysql", action="store_true", help="compare text and read time keys as MySQL does")
@@ -228,6 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     importing = command(_Commands.from_database, ["staging"], url=url)
     importing.add_argument("tables", type=_key_and_value, nargs="+", metavar="TABLE=SLICE_COLUMN")
     command(_Commands.to_database, ["star"], url=url)
+    layers = command(_Commands.database_layers, ["staging", "cleaned"], url=url)
+    layers.add_argument("--data", help=f"{extracts} that replace the staging tables first")
+    layers.add_argument("--batches", type=int, default=2, help="transactions per loaded table (default: %(default)s)")
     exporting = command(_Commands.tables_to_database, url=url, namespace="namespace that holds the tables")
     exporting.add_argument("tables", nargs="+")
     exporting.add_argument("--append", action="store_true", help="add to the database's tables, not replace them")
@@ -241,9 +293,10 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_Commands.query)
     query.add_argument("name", choices=folder_queries(), metavar="name", help="see the queries command")
     query.add_argument("data", help=extracts)
-    query.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     command(_Commands.queries)
-    for subparser in (clean, refresh):
+    for subparser in (months, layers, query):
+        subparser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    for subparser in (clean, refresh, layers):
         subparser.add_argument("--first-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.first_day)
         subparser.add_argument("--last-day", type=date.fromisoformat, default=DEFAULT_CALENDAR.last_day)
     for subparser in (arriving, stream):

@@ -4,11 +4,12 @@ Every call stores its tables in a new place in the shared working space and retu
 summary of it. To choose where the tables go, call the jobs themselves or use the command line.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.operators.changes import latest_order_rows
+from tillstar.operators.changes import latest_order_rows, orders_after
 from tillstar.operators.frames import union_all
 from tillstar.operators.integrity import STAGING_PRIMARY_KEYS, STAR_PRIMARY_KEYS
 from tillstar.operators.star import FACT, build_dimensions, dimension_sources, fact_from_extracts, star_from_extracts
@@ -16,12 +17,17 @@ from tillstar.plans import merges
 from tillstar.plans.api_export import describe_exports, export_replies
 from tillstar.plans.clean_layer import build_clean_layer, describe_clean_layer
 from tillstar.plans.dashboard import plotted_points, refresh_dashboard
+from tillstar.plans.database_copy import describe_keys, export_star
+from tillstar.plans.database_layers import DatabaseLayers
+from tillstar.plans.date_recovery import COMMON_SPELLINGS, recover_dates
 from tillstar.plans.key_audits import audit_foreign_keys, audit_primary_keys
 from tillstar.plans.refresh import RefreshRun, Warehouse, refresh_warehouse
+from tillstar.plans.release_diff import CHANGES_TABLE, propose_release
 from tillstar.plans.sql_script import run_script, standard_script
 from tillstar.plans.star_build import Release, build_star
-from tillstar.schemas import ORDER_COLUMNS, STAGING_SCHEMAS
+from tillstar.schemas import STAGING_SCHEMAS
 from tillstar.sources.catalog import Namespace
+from tillstar.sources.database import Database
 from tillstar.sources.keyed import KeyedTable
 from tillstar.sources.scratch import materialize, work_folder
 from tillstar.sources.shop import Shop
@@ -41,6 +47,7 @@ _REPORT_MEASURES = {
     "payment_by_category": "TotalOrders",
     "top_states": "PurchaseFrequency",
 }
+_EXPORT_DATE_COLUMNS = ("order_date", "delivered_date", "estimated_time_delivery", "pickup_limit_date")
 
 
 def _warehouse_on(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -71,6 +78,37 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star(warehouse.cleaned).describe()
 
 
+def star_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, propose a release with the change feed merged in, and return the orders that it changes."""
+    shop = Shop.from_folder(spark, data_dir)
+    star = _unaudited_star(shop)
+    propose_release(shop.with_tables(order_dataset=orders_after(shop.orders, shop.order_updates)), star)
+    return star.read(CHANGES_TABLE)
+
+
+def database_layers_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extracts into the configured database, clean them from there, and report on every stored column."""
+    layers = DatabaseLayers(Database.from_settings(spark))
+    layers.load(Shop.from_folder(spark, data_dir))
+    layers.clean()
+    return layers.describe()
+
+
+def database_star_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the star to the configured database, and return the keys that this enforces; none if one is violated."""
+    database = Database.from_settings(spark)
+    copied = export_star(_unaudited_star(Shop.from_folder(spark, data_dir)), database)
+    return describe_keys(database) if copied else describe_keys(database, tables=())
+
+
+def date_spelling_recovery(
+    spark: SparkSession, data_dir: str, spellings: Sequence[str] = COMMON_SPELLINGS
+) -> DataFrame:
+    """Store the order export with its dates parsed from several spellings, and report which each column holds."""
+    export = Shop.from_folder(spark, data_dir).order_export
+    return recover_dates(export, _EXPORT_DATE_COLUMNS, Namespace.fresh(spark, "staging"), "order_export", spellings)
+
+
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: abandon a refresh before it publishes, run it again, and report which run built what."""
     warehouse = _warehouse_on(spark, data_dir)
@@ -116,9 +154,7 @@ def primary_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the fact's 15 foreign keys would hold with the change feed's orders merged in."""
     shop = Shop.from_folder(spark, data_dir)
-    changed = latest_order_rows(shop.order_updates).select(*ORDER_COLUMNS)
-    unchanged = shop.orders.dropDuplicates(["order_id"]).join(changed, "order_id", "left_anti")
-    star = star_from_extracts(shop.with_tables(order_dataset=unchanged.unionByName(changed)))
+    star = star_from_extracts(shop.with_tables(order_dataset=orders_after(shop.orders, shop.order_updates)))
     return audit_foreign_keys({**star, FACT: materialize(star[FACT])}, Namespace.fresh(spark, "audit"))
 
 

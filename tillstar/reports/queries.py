@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.reports import panels
 from tillstar.reports.facts import ExtractFacts
+from tillstar.reports.months import compare_with_month
 from tillstar.sources.shop import Shop
 
 
@@ -51,6 +52,11 @@ def peak_month(spark: SparkSession, data_dir: str, month: str | None = None) ->
     return panels.peak_month(_facts(spark, data_dir), month)
 
 
+def named_month_comparison(spark: SparkSession, data_dir: str, month: str = "2017-11") -> DataFrame:
+    """Every month beside a named one, in total and by buyer state, product category and payment method."""
+    return compare_with_month(_facts(spark, data_dir), month)
+
+
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per hour of the day."""
     return panels.orders_by_hour(_facts(spark, data_dir))
