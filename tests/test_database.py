@@ -26,13 +26,23 @@ def database(spark, url):
     return Database(spark, {"url": url}, connections=3)
 
 
+def slice_sizes(scanned):
+    return [size for _, size in rows_of(scanned.selectExpr("spark_partition_id() AS slice").groupBy("slice").count())]
+
+
 def test_a_table_without_a_slice_column_is_read_once_in_even_slices(spark, database):
     rows = spark.range(-150, 150).selectExpr("nullif(id, 0) AS n", "if(id % 7 = 0, NULL, 'x ') AS label")
     database.replace_table("t", rows)
     scanned = database.scan_table("t")
     assert rows_of(scanned) == rows_of(rows)
-    sizes = rows_of(scanned.selectExpr("spark_partition_id() AS slice").groupBy("slice").count(), "count")
-    assert len(sizes) == 3 and min(sizes) > (70,)
+    sizes = slice_sizes(scanned)
+    assert len(sizes) == 3 and min(sizes) > 70
+
+
+def test_a_slice_column_spreads_the_copies_of_one_row(spark, database):
+    database.replace_table("t", spark.range(1024).selectExpr("'same' AS label"), sliced=True)
+    sizes = slice_sizes(database.scan_table("t"))
+    assert len(sizes) == 3 and min(sizes) > 300 and sum(sizes) == 1024
 
 
 def test_a_key_that_the_database_refuses_leaves_all_earlier_tables(spark, database):

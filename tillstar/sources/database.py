@@ -139,8 +139,8 @@ class Database:
         self._execute(f"CREATE TABLE {load} ({definitions})")
         try:
             if tasks := min(self.connections, math.ceil(expected / int(self._options["batchsize"]))):
-                writer = rows.repartition(tasks).write.format("jdbc").options(**self._options, dbtable=load)
-                writer.mode("append").save()
+                writer = _dealt_into_slices(rows.repartition(tasks)).write.format("jdbc")
+                writer.options(**self._options, dbtable=load).mode("append").save()
             with self._connect() as connection:
                 [(stored,)] = _records(connection.createStatement().executeQuery(f"SELECT COUNT(*) n FROM {load}"), "n")
             if int(stored) != expected:
@@ -238,7 +238,13 @@ class Database:
 
 
 def _with_slice_column(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"int(pmod(xxhash64(*), {_SLICE_VALUES})) AS {SLICE_COLUMN}")
+    return rows.withColumn(SLICE_COLUMN, F.lit(0))
+
+
+def _dealt_into_slices(rows: DataFrame) -> DataFrame:
+    """Fill ``SLICE_COLUMN``, if there is one, in turn, which spreads even the copies of a row over all slices."""
+    turn = F.expr(f"int(monotonically_increasing_id() % {_SLICE_VALUES})")
+    return rows.withColumn(SLICE_COLUMN, turn) if SLICE_COLUMN in rows.columns else rows
 
 
 def _key_width(tables: Mapping[str, DataFrame], text_keys: Sequence[tuple[str, str]]) -> int:
