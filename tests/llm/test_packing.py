@@ -10,6 +10,7 @@ import pytest
 from tests.llm.support import corpus, in_order, odd_rows, sample_table, with_clashing_columns
 from tests.llm.test_tokens import BYTE_BPE, plain_ids
 from tests.support import data_dir, rows_of
+from tests.traffic import traffic
 from tillstar.llm import queries
 from tillstar.llm.packing import OpenWindows, pack_documents, padded_sequences
 from tillstar.llm.tokens import tokenizer_file
@@ -77,3 +78,12 @@ def test_odd_rows(spark):
     described = pieces.selectExpr("doc_id", "start", "length", "crc32(ids)", "doc_tokens")
     assert rows_of(described) == expected_pieces(odd_rows(), 1024) and sequence_lengths(pieces, 1024)
     assert pack_documents(docs.limit(0), tokenizer_file(BYTE_BPE), 0).count() == 0
+
+
+def test_documents_that_arrive_in_one_partition_are_encoded_by_many_tasks(spark):
+    docs = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat(' a', int(id % 50)) AS text")
+    pieces = pack_documents(docs, tokenizer_file(BYTE_BPE), 0, 32, documents_per_group=40)
+    with traffic(spark) as moved:
+        described = rows_of(pieces.selectExpr("doc_id", "start", "length", "crc32(ids)", "doc_tokens"))
+    assert described == expected_pieces(rows_of(docs), 32)
+    assert moved["shuffling_tasks"] >= min(10, spark.sparkContext.defaultParallelism)

@@ -31,9 +31,10 @@ def pack_documents(
     as a stream. Sequence ids are unique and reproducible, but leave gaps. Every row is a document, whether its id
     is null or repeated, and a null text is empty.
     """
-    spark, docs = docs.sparkSession, documents(docs)
+    spark = docs.sparkSession
+    docs, count = _evenly_spread(documents(docs), documents_per_group)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    dtype, groups = id_type(definition, end_id), max(1, math.ceil(docs.count() / documents_per_group))
+    dtype, groups = id_type(definition, end_id), max(1, math.ceil(count / documents_per_group))
     cut = partial(_cut, spark.sparkContext.broadcast(definition), end_id, window, dtype)
     pieces = (
         map_partitions(docs, cut, _PIECE)
@@ -100,6 +101,19 @@ class OpenWindows:
             node, largest = node // 2, max(largest, self._largest[node ^ 1])
 
 
+def _evenly_spread(docs: DataFrame, documents_per_task: int) -> tuple[DataFrame, int]:
+    """The documents and their number. They are dealt anew if one task would encode far more than a core's share.
+
+    That happens where a few large row groups or compressed files, which a scan cannot split, hold most of them.
+    """
+    shares = docs.groupBy(F.spark_partition_id()).count()
+    count, largest = shares.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if largest > max(documents_per_task, 1.5 * count / cores):
+        docs = docs.repartition(cores * math.ceil(count / documents_per_task / cores), "doc_id", "text")
+    return docs, count
+
+
 def _cut(
     definition: Broadcast, end_id: int, window: int, dtype: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
