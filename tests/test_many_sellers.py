@@ -36,3 +36,10 @@ def test_every_seller_gets_a_risk_of_lateness(spark, tmp_path):
     risks = predictions(examples, delivery.train_lateness, delivery.predict_lateness, tmp_path / "model")
     # The ridge optimum has log-odds w with 4 * (1 - risk) = 4 * w.
     assert risks == pytest.approx([0.5989, 0.4011, 0.5, 0.5], abs=1e-3)
+
+
+def test_every_seller_gets_a_chance_of_low_scores(spark, tmp_path):
+    examples = examples_of(spark, satisfaction.FEATURES, "slow AS is_low")
+    chances = predictions(examples, satisfaction.train_low_score, satisfaction.predict_low_score, tmp_path / "model")
+    # The ridge optimum has log-odds w with 4 * (1 - chance) = 10 * w.
+    assert chances == pytest.approx([0.5453, 0.4547, 0.5, 0.5], abs=1e-3)
