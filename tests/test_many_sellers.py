@@ -43,3 +43,10 @@ def test_every_seller_gets_a_chance_of_low_scores(spark, tmp_path):
     chances = predictions(examples, satisfaction.train_low_score, satisfaction.predict_low_score, tmp_path / "model")
     # The ridge optimum has log-odds w with 4 * (1 - chance) = 10 * w.
     assert chances == pytest.approx([0.5453, 0.4547, 0.5, 0.5], abs=1e-3)
+
+
+def test_every_seller_gets_a_delivery_time(spark, tmp_path):
+    examples = examples_of(spark, delivery.FEATURES, "if(slow, 15, 3) AS actual_days")
+    days = predictions(examples, delivery.train_duration, delivery.predict_duration, tmp_path / "model")
+    # Four orders against a penalty of 10 / ln 2 earn a seller 0.2171 of their factor of two.
+    assert days == pytest.approx([8 * 2**0.2171 - 1, 8 / 2**0.2171 - 1, 7, 7], abs=1e-2)
