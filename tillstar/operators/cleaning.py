@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.lists import LIST_SEPARATOR, in_order_seen, sorted_list
 from tillstar.functions.money import money_sum
 from tillstar.functions.text import display_name, or_empty, title_case
-from tillstar.operators.joins import fan_out_join
+from tillstar.operators.joins import fan_out_join, gathered, is_skewed
 from tillstar.operators.running import Running, integer_blocks, with_running
 from tillstar.schemas import PRODUCT_MEASURES
 
@@ -35,13 +35,18 @@ def payment_summary_columns() -> list[Column]:
 
 def clean_payments(payments: DataFrame) -> DataFrame:
     """One row per order with the total paid. Each list of details is sorted on its own, so they do not line up."""
-    return payment_tallies(payments).groupBy("payment_id").agg(*payment_summary_columns())
+    return payment_tallies(gathered(payments, "order_id")).groupBy("payment_id").agg(*payment_summary_columns())
 
 
 def clean_feedback(feedback: DataFrame) -> DataFrame:
     """Make ids unique by prefixing each with its occurrence number in ``row_id`` order: 0_a, 0_b, 1_a."""
-    earlier_rows = {"occurrence": Running("sum", "1")}
-    return with_running(feedback, ["feedback_id"], ["row_id"], earlier_rows, integer_blocks("row_id")).selectExpr(
+    if is_skewed(feedback, "feedback_id"):
+        earlier_rows = {"occurrence": Running("sum", "1")}
+        numbered = with_running(feedback, ["feedback_id"], ["row_id"], earlier_rows, integer_blocks("row_id"))
+    else:
+        in_order = Window.partitionBy("feedback_id").orderBy("row_id")
+        numbered = feedback.withColumn("occurrence", F.row_number().over(in_order) - 1)
+    return numbered.selectExpr(
         "concat(occurrence, '_', feedback_id) AS feedback_id",
         "order_id",
         "coalesce(feedback_score, 0) AS feedback_score",
@@ -74,7 +79,9 @@ def address_sightings(users: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) ->
             "user_state": title_case("customer_state"),
         }
     )
-    return cleaned.unpivot(["user_id", "row_id"], list(parts), "part", "value")
+    # Unlike unpivot, stack lets Spark remember how the rows are partitioned.
+    cells = ", ".join(f"'{part}', {part}" for part in parts)
+    return cleaned.selectExpr("user_id", "row_id", f"stack({len(parts)}, {cells}) AS (part, value)")
 
 
 def address_histories(sightings: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) -> DataFrame:
@@ -92,7 +99,7 @@ def address_histories(sightings: DataFrame, parts: Sequence[str] = ADDRESS_PARTS
 
 def clean_users(users: DataFrame, parts: Sequence[str] = ADDRESS_PARTS) -> DataFrame:
     """One row per buyer, listing the distinct values of each address part in first-seen order."""
-    return address_histories(address_sightings(users, parts), parts).select("user_id", *parts)
+    return address_histories(address_sightings(gathered(users, "user_name"), parts), parts).select("user_id", *parts)
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
@@ -110,7 +117,8 @@ def clean_order_items(items: DataFrame) -> DataFrame:
     line = ["order_id", "product_id", "seller_id"]
     amounts = [money_sum(amount).alias(amount) for amount in ("price", "shipping_cost")]
     return (
-        items.fillna(0, ["order_item_id"])
+        gathered(items, "order_id")
+        .fillna(0, ["order_item_id"])
         .groupBy(*line, "order_item_id")
         .agg(F.expr("count(*) AS copies"), *amounts)
         .groupBy(line)

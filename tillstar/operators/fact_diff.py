@@ -1,13 +1,14 @@
 """Compare two versions of the fact, order by order.
 
-Rows are matched by grouping on their values, never by pairing the rows of an order. A very large order is therefore
-spread over tasks like any other rows, and only the orders that differ are taken apart column by column.
+Each version of an order is summed up where its rows lie, as their number and a 128-bit digest of all their values.
+A very large order therefore costs no more than any other, and only the rows of the orders that differ are shuffled
+and taken apart column by column.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import sieved_semi_join
 from tillstar.operators.star import FACT_COLUMNS
 from tillstar.sources.scratch import materialize
 
@@ -29,7 +30,7 @@ def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
     in_both = changed.where("rows_before > 0 AND rows_after > 0")
     payments = in_both.where(_PAYMENT_DIFFERS).selectExpr("OrderID", "'PaymentValue' AS column_name")
     columns = (
-        _differing_columns(skew_join(both, in_both.select("OrderID"), "OrderID", "left_semi"))
+        _differing_columns(sieved_semi_join(both, in_both, "OrderID"))
         .unionByName(payments)
         .groupBy("OrderID")
         .agg(F.expr("sort_array(collect_set(column_name)) AS names"))
@@ -40,23 +41,20 @@ def changed_orders(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _differing_orders(both: DataFrame) -> DataFrame:
+    # The hash passes over nulls, so their places are hashed too. Sums, unlike exclusive or, count a row's copies.
+    cells = ", ".join([*(f"isnull({name})" for name in _EXACT_COLUMNS), *_EXACT_COLUMNS])
+    digests = (f"CAST(xxhash64({seed}, {cells}) AS DECIMAL(19))" for seed in (0, 1))
+    digests_differ = " OR ".join(f"sum(if(is_after, {digest}, -{digest})) != 0" for digest in digests)
     return (
-        both.groupBy("OrderID", *_EXACT_COLUMNS)
+        both.groupBy("OrderID")
         .agg(
-            F.expr("count_if(NOT is_after) AS copies_before"),
-            F.expr("count_if(is_after) AS copies_after"),
+            F.expr("count_if(NOT is_after) AS rows_before"),
+            F.expr("count_if(is_after) AS rows_after"),
             F.expr("max(PaymentValue) FILTER (WHERE NOT is_after) AS paid_before"),
             F.expr("max(PaymentValue) FILTER (WHERE is_after) AS paid_after"),
+            F.expr(f"{digests_differ} AS rows_differ"),
         )
-        .groupBy("OrderID")
-        .agg(
-            F.expr("sum(copies_before) AS rows_before"),
-            F.expr("sum(copies_after) AS rows_after"),
-            F.expr("max(paid_before) AS paid_before"),
-            F.expr("max(paid_after) AS paid_after"),
-            F.expr("bool_or(copies_before != copies_after) AS rows_differ"),
-        )
-        .where(f"rows_differ OR {_PAYMENT_DIFFERS}")
+        .where(f"rows_before != rows_after OR rows_differ OR {_PAYMENT_DIFFERS}")
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.calendar import calendar_of
 from tillstar.operators.fact_diff import changed_orders
 from tillstar.operators.integrity import without_orphans
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import sieved_semi_join
 from tillstar.operators.star import DATES, FACT, star_from_extracts
 from tillstar.plans.star_build import VIOLATIONS_TABLE, Release, StarAudit, publish_if_sound
 from tillstar.sources.catalog import Namespace
@@ -32,7 +32,7 @@ def propose_release(shop: Shop, star: Namespace) -> StarAudit:
     audit = publish_if_sound(candidate)
 
     def of_changed_orders(fact: DataFrame) -> DataFrame:
-        return skew_join(fact, changes.select("OrderID"), "OrderID", "left_semi")
+        return sieved_semi_join(fact, changes, "OrderID")
 
     orphans = star.read(VIOLATIONS_TABLE).withColumnRenamed("key", "missing_id")
     sound = without_orphans(of_changed_orders(proposed), orphans, _KEYS_FROM_EXTRACTS)
