@@ -54,3 +54,20 @@ def test_cleaning_shuffles_a_table_once_and_gives_the_same_rows_if_it_is_skewed(
     assert moved["shuffled"] < 1.35 * shuffled_by(rows.repartition(4))
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 0)
     assert rows_of(clean(rows)) == cleaned
+
+
+def test_ids_are_stored_in_far_fewer_bytes_than_their_text(spark, namespace):
+    ids = spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS id")
+    with traffic(spark) as moved:
+        namespace.replace("ids", materialize(ids))
+    assert moved["written"] < 0.7 * 2 * 32 * 20_000
+
+
+@pytest.mark.parametrize("kept", ["true", "false"])
+def test_a_gzipped_export_has_the_same_records(spark, shop, tmp_path, kept):
+    records = []
+    for gzipped in (False, True):
+        export_csv(shop.orders.where(kept), str(tmp_path), "orders", gzipped=gzipped)
+        assert {part.suffix == ".gz" for part in (tmp_path / "orders.csv").glob("part-*")} == {gzipped}
+        records.append(rows_of(read_records(spark, str(tmp_path), ["orders.csv"])))
+    assert records[0] == records[1] != []

@@ -15,7 +15,7 @@ from tillstar.operators.frames import union_all
 from tillstar.schemas import ColumnTypes, ddl
 from tillstar.session import run_concurrently
 from tillstar.sources.files import Folder, Journal, literal_path
-from tillstar.sources.scratch import work_folder
+from tillstar.sources.scratch import PARQUET_CODEC, work_folder
 
 _VERSIONS = "versions"
 
@@ -110,7 +110,7 @@ class Namespace:
 
         def write(table: str, rows: DataFrame) -> DataFrame:
             version, schema = f"{uuid.uuid4().hex}_{table.lower()}", rows.schema.toNullable()
-            rows.write.parquet(f"{root}/{version}")
+            rows.write.parquet(f"{root}/{version}", compression=PARQUET_CODEC)
             written[table.lower()] = version, schema
             return self.spark.read.schema(schema).parquet(literal_path(f"{root}/{version}"))
 

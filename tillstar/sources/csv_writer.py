@@ -1,6 +1,7 @@
 """Export tables as UTF-8 CSV with minimal quoting and CRLF line ends."""
 
 import csv
+import gzip
 import io
 import uuid
 from collections.abc import Sequence
@@ -28,7 +29,9 @@ def _header_line(columns: Sequence[str]) -> str:
     return line.getvalue()
 
 
-def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] | None = None) -> None:
+def export_csv(
+    rows: DataFrame, folder: str, name: str, columns: Sequence[str] | None = None, *, gzipped: bool = False
+) -> None:
     """Write ``<folder>/<name>.csv`` anew, as a folder of part files that each start with the header.
 
     A cell is quoted only if it holds a comma, a quote or a line break. Null and '' are both written as
@@ -36,7 +39,7 @@ def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] |
     CRLF line ends, also rewrites the line breaks inside cells.
 
     The parts are written under ``<folder>/_versions`` and moved into place when they are complete. An earlier
-    export is kept there too, for a retention job to remove.
+    export is kept there too, for a retention job to remove. Parts that are ``gzipped`` are read like any others.
     """
     target, draft = f"{name}.csv", f"{VERSIONS_FOLDER}/{uuid.uuid4().hex}_{name}"
     path = f"{folder}/{draft}"
@@ -49,11 +52,12 @@ def export_csv(rows: DataFrame, folder: str, name: str, columns: Sequence[str] |
     lead = F.when(F.expr(_FIRST_ROW_OF_PARTITION), header).otherwise("")
     # A generator always runs in the writing task; a projection of literal rows would be folded before partitioning.
     lines = rows.select(F.explode(F.array(F.concat(lead, F.expr(record)))))
-    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none", lineSep=LINE_END)
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="gzip" if gzipped else "none", lineSep=LINE_END)
     # Spark writes a file for the first partition even when it has no rows, and so no header yet.
     export = Folder(rows.sparkSession, path)
-    for part in export.empty_files("part-00000-*"):
-        export.write_text(part, header)
+    encoded = gzip.compress if gzipped else bytes
+    for part in export.empty_files("part-00000-*", framing=len(encoded(b""))):
+        export.write_bytes(part, encoded(header.encode()))
 
     exports = Folder(rows.sparkSession, folder)
     if exports.has(target):

@@ -69,10 +69,10 @@ class Folder:
                 return status.getLen(), status.getModificationTime()
         return None
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """The names of the files without content among those that match a glob pattern."""
+    def empty_files(self, pattern: str, framing: int = 0) -> list[str]:
+        """The names of the files that match a glob pattern and have no content beyond ``framing`` bytes."""
         matches = self._files.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
-        return [status.getPath().getName() for status in matches if status.getLen() == 0]
+        return [status.getPath().getName() for status in matches if status.getLen() <= framing]
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
