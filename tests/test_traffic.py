@@ -71,3 +71,13 @@ def test_a_gzipped_export_has_the_same_records(spark, shop, tmp_path, kept):
         assert {part.suffix == ".gz" for part in (tmp_path / "orders.csv").glob("part-*")} == {gzipped}
         records.append(rows_of(read_records(spark, str(tmp_path), ["orders.csv"])))
     assert records[0] == records[1] != []
+
+
+def test_offers_travel_as_lists_and_rank_as_they_do_row_by_row(spark, shop, monkeypatch):
+    purchases = materialize(recommendations.purchases_before(shop.orders, shop.items, date(2018, 5, 1)))
+    with traffic(spark) as as_lists:
+        recommended = rows_of(recommendations.recommend(purchases))
+    monkeypatch.setattr(recommendations, "_FEW_PURCHASES", 0)
+    with traffic(spark) as as_rows:
+        assert rows_of(recommendations.recommend(purchases)) == recommended
+    assert as_lists["shuffled"] < 0.6 * as_rows["shuffled"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.entities import with_order
-from tillstar.operators.joins import skew_join
+from tillstar.operators.joins import sieved_semi_join, skew_join
 from tillstar.operators.running import Running, with_running
 from tillstar.sources.scratch import materialize
 
@@ -22,6 +22,8 @@ _SELLER_WEIGHT = 0.5
 _SHELF_PRIOR = 50
 # A buyer of very many products looks far down the shelves; pages spread that search over many tasks.
 _PLACES_PER_PAGE = 4096
+# Up to this many purchases, all of a buyer's offers are ranked within one row. It affects speed, never the result.
+_FEW_PURCHASES = 32
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, day: date) -> DataFrame:
@@ -37,10 +39,62 @@ def recommend(purchases: DataFrame, count: int = 10) -> DataFrame:
     shelves. Looking up just those places gives the exact result without scoring every product for every buyer.
     """
     purchases = materialize(purchases)
-    shelved = purchases.selectExpr("user_name", "product_id", "explode(array('shop', 'seller ' || seller_id)) AS shelf")
-    shelves = materialize(_ranked_shelves(shelved))
-    lengths = shelves.where("place = 1").select("shelf", "length")
+    shelves = materialize(_ranked_shelves(_shelved(purchases)))
     totals = purchases.groupBy("user_name").agg(F.expr("count(*) AS bought"))
+    frequent = materialize(totals.where(f"bought > {_FEW_PURCHASES}"))
+    of_occasional = _best_by_lists(skew_join(purchases, frequent, "user_name", "left_anti"), shelves, count)
+    of_frequent = _best_by_pages(sieved_semi_join(purchases, frequent, "user_name"), frequent, shelves, count)
+    return of_occasional.unionByName(of_frequent)
+
+
+def _shelved(purchases: DataFrame) -> DataFrame:
+    return purchases.selectExpr("user_name", "product_id", "explode(array('shop', 'seller ' || seller_id)) AS shelf")
+
+
+def _best_by_lists(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Recommend to buyers with few purchases. The top of a shelf travels as one list, and the shop's is broadcast."""
+    tops = (
+        shelves.where(f"place <= {_FEW_PURCHASES + count}")
+        .groupBy("shelf")
+        .agg(F.expr("sort_array(collect_list(struct(place, share, product_id))) AS top"))
+    )
+    buyers = materialize(
+        purchases.where("user_name IS NOT NULL")
+        .groupBy("user_name")
+        .agg(
+            F.expr("count(*) AS bought"),
+            F.expr("collect_list(product_id) AS owned"),
+            F.expr("collect_list('seller ' || seller_id) AS visited"),
+        )
+    )
+
+    def offers(weight: str) -> str:
+        offer = f"struct(-({weight} * item.share) AS descending_score, item.product_id AS product_id)"
+        return f"transform(slice(top, 1, int(bought) + {count}), item -> {offer})"
+
+    visits = buyers.selectExpr("*", "explode(array_distinct(visited)) AS shelf").selectExpr(
+        "user_name", "shelf", "bought", f"{_SELLER_WEIGHT}D * size(filter(visited, s -> s = shelf)) / bought AS weight"
+    )
+    of_sellers = (
+        skew_join(visits, tops, "shelf")
+        .selectExpr("user_name", f"{offers('weight')} AS offers")
+        .repartition(int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_name")
+        .groupBy("user_name")
+        .agg(F.expr("flatten(collect_list(offers)) AS offers"))
+    )
+    # array_except keeps the first of a product's offers, which is its best.
+    ranked = f"array_except(sort_array(concat({offers('1')}, coalesce(offers, array()))).product_id, owned)"
+    return (
+        buyers.join(of_sellers, "user_name", "left")
+        .crossJoin(F.broadcast(tops.where("shelf = 'shop'")))
+        .selectExpr("user_name", f"posexplode(slice({ranked}, 1, {count})) AS (earlier, product_id)")
+        .selectExpr("user_name", "earlier + 1 AS position", "product_id")
+    )
+
+
+def _best_by_pages(purchases: DataFrame, totals: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Recommend to buyers with any number of purchases. Each offer is a row, so no task holds a whole buyer."""
+    shelved, lengths = _shelved(purchases), shelves.where("place = 1").select("shelf", "length")
     visits = skew_join(skew_join(shelved.groupBy("user_name", "shelf").count(), totals, "user_name"), lengths, "shelf")
     pages = visits.selectExpr(
         "user_name",
