@@ -73,6 +73,15 @@ def test_a_gzipped_export_has_the_same_records(spark, shop, tmp_path, kept):
     assert records[0] == records[1] != []
 
 
+def test_hot_keys_are_found_without_shuffling_the_others(spark):
+    rows = spark.range(0, 400_000, 1, 2).selectExpr("if(id < 60000, 'hot', md5(string(id))) AS key")
+    with traffic(spark) as moved:
+        assert rows_of(joins.hot_keys(rows, "key")) == [("hot", 2)]
+        assert joins.hot_keys(rows.where("key != 'hot'"), "key") is None
+    assert moved["shuffled"] < 0.1 * shuffled_by(rows.distinct())
+    assert joins.gathered(rows, "key") is rows
+
+
 def test_offers_travel_as_lists_and_rank_as_they_do_row_by_row(spark, shop, monkeypatch):
     purchases = materialize(recommendations.purchases_before(shop.orders, shop.items, date(2018, 5, 1)))
     with traffic(spark) as as_lists:
