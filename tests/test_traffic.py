@@ -82,6 +82,23 @@ def test_hot_keys_are_found_without_shuffling_the_others(spark):
     assert joins.gathered(rows, "key") is rows
 
 
+def test_primary_and_foreign_keys_are_checked_in_one_shuffle(spark, shop, namespace):
+    star = dict(star_from_extracts(shop))
+    sellers = star["dim_sellers"]
+    star["dim_sellers"] = sellers.union(sellers).unionByName(sellers.drop("SellerID"), allowMissingColumns=True)
+    star["dim_users"] = star["dim_users"].where("UserID > '1'")
+    star[DATES] = star[DATES].where("DateKey % 2 = 0").union(star[DATES].where("DateKey % 4 = 0"))
+    release = Release.write(star, namespace)
+    with traffic(spark) as moved:
+        assert not publish_if_sound(release).passed
+    repeats = integrity.offending_keys(release.tables(), integrity.STAR_PRIMARY_KEYS)
+    apart = integrity.star_orphans(release.tables()).union(
+        repeats.selectExpr("table_name", "NULL", "key[0]", "row_count")
+    )
+    assert rows_of(namespace.read(VIOLATIONS_TABLE)) == rows_of(apart)
+    assert moved["shuffled"] < 0.7 * shuffled_by(apart)
+
+
 def test_offers_travel_as_lists_and_rank_as_they_do_row_by_row(spark, shop, monkeypatch):
     purchases = materialize(recommendations.purchases_before(shop.orders, shop.items, date(2018, 5, 1)))
     with traffic(spark) as as_lists:
