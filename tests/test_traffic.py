@@ -107,3 +107,13 @@ def test_offers_travel_as_lists_and_rank_as_they_do_row_by_row(spark, shop, monk
     with traffic(spark) as as_rows:
         assert rows_of(recommendations.recommend(purchases)) == recommended
     assert as_lists["shuffled"] < 0.6 * as_rows["shuffled"]
+
+
+def test_ranks_are_shuffled_again_only_to_split_hot_keys(spark, shop, monkeypatch):
+    with traffic(spark) as even:
+        ranks = rows_of(copurchase_rank(shop.items, iterations=8))
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 0)
+    with traffic(spark) as skewed:
+        split = rows_of(copurchase_rank(shop.items, iterations=8))
+    assert split == [(product, neighbours, pytest.approx(score)) for product, neighbours, score in ranks]
+    assert even["shuffled"] < 0.97 * skewed["shuffled"]

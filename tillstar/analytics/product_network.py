@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.baskets import set_digest
-from tillstar.operators.joins import expanding_join, skew_join
+from tillstar.operators.joins import expanding_join, gathered, is_skewed, skew_join
 from tillstar.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 4
@@ -36,13 +36,14 @@ class _Network(NamedTuple):
 
 
 def _network(items: DataFrame) -> _Network:
-    contents = materialize(items.select("order_id", "product_id").distinct())
-    baskets = contents.groupBy("order_id").agg(F.expr("count(*) AS size")).where("size > 1")
-    in_baskets = contents.join(_numbered(baskets, "order_id", "basket"), "order_id")
+    contents = gathered(items.select("order_id", "product_id"), "order_id").distinct()
+    sizes = contents.groupBy("order_id").agg(F.expr("count(*) AS size")).where("size > 1")
+    in_baskets = materialize(contents.join(sizes, "order_id"))
+    baskets = _numbered(in_baskets.select("order_id").distinct(), "order_id", "basket")
     products = in_baskets.groupBy("product_id").agg(F.expr("count(*) AS degree"), F.expr("sum(size - 1) AS strength"))
     products = _numbered(products, "product_id", "product")
-    members = in_baskets.join(products, "product_id").select("basket", "size", "product", "degree", "strength")
-    return _Network(products, materialize(members))
+    members = in_baskets.join(baskets, "order_id").join(products, "product_id")
+    return _Network(products, materialize(members.select("basket", "size", "product", "degree", "strength")))
 
 
 def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
@@ -58,10 +59,16 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
     channels = network.members.selectExpr("basket", "product", "strength", "1L AS weight").unionByName(
         network.products.selectExpr("-1 - product AS basket", "product", "strength", "-degree AS weight")
     )
+    skewed = {key: is_skewed(network.members, key) for key in ("product", "basket")}
+
+    def passed_on(values: DataFrame, key: str) -> DataFrame:
+        # A plain join takes sums where they were formed; only splitting a hot key is worth shuffling them again.
+        return skew_join(channels, values, key) if skewed[key] else channels.join(values, key)
+
     scores = network.products.selectExpr("product", "1D AS score")
     for iteration in range(1, iterations + 1):
-        totals = skew_join(channels, scores, "product").groupBy("basket").agg(F.expr("sum(score / strength) AS total"))
-        collected = skew_join(channels, totals, "basket").groupBy("product")
+        totals = passed_on(scores, "product").groupBy("basket").agg(F.expr("sum(score / strength) AS total"))
+        collected = passed_on(totals, "basket").groupBy("product")
         scores = collected.agg(F.expr(f"double(1 - {damping}) + {damping}D * sum(weight * total) AS score"))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
